@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpath.datasets.features import unpack_features
-from touchpath.models.activity import ACTIVITY_ID, CORE_FEEDERS, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
+from touchpath.models.activity import ACTIVITY_ID, CORE_ACTIVITIES, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
 from touchpath.models.inputs import staged_events
 from touchpath.operators.temporal import Append, Measure, Span, count, first, largest, last, temporal_join, total
 from touchpath.sources.tables import read_table
@@ -105,6 +105,6 @@ def temporal_dataset(
     web = distinct_activities(staged_events(spark, data_dir), through="ts").selectExpr(
         f"{ACTIVITY_ID} as activity_id", "activity", "customer", "ts", "double(null) as revenue_impact"
     )
-    others = _feed(spark, data_dir).where(~F.col("activity").isin([f.activity for f in CORE_FEEDERS]))
+    others = _feed(spark, data_dir).where(~F.col("activity").isin(*CORE_ACTIVITIES))
     dataset = temporal_join(web.unionByName(others), primary, appends)
     return dataset.withColumnsRenamed({"activity_id": "conversion_id", "ts": "conversion_at"})

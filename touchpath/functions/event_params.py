@@ -1,7 +1,6 @@
 """Lookups in an event's key/value parameter list.
 
-They use array functions without lambdas, so they stay inside generated code and the Parquet scan
-reads only the value slots that are asked for.
+They use array functions without lambdas, so they stay inside Spark's generated code.
 """
 
 from __future__ import annotations
@@ -17,11 +16,11 @@ def _quoted(text: str) -> str:
 def param(key: str, slot: str = "string_value") -> Column:
     """One value slot of the first entry with this key; null if there is no such entry."""
     index = f"int(array_position(event_params.key, {_quoted(key)})) - 1"
-    return F.expr(f"get(event_params.value.{slot}, {index})")
+    return F.expr(f"get(event_params, {index}).value.{slot}")
 
 
 def param_repeats(key: str) -> Column:
-    """Whether more than one entry has this key."""
+    """Whether more than one entry has this key: a search from either end then stops short of the other."""
     from_start = f"array_position(event_params.key, {_quoted(key)})"
     from_end = f"array_position(reverse(event_params.key), {_quoted(key)})"
     return F.expr(f"coalesce({from_start} + {from_end} between 1 and size(event_params.key), false)")

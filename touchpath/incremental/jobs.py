@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import utc
 from touchpath.incremental import late_data, merges, shards, update
-from touchpath.models.inputs import raw_events
+from touchpath.models.inputs import raw_events, staging_input
 from touchpath.plans import build, catalog
-from touchpath.sources.export import is_intraday, split_at
-from touchpath.sources.tables import read_table, table_location
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sources.export import export_location, is_intraday, split_at
+from touchpath.sources.tables import read_table
+from touchpath.sinks.warehouse import Warehouse
 
 DEFAULT_CUTOFF = utc(2024, 4, 1)
 
@@ -43,7 +43,7 @@ def backfill_date_range(
 
     If the warehouse has no such table yet, it is first made from the rows loaded before ``cutoff``.
     """
-    warehouse, raw = Warehouse(spark, target), raw_events(spark, data_dir)
+    warehouse, raw = Warehouse(spark, target), staging_input(spark, data_dir)
     if shards.DAILY_STAGING not in warehouse:
         shards.store_staging(warehouse, split_at(raw, cutoff)[0])
     shards.backfill(warehouse, raw, first_day, last_day)
@@ -66,7 +66,7 @@ def identity_anon_upsert(
 ) -> DataFrame:
     """Merge load after load into the stored visitors, and show which load added and last changed each."""
     warehouse = Warehouse(spark, target)
-    for batch, load in enumerate(split_at(raw_events(spark, data_dir), *cutoffs), start=1):
+    for batch, load in enumerate(split_at(staging_input(spark, data_dir), *cutoffs), start=1):
         warehouse.apply_once(merges.VISITORS, batch, partial(merges.merge_visitors, raw=load, batch=batch))
     return warehouse.read(merges.VISITORS)
 
@@ -77,7 +77,7 @@ def activity_stream_upsert(
     """Merge a load into the stored activities, and show what it inserted, updated and deleted."""
     warehouse = Warehouse(spark, target)
     states = []
-    for batch, load in enumerate(split_at(raw_events(spark, data_dir), cutoff), start=1):
+    for batch, load in enumerate(split_at(staging_input(spark, data_dir), cutoff), start=1):
         warehouse.apply_once(merges.ACTIVITIES, batch, partial(merges.merge_activities, raw=load))
         states.append(warehouse.read(merges.ACTIVITIES))
     return merges.compare_streams(*states).select(
@@ -109,7 +109,7 @@ def incremental_build(
     """
     warehouse = Warehouse(spark, target)
     if build.BUILD_NOTE not in warehouse.notes:
-        build.begin(warehouse, table_location(data_dir, "web_events"), loaded_before=cutoff)
+        build.begin(warehouse, export_location(spark, data_dir), loaded_before=cutoff)
     build.finish(warehouse)
     before = warehouse.read(catalog.CHANNEL_MART.table)
     update.apply_new_loads(warehouse)
@@ -120,4 +120,4 @@ def attribution_late_data_impact(
     spark: SparkSession, data_dir: str, grace: timedelta = timedelta(hours=48)
 ) -> DataFrame:
     """List the conversions whose last-touch credit changes once the late events are in."""
-    return late_data.restated_last_touch(raw_events(spark, data_dir), grace)
+    return late_data.restated_last_touch(staging_input(spark, data_dir), grace)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchpath.functions.times import micros
-from touchpath.models import attribution
 from touchpath.models.journeys import Journeys
 from touchpath.models.staging import stage_events
 from touchpath.plans.parallel import side_by_side
@@ -20,8 +20,9 @@ def restated_last_touch(raw: DataFrame, grace: timedelta) -> DataFrame:
     """The conversions whose last touch is added or moved by rows that landed more than ``grace`` late."""
 
     def credit(rows: DataFrame, name: str) -> DataFrame:
-        touches = attribution.last_touch(Journeys.from_events(stage_events(rows)))
-        return touches.selectExpr("conversion_id", "customer", "conversion_at", f"struct({', '.join(_TOUCH)}) {name}")
+        conversions = Journeys.from_events(stage_events(rows), through="medium").attributed
+        touch = F.struct(*(F.col(f"last.{field}") for field in _TOUCH))
+        return conversions.select("conversion_id", "customer", "conversion_at", touch.alias(name))
 
     punctual = raw.where(arrival_delay() <= micros(grace))
     early, final = side_by_side(raw.sparkSession, [lambda: credit(punctual, "early"), lambda: credit(raw, "final")])

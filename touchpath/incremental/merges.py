@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from touchpath.models import activity, identity, stitching
 from touchpath.models.staging import stage_events
 from touchpath.operators.components import connected_components
-from touchpath.operators.skew import HotKeys, null_safe_join, salted_join
+from touchpath.operators.skew import null_safe_join, salted_join
 from touchpath.sources.schemas import ACTIVITY_STREAM
-from touchpath.sources.scratch import materialize, materialize_counted
-from touchpath.sources.warehouse import Change
+from touchpath.sources.scratch import materialize, reusable
+from touchpath.sinks.warehouse import Change
 
 VISITORS = "identity.visitors"
 STITCHED_COOKIES = "identity.stitched_cookies"
@@ -44,7 +44,7 @@ def merge_visitors(change: Change, raw: DataFrame, batch: int) -> None:
 
 def rows_of(table: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of a stored table that belong to the given distinct customers, the null one included."""
-    return salted_join(table, customers, ["customer"], "left_semi", null_safe=True)
+    return salted_join(table, customers, ["customer"], "left_semi", join=null_safe_join)
 
 
 def restate_activities(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def merge_activities(change: Change, raw: DataFrame) -> None:
     if ACTIVITIES not in change.warehouse:
         change.replace(ACTIVITIES, activity.activity_stream(events))
         return
-    events = events.where(F.col("event_name").isin([feeder.event_name for feeder in activity.CORE_FEEDERS]))
-    touched = events.selectExpr("user_pseudo_id as customer").distinct()
+    events = events.where(F.col("event_name").isin(*activity.CORE_EVENTS))
+    touched = reusable(events.selectExpr("user_pseudo_id as customer").distinct())
     old = materialize(rows_of(change.warehouse.read(ACTIVITIES), touched))
     changed = compare_streams(old, restate_activities(old, events)).where("change != 'unchanged'")
     rows = changed.selectExpr(*ACTIVITY_STREAM.names, "change = 'deleted' as deleted")
@@ -106,10 +106,9 @@ def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    distinct, count = materialize_counted(links.distinct())
-    lifted = distinct
+    lifted = distinct = reusable(links.distinct())
     for end in links.columns:
-        found = salted_join(lifted, groups.toDF(end, "root"), [end], "left", HotKeys.find(distinct, [end], count))
+        found = salted_join(lifted, groups.toDF(end, "root"), [end], "left", skewed_like=distinct)
         lifted = found.withColumn(end, F.coalesce("root", end)).drop("root")
     return lifted
 

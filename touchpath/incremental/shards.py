@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from touchpath.functions.event_params import param
 from touchpath.functions.times import compact_date
 from touchpath.models.staging import stage_events
-from touchpath.sources.export import is_intraday, shard_day
+from touchpath.sources.export import in_shard_days, is_intraday, shard_day
 from touchpath.sources.json_lines import LOADED, loaded_events, parse_lines, refused_lines
 from touchpath.sources.scratch import materialize, scratch_scope
-from touchpath.sources.warehouse import Warehouse, by_day
+from touchpath.sinks.stored_table import by_day
+from touchpath.sinks.warehouse import Warehouse
 
 EXPORT_EVENTS = "export.events"
 REFUSED_LINES = "quarantine.export_lines"
@@ -62,7 +63,7 @@ def store_staging(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def backfill(warehouse: Warehouse, raw: DataFrame, first_day: str, last_day: str) -> None:
     """Stage the shard days from ``first_day`` to ``last_day`` anew. No file of another day is touched."""
-    rows = _staged_by_day(raw.where(shard_day().between(first_day, last_day)))
+    rows = _staged_by_day(raw.where(in_shard_days(first_day, last_day)))
     with warehouse.change() as change:
         change.replace_partitions(DAILY_STAGING, rows, "shard_day", lambda day: first_day <= day <= last_day)
 

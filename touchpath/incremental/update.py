@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.incremental.merges import restate_activities, rows_of
-from touchpath.models import activity, identity, marts
+from touchpath.models import identity, marts
 from touchpath.models.journeys import CHANNEL, Journeys
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import null_safe_join
 from touchpath.plans import build, catalog
 from touchpath.plans.parallel import side_by_side
-from touchpath.sources.export import read_export
 from touchpath.sources.scratch import materialize, scratch_scope
-from touchpath.sources.warehouse import Change, Warehouse
-
-_FEEDERS = {catalog.SESSIONS: activity.SESSION_STARTED, catalog.CONVERSIONS: activity.FORM_SUBMITTED}
+from touchpath.sinks.warehouse import Change, Warehouse
 
 
 def apply_new_loads(warehouse: Warehouse) -> bool:
@@ -32,15 +29,17 @@ def apply_new_loads(warehouse: Warehouse) -> bool:
     if build.unfinished(warehouse):
         raise RuntimeError(f"The build in {warehouse.root} must be finished before it can be updated.")
     record = build.BuildRecord.of(warehouse)
-    raw = read_export(warehouse.spark, record.source)
-    if record.loaded_through is not None:
-        raw = raw.where(~record.covers())
+    raw = record.export(warehouse.spark).where(~record.covers())
     advanced = replace(record, loaded_through=build.newest_load(raw))
     if advanced.loaded_through is None:
         return False
     with scratch_scope(warehouse.spark), warehouse.change() as change:
         change.append(catalog.STAGED_EVENTS.table, stage_events(raw.where(advanced.covers())))
-        _recompute_visitors(change, change.written(catalog.STAGED_EVENTS.table))
+        _recompute_visitors(change, change.appended(catalog.STAGED_EVENTS.table))
+        if record.crm_dir is not None:
+            # The CRM changes by itself, so any visitor may have gained or lost a match.
+            for model in build.CRM_MATCHES:
+                change.replace(model.table, build.crm_matches(model, change.read(catalog.ANON.table), record))
         change.notes[build.BUILD_NOTE] = asdict(advanced)
     return True
 
@@ -50,22 +49,26 @@ def _recompute_visitors(change: Change, events: DataFrame) -> None:
     spine = materialize(_widened_spine(warehouse.read(catalog.ANON.table), events))
     touched = spine.selectExpr("anon_id as customer")
     old_stream = materialize(rows_of(warehouse.read(catalog.STREAM.table), touched))
-    stream, old_journeys = side_by_side(
-        warehouse.spark,
-        [lambda: materialize(restate_activities(old_stream, events)), lambda: Journeys.from_stream(old_stream)],
-    )
-    journeys = Journeys.from_stream(stream).shared()
+
+    def restate() -> tuple[DataFrame, Journeys]:
+        stream = materialize(restate_activities(old_stream, events))
+        return stream, Journeys.from_stream(stream).stored()
+
+    def share_before() -> DataFrame:
+        return materialize(marts.channel_totals(Journeys.from_stream(old_stream)))
+
+    (stream, journeys), old_share = side_by_side(warehouse.spark, [restate, share_before])
 
     def replace_rows(model: catalog.Model) -> None:
-        if model in build.ATTRIBUTION_RULES:
-            rows = build.ATTRIBUTION_RULES[model](journeys)
+        if model in build.FEEDERS:
+            rows = stream.where(F.col("activity") == build.FEEDERS[model].activity)
         else:
-            rows = stream.where(F.col("activity") == _FEEDERS[model].activity) if model in _FEEDERS else stream
+            rows = build.ATTRIBUTION_RULES[model](journeys)
         change.replace_groups(model.table, rows, touched)
 
     def refresh_channels() -> None:
-        shares = marts.channel_totals(old_journeys), marts.channel_totals(journeys)
-        change.replace(catalog.CHANNEL_TOTALS, _exchanged(warehouse.read(catalog.CHANNEL_TOTALS), *shares))
+        totals = _exchanged(warehouse.read(catalog.CHANNEL_TOTALS), old_share, marts.channel_totals(journeys))
+        change.replace(catalog.CHANNEL_TOTALS, totals)
         change.replace(catalog.CHANNEL_MART.table, marts.channel_mart(change.read(catalog.CHANNEL_TOTALS)))
 
     side_by_side(
@@ -73,7 +76,7 @@ def _recompute_visitors(change: Change, events: DataFrame) -> None:
         [
             refresh_channels,
             lambda: change.upsert(catalog.USER_MART.table, marts.user_mart(spine, journeys), ["anon_id"]),
-            *(partial(replace_rows, model) for model in (*catalog.ATTRIBUTION, catalog.STREAM, *_FEEDERS)),
+            *(partial(replace_rows, model) for model in (*build.ATTRIBUTION_RULES, *build.FEEDERS)),
             lambda: change.upsert(catalog.ANON.table, spine, ["anon_id"]),
         ],
     )

@@ -77,7 +77,7 @@ class HazardModel:
 
 def _patterns(journeys: Journeys, mediums: list[str]) -> DataFrame:
     """The number of ``journeys`` per outcome and mix of touches. A conversion ends a journey."""
-    line = journeys.identified().legs.running(
+    line = journeys.identified().timeline.running(
         ["leg"],
         converted=overall(F.max, ~F.col("is_session")),
         last_touch_at=overall(F.max, F.expr("if(is_session, ts, null)")),

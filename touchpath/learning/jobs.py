@@ -12,7 +12,7 @@ from touchpath.learning import bootstrap, lift, markov, matching, propensity, se
 from touchpath.learning.hazard import HazardModel
 from touchpath.models.inputs import raw_events, read_journeys, staged_events, stitched_identities
 from touchpath.sources.scratch import materialize
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
 
 DEFAULT_TRAINING_END = utc(2024, 4, 1)
 
@@ -36,7 +36,7 @@ def attribution_shapley(spark: SparkSession, data_dir: str, leaders: int = 8) ->
 
 def attribution_data_driven(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from converting and other journeys what each kind of touch is worth, and share credit by that."""
-    journeys = read_journeys(spark, data_dir)
+    journeys = read_journeys(spark, data_dir).identified().stored()
     return HazardModel.fit(journeys).credit(journeys)
 
 
@@ -50,9 +50,9 @@ def conversion_propensity(
 ) -> DataFrame:
     """Learn from earlier sessions which ones convert, save the model, and score the later sessions."""
     sessions = materialize(propensity.session_features(staged_events(spark, data_dir)))
-    model = propensity.train(sessions, training_end)
-    propensity.save(model, Warehouse(spark, target))
-    return propensity.score(model, sessions.where(F.col("ts") >= instant(training_end)))
+    warehouse = Warehouse(spark, target)
+    propensity.save(propensity.train(sessions, training_end), warehouse)
+    return propensity.score(propensity.load(warehouse), sessions.where(F.col("ts") >= instant(training_end)))
 
 
 def visitor_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchpath.learning.mediums import named_medium
 from touchpath.models.journeys import Journeys
 from touchpath.operators.timeline import Timeline
-from touchpath.sources.scratch import materialize_measured
+from touchpath.sources.scratch import materialize
 from touchpath.sources.tables import small_table
 
 # Every task of the fit holds all coefficients, one per medium.
@@ -44,15 +44,14 @@ def medium_lift(journeys: Journeys, penalty: float) -> DataFrame:
     The fit minimises the mean log loss plus ``penalty`` times the squared coefficients. It runs on
     weighted patterns, so its passes don't grow with the number of sessions.
     """
-    patterns, totals = materialize_measured(
-        exposure_patterns(journeys), sessions=F.sum("sessions"), converted=F.sum("converted")
-    )
+    patterns = materialize(exposure_patterns(journeys))
+    sessions, converted = patterns.agg(F.sum("sessions"), F.sum("converted")).first()
     exposed = patterns.withColumn("medium", F.explode("mediums")).groupBy("medium").sum("sessions", "converted")
     mediums = exposed.orderBy("medium").take(MAX_MEDIUMS + 1)
     if len(mediums) > MAX_MEDIUMS:
         raise ValueError(f"A lift model takes at most {MAX_MEDIUMS} mediums; group the rare ones first.")
     coefficients, intercept = [None] * len(mediums), None
-    if mediums and 0 < totals["converted"] < totals["sessions"]:
+    if mediums and 0 < converted < sessions:
         encoder = CountVectorizerModel.from_vocabulary([row.medium for row in mediums], "mediums", "features")
         examples = encoder.transform(patterns).selectExpr(
             "features", "stack(2, 1, converted, 0, sessions - converted) as (label, weight)"

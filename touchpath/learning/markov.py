@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchpath.models.journeys import Journeys
 from touchpath.operators.skew import many_to_many_join, salted_join
 from touchpath.operators.timeline import earlier
-from touchpath.sources.scratch import materialize, materialize_counted, materialize_measured
+from touchpath.sources.scratch import materialize, reusable
 from touchpath.sources.tables import small_table
 
 # Up to this many mediums the matrix takes at most 8 MB and is inverted directly.
@@ -38,15 +38,14 @@ def count_moves(journeys: Journeys) -> DataFrame:
 def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
     """For each medium, how much the chance of converting falls without it, and its share of all such losses."""
     moves = materialize(count_moves(journeys))
-    states, count = materialize_counted(_states(moves))
+    states = materialize(_states(moves))
     between = moves.where("origin is not null and target is not null").drop("medium")
-    solved = (_solve_dense if count <= max_dense_states else _solve_distributed)(states, between)
-    figures = states.join(solved, "state").withColumn("loss", F.expr("visits / returns * converts"))
-    totals = {"journeys": F.sum("starts"), "conversions": F.sum(F.col("starts") * F.col("converts"))}
-    stored, total = materialize_measured(figures, **totals)
-    base = F.try_divide(F.lit(total["conversions"]).cast("double"), F.lit(total["journeys"]))
-    lost = F.least(F.lit(1.0), F.zeroifnull(F.try_divide("loss", F.lit(total["conversions"]))))
-    effects = stored.select(
+    solved = (_solve_dense if states.count() <= max_dense_states else _solve_distributed)(states, between)
+    figures = reusable(states.join(solved, "state").withColumn("loss", F.expr("visits / returns * converts")))
+    started, converted = figures.agg(F.sum("starts"), F.sum(F.col("starts") * F.col("converts"))).first()
+    base = F.lit(converted / started if started else 0.0)
+    lost = F.least(F.lit(1.0), F.col("loss") / converted) if converted else F.lit(0.0)
+    effects = figures.select(
         "medium",
         "sessions",
         base.alias("base_probability"),
@@ -86,8 +85,8 @@ def _solve_distributed(states: DataFrame, between: DataFrame) -> DataFrame:
     power = salted_join(between, origins, ["origin"]).selectExpr("origin", "target", "moves / sessions as value")
     expected = states.selectExpr("state as origin", "state as target", "1d as value")
     while True:
-        power, left = materialize_measured(power, mass=F.zeroifnull(F.sum("value")))
-        if left["mass"] < NEGLIGIBLE:
+        power = materialize(power)
+        if power.agg(F.zeroifnull(F.sum("value"))).first()[0] < NEGLIGIBLE:
             break
         expected = materialize(_summed(expected.unionByName(_products(expected, power))))
         power = _summed(_products(power, power))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import HOUR, micros, micros_between
 from touchpath.models.staging import stage_events
-from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import Timeline, earlier, overall
-from touchpath.sources.scratch import materialize_counted, materialize_measured
+from touchpath.sources.scratch import materialize, reusable
 
 TRAITS = {
     "ad_click": ("gclid",),
@@ -50,9 +50,8 @@ def candidate_pairs(traits: DataFrame, identities: DataFrame) -> DataFrame:
 
     A pair is ``known`` if the stitched ``identities`` already make it one person.
     """
-    stored, count = materialize_counted(traits)
     people = identities.select("user_pseudo_id", "anon_id", "first_seen_at")
-    shown = salted_join(stored, people, ["user_pseudo_id"], hot=HotKeys.find(stored, ["user_pseudo_id"], count))
+    shown = salted_join(reusable(traits), people, ["user_pseudo_id"])
     cookie = F.struct("ts", *people.columns)
     line = Timeline.of(shown, ["kind", "trait"], ["ts", "user_pseudo_id"])
     rows = line.running(other=earlier(F.max, cookie), crowd=overall(F.sum, F.lit(1))).rows.where("other is not null")
@@ -72,12 +71,14 @@ def propose_links(candidates: DataFrame, min_lift: float) -> DataFrame:
 
     The probability is that of a known link, so it understates the chance of being one person.
     """
-    pairs, seen = materialize_measured(candidates, rate=F.avg(F.col("known").cast("int")))
-    if seen["rate"] in (None, 0, 1):
-        scored = pairs.withColumn("probability", F.lit(None).cast("double"))
-    else:
-        examples = pairs.withColumns({"features": array_to_vector("evidence"), "label": F.col("known").cast("int")})
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-        scored = model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
-    lifted = scored.where("not known").withColumn("lift", F.try_divide("probability", F.lit(seen["rate"])))
+    pairs = materialize(candidates.withColumn("label", F.col("known").cast("int")))
+    rate = pairs.agg(F.avg("label")).first()[0]
+    probability = F.lit(None).cast("double")
+    if rate not in (None, 0, 1):
+        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(pairs.withColumn("features", array_to_vector("evidence")))
+        weights = model.coefficients.toArray().tolist()
+        log_odds = sum((F.col("evidence")[index] * weight for index, weight in enumerate(weights)), model.intercept)
+        probability = 1 / (1 + F.exp(-log_odds))
+    scored = pairs.where("not known").withColumn("probability", probability)
+    lifted = scored.withColumn("lift", F.col("probability") / (rate or 1.0))
     return lifted.where(F.col("lift") >= min_lift).select(*_PAIR, "shared_traits", "probability", "lift")

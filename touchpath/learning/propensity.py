@@ -16,7 +16,7 @@ from touchpath.functions.times import DAY, instant, micros, micros_between
 from touchpath.models.journeys import Journeys
 from touchpath.operators.timeline import earlier
 from touchpath.sources.tables import small_table
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
 
 MODEL_NOTE = "models.conversion_propensity"
 
@@ -45,9 +45,8 @@ def session_features(events: DataFrame) -> DataFrame:
     """
     device = F.min(F.struct("ts", "device_category"))["device_category"]
     journeys = Journeys.from_events(events.where("user_pseudo_id is not null"), through="link", device=device)
-    is_conversion = ~F.col("is_session")
-    line = journeys.timeline.counting("step", F.col("is_session"), previous_at=earlier(F.max, F.expr("if(is_session, ts, null)")))
-    line = line.counting("conversions", is_conversion).counting("simultaneous", is_conversion, per=["ts"])
+    line = journeys.timeline.running(previous_at=earlier(F.max, F.expr("if(is_session, ts, null)")))
+    line = line.counting("simultaneous", ~F.col("is_session"), per=["ts"])
     sessions = line.rows.where("is_session").withColumn("pause", micros_between("previous_at", "ts") / micros(DAY))
     outcomes = journeys.conversions.groupBy("session_uid").agg(F.min("ts").alias("converted_at"))
     return sessions.join(outcomes, "session_uid", "left").selectExpr(
@@ -62,7 +61,7 @@ def session_features(events: DataFrame) -> DataFrame:
         "regexp_extract(link, '^[^?#]*', 0) as landing_page",
         "device",
         f"{_band('step - 1')} as sessions_band",
-        f"{_band('conversions - simultaneous')} as conversions_band",
+        f"{_band('leg - simultaneous')} as conversions_band",
         f"if(pause is null, null, {_band('pause')}) as pause_band",
     )
 

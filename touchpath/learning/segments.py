@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import DAY, micros
 from touchpath.plans.parallel import side_by_side
-from touchpath.sources.scratch import materialize_counted, materialize_measured
+from touchpath.sources.scratch import materialize
 
 FIGURES = ("num_sessions", "total_conversions", "downloads", "active_days")
 
@@ -39,12 +39,12 @@ def assign_segments(figures: DataFrame, segments: int, restarts: int = 6) -> Dat
     Most visitors share their figures with many others, so the fit runs on the distinct points with
     weights. k-means finds local optima only; the best of several seeded fits is kept.
     """
-    moments = {f"{kind}_{name}": F.expr(f"{kind}(log1p({name}))") for name in FIGURES for kind in ("avg", "stddev_pop")}
-    visitors, seen = materialize_measured(figures, **moments)
-    centred = [(F.log1p(name) - F.lit(seen[f"avg_{name}"])) / (seen[f"stddev_pop_{name}"] or 1.0) for name in FIGURES]
-    point = array_to_vector(F.array(*centred))
-    points, count = materialize_counted(visitors.groupBy(*FIGURES).count().orderBy(*FIGURES).withColumn("features", point))
-    if count < 2:
+    visitors = materialize(figures)
+    logs = [F.log1p(name) for name in FIGURES]
+    moments = visitors.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    point = array_to_vector(F.array(*((log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments))))
+    points = materialize(visitors.groupBy(*FIGURES).count().orderBy(*FIGURES).withColumn("features", point))
+    if points.count() < 2:
         return visitors.withColumn("segment", F.lit(0))
     learners = [
         KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-9, seed=seed)

@@ -14,18 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.operators.dedupe import first_per_key
-from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import Timeline, following
 from touchpath.sources.schemas import ACTIVITY_FEED, ACTIVITY_STREAM
-from touchpath.sources.scratch import materialize_counted
+from touchpath.sources.scratch import reusable
 
 TRAFFIC = ("source", "medium", "campaign", "gclid")
 
 # The name of the activity is not part of the id: only the two together identify a row.
 ACTIVITY_ID = "md5(nvl(session_uid, '') || '-' || string(unix_micros(ts)))"
 
-# What tells activities apart before the winning event, and so the id, is known.
-DISTINCT_KEY = ["activity", "session_uid", "instant"]
+# What tells activities apart before the winning event, and so the id, is known. The most varied
+# column leads, because Spark sorts fastest when the first column settles the order.
+DISTINCT_KEY = ["session_uid", "instant", "activity"]
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,8 @@ class Feeder:
 SESSION_STARTED = Feeder("session_started", "session_start", ("page_referrer",), once_per_session=True)
 FORM_SUBMITTED = Feeder("form_submitted", "form_submit")
 CORE_FEEDERS = (SESSION_STARTED, FORM_SUBMITTED)
+CORE_EVENTS = tuple(feeder.event_name for feeder in CORE_FEEDERS)
+CORE_ACTIVITIES = tuple(feeder.activity for feeder in CORE_FEEDERS)
 ALL_FEEDERS = (
     *CORE_FEEDERS,
     Feeder("form_started", "form_start"),
@@ -92,10 +95,9 @@ def resolve_customers(activities: DataFrame, identities: DataFrame | None) -> Da
     """
     if identities is None:
         return activities.withColumn("anonymous_customer_id", F.col("customer"))
-    keys = ["anonymous_customer_id"]
-    stored, count = materialize_counted(activities.withColumnRenamed("customer", *keys))
+    by_cookie = reusable(activities.withColumnRenamed("customer", "anonymous_customer_id"))
     people = identities.selectExpr("user_pseudo_id as anonymous_customer_id", "anon_id as customer")
-    return salted_join(stored, people, keys, "left", HotKeys.find(stored, keys, count))
+    return salted_join(by_cookie, people, ["anonymous_customer_id"], "left")
 
 
 def number_activities(activities: DataFrame, tie_break: str) -> DataFrame:
@@ -129,8 +131,7 @@ def feed_activities(feed: DataFrame) -> DataFrame:
 
     A row needs a time and a name, and may not pose as one of the site's own activities.
     """
-    own = [feeder.activity for feeder in CORE_FEEDERS]
-    usable = feed.select(*ACTIVITY_FEED.names).where(F.col("ts").isNotNull() & ~F.col("activity").isin(own))
+    usable = feed.select(*ACTIVITY_FEED.names).where("ts is not null").where(~F.col("activity").isin(*CORE_ACTIVITIES))
     return number_activities(usable.distinct(), "activity_id").select(*ACTIVITY_STREAM.names)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import micros, micros_between
 from touchpath.models.journeys import CAMPAIGN, CHANNEL, IS_ATTRIBUTED, Journeys
-from touchpath.operators import temporal
 from touchpath.operators.timeline import Timeline, later, overall
+from touchpath.sources.scratch import reusable
 
 CREDIT_COLUMNS = (
     "conversion_id",
@@ -37,12 +37,12 @@ END_SHARE = 0.4
 MIDDLE_SHARE = 0.2
 
 
-def _end_weight(touches: str) -> str:
-    return f"if({touches} > 2, {END_SHARE}d, 1d / {touches})"
+def _end_weight(touches: str) -> Column:
+    return F.expr(f"if({touches} > 2, {END_SHARE}d, 1d / {touches})")
 
 
-def _middle_weight(touches: str) -> str:
-    return f"if({touches} > 2, {MIDDLE_SHARE}d / ({touches} - 2), 0d)"
+def _middle_weight(touches: str) -> Column:
+    return F.expr(f"if({touches} > 2, {MIDDLE_SHARE}d / ({touches} - 2), 0d)")
 
 
 def credit_rows(touches: DataFrame, weight: Column) -> DataFrame:
@@ -50,63 +50,72 @@ def credit_rows(touches: DataFrame, weight: Column) -> DataFrame:
     return touches.withColumn("credit_weight", weight).select(*CREDIT_COLUMNS)
 
 
-def _single_touch(conversions: DataFrame, touch: str) -> DataFrame:
-    chosen = conversions.selectExpr("conversion_id", "customer", "ts as conversion_at", f"{touch} as touch")
+def _single_touch(journeys: Journeys, touch: Column) -> DataFrame:
+    chosen = journeys.attributed.select("conversion_id", "customer", "conversion_at", touch.alias("touch"))
     return credit_rows(chosen.select("*", "touch.*").withColumnRenamed("ts", "activity_at"), F.lit(1.0))
 
 
 def first_touch(journeys: Journeys) -> DataFrame:
     """All credit goes to the earliest touch."""
-    return _single_touch(journeys.attributed(), "first")
+    return _single_touch(journeys, F.col("first"))
 
 
 def last_touch(journeys: Journeys) -> DataFrame:
     """All credit goes to the latest touch."""
-    return _single_touch(journeys.attributed(), "last")
+    return _single_touch(journeys, F.col("last"))
 
 
 def last_non_direct(journeys: Journeys) -> DataFrame:
     """All credit goes to the latest touch with a known, non-direct source, or else to the latest of all."""
-    conversions = journeys.attributed(referred=F.col("source") != DIRECT_SOURCE)
-    return _single_touch(conversions, "coalesce(referred, last)")
+    marked = journeys.with_last("referred", F.col("source") != DIRECT_SOURCE)
+    return _single_touch(marked, F.coalesce("referred", "last"))
 
 
 def linear(journeys: Journeys) -> DataFrame:
     """Every touch gets the same share."""
-    return credit_rows(journeys.paths.touches(), F.expr("1d / touches"))
+    return credit_rows(journeys.touches(), 1 / F.col("touches"))
 
 
 def position_based(journeys: Journeys) -> DataFrame:
     """The first and last touch get 40% each and the others share 20%. One or two touches share equally."""
-    weight = f"if(step in (1, touches), {_end_weight('touches')}, {_middle_weight('touches')})"
-    return credit_rows(journeys.paths.touches(), F.expr(weight))
+    is_end = F.expr("step in (1, touches)")
+    return credit_rows(journeys.touches(), F.when(is_end, _end_weight("touches")).otherwise(_middle_weight("touches")))
 
 
 def linear_within(journeys: Journeys, lookback: timedelta) -> DataFrame:
-    """The touches at most ``lookback`` old get equal shares. A conversion without any has no row."""
-    activities = journeys.timeline.rows.selectExpr(
-        "if(is_session, 'session', 'conversion') as activity",
-        "coalesce(conversion_id, session_uid) as activity_id",
+    """The touches at most ``lookback`` old get equal shares. A conversion without any has no row.
+
+    Each conversion is moved back to the start of its window. The sessions that still precede it
+    there are too old, and the rest of its touches are the recent ones.
+    """
+    journeys = journeys.identified().reusable()
+    moved = journeys.timeline.rows.selectExpr(
         "customer",
-        "ts",
-    )
-    recent = temporal.Append("session", temporal.Span.BEFORE, {"recent": temporal.count()}, within=lookback)
-    counts = temporal.temporal_join(activities, "conversion", [recent])
-    conversions = journeys.paths.conversions.join(
-        counts.selectExpr("activity_id as conversion_id", "recent"), "conversion_id"
+        f"unix_micros(ts) - if(is_session, 0, {micros(lookback)}L) as moment",
+        "is_session",
+        "step as touches",
+        "conversion_id",
+        "ts as conversion_at",
     )
-    return credit_rows(journeys.paths.touches(conversions, last=F.col("recent")), F.expr("1d / recent"))
+    line = Timeline.of(moved, ["customer"], ["moment", "is_session", "touches", "conversion_id"])
+    counted = line.counting("too_old", F.col("is_session")).rows.where("not is_session")
+    conversions = counted.selectExpr("conversion_id", "customer", "conversion_at", "touches", "touches - too_old recent")
+    return credit_rows(journeys.touches(reusable(conversions), last=F.col("recent")), 1 / F.col("recent"))
 
 
 def proportional(journeys: Journeys, weight: Column) -> DataFrame:
-    """Touches share the credit in proportion to a positive weight over the columns of ``Paths.touches``.
+    """Touches share the credit in proportion to a positive weight.
 
-    The touches are generated twice, to sum the weights and to divide by the sum. That is cheaper
-    than shuffling them, and a conversion with very many touches never lands in one task.
+    The weight may use the columns of ``Journeys.touches`` and ``last_touch_at``. The touches are
+    generated twice, to sum the weights and to divide by the sum. That is cheaper than shuffling
+    them, and a conversion with very many touches never lands in one task.
     """
-    paths = journeys.paths
-    weighed = paths.touches().groupBy(*paths.conversions.columns).agg(F.sum(weight).alias("total_weight"))
-    return credit_rows(paths.touches(weighed), weight / F.col("total_weight"))
+    journeys = journeys.identified().stored()
+    conversions = journeys.attributed.selectExpr(
+        "conversion_id", "customer", "conversion_at", "touches", "last.ts as last_touch_at"
+    )
+    weighed = journeys.touches(conversions).groupBy(*conversions.columns).agg(F.sum(weight).alias("total_weight"))
+    return credit_rows(journeys.touches(reusable(weighed)), weight / F.col("total_weight"))
 
 
 def time_decay(journeys: Journeys, half_life: timedelta) -> DataFrame:
@@ -121,54 +130,61 @@ def time_decay(journeys: Journeys, half_life: timedelta) -> DataFrame:
 
 def since_previous_conversion(journeys: Journeys) -> DataFrame:
     """A session counts only for the next conversion after it, and shares that one equally."""
-    line = journeys.identified().legs.running(
+    line = journeys.identified().timeline.running(
         ["leg"],
         goal=overall(F.max, F.expr("if(is_session, null, struct(ts, conversion_id))")),
-        touches=overall(F.sum, F.expr("int(is_session)")),
+        touches=overall(F.sum, F.col("is_session").cast("int")),
     )
     assigned = line.rows.where("is_session and goal is not null").withColumnRenamed("ts", "activity_at")
     goal = {"conversion_id": F.col("goal.conversion_id"), "conversion_at": F.col("goal.ts")}
-    return credit_rows(assigned.withColumns(goal), F.expr("1d / touches"))
+    return credit_rows(assigned.withColumns(goal), 1 / F.col("touches"))
 
 
 def across_cookies(journeys: Journeys) -> DataFrame:
     """Each conversion's first and last touch in stitched journeys, and whether the last had another cookie."""
     ends = [f"{end}.{field} as {end}_{field}" for end in ("first", "last") for field in ("session_uid", *CHANNEL)]
-    return journeys.attributed([*CHANNEL, "anonymous_customer_id"]).selectExpr(
+    return journeys.attributed.selectExpr(
         "conversion_id",
         "customer as anon_id",
-        "ts as conversion_at",
-        "step as touches",
+        "conversion_at",
+        "touches",
         *ends,
         "last.anonymous_customer_id != anonymous_customer_id as other_cookie",
     )
 
 
-def session_credit(journeys: Journeys, worth: str = "1d") -> Timeline:
+def session_credit(journeys: Journeys, worth: Column | None = None) -> Timeline:
     """The journeys with what each session earns from all conversions together, in linear time.
 
     There is one column per standard model, ``conversions_touched`` and ``conversions_closed``. All
-    are 0 on conversion rows. ``worth`` is a conversion's value, as SQL. A conversion after n
+    are 0 on conversion rows. A conversion counts as 1, or as its ``worth``. One that comes after n
     sessions owes a known amount to each of them, so a session's credit is a sum over later rows.
     """
-
-    def owed(amount: str) -> Column:
-        return F.expr(f"if({IS_ATTRIBUTED}, {amount}, null)")
-
-    end, middle = _end_weight("step"), _middle_weight("step")
-    line = journeys.steps.running(
-        conversions_touched=later(F.sum, owed("1")),
-        first_touch=later(F.sum, owed(worth)),
-        linear=later(F.sum, owed(f"{worth} / step")),
-        as_opener=later(F.sum, owed(f"{worth} * {end}")),
-        as_middle=later(F.sum, owed(f"{worth} * {middle}")),
-    ).running(["step"], conversions_closed=overall(F.sum, owed("1")), last_touch=overall(F.sum, owed(worth)))
+    attributed = F.expr(IS_ATTRIBUTED)
+    owed = F.when(attributed, F.lit(1.0) if worth is None else worth)
+    end, middle = _end_weight("greatest(step, 1)"), _middle_weight("step")
+    line = journeys.timeline.running(
+        conversions_touched=later(F.sum, F.when(attributed, 1)),
+        next_leg=later(F.min, F.when(F.col("is_session"), F.col("leg"))),
+        in_full=later(F.sum, owed),
+        linear=later(F.sum, F.try_divide(owed, "step")),
+        as_opener=later(F.sum, owed * end),
+        as_middle=later(F.sum, owed * middle),
+    )
+    closed = F.least(F.col("next_leg") - F.col("leg"), F.zeroifnull("conversions_touched"))
+    if worth is None:
+        line = line.with_columns(last_touch=closed.cast("double"))
+    else:
+        line = line.running(["step"], last_touch=overall(F.sum, owed))
+    opens = F.col("step") == 1
+    as_follower = F.col("as_middle") + F.zeroifnull("last_touch") * (end - middle)
     earned = {
-        "conversions_touched": "conversions_touched",
-        "conversions_closed": "conversions_closed",
-        "first_touch": "if(step = 1, first_touch, null)",
-        "last_touch": "last_touch",
-        "linear": "linear",
-        "position_based": f"if(step = 1, as_opener, as_middle + nvl(last_touch, 0) * ({end} - {middle}))",
+        "conversions_touched": F.col("conversions_touched"),
+        "conversions_closed": closed,
+        "first_touch": F.when(opens, F.col("in_full")),
+        "last_touch": F.col("last_touch"),
+        "linear": F.col("linear"),
+        "position_based": F.when(opens, F.col("as_opener")).otherwise(as_follower),
     }
-    return line.with_columns(**{name: F.expr(f"if(is_session, nvl({v}, 0), 0)") for name, v in earned.items()})
+    is_session = F.col("is_session")
+    return line.with_columns(**{name: F.zeroifnull(F.when(is_session, value)) for name, value in earned.items()})

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import instant
-from touchpath.operators.skew import HotKeys, many_to_many_join, salted_join
+from touchpath.operators.skew import many_to_many_join, salted_join
 from touchpath.sources.schemas import INSTANT, TEXT, record
 
 PERSON = record(person_id=TEXT, anon_id=TEXT, email=TEXT, matched_at=INSTANT)
@@ -18,48 +19,55 @@ _ADDRESS = "lower(trim(email)) as address"
 _EMPLOYED = "address != '' and account_id is not null"
 
 
+@dataclass(frozen=True, eq=False)
+class Crm:
+    """What connects visitors with companies: the ``emails`` typed into forms, and the CRM's two tables."""
+
+    emails: DataFrame
+    contacts: DataFrame
+    accounts: DataFrame
+
+
 def visitor_spine(events: DataFrame) -> DataFrame:
     """One row per cookie of the staged events, the null cookie included, with its first and last event."""
     seen = F.min("event_timestamp").alias("first_seen_at"), F.max("event_timestamp").alias("last_seen_at")
     return events.groupBy("user_pseudo_id").agg(*seen).selectExpr("user_pseudo_id as anon_id", "*")
 
 
-def resolve_people(spine: DataFrame, emails: DataFrame, contacts: DataFrame, matched_at: datetime) -> DataFrame:
+def resolve_people(spine: DataFrame, crm: Crm, matched_at: datetime) -> DataFrame:
     """Each visitor and CRM contact that share an e-mail address, ignoring its case and outer spaces."""
-    people = contacts.selectExpr("contact_id as person_id", "email", _ADDRESS).where("address != ''")
-    matches = many_to_many_join(_visitor_addresses(spine, emails), people, ["address"])
+    people = crm.contacts.selectExpr("contact_id as person_id", "email", _ADDRESS).where("address != ''")
+    matches = many_to_many_join(_visitor_addresses(spine, crm), people, ["address"])
     return matches.withColumn("matched_at", instant(matched_at)).select(*PERSON.names)
 
 
-def resolve_accounts(
-    spine: DataFrame, emails: DataFrame, contacts: DataFrame, accounts: DataFrame, matched_at: datetime
-) -> DataFrame:
+def resolve_accounts(spine: DataFrame, crm: Crm, matched_at: datetime) -> DataFrame:
     """The employer of each person that ``resolve_people`` finds, where the CRM names one that it knows.
 
     It is enough that some visitor gave the person's address, so the pairs themselves are not formed.
     """
-    given = _visitor_addresses(spine, emails).select("address").distinct()
-    employed = contacts.selectExpr("contact_id as person_id", "account_id", _ADDRESS).where(_EMPLOYED)
+    given = _visitor_addresses(spine, crm).select("address").distinct()
+    employed = crm.contacts.selectExpr("contact_id as person_id", "account_id", _ADDRESS).where(_EMPLOYED)
     people = salted_join(employed, given, ["address"])
-    hot_accounts = HotKeys.find(employed, ["account_id"])
-    named = salted_join(people, accounts.select("account_id", "account_name"), ["account_id"], hot=hot_accounts)
+    names = crm.accounts.select("account_id", "account_name")
+    named = salted_join(people, names, ["account_id"], skewed_like=employed)
     return named.withColumn("matched_at", instant(matched_at)).select(*ACCOUNT.names)
 
 
-def account_visitors(spine: DataFrame, emails: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each ``account_id`` and ``customer`` that some resolved person connects.
+def account_visitors(spine: DataFrame, crm: Crm) -> DataFrame:
+    """Each ``account_id`` and ``customer`` of the spine that some resolved person connects.
 
     The contacts of an account that share an address are merged first, so an address that many people
     use costs one row per account rather than one per person.
     """
-    employed = contacts.selectExpr("account_id", _ADDRESS).where(_EMPLOYED)
-    known = salted_join(employed, accounts.select("account_id"), ["account_id"]).distinct()
-    matches = many_to_many_join(_visitor_addresses(spine, emails), known, ["address"])
+    employed = crm.contacts.selectExpr("account_id", _ADDRESS).where(_EMPLOYED)
+    known = salted_join(employed.distinct(), crm.accounts.select("account_id"), ["account_id"], skewed_like=employed)
+    matches = many_to_many_join(_visitor_addresses(spine, crm), known, ["address"])
     return matches.selectExpr("account_id", "anon_id as customer").distinct()
 
 
-def _visitor_addresses(spine: DataFrame, emails: DataFrame) -> DataFrame:
-    given = emails.selectExpr("user_pseudo_id", _ADDRESS)
-    given = given.where("address != '' and user_pseudo_id is not null").distinct()
+def _visitor_addresses(spine: DataFrame, crm: Crm) -> DataFrame:
+    given = crm.emails.selectExpr("user_pseudo_id", _ADDRESS).where("address != '' and user_pseudo_id is not null")
     cookies = spine.select("user_pseudo_id", "anon_id")
-    return salted_join(given, cookies, ["user_pseudo_id"]).select("anon_id", "address").distinct()
+    visiting = salted_join(given.distinct(), cookies, ["user_pseudo_id"], skewed_like=given)
+    return visiting.select("anon_id", "address").distinct()

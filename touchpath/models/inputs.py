@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchpath.models import identity, staging, stitching
 from touchpath.models.journeys import Journeys
 from touchpath.operators.components import connected_components
-from touchpath.sources.export import read_export
-from touchpath.sources.tables import read_table, table_location
+from touchpath.sources.export import export_location, read_export
+from touchpath.sources.schemas import EVENT, STAGING_INPUT
+from touchpath.sources.tables import read_table
 
 
-def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_events(spark: SparkSession, data_dir: str, fields: StructType = EVENT) -> DataFrame:
     """All shards of the export."""
-    return read_export(spark, table_location(data_dir, "web_events"))
+    return read_export(spark, export_location(spark, data_dir), fields)
+
+
+def staging_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All shards of the export, with only the fields that staging reads."""
+    return raw_events(spark, data_dir, STAGING_INPUT)
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing events, flattened as they are read."""
-    return staging.stage_events(raw_events(spark, data_dir))
+    return staging.stage_events(staging_input(spark, data_dir))
 
 
 def read_journeys(spark: SparkSession, data_dir: str, through: str = "campaign") -> Journeys:
@@ -31,7 +38,18 @@ def read_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.visitor_spine(staged_events(spark, data_dir))
 
 
+def read_crm(spark: SparkSession, data_dir: str) -> identity.Crm:
+    """The typed addresses, the contacts and the accounts."""
+    names = ("visitor_emails", "crm_contacts", "crm_accounts")
+    return identity.Crm(*(read_table(spark, data_dir, name) for name in names))
+
+
 def stitched_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spine with one identity per person."""
     links = stitching.identity_links(raw_events(spark, data_dir), read_table(spark, data_dir, "cookie_links"))
     return stitching.label_cookies(read_spine(spark, data_dir), connected_components(links))
+
+
+def stitched_journeys(spark: SparkSession, data_dir: str, through: str = "campaign") -> Journeys:
+    """The journeys of people, each across all of that person's cookies."""
+    return Journeys.from_events(staged_events(spark, data_dir), through, stitched_identities(spark, data_dir))

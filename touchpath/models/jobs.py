@@ -12,105 +12,119 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchpath.functions.times import utc
 from touchpath.models import activity, attribution, identity, marts, stitching
-from touchpath.models.inputs import read_journeys, read_spine, staged_events, stitched_identities
+from touchpath.models.inputs import (
+    read_crm,
+    read_journeys,
+    read_spine,
+    staged_events,
+    stitched_identities,
+    stitched_journeys,
+)
 from touchpath.models.journeys import CAMPAIGN, Journeys
 from touchpath.plans import catalog
-from touchpath.sources.scratch import materialize
+from touchpath.sinks.warehouse import publishing
 from touchpath.sources.tables import read_table
-from touchpath.sources.warehouse import Warehouse
 
 # A fixed default keeps reruns comparable. A scheduled run passes its own time.
 DEFAULT_MATCH_TIME = utc(2024, 5, 6)
 
+STITCHED_IDENTITIES = "identity.identity_stitch"
+
 
 def stage_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the five marketing events, flatten their parameters and settle each one's traffic source."""
-    return catalog.STAGED_EVENTS.publish(Warehouse(spark, target), staged_events(spark, data_dir))
+    with publishing(spark, target) as warehouse:
+        return catalog.STAGED_EVENTS.publish(warehouse, staged_events(spark, data_dir))
 
 
 def identity_anon(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """List every cookie as a visitor, with the times it was first and last seen."""
-    return catalog.ANON.publish(Warehouse(spark, target), read_spine(spark, data_dir))
-
-
-def _people(spark: SparkSession, data_dir: str, matched_at: datetime) -> DataFrame:
-    emails, contacts = (read_table(spark, data_dir, name) for name in ("visitor_emails", "crm_contacts"))
-    return identity.resolve_people(read_spine(spark, data_dir), emails, contacts, matched_at)
+    with publishing(spark, target) as warehouse:
+        return catalog.ANON.publish(warehouse, read_spine(spark, data_dir))
 
 
 def identity_person(
     spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
 ) -> DataFrame:
     """Match visitors with CRM contacts through the e-mail addresses they typed into forms."""
-    return catalog.PERSON.publish(Warehouse(spark, target), _people(spark, data_dir, matched_at))
+    with publishing(spark, target) as warehouse:
+        people = identity.resolve_people(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
+        return catalog.PERSON.publish(warehouse, people)
 
 
 def identity_account(
     spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
 ) -> DataFrame:
     """Name the company account of each contact that a visitor was matched with."""
-    crm = [read_table(spark, data_dir, name) for name in ("visitor_emails", "crm_contacts", "crm_accounts")]
-    accounts = identity.resolve_accounts(read_spine(spark, data_dir), *crm, matched_at)
-    return catalog.ACCOUNT.publish(Warehouse(spark, target), accounts)
+    with publishing(spark, target) as warehouse:
+        accounts = identity.resolve_accounts(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
+        return catalog.ACCOUNT.publish(warehouse, accounts)
 
 
 def identity_stitch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give all cookies that links or sign-ins connect one identity, named after the smallest of them."""
-    identities = stitching.with_group_size(stitched_identities(spark, data_dir))
-    return Warehouse(spark, target).publish("identity.identity_stitch", identities)
+    with publishing(spark, target) as warehouse:
+        return warehouse.publish(STITCHED_IDENTITIES, stitching.with_group_size(stitched_identities(spark, data_dir)))
 
 
 def activity_session_started(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make one touchpoint activity of each session's earliest start."""
-    sessions = activity.activity_stream(staged_events(spark, data_dir), [activity.SESSION_STARTED])
-    return catalog.SESSIONS.publish(Warehouse(spark, target), sessions)
+    with publishing(spark, target) as warehouse:
+        sessions = activity.activity_stream(staged_events(spark, data_dir), [activity.SESSION_STARTED])
+        return catalog.SESSIONS.publish(warehouse, sessions)
 
 
 def activity_form_submitted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make one conversion activity of each form submit, however often its tag fired."""
-    conversions = activity.activity_stream(staged_events(spark, data_dir), [activity.FORM_SUBMITTED])
-    return catalog.CONVERSIONS.publish(Warehouse(spark, target), conversions)
+    with publishing(spark, target) as warehouse:
+        conversions = activity.activity_stream(staged_events(spark, data_dir), [activity.FORM_SUBMITTED])
+        return catalog.CONVERSIONS.publish(warehouse, conversions)
 
 
 def activity_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Put session starts and conversions in one ten-column table."""
-    stream = activity.activity_stream(staged_events(spark, data_dir))
-    return catalog.STREAM.publish(Warehouse(spark, target), stream)
+    with publishing(spark, target) as warehouse:
+        return catalog.STREAM.publish(warehouse, activity.activity_stream(staged_events(spark, data_dir)))
 
 
 def activity_stream_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity stream with form starts, leads and file downloads as well."""
+    """Build the activity stream with form starts, leads and file downloads as well."""
     return activity.activity_stream(staged_events(spark, data_dir), activity.ALL_FEEDERS)
 
 
 def activity_stream_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity stream with what the e-mail, sales, billing and support systems report."""
+    """Build the activity stream with what the e-mail, sales, billing and support systems report."""
     web = activity.activity_stream(staged_events(spark, data_dir))
     return activity.unite(web, activity.feed_activities(read_table(spark, data_dir, "activity_feed")))
 
 
+def activity_stream_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the activity stream with people as customers, numbered across all of their cookies."""
+    return activity.activity_stream(staged_events(spark, data_dir), identities=stitched_identities(spark, data_dir))
+
+
 def attribution_first_touch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Credit each conversion to the customer's earliest session before it."""
-    credit = attribution.first_touch(read_journeys(spark, data_dir))
-    return catalog.FIRST_TOUCH.publish(Warehouse(spark, target), credit)
+    with publishing(spark, target) as warehouse:
+        return catalog.FIRST_TOUCH.publish(warehouse, attribution.first_touch(read_journeys(spark, data_dir)))
 
 
 def attribution_last_touch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Credit each conversion to the customer's latest session before it."""
-    credit = attribution.last_touch(read_journeys(spark, data_dir))
-    return catalog.LAST_TOUCH.publish(Warehouse(spark, target), credit)
+    with publishing(spark, target) as warehouse:
+        return catalog.LAST_TOUCH.publish(warehouse, attribution.last_touch(read_journeys(spark, data_dir)))
 
 
 def attribution_linear(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Share each conversion equally among the customer's sessions before it."""
-    credit = attribution.linear(read_journeys(spark, data_dir))
-    return catalog.LINEAR.publish(Warehouse(spark, target), credit)
+    with publishing(spark, target) as warehouse:
+        return catalog.LINEAR.publish(warehouse, attribution.linear(read_journeys(spark, data_dir)))
 
 
 def attribution_position_based(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give 40% of each conversion to its first session, 40% to its last and 20% to those between."""
-    credit = attribution.position_based(read_journeys(spark, data_dir))
-    return catalog.POSITION_BASED.publish(Warehouse(spark, target), credit)
+    with publishing(spark, target) as warehouse:
+        return catalog.POSITION_BASED.publish(warehouse, attribution.position_based(read_journeys(spark, data_dir)))
 
 
 def attribution_lookback_window(
@@ -120,9 +134,7 @@ def attribution_lookback_window(
     return attribution.linear_within(read_journeys(spark, data_dir), lookback)
 
 
-def attribution_time_decay(
-    spark: SparkSession, data_dir: str, half_life: timedelta = timedelta(days=7)
-) -> DataFrame:
+def attribution_time_decay(spark: SparkSession, data_dir: str, half_life: timedelta = timedelta(days=7)) -> DataFrame:
     """Share each conversion among its sessions so that older ones count for less."""
     return attribution.time_decay(read_journeys(spark, data_dir), half_life)
 
@@ -146,28 +158,34 @@ def attribution_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_cross_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each conversion's first and last touch among all of the person's stitched cookies."""
-    identities = stitched_identities(spark, data_dir)
-    return attribution.across_cookies(Journeys.from_events(staged_events(spark, data_dir), "medium", identities))
+    return attribution.across_cookies(stitched_journeys(spark, data_dir, "medium"))
 
 
 def analytics_user(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """User mart: how often each visitor came and converted, and through which channels."""
-    mart = marts.user_mart(read_spine(spark, data_dir), read_journeys(spark, data_dir, "medium"))
-    return catalog.USER_MART.publish(Warehouse(spark, target), mart)
+    with publishing(spark, target) as warehouse:
+        mart = marts.user_mart(read_spine(spark, data_dir), read_journeys(spark, data_dir, "medium"))
+        return catalog.USER_MART.publish(warehouse, mart)
 
 
 def analytics_user_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
     """User mart with one row per stitched person."""
-    identities = materialize(stitched_identities(spark, data_dir))
-    return marts.person_mart(identities, staged_events(spark, data_dir))
+    return marts.person_mart(stitched_identities(spark, data_dir), staged_events(spark, data_dir))
 
 
 def analytics_marketing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Channel mart: sessions and conversions, beside credit and converters under the four standard models."""
-    totals = marts.channel_totals(read_journeys(spark, data_dir, "medium"))
-    return catalog.CHANNEL_MART.publish(Warehouse(spark, target), marts.channel_mart(totals))
+    with publishing(spark, target) as warehouse:
+        totals = marts.channel_totals(read_journeys(spark, data_dir, "medium"))
+        return catalog.CHANNEL_MART.publish(warehouse, marts.channel_mart(totals))
 
 
 def analytics_marketing_direct_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel mart in which a missing source or medium counts as direct traffic."""
-    return marts.channel_mart(marts.channel_totals(marts.fold_direct(read_journeys(spark, data_dir, "medium"))))
+    activities = activity.distinct_activities(staged_events(spark, data_dir), through="medium")
+    return marts.channel_mart(marts.channel_totals(Journeys.from_activities(marts.fold_direct(activities))))
+
+
+def analytics_marketing_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel mart in which credit follows people across their cookies, and converters are people."""
+    return marts.channel_mart(marts.channel_totals(stitched_journeys(spark, data_dir, "medium")))

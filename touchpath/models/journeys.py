@@ -7,9 +7,7 @@ it. So its touches are the steps 1 to its own, which is known without joining an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +16,53 @@ from touchpath.models import activity
 from touchpath.models.activity import ACTIVITY_ID, FORM_SUBMITTED, SESSION_STARTED
 from touchpath.operators.ranges import range_join
 from touchpath.operators.timeline import Timeline, earlier
-from touchpath.sources.scratch import materialize
 
 CHANNEL = ("source", "medium")
 CAMPAIGN = (*CHANNEL, "campaign")
 
 IS_ATTRIBUTED = "not is_session and customer is not null and step > 0"
 
+# What a conversion keeps of its first and last touch, as far as the journeys have these columns.
+_TOUCH_FIELDS = (*CAMPAIGN, "gclid", "anonymous_customer_id")
+
+
+def _as_touch(rows: DataFrame, eligible: Column) -> Column:
+    """An eligible row as a struct that sorts in the order of the journey."""
+    return F.when(eligible, F.struct("ts", "session_uid", *(name for name in _TOUCH_FIELDS if name in rows.columns)))
+
 
 @dataclass(frozen=True, eq=False)
 class Journeys:
-    """Stored sessions and conversions with ``customer``, ``ts``, ``is_session`` and ``session_uid``.
+    """Sessions and conversions with ``customer``, ``ts``, ``is_session`` and ``session_uid``.
 
-    Conversions also have a ``conversion_id``. Any further columns describe the row.
+    ``step`` counts the customer's sessions so far, and ``leg`` the conversions before the row.
+    Conversions also have a ``conversion_id`` and their ``first`` and ``last`` touch as structs. Any
+    further columns describe the row. Spark computes only those that a query reads.
     """
 
     timeline: Timeline
 
     @classmethod
     def of(cls, rows: DataFrame) -> Journeys:
-        """Compute and store the rows. At one instant conversions sort first, so "before" is strict."""
-        return cls(Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"]))
+        """Order and number the rows. At one instant conversions sort first, so "before" is strict."""
+        is_session = F.col("is_session")
+        touch = _as_touch(rows, is_session)
+        line = Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"]).counting(
+            "step",
+            is_session,
+            leg=earlier(F.sum, (~is_session).cast("int")),
+            first=earlier(F.min, touch),
+            last=earlier(F.max, touch),
+        )
+        ends = {end: F.when(~is_session, F.col(end)) for end in ("first", "last")}
+        return cls(line.with_columns(leg=F.zeroifnull("leg"), **ends))
+
+    @classmethod
+    def from_activities(cls, activities: DataFrame) -> Journeys:
+        """Journeys from flat web activities, of which all but the session starts are conversions."""
+        marked = activities.withColumn("is_session", F.col("activity") == SESSION_STARTED.activity)
+        keyed = marked.withColumn("conversion_id", F.expr(f"if(is_session, null, {ACTIVITY_ID})"))
+        return cls.of(keyed.drop("activity", "instant"))
 
     @classmethod
     def from_events(
@@ -53,14 +77,8 @@ class Journeys:
         """Journeys from an activity stream, towards any web activity as the conversion."""
         rows = stream.where(F.col("activity").isin(SESSION_STARTED.activity, conversion))
         features = ["session_uid", *CAMPAIGN]
-        return cls.from_activities(activity.with_features(rows, *features).select("activity", "customer", "ts", *features))
-
-    @classmethod
-    def from_activities(cls, activities: DataFrame) -> Journeys:
-        """Journeys from flat web activities, of which all but the session starts are conversions."""
-        marked = activities.withColumn("is_session", F.col("activity") == SESSION_STARTED.activity)
-        keyed = marked.withColumn("conversion_id", F.expr(f"if(is_session, null, {ACTIVITY_ID})"))
-        return cls.of(keyed.drop("activity", "instant"))
+        flat = activity.with_features(rows, *features)
+        return cls.from_activities(flat.select("activity", "customer", "ts", *features))
 
     @property
     def sessions(self) -> DataFrame:
@@ -77,80 +95,48 @@ class Journeys:
         """Each ``session_uid`` in which a conversion happened, with ``converted`` set to true."""
         return self.conversions.selectExpr("session_uid", "true as converted").distinct()
 
+    @property
+    def attributed(self) -> DataFrame:
+        """The conversions that have a touch, with their time as ``conversion_at`` and their number of ``touches``."""
+        return self.timeline.rows.where(IS_ATTRIBUTED).withColumnsRenamed({"ts": "conversion_at", "step": "touches"})
+
     def identified(self) -> Journeys:
         """The journeys without the rows that have no customer."""
         return Journeys(self.timeline.where(F.col("customer").isNotNull()))
 
     def with_columns(self, **columns: Column) -> Journeys:
-        """Add or replace descriptive columns."""
+        """Add descriptive columns."""
         return Journeys(self.timeline.with_columns(**columns))
 
-    @cached_property
-    def steps(self) -> Timeline:
-        """The timeline with ``step``, the number of the customer's sessions so far."""
-        return self.timeline.counting("step", F.col("is_session"))
-
-    @cached_property
-    def legs(self) -> Timeline:
-        """The timeline with ``leg``, which a conversion shares with the sessions since the previous one."""
-        line = self.timeline.running(leg=earlier(F.sum, F.expr("int(not is_session)")))
-        return line.with_columns(leg=F.zeroifnull("leg"))
-
-    def with_touches(self, fields: Sequence[str] = CAMPAIGN, **eligible: Column) -> DataFrame:
-        """All rows with ``step``, and the ``first`` and ``last`` earlier session as structs.
-
-        A struct holds ``ts``, ``session_uid`` and the given fields. Each further argument names one
-        more struct: the last earlier session that meets its condition.
-        """
-        touch = F.when(F.col("is_session"), F.struct("ts", "session_uid", *fields))
-        chosen = {name: earlier(F.max, F.when(condition, touch)) for name, condition in eligible.items()}
-        ends = {"first": earlier(F.min, touch), "last": earlier(F.max, touch), **chosen}
-        return self.timeline.counting("step", F.col("is_session"), **ends).rows
-
-    def attributed(self, fields: Sequence[str] = CAMPAIGN, **eligible: Column) -> DataFrame:
-        """``with_touches`` for the conversions that have a touch."""
-        return self.identified().with_touches(fields, **eligible).where(IS_ATTRIBUTED)
+    def with_last(self, name: str, condition: Column) -> Journeys:
+        """Add the last earlier session that meets a condition, as a struct like ``last``."""
+        touch = _as_touch(self.timeline.rows, F.col("is_session") & condition)
+        return Journeys(self.timeline.running(**{name: earlier(F.max, touch)}))
 
-    @cached_property
-    def paths(self) -> Paths:
-        """The numbered journeys, stored for the models that give every touch a row."""
-        last_touch_at = earlier(F.max, F.expr("if(is_session, ts, null)"))
-        line = self.identified().timeline.counting("step", F.col("is_session"), last_touch_at=last_touch_at)
-        longest = max(line.hot.sizes.values(), default=min(line.row_count, line.hot.limit))
-        return Paths(materialize(line.rows.where("step > 0")), longest)
+    def stored(self) -> Journeys:
+        """The journeys computed once, for several models to share."""
+        return Journeys(self.timeline.stored())
 
-    def shared(self) -> Journeys:
-        """Store ``paths`` now, so that models which run in parallel threads don't each do it."""
-        _ = self.paths
-        return self
-
-
-@dataclass(frozen=True, eq=False)
-class Paths:
-    """Numbered journeys, from which conversions are paired with their touches."""
-
-    rows: DataFrame
-    longest_journey: int
-
-    @property
-    def conversions(self) -> DataFrame:
-        """The attributed conversions, with their number of ``touches`` and the time of the last."""
-        return self.rows.where("not is_session").selectExpr(
-            "conversion_id", "customer", "ts as conversion_at", "step as touches", "last_touch_at"
-        )
+    def reusable(self) -> Journeys:
+        """The journeys in a form that is cheap to read twice."""
+        return Journeys(self.timeline.reusable())
 
-    def touches(self, conversions: DataFrame | None = None, last: Column | None = None) -> DataFrame:
+    def touches(self, conversions: DataFrame | None = None, last: int | Column | None = None) -> DataFrame:
         """One row per conversion and touch, or per conversion and each of its ``last`` few touches.
 
-        The join forms no pair that it doesn't return, beyond one block at either end of the range.
+        ``conversions`` stands in for the ``attributed`` ones, to bring further columns along. The join
+        forms no pair that it doesn't return, beyond one block at either end of the range.
         """
-        sessions = self.rows.where("is_session").drop("is_session", "conversion_id", "last_touch_at")
+        journeys = self.identified().reusable()
+        if conversions is None:
+            conversions = journeys.attributed.select("conversion_id", "customer", "conversion_at", "touches")
+        sessions = journeys.sessions.drop("is_session", "conversion_id", "leg", "first", "last")
         return range_join(
-            self.conversions if conversions is None else conversions,
+            conversions,
             sessions.withColumnRenamed("ts", "activity_at"),
             keys=["customer"],
             position="step",
             low=F.lit(1) if last is None else F.greatest(F.lit(1), F.col("touches") - last + 1),
             high=F.col("touches"),
-            most_probes=self.longest_journey,
+            longest=last if isinstance(last, int) else self.timeline.hot.largest,
         )

@@ -37,7 +37,7 @@ def _visit_columns() -> list[str]:
 def user_mart(spine: DataFrame, journeys: Journeys) -> DataFrame:
     """Each visitor's counts and first and last channel, overall and for the latest attributed conversion."""
     latest = F.expr(f"max(if({IS_ATTRIBUTED}, struct(ts, first, last), null)) as latest")
-    rows = journeys.identified().with_touches(CHANNEL)
+    rows = journeys.identified().timeline.rows
     visits = rows.groupBy(F.col("customer").alias("anon_id")).agg(*_visit_summary(), latest)
     credited = [f"latest.{end}.{field} as {end}_touch_conversion_{field}" for end in _ENDS for field in CHANNEL]
     visitors = spine.join(visits, "anon_id", "left")
@@ -82,8 +82,6 @@ def channel_mart(totals: DataFrame) -> DataFrame:
     return totals.where("total_sessions > 0")
 
 
-def fold_direct(journeys: Journeys) -> Journeys:
+def fold_direct(rows: DataFrame) -> DataFrame:
     """Count a missing source or medium as direct traffic."""
-    return journeys.with_columns(
-        source=F.coalesce("source", F.lit(DIRECT_SOURCE)), medium=F.coalesce("medium", F.lit(NO_MEDIUM))
-    )
+    return rows.fillna({"source": DIRECT_SOURCE, "medium": NO_MEDIUM})

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.operators.skew import MAX_SLICES, HotKeys, rows_per_task, salted_join
-from touchpath.sources.scratch import materialize_counted
+from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.settings import ROWS_PER_TASK, setting
+from touchpath.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,29 +27,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one type. Order, repeats, self links and null ends don't matter.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges, count = materialize_counted(ends.selectExpr("greatest(a, b) node", "least(a, b) root").distinct())
-    while count:
-        edges, count = materialize_counted(_fold(edges, count))
-        if _only_stars(edges):
-            break
+    edges = materialize(ends.selectExpr("greatest(a, b) as node", "least(a, b) as root").distinct())
+    count, tangled = edges.count(), True
+    while count and tangled:
+        edges = materialize(_fold(edges, count))
+        count, tangled = _progress(edges)
     return edges
 
 
 def _fold(edges: DataFrame, count: int) -> DataFrame:
     """Point every edge at the smallest neighbour of its root, then unite edges task by task."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lower")).withColumnRenamed("node", "root")
-    lifted = salted_join(edges, lowest, ["root"], "left", HotKeys.find(edges, ["root"], count))
-    lifted = lifted.selectExpr("node", "coalesce(lower, root) as root")
-    tasks = min(ceil(count / rows_per_task(edges.sparkSession)), MAX_SLICES)
-    salt = HotKeys.find(edges, ["node"], count).salt(["node"], ["root"])
+    lifted = salted_join(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lower, root) as root")
+    tasks = ceil(count / setting(edges.sparkSession, ROWS_PER_TASK))
+    salt = HotKeys.find(edges, ["node"]).salt(["root"])
     return _unite_within_partitions(lifted.repartition(tasks, "node", salt))
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every vertex either has exactly one root or is only a root."""
-    roles = edges.selectExpr("stack(2, node, 1, root, 0) as (vertex, has_root)")
-    vertices = roles.groupBy("vertex").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
-    return vertices.where("has_root = 1 and edges > 1").isEmpty()
+def _progress(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of the vertices that have a root and some other edge too."""
+    roles = edges.selectExpr("stack(2, node, 1, root, 0) as (vertex, roots)")
+    vertices = roles.groupBy("vertex").agg(F.sum("roots").alias("roots"), F.count("*").alias("edges"))
+    return tuple(vertices.agg(F.sum("roots"), F.expr("count_if(roots > 0 and edges > 1)")).first())
 
 
 def _unite_within_partitions(edges: DataFrame) -> DataFrame:

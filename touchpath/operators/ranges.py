@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.operators.skew import HotKeys, spread_join
 
-BLOCK_ROWS = 256
+MIN_BLOCK_ROWS = 128
 
 
 def range_join(
@@ -19,20 +20,19 @@ def range_join(
     position: str,
     low: Column,
     high: Column,
-    most_probes: int | None = None,
+    longest: int = 0,
 ) -> DataFrame:
     """Pair each probe with the rows of its key whose ``position`` lies from ``low`` to ``high``.
 
     Positions are unique within a key and not negative. They are grouped in blocks and the join runs
     on key and block, so a long range is shared by many tasks and a short one meets only its
-    neighbours. Blocks that very many probes ask for are salted; ``most_probes``, a known bound on
-    the probes of one key, can save the search for them.
+    neighbours. Blocks that very many probes ask for are salted. ``longest`` is a rough bound on the
+    length of a range; neither a block nor a probe's list of blocks outgrows its square root.
     """
+    block_rows = max(MIN_BLOCK_ROWS, isqrt(longest))
     ranged = probes.withColumns({"_low": low, "_high": high}).where("_low <= _high")
-    blocks = F.expr(f"explode(sequence(_low div {BLOCK_ROWS}, _high div {BLOCK_ROWS}))")
-    asking = ranged.withColumn("_block", blocks)
-    offered = numbered.withColumn("_block", F.expr(f"{position} div {BLOCK_ROWS}"))
-    on = [*keys, "_block"]
+    asking = ranged.withColumn("_block", F.expr(f"explode(sequence(_low div {block_rows}, _high div {block_rows}))"))
+    offered = numbered.withColumn("_block", F.expr(f"{position} div {block_rows}"))
     # Spark's size estimate ignores the exploded blocks, so the hint keeps it from broadcasting them.
-    pairs = salted_join(asking.hint("merge"), offered, on, hot=HotKeys.find(asking, on, most_probes))
+    pairs = spread_join(asking.hint("merge"), offered, HotKeys.find(asking, [*keys, "_block"]))
     return pairs.where(f"{position} between _low and _high").drop("_low", "_high", "_block")

@@ -2,87 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from math import ceil, isqrt
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchpath.sources.scratch import materialize_counted
-
-ROWS_PER_TASK_SETTING = "spark.touchpath.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+from touchpath.settings import ROWS_PER_TASK, setting
+from touchpath.sources.scratch import materialize
+from touchpath.sources.sizes import fits_broadcast, is_small
 
 # A key outside the largest 10,000 holds at most 1/10,000 of the rows, so it needs no splitting.
 MAX_HOT_KEYS = 10_000
-MAX_SLICES = 20_000
-MAX_SALTS = 1_024
 
+# Where the hot keys of a table would make more parts than this, the parts grow instead.
+MAX_PARTS = 20_000
+
+# About this many rows of a key at the limit are counted, which tells its size to within a tenth.
+COUNTED_ROWS = 100
+
+# A match is cheaper to emit than a row is to sort, so a task takes this many times more of them.
+MATCHES_PER_ROW = 10
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows one key may have before it is split across tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The row counts of a table's oversized keys, by key hash. False if there are none.
+    """Into how many ``parts`` each oversized key is cut, by the hash of the key. False if there is none.
 
-    They only decide where rows are processed. A key that is missed, or taken for hot because of a
-    hash collision, still gets the right result.
+    This only decides where rows are processed. A key that is missed, misjudged, or taken for hot
+    because of a hash collision still gets the right result from all of its rows.
     """
 
-    sizes: dict[int, int]
-    limit: int
+    keys: Sequence[str]
+    parts: dict[int, int]
+    part_rows: float
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, limit: int | None = None
-    ) -> HotKeys:
-        """Count the rows per key, unless a known bound on ``row_count`` already rules hot keys out."""
-        limit = limit or rows_per_task(rows.sparkSession)
-        if row_count is not None and row_count <= limit:
-            return cls({}, limit)
-        counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-        return cls(dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)), limit)
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Estimate the size of each key from one scan of the key columns, with almost no shuffle."""
+        limit = setting(rows.sparkSession, ROWS_PER_TASK)
+        if is_small(rows):
+            return cls(keys, {}, limit)
+        share = min(1.0, COUNTED_ROWS / limit)
+        counted = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0)
+        largest, part_rows = _largest(counted.groupBy("key").agg((F.count("*") / share).alias("size")), limit)
+        return cls(keys, {row.key: ceil(row.size / part_rows) for row in largest}, part_rows)
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
+        return bool(self.parts)
 
     @property
-    def slices(self) -> int:
-        """The number of tasks to share all hot rows."""
-        return min(ceil(sum(self.sizes.values()) / self.limit), MAX_SLICES)
+    def largest(self) -> int:
+        """About how many rows the largest key has at most."""
+        return ceil(max(self.parts.values(), default=1) * self.part_rows)
 
-    @property
-    def salts(self) -> int:
-        """The number of tasks to share the rows of the largest key."""
-        return min(ceil(max(self.sizes.values(), default=1) / self.limit), MAX_SALTS)
-
-    def holds(self, keys: Sequence[str]) -> Column:
+    def holds(self) -> Column:
         """Whether a row's key is hot."""
-        if not self:
-            return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(keys)}) in ({', '.join(f'{h}L' for h in self.sizes)})")
+        return self._among(self.parts) if self else F.lit(False)
 
-    def salt(self, keys: Sequence[str], spread_by: Sequence[str]) -> Column:
-        """0 for ordinary keys, and a number below ``salts`` for hot ones.
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """The part of its key that a row goes to; 0 for ordinary keys.
 
         It is a hash of the row, not a random number, so a retried task makes the same choice.
         """
-        return F.when(self.holds(keys), F.pmod(F.hash(*spread_by), F.lit(self.salts))).otherwise(0)
+        return F.pmod(F.hash(*spread_by), self._salts())
 
-    def every_salt(self, keys: Sequence[str]) -> Column:
+    def every_salt(self) -> Column:
         """A generator that repeats a row for each salt that its key can get."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.holds(keys), self.salts - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), self._salts() - 1))
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.keys)}) in ({', '.join(f'{value}L' for value in hashes)})")
 
+    def _salts(self) -> Column:
+        # Powers of two keep the expression to a few set lookups, however many keys are hot.
+        keys_with = defaultdict(list)
+        for key, parts in self.parts.items():
+            keys_with[1 << (parts - 1).bit_length()].append(key)
+        return F.coalesce(*(F.when(self._among(keys), salts) for salts, keys in keys_with.items()), F.lit(1))
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def _largest(sizes: DataFrame, limit: int) -> tuple[list[Row], float]:
+    """The keys whose ``size`` is over the limit, and the size of the parts to cut them into."""
+    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+    return largest, max(limit, sum(row.size for row in largest) / MAX_PARTS)
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), same if condition is None else same & condition, how)
+    return joined.drop(*renamed.values())
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return left.join(right, keys, how)
 
 
 def salted_join(
@@ -90,42 +111,65 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
-    null_safe: bool = False,
+    *,
+    skewed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+    join: Join = _plain_join,
 ) -> DataFrame:
     """An inner, left, semi or anti join of a skewed ``left`` with a ``right`` that has few rows per key.
 
-    The left rows of each hot key are spread over many tasks, and only the right rows of those keys
-    are repeated for each. Unless ``hot`` is given, ``left`` is read once more to find them.
+    A ``right`` that passes Spark's size check is broadcast, and then skew doesn't matter. Otherwise
+    the left rows of each hot key are spread over many tasks, by a hash of ``spread_by`` or of all
+    columns, and only the right rows of those keys are repeated. To find the hot keys ``left`` is read
+    once more, or in its place a cheaper table that it is ``skewed_like``.
     """
-    join = null_safe_join if null_safe else lambda a, b, on, kind: a.join(b, on, kind)
-    hot = HotKeys.find(left, keys) if hot is None else hot
-    if not hot:
+    if fits_broadcast(right):
         return join(left, right, list(keys), how)
-    spread = left.withColumn("_salt", hot.salt(keys, left.columns))
-    repeated = right.withColumn("_salt", hot.every_salt(keys))
-    # Spark's size estimate ignores the repeats, so the hint keeps it from broadcasting them.
-    return join(spread, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    hot = HotKeys.find(left if skewed_like is None else skewed_like, keys)
+    return spread_join(left, right, hot, how, spread_by, join)
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    join: Join = _plain_join,
+) -> DataFrame:
+    """``salted_join`` for a ``left`` whose hot keys are known."""
+    if not hot:
+        return join(left, right, list(hot.keys), how)
+    spread = left.withColumn("_salt", hot.salt(spread_by or left.columns))
+    return join(spread, right.withColumn("_salt", hot.every_salt()), [*hot.keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of distinct rows in which a key may be large on either side, or on both.
 
-    The matches of such a key form a grid. It is cut into tiles of roughly ten times
-    ``rows_per_task`` matches, so the work is spread as widely as the result is large.
+    The matches of such a key form a grid. It is cut into tiles of one task's worth, so the work is
+    spread as widely as the result is large.
     """
-    tile_side = isqrt(10 * rows_per_task(left.sparkSession))
-    sides = [materialize_counted(side) for side in (left, right)]
-    left_hot, right_hot = (HotKeys.find(rows, keys, count, tile_side) for rows, count in sides)
-    (left, _), (right, _) = sides
-    if not left_hot and not right_hot:
+    spark = left.sparkSession
+    left, right = materialize(left), materialize(right)
+    key = F.xxhash64(*keys).alias("key")
+    both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    grids = both.groupBy("key").agg(
+        F.expr("greatest(count_if(is_left), 1) as height"), F.expr("greatest(count_if(not is_left), 1) as width")
+    )
+    sizes = grids.withColumn("size", F.col("height").cast("double") * F.col("width"))
+    largest, tile_size = _largest(sizes, MATCHES_PER_ROW * setting(spark, ROWS_PER_TASK))
+    if not largest:
         return left.join(right, list(keys))
-    left = left.withColumn("_row", left_hot.salt(keys, left.columns))
-    right = right.withColumn("_column", right_hot.salt(keys, right.columns))
-    tile = [*keys, "_row", "_column"]
+
+    tiles = {grid.key: ceil(grid.size / tile_size) for grid in largest}
+    down = {grid.key: min(tiles[grid.key], ceil(sqrt(tiles[grid.key] * grid.height / grid.width))) for grid in largest}
+    rows = HotKeys(keys, down, tile_size)
+    columns = HotKeys(keys, {key: ceil(tiles[key] / down[key]) for key in tiles}, tile_size)
+    left = left.withColumn("_row", rows.salt(left.columns)).withColumn("_column", columns.every_salt())
+    right = right.withColumn("_column", columns.salt(right.columns)).withColumn("_row", rows.every_salt())
     # Tiles have little input and much output. A fixed task count keeps Spark from merging them.
-    tasks = min(left_hot.salts * right_hot.salts, MAX_SLICES)
-    tasks = max(tasks, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left = left.withColumn("_column", right_hot.every_salt(keys)).repartition(tasks, *tile)
-    right = right.withColumn("_row", left_hot.every_salt(keys)).repartition(tasks, *tile)
-    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+    tasks = max(sum(tiles.values()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tile = [*keys, "_row", "_column"]
+    matches = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    return matches.drop("_row", "_column")

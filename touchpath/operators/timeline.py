@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task, which a robot or the null customer would
 overwhelm. Here the rows of hot keys are cut into consecutive slices of about equal size. Each slice
-runs the window by itself, and then adds the totals of the slices before or after it. Ordinary keys
-form one slice and pay for a plain window only.
+runs the window by itself, and then takes in the totals of the slices before or after it. Ordinary
+keys form one slice and pay for a plain window only.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchpath.operators.skew import HotKeys, null_safe_join
-from touchpath.sources.scratch import materialize, materialize_counted
+from touchpath.sources.scratch import materialize
+from touchpath.sources.sizes import is_small
 
 SLICE = "_slice"
 WHOLE = -1
 
 Fold = Callable[[Column], Column]
-Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
 
 _MERGES = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
@@ -31,84 +31,107 @@ def merge(fold: Fold, one: Column, other: Column) -> Column:
     return _MERGES[fold](one, other)
 
 
-def _rows_before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _rows_after(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    # Spark recomputes a frame that is open at its end for every row, so sort backwards instead.
-    return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _all_rows(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    return window
-
-
 @dataclass(frozen=True, eq=False)
 class Total:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over a frame; null if the frame has no value."""
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over some of a key's rows; null if they have no value."""
 
     fold: Fold
     value: Column
-    frame: Frame
+
+    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        """The rows that count. Applied to one row per slice, it picks the slices that count."""
+        raise NotImplementedError
 
     def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
         """The total over the part of the frame that lies in the row's own slice."""
         return self.fold(self.value).over(self.frame(window, order))
 
+    def completed(self, own: Column, carried: Column) -> Column:
+        """The whole total, from that within the slice and that of the slices in the frame."""
+        return merge(self.fold, own, carried)
+
+
+class _Earlier(Total):
+    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-class _NextValue(Total):
+
+class _Later(Total):
+    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        # Spark recomputes a frame that is open at its end for every row, so sort backwards instead.
+        return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+class _Following(_Later):
     def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
         return F.lead(self.value).over(window.orderBy(*order))
 
 
+class _Overall(Total):
+    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        return window
+
+    def completed(self, own: Column, carried: Column) -> Column:
+        # This frame holds the row's own slice too, which must not be counted twice.
+        return F.coalesce(carried, own)
+
+
 def earlier(fold: Fold, value: Column) -> Total:
     """A total over the rows before this one."""
-    return Total(fold, value, _rows_before)
+    return _Earlier(fold, value)
 
 
 def later(fold: Fold, value: Column) -> Total:
     """A total over the rows after this one."""
-    return Total(fold, value, _rows_after)
+    return _Later(fold, value)
 
 
 def overall(fold: Fold, value: Column) -> Total:
     """A total over all rows, this one included."""
-    return Total(fold, value, _all_rows)
+    return _Overall(fold, value)
 
 
 def following(column: str) -> Total:
-    """The next row's value of the leading order column. Unlike ``later`` it needs no second sort."""
-    return _NextValue(F.min, F.col(column), _rows_after)
+    """The next row's value of the leading, never null, order column. Unlike ``later`` it needs no second sort."""
+    return _Following(F.min, F.col(column))
 
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Stored rows, ordered within each key and sliced where a key is hot. Null is a key like any other."""
+    """Rows that are ordered within each key, and sliced where a key is hot. Null is a key like any other."""
 
     sliced: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     hot: HotKeys
-    row_count: int
+    is_stored: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Compute and store the rows. The ascending ``order`` must tell the rows of a key apart."""
-        stored, row_count = materialize_counted(rows)
-        hot = HotKeys.find(stored, keys, row_count)
+        """Prepare the rows, storing them if they are many. The ascending ``order`` must tell a key's rows apart."""
+        is_large = not is_small(rows)
+        rows = materialize(rows) if is_large else rows
+        hot = HotKeys.find(rows, keys)
         if hot:
-            ranges = stored.where(hot.holds(keys)).repartitionByRange(hot.slices, *keys, *order)
+            ranges = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
             # Range boundaries differ from run to run, so they are fixed by writing the slices down.
             slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-            stored = stored.where(~hot.holds(keys)).withColumn(SLICE, F.lit(WHOLE)).unionByName(slices)
-        return cls(stored, tuple(keys), tuple(order), hot, row_count)
+            rows = rows.where(~hot.holds()).withColumn(SLICE, F.lit(WHOLE)).unionByName(slices)
+        return cls(rows, keys, order, hot, is_stored=is_large)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
         return self.sliced.drop(SLICE) if self.hot else self.sliced
 
+    def stored(self) -> Timeline:
+        """Compute the totals added so far once, for all that reads them afterwards."""
+        return self if self.is_stored else replace(self, sliced=materialize(self.sliced), is_stored=True)
+
+    def reusable(self) -> Timeline:
+        """Like ``stored``, unless computing the rows twice costs less."""
+        return self if is_small(self.sliced) else self.stored()
+
     def where(self, condition: Column) -> Timeline:
         """Keep some of the rows."""
         return replace(self, sliced=self.sliced.where(condition))
@@ -121,7 +144,7 @@ class Timeline:
         """Add the number of rows up to and including this one that meet a condition, and other totals."""
         one = F.when(condition, 1).otherwise(0)
         counted = self.running(per, **{name: earlier(F.sum, one)}, **totals)
-        return counted.with_columns(**{name: F.coalesce(name, F.lit(0)) + one})
+        return counted.with_columns(**{name: F.zeroifnull(name) + one})
 
     def running(self, per: Sequence[str] = (), **totals: Total) -> Timeline:
         """Add totals as columns. They restart with each key, and with each value of the ``per`` columns.
@@ -130,19 +153,24 @@ class Timeline:
         """
         group = [*self.keys, *per]
         window = Window.partitionBy(*group, *([SLICE] if self.hot else []))
-        rows = self.sliced.withColumns({n: t.within_slice(window, self.order) for n, t in totals.items()})
+        rows = self.sliced.withColumns({name: total.within_slice(window, self.order) for name, total in totals.items()})
         if self.hot:
-            # Only the first and last run of a slice can reach another: at most 2 * MAX_SLICES rows.
-            carried = F.broadcast(self._from_other_slices(group, totals))
-            merged = {n: merge(t.fold, F.col(n), F.col(f"_carried_{n}")) for n, t in totals.items()}
+            # Only the first and the last run of a slice can reach another slice. So this has at most
+            # two rows for each of at most MAX_PARTS + MAX_HOT_KEYS slices, whatever the input's size.
+            carried = F.broadcast(self._across_slices(group, totals))
+            whole = {name: total.completed(F.col(name), F.col(f"_carried_{name}")) for name, total in totals.items()}
             joined = null_safe_join(rows, carried, [*group, SLICE], "left")
-            rows = joined.withColumns(merged).drop(*(f"_carried_{name}" for name in totals))
-        return replace(self, sliced=rows)
+            rows = joined.withColumns(whole).drop(*(f"_carried_{name}" for name in totals))
+        return replace(self, sliced=rows, is_stored=False)
 
-    def _from_other_slices(self, group: list[str], totals: dict[str, Total]) -> DataFrame:
+    def _across_slices(self, group: list[str], totals: dict[str, Total]) -> DataFrame:
         hot_rows = self.sliced.where(F.col(SLICE) != WHOLE)
-        slices = hot_rows.groupBy(*group, SLICE).agg(*(t.fold(t.value).alias(n) for n, t in totals.items()))
+        subtotals = [total.fold(total.value).alias(name) for name, total in totals.items()]
         window = Window.partitionBy(*group)
-        carried = {f"_carried_{n}": t.fold(n).over(t.frame(window, [SLICE])) for n, t in totals.items()}
+        carried = {
+            f"_carried_{name}": total.fold(F.col(name)).over(total.frame(window, [SLICE]))
+            for name, total in totals.items()
+        }
+        slices = hot_rows.groupBy(*group, SLICE).agg(*subtotals)
         spanning = slices.withColumns({**carried, "_slices": F.count("*").over(window)}).where("_slices > 1")
         return spanning.select(*group, SLICE, *carried)

@@ -1,8 +1,8 @@
 """What each job returns, stated as plain DuckDB SQL over the input tables.
 
 The ``sql`` folder of each package has one file per result. The statements are written to be read,
-with self-joins and whole-table windows, and the tests compare the Spark jobs with them. A file that
-selects from other results names them in a line ``-- uses: a, b``.
+with self-joins and whole-table windows, and the tests compare the Spark jobs with them. In a
+statement, ``{name}`` stands for the result of that name.
 """
 
 from __future__ import annotations
@@ -24,11 +24,5 @@ def statement(name: str) -> str:
 
 
 def standalone(sql: str) -> str:
-    """Put the results that a statement uses in front of it, as common table expressions."""
-    used = [f"{name} as (\n{definitions()[name]})" for name in dict.fromkeys(_used_by(sql))]
-    return "with " + ",\n".join([*used, f"result as (\n{sql})"]) + "\nselect * from result"
-
-
-def _used_by(sql: str) -> list[str]:
-    names = [name for line in re.findall(r"^-- uses: (.*)$", sql, re.MULTILINE) for name in line.split(", ")]
-    return [each for name in names for each in (*_used_by(definitions()[name]), name)]
+    """Replace each ``{name}`` in a statement with a subquery."""
+    return re.sub(r"\{([a-z_]+)\}", lambda found: f"(\n{statement(found[1])})", sql)

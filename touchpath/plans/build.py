@@ -2,34 +2,43 @@
 
 A build first records its source and how far that source had been loaded. Each model is committed
 with the build's id, so a stopped build can be finished later from the warehouse alone, and on
-exactly the rows it began with.
+exactly the events it began with.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timezone
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpath.models import activity, attribution, identity, marts, staging
+from touchpath.models.inputs import read_crm
 from touchpath.models.journeys import Journeys
 from touchpath.plans import catalog
 from touchpath.plans.catalog import Model
 from touchpath.plans.parallel import side_by_side
+from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import read_export, split_at
+from touchpath.sources.schemas import STAGING_INPUT
 from touchpath.sources.scratch import scratch_scope
 from touchpath.sources.tables import small_table
-from touchpath.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 BUILD_NOTE = "build"
 
+FEEDERS = {catalog.SESSIONS: activity.SESSION_STARTED, catalog.CONVERSIONS: activity.FORM_SUBMITTED}
+
+CRM_MATCHES = {
+    catalog.PERSON: (identity.resolve_people, identity.PERSON),
+    catalog.ACCOUNT: (identity.resolve_accounts, identity.ACCOUNT),
+}
+
 ATTRIBUTION_RULES = {
     catalog.FIRST_TOUCH: attribution.first_touch,
     catalog.LAST_TOUCH: attribution.last_touch,
@@ -45,6 +54,7 @@ class BuildRecord:
     id: str
     source: str
     loaded_through: int | None
+    crm_dir: str | None
     skip_downstream_of_failures: bool
 
     @classmethod
@@ -54,46 +64,53 @@ class BuildRecord:
             raise LookupError(f"No build has been started in {warehouse.root}.")
         return cls(**warehouse.notes[BUILD_NOTE])
 
+    def export(self, spark: SparkSession) -> DataFrame:
+        """The raw events that the source holds now."""
+        return read_export(spark, self.source, STAGING_INPUT)
+
     def covers(self) -> Column:
         """Whether a raw row had landed by the time that the build goes up to."""
-        return F.col("loaded_at") <= F.timestamp_micros(F.lit(self.loaded_through).cast("long"))
+        if self.loaded_through is None:
+            return F.lit(False)
+        return F.col("loaded_at") <= F.timestamp_micros(F.lit(self.loaded_through))
 
 
 def newest_load(raw: DataFrame) -> int | None:
     """The latest ``loaded_at`` of the rows in microseconds, or None if there are none."""
-    return raw.agg(F.expr("unix_micros(max(loaded_at))")).first()[0]
+    return raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
 
 
 def begin(
     warehouse: Warehouse,
     source: str,
     loaded_before: datetime | None = None,
+    crm_dir: str | None = None,
     skip_downstream_of_failures: bool = False,
 ) -> None:
-    """Record a new build of the export at ``source``. Until ``finish`` runs, readers see the old tables."""
+    """Record a new build of the export at ``source``. Until ``finish`` runs, readers see the old tables.
+
+    ``crm_dir`` is a data folder with the CRM tables. Without one, the person and account tables are
+    published with their columns but no rows.
+    """
     raw = read_export(warehouse.spark, source)
     newest = newest_load(raw if loaded_before is None else split_at(raw, loaded_before)[0])
+    record = BuildRecord(uuid4().hex, source, newest, crm_dir, skip_downstream_of_failures)
     with warehouse.change() as change:
-        change.notes[BUILD_NOTE] = asdict(BuildRecord(uuid4().hex, source, newest, skip_downstream_of_failures))
+        change.notes[BUILD_NOTE] = asdict(record)
 
 
-def finish(warehouse: Warehouse, through_layer: str | None = None) -> list[Model]:
-    """Build whatever the recorded build still lacks, up to a layer if given. Returns what was built now."""
+def finish(warehouse: Warehouse, through_layer: str = catalog.LAYERS[-1]) -> list[Model]:
+    """Build whatever the recorded build still lacks, up to and including a layer. Returns what was built now."""
     record = BuildRecord.of(warehouse)
-    layers = [stage[0].layer for stage in catalog.STAGES]
-    stages = catalog.STAGES[: len(layers) - layers[::-1].index(through_layer or layers[-1])]
+    layers = catalog.LAYERS[: catalog.LAYERS.index(through_layer) + 1]
     built: list[Model] = []
     journeys = None
-
-    def publish(model: Model) -> None:
-        model.publish(warehouse, _rows(model, warehouse, record, journeys), record.id)
-
     with scratch_scope(warehouse.spark):
-        for stage in stages:
-            due = [model for model in stage if _is_due(model, warehouse, record)]
+        for stage in catalog.STAGES:
+            due = [model for model in stage if model.layer in layers and _is_due(model, warehouse, record)]
             if journeys is None and any(catalog.STREAM in model.upstream for model in due):
-                journeys = Journeys.from_stream(warehouse.read(catalog.STREAM.table)).shared()
-            side_by_side(warehouse.spark, [partial(publish, model) for model in due])
+                journeys = Journeys.from_stream(warehouse.read(catalog.STREAM.table)).stored()
+            side_by_side(warehouse.spark, [partial(_publish, model, warehouse, record, journeys) for model in due])
             built += due
     return built
 
@@ -113,51 +130,60 @@ def unfinished(warehouse: Warehouse) -> list[Model]:
 
 def _is_due(model: Model, warehouse: Warehouse, record: BuildRecord) -> bool:
     missing = unfinished(warehouse)
-    for upstream in model.upstream if model in missing else ():
+    if model not in missing:
+        return False
+    for upstream in model.upstream:
         failed = record.skip_downstream_of_failures and any(upstream.failures(warehouse).values())
         if failed or upstream in missing:
             log.warning("%s is skipped because of %s", model.table, upstream.table)
             return False
-    return model in missing
+    return True
+
+
+def _publish(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> None:
+    if model == catalog.STREAM:
+        model.publish_union(warehouse, record.id)
+    else:
+        model.publish(warehouse, _rows(model, warehouse, record, journeys), record.id)
 
 
 def _rows(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> DataFrame:
-    def read(upstream: Model) -> DataFrame:
-        return warehouse.read(upstream.table)
-
-    match model:
-        case catalog.STAGED_EVENTS:
-            return staging.stage_events(read_export(warehouse.spark, record.source).where(record.covers()))
-        case catalog.ANON:
-            return identity.visitor_spine(read(catalog.STAGED_EVENTS))
-        case catalog.PERSON:
-            return small_table(warehouse.spark, [], identity.PERSON)
-        case catalog.ACCOUNT:
-            return small_table(warehouse.spark, [], identity.ACCOUNT)
-        case catalog.SESSIONS:
-            return activity.activity_stream(read(catalog.STAGED_EVENTS), [activity.SESSION_STARTED])
-        case catalog.CONVERSIONS:
-            return activity.activity_stream(read(catalog.STAGED_EVENTS), [activity.FORM_SUBMITTED])
-        case catalog.STREAM:
-            return activity.unite(*map(read, model.upstream))
-        case catalog.USER_MART:
-            return marts.user_mart(read(catalog.ANON), journeys)
-        case catalog.CHANNEL_MART:
-            return marts.channel_mart(warehouse.publish(catalog.CHANNEL_TOTALS, marts.channel_totals(journeys)))
-    return ATTRIBUTION_RULES[model](journeys)
+    if model == catalog.STAGED_EVENTS:
+        return staging.stage_events(record.export(warehouse.spark).where(record.covers()))
+    if model == catalog.ANON:
+        return identity.visitor_spine(warehouse.read(catalog.STAGED_EVENTS.table))
+    if model in CRM_MATCHES:
+        return crm_matches(model, warehouse.read(catalog.ANON.table), record)
+    if model in FEEDERS:
+        return activity.activity_stream(warehouse.read(catalog.STAGED_EVENTS.table), [FEEDERS[model]])
+    if model in ATTRIBUTION_RULES:
+        return ATTRIBUTION_RULES[model](journeys)
+    if model == catalog.USER_MART:
+        return marts.user_mart(warehouse.read(catalog.ANON.table), journeys)
+    return marts.channel_mart(warehouse.publish(catalog.CHANNEL_TOTALS, marts.channel_totals(journeys)))
+
+
+def crm_matches(model: Model, spine: DataFrame, record: BuildRecord) -> DataFrame:
+    """The person or the account table as of now; empty if the build has no CRM."""
+    resolve, schema = CRM_MATCHES[model]
+    if record.crm_dir is None:
+        return small_table(spine.sparkSession, [], schema)
+    return resolve(spine, read_crm(spine.sparkSession, record.crm_dir), datetime.now(timezone.utc))
 
 
 def report(warehouse: Warehouse) -> DataFrame:
-    """Each model's published ``row_count`` and ``failed_tests``; both are null if the build skipped it."""
+    """Each model's ``row_count`` as read back now, and its ``failed_tests``; both are null if it was skipped."""
     missing = unfinished(warehouse)
+    built = [model for model in catalog.MODELS if model not in missing]
+    named = [warehouse.read(model.table).select(F.lit(model.name).alias("model")) for model in built]
+    sizes = dict(reduce(DataFrame.union, named).groupBy("model").count().collect()) if built else {}
 
-    def line(model: Model) -> tuple:
+    def figures(model: Model) -> tuple[int | None, int | None]:
         if model in missing:
-            return model.layer, model.name, None, None
-        failed = sum(count > 0 for count in model.failures(warehouse).values())
-        return model.layer, model.name, warehouse.read(model.table).count(), failed
+            return None, None
+        return sizes.get(model.name, 0), sum(count > 0 for count in model.failures(warehouse).values())
 
-    lines = side_by_side(warehouse.spark, [partial(line, model) for model in catalog.MODELS])
+    lines = [(model.layer, model.name, *figures(model)) for model in catalog.MODELS]
     return small_table(warehouse.spark, lines, "layer string, model string, row_count long, failed_tests long")
 
 

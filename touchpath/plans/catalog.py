@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from touchpath.models.activity import CORE_FEEDERS
+from touchpath.models.activity import CORE_ACTIVITIES
 from touchpath.quality.assertions import Assertion, accepted_values, count_failures, not_null, primary_key
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,16 @@ class Model:
 
     def publish(self, warehouse: Warehouse, rows: DataFrame, build_id: str | None = None) -> DataFrame:
         """Replace the table, test what was written, and commit the rows together with the findings."""
+        return self._tested(warehouse, lambda change: change.replace(self.table, rows, self.partition_by), build_id)
+
+    def publish_union(self, warehouse: Warehouse, build_id: str | None = None) -> DataFrame:
+        """Like ``publish``, but as a view of all upstream tables, which saves a copy of their rows."""
+        parts = [model.table for model in self.upstream]
+        return self._tested(warehouse, lambda change: change.unite(self.table, parts), build_id)
+
+    def _tested(self, warehouse: Warehouse, write: Callable[[Change], None], build_id: str | None) -> DataFrame:
         with warehouse.change() as change:
-            change.replace(self.table, rows, self.partition_by)
+            write(change)
             written = change.read(self.table)
             failures = count_failures(written, self.tests)
             change.notes[self.table] = {"build_id": build_id, "failures": failures}
@@ -51,7 +60,7 @@ class Model:
 
 
 _ACTIVITY_TESTS = (*primary_key("activity_id"), not_null("ts"))
-_NAME_TESTS = (not_null("activity"), accepted_values("activity", *(f.activity for f in CORE_FEEDERS)))
+_NAME_TESTS = (not_null("activity"), accepted_values("activity", *CORE_ACTIVITIES))
 
 STAGED_EVENTS = Model("staging", "stage_events", partition_by="event_name")
 
@@ -81,10 +90,12 @@ CHANNEL_TOTALS = "analytics.channel_totals"
 # The models of one stage depend on earlier stages only, and are built side by side.
 STAGES = (
     (STAGED_EVENTS,),
-    (ANON, PERSON, ACCOUNT),
+    (ANON,),
+    (PERSON, ACCOUNT),
     (SESSIONS, CONVERSIONS),
     (STREAM,),
     ATTRIBUTION,
     (USER_MART, CHANNEL_MART),
 )
 MODELS = tuple(model for stage in STAGES for model in stage)
+LAYERS = tuple(dict.fromkeys(model.layer for model in MODELS))

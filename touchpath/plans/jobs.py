@@ -1,4 +1,4 @@
-"""Jobs that build every model from the ``web_events`` table of a data folder."""
+"""Jobs that build every model from the event export in a data folder."""
 
 from __future__ import annotations
 
@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 
 from touchpath.plans import build, catalog
 from touchpath.quality.assertions import offending_values
-from touchpath.sources.tables import table_location
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.export import export_location
 
 
-def _built(spark: SparkSession, data_dir: str, target: str | None, skip: bool = False) -> Warehouse:
+def _built(spark: SparkSession, data_dir: str, target: str | None, **options) -> Warehouse:
     warehouse = Warehouse(spark, target)
-    build.begin(warehouse, table_location(data_dir, "web_events"), skip_downstream_of_failures=skip)
+    build.begin(warehouse, export_location(spark, data_dir), **options)
     build.finish(warehouse)
     return warehouse
 
 
 def full_build(
-    spark: SparkSession, data_dir: str, target: str | None = None, skip_downstream_of_failures: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    crm_dir: str | None = None,
+    skip_downstream_of_failures: bool = False,
 ) -> DataFrame:
     """Build, publish and test all thirteen models, and report each one's rows and failed tests."""
-    return build.report(_built(spark, data_dir, target, skip_downstream_of_failures))
+    options = {"crm_dir": crm_dir, "skip_downstream_of_failures": skip_downstream_of_failures}
+    return build.report(_built(spark, data_dir, target, **options))
 
 
 def data_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +23,20 @@ class Assertion:
     kind: str
     allowed: tuple[str, ...] = ()
 
-    def _offends(self) -> Column:
+    def suspects(self) -> Column:
+        """Whether a row breaks the test, or for uniqueness could break it together with another row."""
         value = F.col(self.column)
-        return value.isNull() if self.kind == NOT_NULL else value.isNotNull() & ~value.isin(*self.allowed)
-
-    def suspect(self) -> Column:
-        """The value to group a row by, if the row can take part in a failure; else null."""
-        text = F.col(self.column).cast("string")
-        return text if self.kind == UNIQUE else F.when(self._offends(), F.coalesce(text, F.lit("")))
+        if self.kind == ACCEPTED_VALUES:
+            return value.isNotNull() & ~value.isin(*self.allowed)
+        return value.isNull() if self.kind == NOT_NULL else value.isNotNull()
 
     def offending_rows(self, table: DataFrame) -> DataFrame:
         """The whole rows that break the test."""
+        rows = table.where(self.suspects())
         if self.kind != UNIQUE:
-            return table.where(self._offends())
-        repeated = table.groupBy(self.column).count().where("count > 1").select(self.column)
-        filled = table.where(F.col(self.column).isNotNull())
-        return salted_join(filled, repeated, [self.column], "left_semi").select(*table.columns)
+            return rows
+        repeated = rows.groupBy(self.column).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        return salted_join(rows, repeated, [self.column], "left_semi").select(*table.columns)
 
 
 def unique(column: str) -> Assertion:
@@ -60,15 +60,20 @@ def primary_key(column: str) -> tuple[Assertion, Assertion]:
 
 
 def offending_values(table: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
-    """One row per test and ``value`` that breaks it, with its ``occurrences``. One scan serves all tests."""
-    suspects = [
-        F.struct(F.lit(a.column).alias("column_name"), F.lit(a.kind).alias("test"), a.suspect().alias("value"))
-        for a in assertions
-    ]
-    values = table.select(F.inline(F.array(*suspects))).where("value is not null")
-    found = values.groupBy("column_name", "test", "value").count().where(f"test != '{UNIQUE}' or count > 1")
-    return found.selectExpr(
-        "column_name", "test", f"if(test = '{NOT_NULL}', null, value) as value", "count as occurrences"
+    """One row per test and ``value`` that breaks it, with its ``occurrences``.
+
+    One scan serves all tests. Where they only look for nulls, Parquet's statistics answer it.
+    """
+    suspects = table.where(reduce(or_, (test.suspects() for test in assertions)))
+    texts = [F.when(test.suspects(), F.expr(f"nvl(string({test.column}), '')")) for test in assertions]
+    values = suspects.select(F.posexplode(F.array(*texts)).alias("number", "value")).where("value is not null")
+    kind = F.lit([test.kind for test in assertions])[F.col("number")]
+    found = values.groupBy("value", "number").count().where((kind != UNIQUE) | (F.col("count") > 1))
+    return found.select(
+        F.lit([test.column for test in assertions])[F.col("number")].alias("column_name"),
+        kind.alias("test"),
+        F.when(kind != NOT_NULL, F.col("value")).alias("value"),
+        F.col("count").alias("occurrences"),
     )
 
 
@@ -76,7 +81,7 @@ def count_failures(table: DataFrame, assertions: Sequence[Assertion]) -> list[in
     """The number of failures of each test."""
     if not assertions:
         return []
-    failures = F.expr(f"sum(if(test = '{NOT_NULL}', occurrences, 1))")
+    failures = F.sum(F.when(F.col("test") == NOT_NULL, F.col("occurrences")).otherwise(1))
     per_test = offending_values(table, assertions).groupBy("column_name", "test").agg(failures)
     found = {(column, kind): count for column, kind, count in per_test.collect()}
-    return [found.get((a.column, a.kind), 0) for a in assertions]
+    return [found.get((test.column, test.kind), 0) for test in assertions]

@@ -13,7 +13,7 @@ from touchpath.models.journeys import Journeys
 CREDIT = tuple(f"{model}_conversions" for model in STANDARD_MODELS)
 
 
-def credited_sessions(journeys: Journeys, worth: str = "1d") -> DataFrame:
+def credited_sessions(journeys: Journeys, worth: Column | None = None) -> DataFrame:
     """One row per session, with its credit under each standard model."""
     return session_credit(journeys, worth).rows.where("is_session")
 

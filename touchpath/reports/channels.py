@@ -9,10 +9,10 @@ from touchpath.functions.times import utc_date
 from touchpath.models.activity import SESSION_STARTED, distinct_activities
 from touchpath.models.attribution import NO_MEDIUM, STANDARD_MODELS, session_credit
 from touchpath.models.journeys import CHANNEL, IS_ATTRIBUTED, Journeys
-from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import earlier, later
 from touchpath.reports.breakdown import CREDIT, credited_sessions, per_customer, sums
-from touchpath.sources.scratch import materialize_counted
+from touchpath.sources.scratch import materialize
 
 PATH_SEPARATOR = " > "
 
@@ -23,17 +23,17 @@ def daily_trend(journeys: Journeys) -> DataFrame:
     A day's conversions owe one amount to every session of the customer's earlier days. So days are
     joined with days, never conversions with sessions, and a row meets at most one row per date.
     """
-    line = journeys.steps.with_columns(day=utc_date("ts"), owed=F.expr(f"if({IS_ATTRIBUTED}, 1d / step, null)"))
+    line = journeys.timeline.with_columns(day=utc_date("ts"), owed=F.when(F.expr(IS_ATTRIBUTED), 1 / F.col("step")))
     rows = line.running(["day"], same_day=later(F.sum, F.col("owed"))).rows
     channel = [F.expr(f"if(is_session, {field}, null) as {field}") for field in CHANNEL]
-    days, count = materialize_counted(
+    days = materialize(
         rows.groupBy("customer", "day", "is_session", *channel).agg(
             F.count("*").alias("sessions"), *sums("owed", "same_day")
         )
     )
     visits = days.where("is_session").drop("owed")
     debts = days.where("owed is not null").selectExpr("customer", "day as conversion_day", "owed")
-    carried = salted_join(visits, debts, ["customer"], hot=HotKeys.find(visits, ["customer"], count))
+    carried = salted_join(visits, debts, ["customer"])
     from_earlier_days = carried.where("day < conversion_day").selectExpr(
         "conversion_day as day", *CHANNEL, "0L as sessions", "sessions * owed as linear_conversions"
     )
@@ -66,7 +66,8 @@ def channel_roles(journeys: Journeys) -> DataFrame:
 
 def medium_paths(journeys: Journeys, length: int) -> DataFrame:
     """The sequences of mediums among the last ``length`` touches of conversions, and how common each is."""
-    endings = journeys.paths.touches(last=F.lit(length))
+    journeys = journeys.identified().stored()
+    endings = journeys.touches(last=length)
     # The list holds at most ``length`` touches.
     in_order = F.sort_array(F.collect_list(F.expr(f"struct(step, nvl(medium, '{NO_MEDIUM}') as medium)")))
     paths = endings.groupBy("conversion_id", "customer", "touches").agg(
@@ -77,7 +78,7 @@ def medium_paths(journeys: Journeys, length: int) -> DataFrame:
         F.countDistinct("customer").alias("converters"),
         F.avg("touches").alias("avg_touches"),
     )
-    attributed = journeys.paths.conversions.select(F.count("*")).scalar()
+    attributed = journeys.attributed.select(F.count("*")).scalar()
     return counted.withColumn("share", F.col("conversions") / attributed)
 
 
@@ -90,7 +91,7 @@ def revenue_by_channel(events: DataFrame, deals: DataFrame) -> DataFrame:
         "customer", "ts", "false as is_session", "activity_id as session_uid", "revenue_impact"
     )
     rows = sessions.unionByName(conversions, allowMissingColumns=True).where("customer is not null")
-    touches = credited_sessions(Journeys.of(rows), worth="revenue_impact").where("conversions_touched > 0")
+    touches = credited_sessions(Journeys.of(rows), F.col("revenue_impact")).where("conversions_touched > 0")
     # A channel's earliest session touches every deal that any of its sessions does.
     customers = per_customer(touches, CHANNEL, F.max("conversions_touched").alias("deals"))
     revenue = [F.sum(credit).alias(f"{model}_revenue") for model, credit in zip(STANDARD_MODELS, CREDIT)]

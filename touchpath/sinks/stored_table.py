@@ -1,0 +1,111 @@
+"""A published table as a list of folders that Spark wrote, and how to read and add to them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.sources.files import Folder
+from touchpath.sources.schemas import TEXT, record
+from touchpath.sources.sizes import is_small
+from touchpath.sources.tables import small_table
+
+LOAD_ID = "load_id"
+
+# What a row of an upsert does: join the stored rows, replace those of its key, or only remove them.
+OPERATION = "load_operation"
+ADD, PUT, DROP = "add", "put", "drop"
+
+# The folder name that Spark gives to a null or empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# CSV as other systems expect it (RFC 4180), keeping spaces, line breaks and microseconds.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+
+# Left at its default, Spark's null marker would also turn a quoted empty string into null.
+READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"nullValue": "\0null\0"}}
+
+
+def by_day(rows: DataFrame, column: str) -> DataFrame:
+    """Gather each day's rows into few large files, but still split a day that is too big for one task.
+
+    A small write spends its time on creating files, so its days are dealt out to all cores.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
+def partition_value(folder: str) -> str:
+    """The value that a partition's folder is named after."""
+    value = unquote(folder.rpartition("=")[2])
+    return "" if value == EMPTY_PARTITION else value
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """The folders of a table: whole loads, or single partitions of a load.
+
+    The loads among ``upserts`` outdate the rows of earlier loads that have the same ``upsert_keys``.
+    A table with ``union_of`` has no files of its own and is a view of those tables.
+    """
+
+    schema: dict
+    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    upserts: list[str] = field(default_factory=list)
+    upsert_keys: list[str] = field(default_factory=list)
+    keys_are_unique: bool = True
+    union_of: list[str] = field(default_factory=list)
+
+    def write(self, rows: DataFrame, location: str) -> None:
+        """Write rows to a new folder in the table's format."""
+        rows.write.save(location, self.file_format, partitionBy=self.partition_by, **WRITE_OPTIONS[self.file_format])
+
+    def partitions(self, spark: SparkSession, base: str, folder: str) -> list[str]:
+        """The partition folders that one of the table's folders stands for."""
+        if "/" in folder:
+            return [folder]
+        return [f"{folder}/{name}" for name in Folder(spark, f"{base}/{folder}").names(f"{self.partition_by}=*")]
+
+    def read(self, spark: SparkSession, base: str) -> DataFrame:
+        """The rows in the folders under ``base``, less those that an upsert has outdated."""
+        schema = StructType.fromJson(self.schema)
+        if not self.folders:
+            return small_table(spark, [], schema)
+        bookkeeping = {OPERATION: TEXT, LOAD_ID: TEXT} if self.upserts else {LOAD_ID: TEXT}
+
+        def load(folders: Sequence[str]) -> DataFrame:
+            paths = [f"{base}/{folder}" for folder in folders]
+            options = READ_OPTIONS[self.file_format] | {"basePath": base}
+            return spark.read.load(paths, self.file_format, record(schema, **bookkeeping), **options)
+
+        rows = load(self.folders)
+        return (self._current(rows, load(self.upserts)) if self.upserts else rows).selectExpr(*schema.names)
+
+    def _current(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        replacing = upserted.where(F.col(OPERATION) != ADD).selectExpr(*self.upsert_keys, f"{LOAD_ID} as replaced_in")
+        rows = rows.where(~F.col(OPERATION).eqNullSafe(DROP))
+        join = partial(null_safe_join, condition=F.col(LOAD_ID) < F.col("replaced_in"))
+        if self.keys_are_unique:
+            return join(rows, replacing, self.upsert_keys, "left_anti")
+        numbered = rows.withColumn("row_in_file", F.col("_metadata.row_index"))
+        return salted_join(numbered, replacing, self.upsert_keys, "left_anti", spread_by=["row_in_file"], join=join)

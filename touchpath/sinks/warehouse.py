@@ -1,4 +1,4 @@
-"""Publishing Parquet tables so that readers see whole changes only.
+"""Publishing tables so that readers see whole changes only, with nothing but Spark's file writers.
 
 Every write goes to a new folder, ``<root>/<layer>/<table>/load_id=<n>``. It becomes visible when a
 numbered record in ``<root>/_commits`` lists it. One record covers all tables and the jobs' notes
@@ -13,72 +13,28 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from functools import reduce
-from operator import and_
 from threading import Lock
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchpath.sinks.stored_table import ADD, DROP, LOAD_ID, OPERATION, PUT, StoredTable, partition_value
 from touchpath.sources.files import Folder
-from touchpath.sources.schemas import TEXT, record
 from touchpath.sources.scratch import output_location, scratch_scope
-from touchpath.sources.tables import small_table
 
 COMMITS = "_commits"
-LOAD_ID = "load_id"
-OPERATION = "load_operation"
-ADD, PUT, DROP = "add", "put", "drop"
-EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # An upsert writes only its own rows. After this many the table is rewritten as one load.
 MAX_PENDING_UPSERTS = 16
 
-# CSV as other systems expect it (RFC 4180), keeping spaces, line breaks and microseconds.
-FILE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    },
-}
 
-
-@dataclass(frozen=True)
-class StoredTable:
-    """What a commit record says about one table."""
-
-    schema: dict
-    folders: list[str]
-    partition_by: str | None = None
-    file_format: str = "parquet"
-    upsert_keys: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-
-
-def by_day(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each day's rows into few large files, but still split a day that is too big for one task."""
-    return rows.hint("rebalance", column)
-
-
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _partition_of(folder: str) -> str:
-    value = unquote(folder.rpartition("=")[2])
-    return "" if value == EMPTY_PARTITION else value
+def _record_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 class Warehouse:
@@ -87,23 +43,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_location(spark, root).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/{COMMITS}")
-        self._lock = Lock()
         self.version = 0
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
+        self._commits = Folder(spark, f"{self.root}/{COMMITS}")
+        self._lock = Lock()
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the commits of other processes."""
+        """Catch up with the commits of other processes, without listing all records."""
         latest, step = self.version, 1
         while step:
-            if self._commits.has(f"{latest + step:010d}.json"):
+            if self._commits.has(_record_name(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
         if latest > self.version:
-            state = json.loads(self._commits.read_text(f"{latest:010d}.json"))
+            state = json.loads(self._commits.read_text(_record_name(latest)))
             self.tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
             self.notes, self.version = state["notes"], latest
 
@@ -114,32 +70,13 @@ class Warehouse:
         """The folder that holds every load of a table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later commits don't affect the returned DataFrame."""
-        return self.scan(name, self.tables[name])
-
-    def scan(self, name: str, table: StoredTable) -> DataFrame:
-        """The rows in the listed folders, less those whose key a later upsert has replaced."""
-        schema = StructType.fromJson(table.schema)
-        if not table.folders:
-            return small_table(self.spark, [], schema)
-        base = self.location(name)
-        bookkeeping = {OPERATION: TEXT, LOAD_ID: TEXT} if table.upserts else {LOAD_ID: TEXT}
-
-        def load(folders: Sequence[str]) -> DataFrame:
-            paths = [f"{base}/{folder}" for folder in folders]
-            options = FILE_OPTIONS[table.file_format] | {"basePath": base}
-            return self.spark.read.load(paths, table.file_format, record(schema, **bookkeeping), **options)
-
-        rows = load(table.folders)
-        upserted = [folder for folder in table.folders if _load_of(folder) in table.upserts]
-        if upserted:
-            newer = load(upserted).where(F.col(OPERATION).isin(PUT, DROP))
-            newer = newer.select(*(F.col(c).alias(f"newer_{c}") for c in [LOAD_ID, *table.upsert_keys]))
-            same_key = [F.col(key).eqNullSafe(F.col(f"newer_{key}")) for key in table.upsert_keys]
-            outdated = reduce(and_, same_key, F.col(LOAD_ID) < F.col(f"newer_{LOAD_ID}"))
-            rows = rows.where(~F.col(OPERATION).eqNullSafe(DROP)).join(newer, outdated, "left_anti")
-        return rows.select(*schema.names)
+    def read(self, name: str, tables: dict[str, StoredTable] | None = None) -> DataFrame:
+        """The table as it is now, or as it is among ``tables``. Later commits don't affect the DataFrame."""
+        tables = tables or self.tables
+        if name not in tables:
+            raise LookupError(f"{self.root} has no table {name}. It has: {', '.join(sorted(tables)) or 'none'}.")
+        parts = [self.read(part, tables) for part in tables[name].union_of]
+        return reduce(DataFrame.unionByName, parts) if parts else tables[name].read(self.spark, self.location(name))
 
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -160,7 +97,7 @@ class Warehouse:
                 raise RuntimeError(f"Another writer changed one of {sorted(change.tables)} in {self.root}.")
             tables, notes = self.tables | change.tables, self.notes | change.notes
             state = {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
-            self._commits.create_text(f"{self.version + 1:010d}.json", json.dumps(state))
+            self._commits.create_text(_record_name(self.version + 1), json.dumps(state))
             self.tables, self.notes, self.version = tables, notes, self.version + 1
 
     def apply_once(self, job: str, batch: int, merge: Callable[[Change], object]) -> bool:
@@ -178,16 +115,31 @@ class Warehouse:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name.replace(".", "_"))
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold exactly a table's current rows, for tools that read the files themselves."""
+        table = self.tables[name]
+        if table.upserts:
+            raise ValueError(f"The folders of {name} hold outdated rows too. Publish the table anew first.")
+        own = [f"{self.location(name)}/{folder}" for folder in table.folders]
+        return own + [folder for part in table.union_of for folder in self.folders(part)]
+
     def unlisted_loads(self) -> list[str]:
         """Folders that the current state doesn't read. They may be expired once no job is running."""
         unlisted = []
         for name, table in self.tables.items():
-            live = {_load_of(folder) for folder in table.folders}
+            live = {folder.partition("/")[0] for folder in table.folders}
             loads = Folder(self.spark, self.location(name)).names(f"{LOAD_ID}=*")
             unlisted += [f"{self.location(name)}/{load}" for load in loads if load not in live]
         return unlisted
 
 
+@contextmanager
+def publishing(spark: SparkSession, root: str | None) -> Iterator[Warehouse]:
+    """The warehouse at ``root``, for a block whose intermediates are of no use once it has published."""
+    with scratch_scope(spark):
+        yield Warehouse(spark, root)
+
+
 class Change:
     """Writes that no reader sees until ``Warehouse.change`` commits them. One write per table."""
 
@@ -199,33 +151,39 @@ class Change:
 
     def read(self, name: str) -> DataFrame:
         """A table as this change will leave it."""
-        return self.warehouse.scan(name, self.tables.get(name) or self.started_from[name])
+        return self.warehouse.read(name, self.started_from | self.tables)
 
-    def written(self, name: str) -> DataFrame:
+    def appended(self, name: str) -> DataFrame:
         """The rows that this change has appended to a table."""
         table = self.tables[name]
-        before = set(self.started_from[name].folders if name in self.started_from else ())
-        return self.warehouse.scan(name, replace(table, folders=[f for f in table.folders if f not in before]))
+        return self.warehouse.read(name, {name: replace(table, folders=table.folders[-1:], upserts=[])})
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
     ) -> None:
         """Replace a table whole."""
-        self.tables[name] = self._rewritten(name, rows, partition_by, file_format)
+        table = StoredTable(rows.schema.jsonValue(), [], partition_by, file_format)
+        self.tables[name] = replace(table, folders=[self._write(name, rows, table)])
+
+    def unite(self, name: str, parts: Sequence[str]) -> None:
+        """Replace a table with a view of other tables that have the same columns. Copies no rows."""
+        self.tables[name] = StoredTable((self.started_from | self.tables)[parts[0]].schema, union_of=list(parts))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table."""
         stored = self._stored(name, rows, partition_by)
-        self.tables[name] = replace(stored, folders=stored.folders + self._write(name, rows, stored))
+        self.tables[name] = replace(stored, folders=[*stored.folders, self._write(name, rows, stored)])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, also: Callable[[str], bool] = lambda value: False
     ) -> None:
         """Replace the partitions that ``rows`` has, and empty any other whose value ``also`` accepts."""
         stored = self._stored(name, rows, column)
-        added = self._write(name, rows, stored)
-        written = {_partition_of(folder) for folder in added}
-        kept = [f for f in stored.folders if not (_partition_of(f) in written or also(_partition_of(f)))]
+        spark, base = self.warehouse.spark, self.warehouse.location(name)
+        added = stored.partitions(spark, base, self._write(name, rows, stored))
+        written = {partition_value(folder) for folder in added}
+        earlier = [part for folder in stored.folders for part in stored.partitions(spark, base, folder)]
+        kept = [part for part in earlier if not (partition_value(part) in written or also(partition_value(part)))]
         self.tables[name] = replace(stored, folders=kept + added)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
@@ -233,46 +191,44 @@ class Change:
 
         ``deleted`` names a boolean column that marks the rows whose key is to be removed instead.
         """
-        log = rows.withColumn(OPERATION, F.expr(f"if({deleted or False}, '{DROP}', '{PUT}')"))
-        self._log(name, log.drop(deleted) if deleted else log, keys)
+        log = rows.withColumn(OPERATION, F.when(F.col(deleted), DROP).otherwise(PUT) if deleted else F.lit(PUT))
+        self._log(name, log.drop(deleted) if deleted else log, keys, keys_are_unique=True)
 
     def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
         """Put rows in place of all stored rows of the ``groups``, a table of distinct key values."""
         added, dropped = rows.withColumn(OPERATION, F.lit(ADD)), groups.withColumn(OPERATION, F.lit(DROP))
-        self._log(name, added.unionByName(dropped, allowMissingColumns=True), groups.columns)
+        self._log(name, added.unionByName(dropped, allowMissingColumns=True), groups.columns, keys_are_unique=False)
 
-    def _log(self, name: str, log: DataFrame, keys: Sequence[str]) -> None:
+    def _log(self, name: str, log: DataFrame, keys: Sequence[str], keys_are_unique: bool) -> None:
         if name not in self.started_from:
             self.replace(name, log.where(F.col(OPERATION) != DROP).drop(OPERATION))
             return
         stored = self._stored(name, log.drop(OPERATION))
         if stored.upserts and stored.upsert_keys != list(keys):
-            stored = self._compacted(name, stored)
-        added = self._write(name, log, stored)
-        upserts = stored.upserts + [_load_of(folder) for folder in added[:1]]
-        table = replace(stored, folders=stored.folders + added, upsert_keys=list(keys), upserts=upserts)
-        self.tables[name] = self._compacted(name, table) if len(upserts) > MAX_PENDING_UPSERTS else table
+            raise ValueError(f"{name} is upserted by {stored.upsert_keys}, not by {list(keys)}.")
+        load = self._write(name, log, stored)
+        self.tables[name] = replace(
+            stored,
+            folders=[*stored.folders, load],
+            upserts=[*stored.upserts, load],
+            upsert_keys=list(keys),
+            keys_are_unique=keys_are_unique,
+        )
+        if len(stored.upserts) >= MAX_PENDING_UPSERTS:
+            self.replace(name, self.read(name), stored.partition_by)
 
     def _stored(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
         if name in self.tables:
             raise ValueError(f"{name} is written twice in one change.")
         stored = self.started_from.get(name) or StoredTable(rows.schema.jsonValue(), [], partition_by)
-        columns = {f.name: f.dataType.simpleString() for f in StructType.fromJson(stored.schema)}
+        if stored.union_of:
+            raise ValueError(f"{name} is a view. Write to one of {stored.union_of}.")
+        columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored.schema)}
         if columns != dict(rows.dtypes) or partition_by not in (None, stored.partition_by):
             raise ValueError(f"The rows don't fit {name}: {columns}, divided by {stored.partition_by}.")
         return stored
 
-    def _compacted(self, name: str, table: StoredTable) -> StoredTable:
-        return self._rewritten(name, self.warehouse.scan(name, table), table.partition_by, table.file_format)
-
-    def _rewritten(self, name: str, rows: DataFrame, partition_by: str | None, file_format: str) -> StoredTable:
-        table = StoredTable(rows.schema.jsonValue(), [], partition_by, file_format)
-        return replace(table, folders=self._write(name, rows, table))
-
-    def _write(self, name: str, rows: DataFrame, table: StoredTable) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, table: StoredTable) -> str:
         load = f"{LOAD_ID}={self.warehouse.version + 1:010d}-{uuid4().hex[:12]}"
-        location = f"{self.warehouse.location(name)}/{load}"
-        rows.write.save(location, table.file_format, partitionBy=table.partition_by, **FILE_OPTIONS[table.file_format])
-        if table.partition_by is None:
-            return [load]
-        return [f"{load}/{part}" for part in Folder(rows.sparkSession, location).names(f"{table.partition_by}=*")]
+        table.write(rows, f"{self.warehouse.location(name)}/{load}")
+        return load

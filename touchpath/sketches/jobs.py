@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchpath.models import attribution
 from touchpath.models.inputs import read_journeys, staged_events
 from touchpath.sketches import audiences, distributions
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
 
 REACH_SKETCHES = "analytics.daily_reach_sketches"
 

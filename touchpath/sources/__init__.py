@@ -1 +1 @@
-"""Reading the input tables and storing results."""
+"""Reading the input tables, and keeping intermediate ones."""

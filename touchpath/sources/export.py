@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchpath.functions.times import instant
 from touchpath.sources.files import Folder
-from touchpath.sources.schemas import EVENT, WEB_EVENTS
-from touchpath.sources.tables import small_table
+from touchpath.sources.schemas import DELIVERY, EVENT, record
+from touchpath.sources.tables import small_table, table_location
 
 SHARD_PREFIX = "events_"
 INTRADAY_PREFIX = "intraday_"
@@ -26,6 +27,12 @@ def is_intraday() -> Column:
     return F.col("shard").startswith(INTRADAY_PREFIX)
 
 
+def in_shard_days(first_day: str, last_day: str) -> Column:
+    """Whether the shard's day lies in a range, ends included, in a form that reaches the Parquet scan."""
+    daily = ~is_intraday() & F.col("shard").between(first_day, last_day)
+    return daily | F.col("shard").between(INTRADAY_PREFIX + first_day, INTRADAY_PREFIX + last_day)
+
+
 def arrival_delay() -> Column:
     """Microseconds from a raw event to its landing."""
     return F.unix_micros("loaded_at") - F.col("event_timestamp")
@@ -40,36 +47,43 @@ def split_at(rows: DataFrame, *cutoffs: datetime, column: str = "loaded_at") ->
     return [*loads, rows]
 
 
+def _shard_names(spark: SparkSession, location: str) -> list[str]:
+    return [name.removeprefix(SHARD_PREFIX) for name in Folder(spark, location).names(f"{SHARD_PREFIX}*[0-9]")]
+
+
+def export_location(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder keeps the export: in its own shard folders, or else in the table ``web_events``."""
+    return data_dir if _shard_names(spark, data_dir) else table_location(data_dir, "web_events")
+
+
 def read_export(
     spark: SparkSession,
     location: str,
-    first_day: str | None = None,
-    last_day: str | None = None,
+    fields: StructType = EVENT,
+    days: tuple[str, str] | None = None,
     intraday: bool = True,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Raw events of all shards, or of the shard days from ``first_day`` to ``last_day`` inclusive.
+    """The ``fields`` of the raw events in all shards, or in those from a first to a last of ``days``.
 
-    ``location`` is either a Parquet table with ``shard`` and ``loaded_at`` columns, or a folder of
+    ``location`` is either a table with ``shard`` and ``loaded_at`` columns, or a folder of
     ``events_yyyyMMdd`` and ``events_intraday_yyyyMMdd`` folders. In the second form the two columns
     come from the folder's name and the file's time, and unwanted shards are never opened.
     """
-    folder = Folder(spark, location)
-    shards = [name.removeprefix(SHARD_PREFIX) for name in folder.names(f"{SHARD_PREFIX}*[0-9]")]
+    schema = record(fields, DELIVERY)
+    shards = _shard_names(spark, location)
     if not shards:
-        events = spark.read.schema(WEB_EVENTS).parquet(location)
-        if first_day is not None:
-            events = events.where(shard_day() >= first_day)
-        if last_day is not None:
-            events = events.where(shard_day() <= last_day)
+        events = spark.read.load(location, file_format, schema)
+        events = events if days is None else events.where(in_shard_days(*days))
         return events if intraday else events.where(~is_intraday())
 
     def wanted(shard: str) -> bool:
         day = shard.removeprefix(INTRADAY_PREFIX)
-        return (intraday or day == shard) and (first_day or day) <= day <= (last_day or day)
+        return (intraday or day == shard) and (days is None or days[0] <= day <= days[1])
 
-    paths = [f"{folder.location}/{SHARD_PREFIX}{shard}" for shard in shards if wanted(shard)]
+    paths = [f"{location.rstrip('/')}/{SHARD_PREFIX}{shard}" for shard in shards if wanted(shard)]
     if not paths:
-        return small_table(spark, [], WEB_EVENTS)
+        return small_table(spark, [], schema)
     shard = F.regexp_extract("_metadata.file_path", f"/{SHARD_PREFIX}([^/]+)/[^/]+$", 1)
     landed = F.col("_metadata.file_modification_time")
-    return spark.read.schema(EVENT).parquet(*paths).withColumns({"shard": shard, "loaded_at": landed})
+    return spark.read.load(paths, file_format, fields).withColumns({"shard": shard, "loaded_at": landed})

@@ -45,7 +45,22 @@ EVENT = record(
     geo=record(country=TEXT),
 )
 
-WEB_EVENTS = record(EVENT, shard=TEXT, loaded_at=INSTANT)
+# The part of an event that staging reads. Spark can't prune the value slots of the list by itself.
+STAGING_INPUT = record(
+    event_date=TEXT,
+    event_timestamp=LONG,
+    event_name=TEXT,
+    event_params=ArrayType(record(key=TEXT, value=record(string_value=TEXT, int_value=LONG))),
+    user_pseudo_id=TEXT,
+    session_traffic_source_last_click=EVENT["session_traffic_source_last_click"].dataType,
+    collected_traffic_source=EVENT["collected_traffic_source"].dataType,
+    device=record(category=TEXT),
+    geo=record(country=TEXT),
+)
+
+DELIVERY = record(shard=TEXT, loaded_at=INSTANT)
+
+WEB_EVENTS = record(EVENT, DELIVERY)
 
 EXPORT_LINES = record(line_id=LONG, file_name=TEXT, line=TEXT)
 

@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from touchpath.sources.files import Folder
+from touchpath.sources.sizes import is_small
 
 _work_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -76,16 +76,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measured(
-    rows: DataFrame, reader: SparkSession | None = None, **metrics: Column
-) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, and also return aggregates that are taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in metrics.items())), reader)
-    return stored, observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and also return the number of rows."""
-    stored, metrics = materialize_measured(rows, row_count=F.count("*"))
-    return stored, metrics["row_count"]
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: stored, unless computing them twice costs less."""
+    return rows if is_small(rows) else materialize(rows)

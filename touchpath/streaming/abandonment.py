@@ -18,8 +18,8 @@ from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import null_safe_join
 from touchpath.operators.timeline import Timeline, overall
-from touchpath.sources.scratch import materialize_measured
-from touchpath.sources.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.streaming.sink import maintain
 
 FLAGS = "live.abandoned_forms"
@@ -56,14 +56,14 @@ def _entries(events: DataFrame, patience: timedelta) -> DataFrame:
 
 def _merge(change: Change, batch: DataFrame, patience: timedelta) -> None:
     warehouse = change.warehouse
-    arrived, seen = materialize_measured(_entries(batch, patience), warehouse.spark, oldest=F.min("bucket"))
+    arrived = materialize(_entries(batch, patience), warehouse.spark)
     change.append(SUBMITS, arrived.where("started_at is null").drop("started_at"))
     rows = arrived.withColumn("flagged", F.lit(False))
     if FLAGS in warehouse:
         flags = warehouse.read(FLAGS).withColumn("flagged", F.lit(True))
         stored = flags.unionByName(warehouse.read(SUBMITS), allowMissingColumns=True)
         # The filter lets the scan skip the files of older buckets.
-        recent = stored.where(F.col("bucket") >= F.lit(seen["oldest"]))
+        recent = stored.where(F.col("bucket") >= arrived.agg(F.min("bucket")).first()[0])
         rows = rows.unionByName(null_safe_join(recent, arrived.select(*_SLOT).distinct(), _SLOT, "left_semi"))
     line = Timeline.of(rows, _SLOT, ["started_at", "flagged", "last_submit", "next_submit"])
     nearest = {"last_submit": overall(F.max, F.col("last_submit")), "next_submit": overall(F.min, F.col("next_submit"))}

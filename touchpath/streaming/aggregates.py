@@ -1,8 +1,7 @@
 """Live tables that are streaming aggregates of the raw events.
 
-Each function takes a stream and returns a writer to start. Late rows must count however late they
-are, so there is no watermark and the state grows with the data: run them on the RocksDB state store.
-A batch costs only its own rows, and writes only the groups it changed.
+Each function takes a stream and returns a writer to start. A batch costs only its own rows, and
+writes only the groups it changed.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from touchpath.functions.times import HOUR, bucket_start
 from touchpath.models.activity import ACTIVITY_ID, DISTINCT_KEY, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
 from touchpath.models.journeys import CHANNEL
 from touchpath.models.staging import stage_events
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
 from touchpath.streaming.sink import upsert_updates
+from touchpath.streaming.state import first_arrivals
 
 ACTIVITIES = "live.activities"
 HOURLY_COUNTS = "live.channel_hourly"
@@ -35,7 +35,7 @@ def track_activities(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def count_hourly(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the distinct session starts and form submits per UTC hour and channel."""
     events = stage_events(raw).where(f"{_IS_START} or {_IS_SUBMIT}")
-    distinct = events.select("event_name", "session_uid", "event_timestamp", *CHANNEL).dropDuplicates()
+    distinct = first_arrivals(events.select("event_name", "session_uid", "event_timestamp", *CHANNEL))
     counts = distinct.groupBy(bucket_start("event_timestamp", HOUR).alias("hour_start"), *CHANNEL).agg(
         F.expr(f"count_if({_IS_START}) as session_starts"), F.expr(f"count_if({_IS_SUBMIT}) as form_submits")
     )
@@ -53,7 +53,7 @@ def track_profiles(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         "anon_id", "event_name", "session_uid", f"if({_IS_SUBMIT}, event_timestamp, null) as instant"
     )
     sightings = events.select("anon_id", "event_timestamp", "source")
-    facts = sightings.unionByName(countable.dropDuplicates(), allowMissingColumns=True)
+    facts = sightings.unionByName(first_arrivals(countable), allowMissingColumns=True)
     newest_first = "struct(-unix_micros(event_timestamp) as age, source)"
     profiles = facts.groupBy("anon_id").agg(
         F.min("event_timestamp").alias("first_seen_at"),

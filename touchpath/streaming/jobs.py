@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchpath.models.activity import CORE_FEEDERS
-from touchpath.models.inputs import raw_events
+from touchpath.models.activity import CORE_EVENTS
+from touchpath.models.inputs import raw_events, staging_input
 from touchpath.models.journeys import CAMPAIGN
 from touchpath.models.staging import MARKETING_EVENTS
 from touchpath.sources.tables import read_table
-from touchpath.sources.warehouse import Warehouse
+from touchpath.sinks.warehouse import Warehouse
 from touchpath.streaming import abandonment, aggregates, last_touch, staging, visits
 from touchpath.streaming.replay import replay
 from touchpath.streaming.sink import stream_folder
@@ -27,11 +27,9 @@ from touchpath.streaming.sink import stream_folder
 BATCHES = 3
 HALF_HOUR = timedelta(minutes=30)
 
-_CORE_EVENTS = [feeder.event_name for feeder in CORE_FEEDERS]
-
 
 def _events_named(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    return raw_events(spark, data_dir).where(F.col("event_name").isin(*names))
+    return staging_input(spark, data_dir).where(F.col("event_name").isin(*names))
 
 
 def _replayed(
@@ -59,7 +57,7 @@ def stream_activity_feeders(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Turn arriving events into sessions and conversions, without repeats across batches."""
-    events, table = _events_named(spark, data_dir, _CORE_EVENTS), aggregates.ACTIVITIES
+    events, table = _events_named(spark, data_dir, CORE_EVENTS), aggregates.ACTIVITIES
     stored = _replayed(events, aggregates.track_activities, table, target, batches).read(table)
     return stored.select("activity", "activity_id", "ts", "customer", "link", "session_uid", *CAMPAIGN)
 
@@ -76,7 +74,7 @@ def stream_channel_hourly(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep live counts of session starts and form submits per channel and hour."""
-    events, table = _events_named(spark, data_dir, _CORE_EVENTS), aggregates.HOURLY_COUNTS
+    events, table = _events_named(spark, data_dir, CORE_EVENTS), aggregates.HOURLY_COUNTS
     return _replayed(events, aggregates.count_hourly, table, target, batches).read(table)
 
 
@@ -84,7 +82,7 @@ def stream_last_touch(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Credit conversions to their last touch as they arrive, and correct that when a session comes late."""
-    events, table = _events_named(spark, data_dir, _CORE_EVENTS), last_touch.CREDIT
+    events, table = _events_named(spark, data_dir, CORE_EVENTS), last_touch.CREDIT
     return _replayed(events, last_touch.track_last_touch, table, target, batches).read(table)
 
 

@@ -12,7 +12,7 @@ from touchpath.models.journeys import CAMPAIGN, Journeys
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
 from touchpath.sources.scratch import materialize
-from touchpath.sources.warehouse import Change, Warehouse
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.streaming.sink import maintain
 
 CREDIT = "live.last_touch"

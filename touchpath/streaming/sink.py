@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchpath.sources.warehouse import Change, Warehouse
+from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.streaming.state import keep_state_on_disk
 
 
 def stream_folder(warehouse: Warehouse, table: str) -> str:
@@ -32,6 +33,7 @@ def maintain(
         if not warehouse.apply_once(table, number, lambda change: merge(change, batch)):
             batch.write.format("noop").mode("append").save()
 
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
     return writer.option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
 

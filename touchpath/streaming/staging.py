@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchpath.models.staging import stage_events
 from touchpath.sources.json_lines import loaded_events, parse_lines, refused_lines
 from touchpath.sources.scratch import materialize
-from touchpath.sources.warehouse import Change, Warehouse, by_day
+from touchpath.sinks.stored_table import by_day
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.streaming.sink import maintain
 
 STAGED_LINES = "live.staged_events"

@@ -15,9 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.activity import FORM_SUBMITTED
-from touchpath.sources.scratch import materialize_measured
-from touchpath.sources.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.streaming.sink import maintain
+from touchpath.streaming.state import first_arrivals
 
 VISITS = "live.visits"
 VISIT_INPUT = ("user_pseudo_id", "event_name", "event_timestamp")
@@ -25,7 +26,7 @@ VISIT_INPUT = ("user_pseudo_id", "event_name", "event_timestamp")
 
 def track_visits(raw: DataFrame, warehouse: Warehouse, gap: timedelta) -> DataStreamWriter:
     """Keep each visitor's visits: runs of distinct events with no pause longer than ``gap``."""
-    events = raw.where("user_pseudo_id is not null").select(*VISIT_INPUT).dropDuplicates()
+    events = first_arrivals(raw.where("user_pseudo_id is not null").select(*VISIT_INPUT))
     return maintain(events, warehouse, VISITS, partial(_merge, gap=gap))
 
 
@@ -43,12 +44,13 @@ def _merge(change: Change, batch: DataFrame, gap: timedelta) -> None:
         F.count("*").alias("events"),
         F.max(F.col("event_name") == FORM_SUBMITTED.event_name).alias("converted"),
     )
-    arrived, seen = materialize_measured(bucketed, change.warehouse.spark, reach=F.min("last_bucket") - 1)
+    arrived = materialize(bucketed, change.warehouse.spark)
     pieces = arrived.withColumn("stored", F.lit(False))
     if VISITS in change.warehouse:
         # The first filter lets the scan skip the files of older visits.
-        recent = change.warehouse.read(VISITS).where(F.col("last_bucket") >= F.lit(seen["reach"]))
-        reach = arrived.groupBy("user_pseudo_id").agg((F.min("last_bucket") - 1).alias("reach"))
+        earliest = (F.min("last_bucket") - 1).alias("reach")
+        recent = change.warehouse.read(VISITS).where(F.col("last_bucket") >= arrived.agg(earliest).first().reach)
+        reach = arrived.groupBy("user_pseudo_id").agg(earliest)
         reopened = recent.join(reach, "user_pseudo_id").where("last_bucket >= reach").drop("reach")
         pieces = pieces.unionByName(reopened.withColumn("stored", F.lit(True)))
     change.upsert(VISITS, _joined_up(pieces, gap), ["user_pseudo_id", "started_at"], deleted="absorbed")
