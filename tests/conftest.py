@@ -9,6 +9,13 @@ from tests import made_up
 from touchpath.session import local_session
 from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
 
+# The session and the data folder of each setting in which whole jobs are checked.
+CASES = {
+    "sample": ("spark", "sample_dir"),
+    "hostile": ("splitting_spark", "hostile_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,3 +67,9 @@ def hostile_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=CASES)
+def case(request):
+    """A session and a data folder."""
+    return tuple(map(request.getfixturevalue, CASES[request.param]))

@@ -6,7 +6,7 @@ first value and turn numbers into strings. These expressions close those gaps in
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
@@ -58,43 +58,41 @@ def member_integer(members: Column, key: str) -> Column:
     return F.when(value.rlike(r"^(==[0-9]+|=-?[0-9]+=)\z"), F.btrim(value, F.lit("=")).try_cast("long"))
 
 
-def parse_untyped(text: Column, schema: StructType) -> Column:
-    """A well-formed object in the nesting of ``schema``, with every leaf still a variant.
+def with_typed_object(rows: DataFrame, text: str, name: str, schema: StructType) -> DataFrame:
+    """Add the column ``text`` as a struct of the ``schema``; null unless it is exactly one well-formed object.
 
-    A struct or list of the wrong shape becomes null. Variants can't hold repeated keys, so the rare
-    text that has some is read by the slower second parser.
+    A member of the wrong type becomes null and spares its neighbours. Integers may be JSON numbers or
+    strings of digits. Repeated keys are well-formed, so the session is set to accept them; the last counts.
     """
-    shape = _untyped(schema)
-    return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", shape), F.from_json(text, shape))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.xxhash64(text)
+    values = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), marker.cast("string"), F.lit("]")))
+    is_one_value = F.try_variant_get(name, "$[1]", "long") == marker
+    shaped = F.when(is_one_value, F.try_variant_get(name, "$[0]", _shape(schema)))
+    return rows.withColumn(name, values).withColumn(name, shaped).withColumn(name, F.expr(_typed(name, schema)))
 
 
-def typed_fields(column: str, schema: StructType) -> list[Column]:
-    """The fields of a ``parse_untyped`` column in their declared types; mistyped leaves are null.
-
-    Integers may be JSON numbers or strings of digits.
-    """
-    return [F.expr(_typed(f"{column}.{f.name}", f.dataType)).alias(f.name) for f in schema]
-
-
-def _untyped(kind: DataType) -> str:
+def _shape(kind: DataType) -> str:
+    """The type to take out of a variant. Anything can be cast to a string, but only a string to binary."""
     if isinstance(kind, StructType):
-        return "struct<" + ",".join(f"{f.name}:{_untyped(f.dataType)}" for f in kind) + ">"
+        return "struct<" + ",".join(f"{field.name}:{_shape(field.dataType)}" for field in kind) + ">"
     if isinstance(kind, ArrayType):
-        return f"array<{_untyped(kind.elementType)}>"
-    return "variant"
+        return f"array<{_shape(kind.elementType)}>"
+    return "binary" if isinstance(kind, StringType) else "variant"
 
 
 def _typed(value: str, kind: DataType) -> str:
+    """SQL that turns a value of ``_shape(kind)`` into one of ``kind``."""
+    if "variant" not in _shape(kind):
+        return f"cast({value} as {kind.simpleString()})"
     if isinstance(kind, StructType):
-        fields = ", ".join(f"'{f.name}', {_typed(f'{value}.{f.name}', f.dataType)}" for f in kind)
+        fields = ", ".join(f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType)}" for field in kind)
         return f"if({value} is null, null, named_struct({fields}))"
     if isinstance(kind, ArrayType):
         return f"transform({value}, item -> {_typed('item', kind.elementType)})"
     found = f"schema_of_variant({value})"
-    digits = f"{found} = 'STRING' and cast({value} as string) rlike r'{_DIGITS}'"
     accepted = {
-        StringType(): f"{found} = 'STRING'",
-        LongType(): f"{found} = 'BIGINT' or ({digits})",
-        DoubleType(): f"{found} not in ('STRING', 'BOOLEAN') or ({digits})",
+        LongType(): f"{found} = 'BIGINT' or string(try_cast({value} as binary)) rlike r'{_DIGITS}'",
+        DoubleType(): f"{found} not in ('STRING', 'BOOLEAN')",
     }[kind]
-    return f"if({accepted}, try_cast({value} as {kind.simpleString()}), null)"
+    return f"if(not is_variant_null({value}) and ({accepted}), try_cast({value} as {kind.simpleString()}), null)"

@@ -98,13 +98,13 @@ def _exchanged(totals: DataFrame, old_share: DataFrame, new_share: DataFrame) ->
     parts = totals.unionByName(taken_out).unionByName(new_share)
     summed = parts.groupBy(*CHANNEL).agg(*(F.expr(f"sum({figure}) as {figure}") for figure in figures))
     # Subtraction can leave a trace of credit behind. Where no converter is left, it is exactly zero.
-    exact = {credit: F.expr(f"if({n} = 0, 0, {credit})") for credit, n in marts.CONVERTER_COLUMNS.items()}
+    exact = {credit: F.expr(f"if({n} = 0, 0, {credit})") for credit, n in marts.CREDIT_CONVERTERS.items()}
     return summed.withColumns(exact).where("total_sessions > 0 or total_conversions > 0")
 
 
 def channel_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the channel mart side by side, with 0 where a state lacks the channel."""
-    credit = [column for column in marts.CONVERTER_COLUMNS if column != "total_conversions"]
+    credit = list(marts.CREDIT_CONVERTERS)
     earlier = before.selectExpr(
         *CHANNEL, "total_sessions as sessions_before", "linear_conversions as linear_conversions_before"
     )

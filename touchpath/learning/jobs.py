@@ -60,7 +60,7 @@ def visitor_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return segments.assign_segments(segments.engagement(staged_events(spark, data_dir)), count)
 
 
-def identity_probabilistic_match(spark: SparkSession, data_dir: str, min_lift: float = 5.0) -> DataFrame:
+def identity_probabilistic_match(spark: SparkSession, data_dir: str, min_probability: float = 0.01) -> DataFrame:
     """Learn what linked cookies have in common, and propose further pairs that look like one person."""
-    traits = matching.cookie_traits(raw_events(spark, data_dir))
-    return matching.propose_links(matching.candidate_pairs(traits, stitched_identities(spark, data_dir)), min_lift)
+    profiles = matching.cookie_profiles(raw_events(spark, data_dir), stitched_identities(spark, data_dir))
+    return matching.propose_links(profiles, min_probability)

@@ -1,84 +1,148 @@
 """Proposing links between cookies that no sign-in or logged link connects.
 
-Cookies show traits: an ad click, or a country together with a device, a campaign or a landing page.
-Two cookies are likelier to be one person the rarer a shared trait is and the closer in time they
-first showed it. So under each trait a cookie's likeliest partners are its neighbours in time, and
-one pass along the trait's timeline finds them all. A logistic regression learns from the known
-identities what that evidence is worth. Proposals are for review: stitching doesn't use them.
+This is probabilistic record linkage after Fellegi and Sunter (1969), weighted by frequency. The known
+identities show how often a person's next cookie keeps a trait, and how soon it appears. A shared
+value then counts for more the rarer it is, and a pair counts for less the further apart it is in time.
+
+Sharing one more trait or being closer never lowers a pair's odds. So a cookie's likeliest earlier
+partner is, for some set of traits, simply the previous cookie that shares that set. One pass along
+each set's timeline finds it exactly, and the cookies of a trait are never paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from itertools import combinations
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import HOUR, micros, micros_between
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
-from touchpath.operators.timeline import Timeline, earlier, overall
-from touchpath.sources.scratch import materialize, reusable
+from touchpath.operators.timeline import Timeline, earlier
+from touchpath.sources.scratch import materialize
 
+# The staged columns behind each trait. An event shows a trait if it has the first of them.
 TRAITS = {
+    "country": ("country",),
+    "device": ("operating_system", "device_category"),
+    "channel": ("source", "medium"),
     "ad_click": ("gclid",),
-    "device": ("country", "device_category", "operating_system"),
-    "campaign": ("country", "source", "medium", "campaign"),
-    "device_and_campaign": ("country", "device_category", "operating_system", "source", "medium", "campaign"),
-    "page": ("country", "page"),
 }
 
-_PAIR = ["user_pseudo_id", "linked_pseudo_id"]
-
 
-def cookie_traits(raw: DataFrame) -> DataFrame:
-    """When each cookie first showed each trait. A trait needs its first field, and is kept as a hash."""
+def cookie_profiles(raw: DataFrame, identities: DataFrame) -> DataFrame:
+    """Each cookie's ``anon_id``, ``first_seen_at``, first value of every trait, and the cookies with that value."""
     described = raw.where("user_pseudo_id != ''").withColumn("operating_system", F.col("device.operating_system"))
     events = stage_events(described, keep=["operating_system"])
-    traits = ", ".join(
-        f"'{kind}', if({fields[0]} != '', xxhash64({', '.join(fields)}), null)" for kind, fields in TRAITS.items()
-    )
-    shown = events.withColumn("page", F.regexp_extract("page_location", "^[^?#]*", 0)).selectExpr(
-        "user_pseudo_id", "event_timestamp", f"stack({len(TRAITS)}, {traits}) as (kind, trait)"
-    )
-    first_shown = F.min("event_timestamp").alias("ts")
-    return shown.where("trait is not null").groupBy("user_pseudo_id", "kind", "trait").agg(first_shown)
+
+    def first_value(fields: tuple[str, ...]) -> Column:
+        shown = F.struct("event_timestamp", F.xxhash64(*fields).alias("value"))
+        return F.min(F.when(F.col(fields[0]) != "", shown))["value"]
+
+    traits = events.groupBy("user_pseudo_id").agg(*(first_value(fields).alias(name) for name, fields in TRAITS.items()))
+    cookies = materialize(traits.join(identities.select("user_pseudo_id", "anon_id", "first_seen_at"), "user_pseudo_id"))
+    profiles = cookies
+    for trait in TRAITS:
+        holders = cookies.groupBy(trait).agg(F.count("*").alias(f"{trait}_holders"))
+        profiles = salted_join(profiles, holders, [trait], "left", skewed_like=cookies)
+    return materialize(profiles)
+
+
+def _with_previous(cookies: DataFrame, keys: list[str]) -> Timeline:
+    """Add each cookie's ``place`` among those of its keys, and the one before it as the struct ``other``."""
+    order = ["first_seen_at", "user_pseudo_id"]
+    previous = earlier(F.max, F.struct(*order, "anon_id", *TRAITS))
+    return Timeline.of(cookies, keys, order).counting("place", F.lit(True), other=previous)
+
+
+def _agrees(trait: str) -> Column:
+    return F.col(trait) == F.col(f"other.{trait}")
 
 
-def candidate_pairs(traits: DataFrame, identities: DataFrame) -> DataFrame:
-    """Cookies that follow each other under some trait, with their ``evidence``.
+def _hours_apart() -> Column:
+    return micros_between("other.first_seen_at", "first_seen_at") / micros(HOUR)
 
-    A pair is ``known`` if the stitched ``identities`` already make it one person.
+
+@dataclass(frozen=True)
+class LinkModel:
+    """How a person's second cookie follows the first.
+
+    ``kept`` is the chance that it takes over a trait rather than drawing one at random, and ``showing``
+    the number of cookies that have the trait at all. Second cookies appear at a rate of ``per_cookie``,
+    half of them within ``median_hours``, while all cookies appear over ``span_hours``.
     """
-    people = identities.select("user_pseudo_id", "anon_id", "first_seen_at")
-    shown = salted_join(reusable(traits), people, ["user_pseudo_id"])
-    cookie = F.struct("ts", *people.columns)
-    line = Timeline.of(shown, ["kind", "trait"], ["ts", "user_pseudo_id"])
-    rows = line.running(other=earlier(F.max, cookie), crowd=overall(F.sum, F.lit(1))).rows.where("other is not null")
-    apart = F.log1p(F.abs(micros_between("other.first_seen_at", "first_seen_at")) / micros(HOUR))
-    measures = ("1d", "1d / (crowd - 1)", "ln(crowd)")
-    per_kind = [F.expr(f"max(if(kind = '{kind}', {measure}, 0))") for kind in TRAITS for measure in measures]
-    ends = "user_pseudo_id", "other.user_pseudo_id"
-    return rows.groupBy(F.least(*ends).alias(_PAIR[0]), F.greatest(*ends).alias(_PAIR[1])).agg(
-        F.expr("max(anon_id = other.anon_id) as known"),
-        F.count("*").alias("shared_traits"),
-        F.array(F.ln(F.count("*")), F.max(apart), F.max(apart * apart), *per_kind).alias("evidence"),
-    )
-
-
-def propose_links(candidates: DataFrame, min_lift: float) -> DataFrame:
-    """The unknown pairs whose ``probability`` is at least ``min_lift`` times that of an average candidate.
-
-    The probability is that of a known link, so it understates the chance of being one person.
+
+    kept: dict[str, float]
+    showing: dict[str, int]
+    cookies: int
+    per_cookie: float
+    median_hours: float
+    span_hours: float
+
+    @classmethod
+    def fit(cls, profiles: DataFrame) -> LinkModel:
+        """Learn from the first two cookies of each identity, so that one huge group has no more say than a pair."""
+        pairs = _with_previous(profiles, ["anon_id"]).rows.where("place = 2")
+        known = pairs.agg(
+            F.count("*").alias("pairs"),
+            F.percentile_approx(_hours_apart(), 0.5).alias("median_hours"),
+            # One imagined disagreement keeps a trait from ever counting as proof against a pair.
+            *((F.count_if(_agrees(trait)) / (F.count(trait) + 1)).alias(trait) for trait in TRAITS),
+        ).first()
+        crowd = profiles.agg(
+            F.count("*").alias("cookies"),
+            (micros_between("min(first_seen_at)", "max(first_seen_at)") / micros(HOUR)).alias("span_hours"),
+            *(F.struct(F.count(trait), F.avg(F.col(f"{trait}_holders") - 1)).alias(trait) for trait in TRAITS),
+        ).first()
+        showing = {trait: crowd[trait][0] for trait in TRAITS}
+        by_chance = {trait: crowd[trait][1] / showing[trait] if showing[trait] else 0.0 for trait in TRAITS}
+        return cls(
+            kept={trait: max(0.0, (known[trait] - by_chance[trait]) / (1 - by_chance[trait])) for trait in TRAITS},
+            showing=showing,
+            cookies=max(crowd.cookies, 1),
+            per_cookie=known.pairs / max(crowd.cookies, 1),
+            median_hours=max(known.median_hours or 0.0, 1.0),
+            span_hours=max(crowd.span_hours or 0.0, 1.0),
+        )
+
+    def log_odds(self) -> Column:
+        """The log odds that a cookie follows ``other``; null if no link was known to learn from."""
+        decay = log(2) / self.median_hours
+        at_once = F.ln(F.lit(self.per_cookie / self.cookies * decay * self.span_hours))
+        evidence = [
+            F.when(_agrees(trait), F.ln(1 - kept + kept * self.showing[trait] / (F.col(f"{trait}_holders") - 1)))
+            .otherwise(log(1 - kept))
+            for trait, kept in self.kept.items()
+        ]
+        return sum(evidence, at_once - decay * _hours_apart())
+
+    def likeliest_partners(self, profiles: DataFrame) -> DataFrame:
+        """For each cookie, the likeliest of the earlier cookies that share a trait, and whether it is ``known``."""
+        sets = [traits for size in range(len(TRAITS)) for traits in combinations(TRAITS, size + 1)]
+        blocks = [
+            F.when(F.expr(" and ".join(f"{trait} is not null" for trait in traits)), F.xxhash64(F.lit(number), *traits))
+            for number, traits in enumerate(sets)
+        ]
+        placed = profiles.withColumn("block", F.explode(F.array(*blocks))).where("block is not null")
+        match = F.struct(
+            self.log_odds().alias("log_odds"),
+            F.col("other.user_pseudo_id").alias("linked_pseudo_id"),
+            F.concat_ws(", ", *(F.when(_agrees(trait), trait) for trait in TRAITS)).alias("shared_traits"),
+            _hours_apart().alias("hours_apart"),
+            _agrees("anon_id").alias("known"),
+        )
+        neighbours = _with_previous(placed, ["block"]).rows.where("other is not null")
+        best = neighbours.groupBy("user_pseudo_id").agg(F.max(match).alias("match")).select("user_pseudo_id", "match.*")
+        return best.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds")))).drop("log_odds")
+
+
+def propose_links(profiles: DataFrame, min_probability: float) -> DataFrame:
+    """The likeliest partners that would join two identities. They are for a person to check: stitching ignores them.
+
+    The ``probability`` assumes that unknown second cookies are as common as the known ones.
     """
-    pairs = materialize(candidates.withColumn("label", F.col("known").cast("int")))
-    rate = pairs.agg(F.avg("label")).first()[0]
-    probability = F.lit(None).cast("double")
-    if rate not in (None, 0, 1):
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(pairs.withColumn("features", array_to_vector("evidence")))
-        weights = model.coefficients.toArray().tolist()
-        log_odds = sum((F.col("evidence")[index] * weight for index, weight in enumerate(weights)), model.intercept)
-        probability = 1 / (1 + F.exp(-log_odds))
-    scored = pairs.where("not known").withColumn("probability", probability)
-    lifted = scored.withColumn("lift", F.col("probability") / (rate or 1.0))
-    return lifted.where(F.col("lift") >= min_lift).select(*_PAIR, "shared_traits", "probability", "lift")
+    partners = LinkModel.fit(profiles).likeliest_partners(profiles)
+    return partners.where(~F.col("known") & (F.col("probability") >= min_probability)).drop("known")

@@ -44,7 +44,8 @@ def assign_segments(figures: DataFrame, segments: int, restarts: int = 6) -> Dat
     moments = visitors.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     point = array_to_vector(F.array(*((log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments))))
     points = materialize(visitors.groupBy(*FIGURES).count().orderBy(*FIGURES).withColumn("features", point))
-    if points.count() < 2:
+    segments = min(segments, points.count())
+    if segments < 2:
         return visitors.withColumn("segment", F.lit(0))
     learners = [
         KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-9, seed=seed)

@@ -13,11 +13,8 @@ _ENDS = {"first": "min", "last": "max"}
 _PICKS = {f"{end}_touch_{field}": (pick, field) for end, pick in _ENDS.items() for field in CHANNEL}
 _COUNTS = ("num_sessions", "total_conversions")
 
-# Each conversion figure of the channel mart, and the count of the customers behind it.
-CONVERTER_COLUMNS = {
-    "total_conversions": "total_unique_converters",
-    **{f"{model}_conversions": f"{model}_unique_converters" for model in STANDARD_MODELS},
-}
+# Each credit column of the channel mart, and the column that counts the customers behind it.
+CREDIT_CONVERTERS = {f"{model}_conversions": f"{model}_unique_converters" for model in STANDARD_MODELS}
 
 
 def _visit_summary() -> list[Column]:
@@ -72,7 +69,7 @@ def channel_totals(journeys: Journeys) -> DataFrame:
         *(F.expr(f"sum({model}) as {model}_conversions") for model in STANDARD_MODELS),
     )
     figures = ["sum(total_sessions) as total_sessions"]
-    for amount, converters in CONVERTER_COLUMNS.items():
+    for amount, converters in {"total_conversions": "total_unique_converters", **CREDIT_CONVERTERS}.items():
         figures += [f"sum({amount}) as {amount}", f"count(if({amount} > 0, customer, null)) as {converters}"]
     return per_customer.groupBy(*CHANNEL).agg(*map(F.expr, figures))
 

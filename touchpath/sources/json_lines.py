@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.functions.json_text import is_json_object, parse_untyped, typed_fields
+from touchpath.functions.json_text import with_typed_object
 from touchpath.functions.times import compact_date
 from touchpath.sources.schemas import EVENT
 
@@ -18,10 +18,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``loaded`` or the first reason why not. The text stays in ``line`` only where the
     line wasn't loaded. No line can make this fail.
     """
-    text = F.col("line")
-    parsed = lines.withColumn("parsed", F.when(is_json_object(text), parse_untyped(text, EVENT)))
-    readable = F.col("parsed").isNotNull().alias("readable")
-    events = parsed.select("line_id", "file_name", "line", readable, *typed_fields("parsed", EVENT))
+    parsed = with_typed_object(lines, "line", "event", EVENT)
+    events = parsed.selectExpr("line_id", "file_name", "line", "event is not null as readable", "event.*")
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("event_timestamp").isNull(), "bad_timestamp")
