@@ -24,6 +24,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "8g",
+        # Tiny jobs spend their time on creating files and compiling code, so spare them some of both.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")

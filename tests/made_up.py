@@ -104,7 +104,9 @@ def _mostly(random: Random, usual, *odd, share: float = 0.15):
 
 
 def _cookie(random: Random) -> str | None:
-    return ROBOT if random.random() < 1 / 3 else _mostly(random, f"v{random.randrange(70)}", None, None, *AWKWARD[-3:], "")
+    if random.random() < 1 / 3:
+        return ROBOT
+    return _mostly(random, f"v{random.randrange(70)}", None, None, *AWKWARD[-3:], "")
 
 
 def _moment(random: Random) -> datetime:
@@ -197,15 +199,19 @@ def _address(random: Random) -> str | None:
 
 
 def _typed_address(random: Random) -> dict:
-    return {"user_pseudo_id": _mostly(random, _cookie(random), "unseen"), "email": _address(random), "captured_at": START}
+    cookie = _mostly(random, _cookie(random), "unseen")
+    return {"user_pseudo_id": cookie, "email": _address(random), "captured_at": START}
 
 
 def _account_id(random: Random) -> str | None:
-    return "firm0" if random.random() < 1 / 3 else _mostly(random, f"firm{random.randrange(120)}", None, "gone", "Firm1")
+    if random.random() < 1 / 3:
+        return "firm0"
+    return _mostly(random, f"firm{random.randrange(120)}", None, "gone", "Firm1")
 
 
 def _contact(random: Random, number: int) -> dict:
-    return {"contact_id": f"p{number}", "email": _address(random), "account_id": _account_id(random), "created_at": START}
+    email, account = _address(random), _account_id(random)
+    return {"contact_id": f"p{number}", "email": email, "account_id": account, "created_at": START}
 
 
 def _account(random: Random, number: int) -> dict:

@@ -104,7 +104,8 @@ def test_an_update_writes_only_the_visitors_it_touches_and_retires_emptied_chann
 
 
 def test_each_kind_of_test_counts_in_its_own_way_and_names_its_rows(any_spark):
-    table = small_table(any_spark, enumerate([None, None, "ok", "ok", "ok", "bad", "bad", "", "odd"]), "id int, v string")
+    values = [None, None, "ok", "ok", "ok", "bad", "bad", "", "odd"]
+    table = small_table(any_spark, enumerate(values), "id int, v string")
     tests = [unique("v"), not_null("v"), accepted_values("v", "ok"), unique("id"), not_null("id")]
     assert count_failures(table, tests) == [2, 2, 3, 0, 0]
     offenders = [[row[0] for row in rows(test.offending_rows(table))] for test in tests]

@@ -80,7 +80,9 @@ def test_markov_without_conversions_credits_nothing(spark, tmp_path):
 def test_shapley_equals_the_sum_over_all_coalitions(case):
     spark, data_dir = case
     sql = """
-        with visits as (select customer, ts, ifnull(medium, '(none)') medium from {sessions} where customer is not null),
+        with visits as (
+            select customer, ts, ifnull(medium, '(none)') as medium from {sessions} where customer is not null
+        ),
         leaders as (select medium from visits group by medium order by count(*) desc, medium limit 8),
         converters as (select customer, min(ts) as converted_at from {conversions} group by customer),
         named as (select *, if(medium in (from leaders), medium, '(other)') as player from visits)

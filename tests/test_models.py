@@ -160,7 +160,8 @@ def test_the_channel_mart_keeps_null_and_direct_apart_unless_folded(staged):
 
 def test_credit_that_does_not_add_up_is_reported(spark):
     shares = [("broken", "a", 0.4), ("broken", "a", 0.4), ("broken", "b", 1.0)]
-    sums = reconciliation.credit_sums(small_table(spark, shares, "model string, conversion_id string, credit_weight double"))
+    credit = small_table(spark, shares, "model string, conversion_id string, credit_weight double")
+    sums = reconciliation.credit_sums(credit)
     assert rows(reconciliation.credit_violations(sums)) == [("broken", "a", 2, 0.8)]
     summary = reconciliation.credit_summary(sums, ["broken", "empty"])
     assert rows(summary) == [("broken", 3, 2, 2, 1.8, 1), ("empty", 0, 0, 0, 0.0, 0)]

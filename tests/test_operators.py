@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows
-from touchpath.operators import skew
+from touchpath.operators import lookup, skew
 from touchpath.operators.components import connected_components
 from touchpath.operators.dedupe import first_per_key
 from touchpath.operators.hierarchy import find_roots
 from touchpath.operators.ranges import range_join
 from touchpath.operators.ranking import with_rank
+from touchpath.operators.reach import sums_over_reach
 from touchpath.operators.skew import HotKeys, many_to_many_join, null_safe_join, salted_join
-from touchpath.operators.timeline import SLICE, Timeline, earlier, following, later, overall
+from touchpath.operators.timeline import SLICE, Timeline, count_so_far, earlier, following, later, overall
 from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from touchpath.sources.tables import small_table
 
@@ -35,11 +36,11 @@ def uneven_table(spark, count: int = 400, seed: int = 0):
 
 @pytest.mark.parametrize("run_length", [None, 1, 150])
 def test_running_totals_equal_a_loop(any_spark, run_length):
-    folds = {F.sum: sum, F.min: min, F.max: max}
-    totals = [frame(fold, F.col("value")) for fold in folds for frame in (earlier, later, overall)]
-    named = {f"total_{number}": total for number, total in enumerate([*totals, following("position")])}
+    folds = {"sum": sum, "min": min, "max": max}
+    totals = [frame(fold, "value") for fold in folds for frame in (earlier, later, overall)]
+    named = {f"total_{number}": total for number, total in enumerate([count_so_far(), *totals, following("position")])}
     table = uneven_table(any_spark).withColumn("run", F.expr(f"position div {run_length or 1}"))
-    line = Timeline.of(table, ["key"], ["position"]).counting("place", F.lit(True), ["run"] if run_length else [], **named)
+    line = Timeline.of(table, ["key"], ["position"]).running(["run"] if run_length else [], **named)
 
     def group(row):
         return str(row[0]), row[1] // run_length if run_length else 0
@@ -78,7 +79,7 @@ def test_results_hold_when_hot_keys_and_parts_exceed_their_bounds(spark, splitti
     monkeypatch.setattr(skew, "MAX_PARTS", 2)
     plain, sliced = (Timeline.of(uneven_table(session), ["key"], ["position"]) for session in (spark, splitting_spark))
     assert list(sliced.hot.parts.values()) == [2]
-    assert_same(*(line.counting("place", F.lit(True)).rows for line in (sliced, plain)))
+    assert_same(*(line.running(place=count_so_far()).rows for line in (sliced, plain)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -97,6 +98,47 @@ def test_many_to_many_join_shares_one_keys_matches_among_tasks(splitting_spark):
     assert max(per_task) < sum(per_task) / 5
 
 
+@pytest.mark.parametrize("words", [1, lookup.FILTER_WORDS])
+def test_lookup_is_exact_however_full_its_filter_is(splitting_spark, monkeypatch, words):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", words)
+    table, keys = uneven_table(splitting_spark), [None, "hot", "absent", *(f"k{n}" for n in range(0, 400, 3))]
+    wanted = small_table(splitting_spark, [(key,) for key in keys], "key string")
+    assert Counter(rows(lookup.matching_rows(table, wanted))) == Counter(r for r in uneven_rows() if r[0] in keys)
+
+
+def test_the_lookup_filter_drops_most_rows_at_ten_keys_per_word(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 1024)
+    assert 10_000 <= lookup.possibly_matching(spark.range(1_000_000), spark.range(10_000)).count() < 90_000
+
+
+def test_a_group_counts_each_item_once_through_hubs_and_other_keys(any_spark):
+    random = Random(4)
+
+    def keyed(count: int) -> list[tuple]:
+        keys = [random.choice([None, -1, -2, -3, *random.sample(range(40), 3)]) for _ in range(count)]
+        return [(random.randrange(60), key) for key in keys]
+
+    groups, items = keyed(150), keyed(200)
+    amounts = [(item, kind, 2**item) for item in range(55) for kind in (None, "other")]
+    found = sums_over_reach(
+        small_table(any_spark, groups, "firm int, address int"),
+        small_table(any_spark, items, "cookie int, address int"),
+        small_table(any_spark, amounts, "cookie int, kind string, amount long"),
+        by=["kind"],
+    )
+    pairs = {(group, item) for group, key in groups for item, other in items if key == other and key is not None}
+    wanted = Counter()
+    for group, reached in pairs:
+        wanted.update({(group, kind): amount for item, kind, amount in amounts if item == reached})
+    assert {(group, kind): amount for group, kind, amount in rows(found)} == wanted
+
+
+def test_a_hub_that_connects_ten_billion_pairs_is_never_expanded(spark):
+    own_key_and_hub = spark.range(100_000).selectExpr("id", "explode(array(id, -1))")
+    found = sums_over_reach(own_key_and_hub, own_key_and_hub, spark.range(100_000).selectExpr("id", "1 as amount"))
+    assert rows(found.groupBy("amount").count()) == [(100_000, 100_000)]
+
+
 def test_range_join_equals_the_filtered_join(any_spark):
     random = Random(2)
     numbered = [(key, position) for key, size in (("long", 700), ("short", 3)) for position in range(size)]
@@ -105,10 +147,10 @@ def test_range_join_equals_the_filtered_join(any_spark):
     joined = range_join(
         small_table(any_spark, probes, "key string, probe int, low long, high long"),
         small_table(any_spark, numbered, "key string, position long"),
-        ["key"],
-        "position",
-        F.col("low"),
-        F.col("high"),
+        keys=["key"],
+        position="position",
+        low="low",
+        high="high",
     )
     pairs = [(*probe, at) for probe in probes for key, at in numbered if key == probe[0] and probe[2] <= at <= probe[3]]
     assert rows(joined) == sorted(pairs)

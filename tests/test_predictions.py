@@ -150,7 +150,8 @@ def test_the_likeliest_partner_is_the_best_of_all_earlier_cookies(case):
 
     def probability(cookie: dict, other: dict) -> float:
         shared = [trait for trait in model.kept if cookie[trait] is not None and cookie[trait] == other[trait]]
-        half_lives = (cookie["first_seen_at"].timestamp() - other["first_seen_at"].timestamp()) / 3600 / model.median_hours
+        seconds = cookie["first_seen_at"].timestamp() - other["first_seen_at"].timestamp()
+        half_lives = seconds / 3600 / model.median_hours
         odds = model.per_cookie / model.cookies * log(2) / model.median_hours * model.span_hours * 0.5**half_lives
         for trait, kept in model.kept.items():
             rarity = model.showing[trait] / (holders[trait, cookie[trait]] - 1) if trait in shared else 0

@@ -9,7 +9,6 @@ from urllib.parse import urlparse
 import pytest
 
 from tests import made_up
-from tests.comparison import rows
 from touchpath.models import jobs
 from touchpath.sources.export import read_export
 from touchpath.sources.scratch import materialize, reusable, scratch_scope, shared_root
@@ -26,16 +25,16 @@ def shard_folders(spark, folder: Path, file_format: str = "parquet") -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("layout", ["table", "parquet", "orc"])
-def test_shards_can_be_chosen_by_day_and_kind(spark, tmp_path, layout):
+@pytest.mark.parametrize(("layout", "file_format"), [("table", "parquet"), ("folders", "parquet"), ("folders", "orc")])
+def test_shards_can_be_chosen_by_day_and_kind(spark, tmp_path, layout, file_format):
     if layout == "table":
-        location, file_format = table_location(made_up.write_tables(tmp_path, web_events=EVENTS), "web_events"), "parquet"
+        location = table_location(made_up.write_tables(tmp_path, web_events=EVENTS), "web_events")
     else:
-        location, file_format = shard_folders(spark, tmp_path, layout), layout
+        location = shard_folders(spark, tmp_path, file_format)
 
     def shards(**choice) -> list[str]:
         events = read_export(spark, location, file_format=file_format, **choice)
-        return [shard for (shard,) in rows(events.where("shard = user_pseudo_id and loaded_at is not null").select("shard"))]
+        return sorted(row.shard for row in events.collect() if row.shard == row.user_pseudo_id and row.loaded_at)
 
     assert shards() == SHARDS
     assert shards(intraday=False) == SHARDS[:2]
@@ -60,9 +59,10 @@ def test_intermediates_go_to_the_shared_folder_and_a_scope_removes_only_its_own(
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in lasting + passing)
 
 
-def test_only_large_inputs_are_stored_for_reuse(spark, splitting_spark):
-    assert not files_of(reusable(spark.range(3)))
-    assert files_of(reusable(splitting_spark.range(3)))
+def test_only_large_shuffled_rows_are_stored_for_reuse(spark, splitting_spark):
+    assert files_of(reusable(splitting_spark.range(3).repartition(2)))
+    assert not files_of(reusable(splitting_spark.range(3)))
+    assert not files_of(reusable(spark.range(3).repartition(2)))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -7,7 +7,6 @@ from random import Random
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from touchpath.functions.times import EPOCH, HOUR
@@ -73,12 +72,13 @@ def test_every_relationship_equals_a_loop(any_spark, appended):
             figures += [found[0].activity_id, found[-1].amount] if found else [None, None]
             figures += [len(found), sum(amounts), min(amounts, default=None), max(amounts, default=None)]
         wanted.append((*own[:3], *figures))
-    assert Counter(rows(temporal_join(small_table(any_spark, activities(), SCHEMA), "demo", appends))) == Counter(wanted)
+    joined = temporal_join(small_table(any_spark, activities(), SCHEMA), "demo", appends)
+    assert Counter(rows(joined)) == Counter(wanted)
 
 
 def test_appends_can_be_narrowed_and_primaries_keep_columns(spark):
     stream = [("d", "c", EPOCH, "demo", 7), ("1", "c", EPOCH, "invoice", 5), ("2", "c", EPOCH, "invoice", 50)]
-    large = Append("invoice", Span.EVER, {"large_invoices": count()}, where=F.col("amount") > 10)
+    large = Append("invoice", Span.EVER, {"large_invoices": count()}, where="amount > 10")
     joined = temporal_join(small_table(spark, stream, SCHEMA), "demo", [large], keep=["amount"])
     assert rows(joined) == [("d", "c", EPOCH, 7, 1)]
 

@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from touchpath.datasets.features import unpack_features
 from touchpath.models.activity import ACTIVITY_ID, CORE_ACTIVITIES, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
 from touchpath.models.inputs import staged_events
-from touchpath.operators.temporal import Append, Measure, Span, count, first, largest, last, temporal_join, total
+from touchpath.operators.temporal import (
+    Append,
+    Measure,
+    Span,
+    count,
+    first,
+    largest,
+    last,
+    smallest,
+    temporal_join,
+    total,
+)
 from touchpath.sources.tables import read_table
 
 _COLUMNS = ("activity_id", "activity", "customer", "ts", "revenue_impact")
@@ -24,9 +35,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_and_last() -> dict[str, Measure]:
     return {
         "first_id": first("activity_id"),
-        "first_at": first("ts"),
+        "first_at": smallest("ts"),
         "last_id": last("activity_id"),
-        "last_at": last("ts"),
+        "last_at": largest("ts"),
     }
 
 
@@ -97,9 +108,9 @@ def temporal_dataset(
     """Build one wide row per conversion from the web, e-mail, sales and billing activities around it."""
     appends = appends or [
         Append(SESSION_STARTED.activity, Span.BEFORE, {"sessions_before": count()}),
-        Append("webinar_attended", Span.BEFORE, {"first_webinar_at": first("ts")}),
-        Append("email_opened", Span.BEFORE, {"last_email_at": last("ts")}),
-        Append("demo_booked", Span.AFTER, {"next_demo_at": first("ts")}),
+        Append("webinar_attended", Span.BEFORE, {"first_webinar_at": smallest("ts")}),
+        Append("email_opened", Span.BEFORE, {"last_email_at": largest("ts")}),
+        Append("demo_booked", Span.AFTER, {"next_demo_at": smallest("ts")}),
         Append("invoice_paid", Span.AFTER, {"revenue_after": total("revenue_impact")}),
     ]
     web = distinct_activities(staged_events(spark, data_dir), through="ts").selectExpr(

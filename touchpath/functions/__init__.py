@@ -1 +1 @@
-"""Column expressions: event parameters, strict JSON and UTC time."""
+"""Expressions: event parameters, strict JSON and UTC time."""

@@ -1,26 +1,20 @@
-"""Lookups in an event's key/value parameter list.
+"""Lookups in an event's key/value parameter list, as SQL.
 
 They use array functions without lambdas, so they stay inside Spark's generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from touchpath.functions.sql_text import quoted
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def param(key: str, slot: str = "string_value") -> Column:
+def param(key: str, slot: str = "string_value") -> str:
     """One value slot of the first entry with this key; null if there is no such entry."""
-    index = f"int(array_position(event_params.key, {_quoted(key)})) - 1"
-    return F.expr(f"get(event_params, {index}).value.{slot}")
+    return f"get(event_params, int(array_position(event_params.key, {quoted(key)})) - 1).value.{slot}"
 
 
-def param_repeats(key: str) -> Column:
+def param_repeats(key: str) -> str:
     """Whether more than one entry has this key: a search from either end then stops short of the other."""
-    from_start = f"array_position(event_params.key, {_quoted(key)})"
-    from_end = f"array_position(reverse(event_params.key), {_quoted(key)})"
-    return F.expr(f"coalesce({from_start} + {from_end} between 1 and size(event_params.key), false)")
+    from_start = f"array_position(event_params.key, {quoted(key)})"
+    from_end = f"array_position(reverse(event_params.key), {quoted(key)})"
+    return f"coalesce({from_start} + {from_end} between 1 and size(event_params.key), false)"

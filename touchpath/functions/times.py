@@ -54,8 +54,8 @@ def utc_date(column: str) -> Column:
     return F.date_from_unix_date(time_bucket(column, DAY).cast("int"))
 
 
-def compact_date(column: str) -> Column:
-    """``yyyyMMdd`` text as a date; null unless it is exactly eight digits that form a real date."""
+def compact_date(column: str) -> str:
+    """SQL for ``yyyyMMdd`` text as a date; null unless it is exactly eight digits that form a real date."""
     parts = f"substr({column}, 1, 4), substr({column}, 5, 2), substr({column}, 7, 2)"
     well_formed = rf"{column} rlike r'^(?!0000)[0-9]{{8}}\z'"
-    return F.expr(f"if({well_formed}, try_cast(concat_ws('-', {parts}) as date), null)")
+    return f"if({well_formed}, try_cast(concat_ws('-', {parts}) as date), null)"

@@ -17,9 +17,9 @@ from touchpath.functions.times import utc
 from touchpath.incremental import late_data, merges, shards, update
 from touchpath.models.inputs import raw_events, staging_input
 from touchpath.plans import build, catalog
+from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import export_location, is_intraday, split_at
 from touchpath.sources.tables import read_table
-from touchpath.sinks.warehouse import Warehouse
 
 DEFAULT_CUTOFF = utc(2024, 4, 1)
 
@@ -81,7 +81,7 @@ def activity_stream_upsert(
         warehouse.apply_once(merges.ACTIVITIES, batch, partial(merges.merge_activities, raw=load))
         states.append(warehouse.read(merges.ACTIVITIES))
     return merges.compare_streams(*states).select(
-        *merges.ACTIVITY_KEY, "ts", "customer", "activity_occurrence", "activity_repeated_at", "change"
+        "activity", "activity_id", "ts", "customer", "activity_occurrence", "activity_repeated_at", "change"
     )
 
 

@@ -1,7 +1,7 @@
 """Merging one load into stored identities or activities, without reading any earlier load.
 
-Each merge writes only the rows that change. Run it through ``Warehouse.apply_once``, which commits
-the rows together with the load's number.
+Each merge looks up only the stored rows that the load bears on, and writes only those that change.
+Run it through ``Warehouse.apply_once``, which commits the rows together with the load's number.
 """
 
 from __future__ import annotations
@@ -9,20 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in
 from touchpath.models import activity, identity, stitching
 from touchpath.models.staging import stage_events
 from touchpath.operators.components import connected_components
 from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.schemas import ACTIVITY_STREAM
 from touchpath.sources.scratch import materialize, reusable
-from touchpath.sinks.warehouse import Change
 
 VISITORS = "identity.visitors"
 STITCHED_COOKIES = "identity.stitched_cookies"
 LINK_GROUPS = "identity.link_groups"
 ACTIVITIES = "activity.activities"
 
-ACTIVITY_KEY = ["activity", "activity_id"]
+ACTIVITY_KEY = ["activity_id", "activity"]
+
+
+def widened_spans(seen: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """The visitors of a load with spans that take in the stored ones. The stored row, if any, is the struct ``old``."""
+    stored = warehouse.read(table, matching=seen.select("anon_id")).selectExpr("anon_id", "struct(*) as old")
+    spans = {
+        "first_seen_at": F.least("first_seen_at", "old.first_seen_at"),
+        "last_seen_at": F.greatest("last_seen_at", "old.last_seen_at"),
+    }
+    return null_safe_join(seen, stored, ["anon_id"], "left").withColumns(spans)
 
 
 def merge_visitors(change: Change, raw: DataFrame, batch: int) -> None:
@@ -30,23 +41,12 @@ def merge_visitors(change: Change, raw: DataFrame, batch: int) -> None:
     seen = identity.visitor_spine(stage_events(raw)).drop("user_pseudo_id")
     rows = seen.withColumns({"inserted_in": F.lit(batch), "changed_in": F.lit(batch)})
     if VISITORS in change.warehouse:
-        stored = change.warehouse.read(VISITORS).selectExpr("anon_id", "struct(*) as old")
-        widened = "old is null or first_seen_at < old.first_seen_at or last_seen_at > old.last_seen_at"
-        rows = null_safe_join(rows, stored, ["anon_id"], "left").where(widened).selectExpr(
-            "anon_id",
-            "least(first_seen_at, old.first_seen_at) as first_seen_at",
-            "greatest(last_seen_at, old.last_seen_at) as last_seen_at",
-            "nvl(old.inserted_in, inserted_in) as inserted_in",
-            "changed_in",
-        )
+        widened = widened_spans(reusable(rows), change.warehouse, VISITORS)
+        changed = widened.where("old is null or first_seen_at < old.first_seen_at or last_seen_at > old.last_seen_at")
+        rows = changed.withColumn("inserted_in", F.coalesce("old.inserted_in", "inserted_in")).drop("old")
     change.upsert(VISITORS, rows, ["anon_id"])
 
 
-def rows_of(table: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows of a stored table that belong to the given distinct customers, the null one included."""
-    return salted_join(table, customers, ["customer"], "left_semi", join=null_safe_join)
-
-
 def restate_activities(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The stream of some customers, from all their ``stored`` activities and their new staged events.
 
@@ -58,7 +58,7 @@ def restate_activities(stored: DataFrame, events: DataFrame) -> DataFrame:
 
 def compare_streams(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each activity of either stream, in its latest version, with the ``change`` that it went through."""
-    before, after = (s.selectExpr(*ACTIVITY_KEY, f"struct(*) as {n}") for s, n in ((old, "old"), (new, "new")))
+    before, after = old.selectExpr(*ACTIVITY_KEY, "struct(*) as old"), new.selectExpr(*ACTIVITY_KEY, "struct(*) as new")
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")
@@ -71,13 +71,12 @@ def compare_streams(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_activities(change: Change, raw: DataFrame) -> None:
     """Insert new activities, delete session starts that an earlier one displaces, and renumber."""
-    events = stage_events(raw)
+    events = stage_events(raw).where(is_in("event_name", activity.CORE_EVENTS))
     if ACTIVITIES not in change.warehouse:
         change.replace(ACTIVITIES, activity.activity_stream(events))
         return
-    events = events.where(F.col("event_name").isin(*activity.CORE_EVENTS))
     touched = reusable(events.selectExpr("user_pseudo_id as customer").distinct())
-    old = materialize(rows_of(change.warehouse.read(ACTIVITIES), touched))
+    old = materialize(change.warehouse.read(ACTIVITIES, matching=touched))
     changed = compare_streams(old, restate_activities(old, events)).where("change != 'unchanged'")
     rows = changed.selectExpr(*ACTIVITY_STREAM.names, "change = 'deleted' as deleted")
     change.upsert(ACTIVITIES, rows, ACTIVITY_KEY, deleted="deleted")
@@ -91,22 +90,29 @@ def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None
     """
     warehouse = change.warehouse
     links = stitching.identity_links(raw, cookie_links)
-    cookies = stage_events(raw).select("user_pseudo_id").distinct()
+    cookies = stage_events(raw).select("user_pseudo_id")
     if LINK_GROUPS not in warehouse:
         change.replace(LINK_GROUPS, connected_components(links))
-        change.replace(STITCHED_COOKIES, stitching.label_cookies(cookies, change.read(LINK_GROUPS)))
+        change.replace(STITCHED_COOKIES, stitching.label_cookies(cookies.distinct(), change.read(LINK_GROUPS)))
         return
-    groups = warehouse.read(LINK_GROUPS)
-    absorbed = connected_components(_between_groups(links, groups))
-    followers = salted_join(groups, absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
-    change.upsert(LINK_GROUPS, absorbed.union(followers), ["node"])
-    stored = warehouse.read(STITCHED_COOKIES).withColumnRenamed("anon_id", "old_id")
-    labelled = stitching.label_cookies(cookies.join(stored, "user_pseudo_id", "full"), change.read(LINK_GROUPS))
+    absorbed = connected_components(_between_groups(links, warehouse))
+    members = warehouse.read(LINK_GROUPS, matching=absorbed.selectExpr("node as root"))
+    followers = salted_join(reusable(members), absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
+    moved = materialize(absorbed.union(followers))
+    change.upsert(LINK_GROUPS, moved, ["node"])
+
+    concerned = materialize(cookies.union(stitching.as_cookies(moved)).distinct())
+    stored = warehouse.read(STITCHED_COOKIES, matching=concerned).withColumnRenamed("anon_id", "old_id")
+    groups = change.read(LINK_GROUPS, matching=stitching.as_vertices(concerned).select("node"))
+    labelled = stitching.label_cookies(cookies.distinct().join(stored, "user_pseudo_id", "full"), groups)
     change.upsert(STITCHED_COOKIES, labelled.where("not anon_id <=> old_id").drop("old_id"), ["user_pseudo_id"])
 
 
-def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+def _between_groups(links: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The links with each end moved to the root of its stored group."""
     lifted = distinct = reusable(links.distinct())
+    ends = reusable(distinct.selectExpr(f"explode(array({', '.join(links.columns)})) as node").distinct())
+    groups = reusable(warehouse.read(LINK_GROUPS, matching=ends))
     for end in links.columns:
         found = salted_join(lifted, groups.toDF(end, "root"), [end], "left", skewed_like=distinct)
         lifted = found.withColumn(end, F.coalesce("root", end)).drop("root")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from touchpath.functions.event_params import param
 from touchpath.functions.times import compact_date
 from touchpath.models.staging import stage_events
+from touchpath.sinks.stored_table import by_day
+from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import in_shard_days, is_intraday, shard_day
 from touchpath.sources.json_lines import LOADED, loaded_events, parse_lines, refused_lines
 from touchpath.sources.scratch import materialize, scratch_scope
-from touchpath.sinks.stored_table import by_day
-from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.sizes import on_all_cores
 
 EXPORT_EVENTS = "export.events"
 REFUSED_LINES = "quarantine.export_lines"
@@ -26,10 +27,13 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
     Lines whose ``line_id`` is already in either table are skipped before they are parsed.
     """
-    if EXPORT_EVENTS in warehouse:
-        seen = [warehouse.read(table).select("line_id") for table in (EXPORT_EVENTS, REFUSED_LINES)]
-        lines = lines.join(seen[0].union(seen[1]), "line_id", "left_anti")
+    lines = on_all_cores(lines, "line_id")
     with scratch_scope(warehouse.spark), warehouse.change() as change:
+        if EXPORT_EVENTS in warehouse:
+            ids = lines.select("line_id")
+            loaded, refused = (warehouse.read(name, ids).select("line_id") for name in (EXPORT_EVENTS, REFUSED_LINES))
+            # Stored, the known ids have a size. They are usually few, and then the text is never shuffled.
+            lines = lines.join(materialize(loaded.union(refused)), "line_id", "left_anti")
         parsed = materialize(parse_lines(lines))
         change.append(EXPORT_EVENTS, by_day(loaded_events(parsed), "event_date"), "event_date")
         change.append(REFUSED_LINES, refused_lines(parsed))
@@ -37,15 +41,15 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """What became of each line, read back from the shards and the quarantine."""
-    loaded = warehouse.read(EXPORT_EVENTS).select(
+    loaded = warehouse.read(EXPORT_EVENTS).selectExpr(
         "line_id",
-        F.lit(LOADED).alias("status"),
-        compact_date("event_date").alias("event_date"),
+        f"'{LOADED}' as status",
+        f"{compact_date('event_date')} as event_date",
         "event_timestamp",
         "event_name",
         "user_pseudo_id",
-        F.expr("bigint(nvl(array_size(event_params), 0)) as param_count"),
-        param("ga_session_id", "int_value").alias("ga_session_id"),
+        "bigint(nvl(array_size(event_params), 0)) as param_count",
+        f"{param('ga_session_id', 'int_value')} as ga_session_id",
     )
     refused = warehouse.read(REFUSED_LINES).select("line_id", "status")
     return loaded.unionByName(refused, allowMissingColumns=True)

@@ -13,15 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.incremental.merges import restate_activities, rows_of
+from touchpath.incremental.merges import restate_activities, widened_spans
 from touchpath.models import identity, marts
 from touchpath.models.journeys import CHANNEL, Journeys
 from touchpath.models.staging import stage_events
-from touchpath.operators.skew import null_safe_join
 from touchpath.plans import build, catalog
 from touchpath.plans.parallel import side_by_side
-from touchpath.sources.scratch import materialize, scratch_scope
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize, reusable, scratch_scope
 
 
 def apply_new_loads(warehouse: Warehouse) -> bool:
@@ -46,9 +45,10 @@ def apply_new_loads(warehouse: Warehouse) -> bool:
 
 def _recompute_visitors(change: Change, events: DataFrame) -> None:
     warehouse = change.warehouse
-    spine = materialize(_widened_spine(warehouse.read(catalog.ANON.table), events))
+    seen = reusable(identity.visitor_spine(events))
+    spine = materialize(widened_spans(seen, warehouse, catalog.ANON.table).drop("old"))
     touched = spine.selectExpr("anon_id as customer")
-    old_stream = materialize(rows_of(warehouse.read(catalog.STREAM.table), touched))
+    old_stream = materialize(warehouse.read(catalog.STREAM.table, matching=touched))
 
     def restate() -> tuple[DataFrame, Journeys]:
         stream = materialize(restate_activities(old_stream, events))
@@ -82,16 +82,6 @@ def _recompute_visitors(change: Change, events: DataFrame) -> None:
     )
 
 
-def _widened_spine(stored: DataFrame, events: DataFrame) -> DataFrame:
-    old = stored.selectExpr("anon_id", "struct(*) as old")
-    return null_safe_join(identity.visitor_spine(events), old, ["anon_id"], "left").selectExpr(
-        "anon_id",
-        "user_pseudo_id",
-        "least(first_seen_at, old.first_seen_at) as first_seen_at",
-        "greatest(last_seen_at, old.last_seen_at) as last_seen_at",
-    )
-
-
 def _exchanged(totals: DataFrame, old_share: DataFrame, new_share: DataFrame) -> DataFrame:
     figures = [column for column in totals.columns if column not in CHANNEL]
     taken_out = old_share.selectExpr(*CHANNEL, *(f"-{figure} as {figure}" for figure in figures))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.models.journeys import Journeys
-from touchpath.reports.breakdown import credited_sessions
+from touchpath.reports.breakdown import credited_touches
 from touchpath.sources.scratch import materialize
 
 _HASH_RANGE = 2**32
@@ -29,8 +29,7 @@ def _times_drawn(draw: str) -> Column:
 
 def share_intervals(journeys: Journeys, resamples: int, confidence: float) -> DataFrame:
     """Each medium's converters and share of the linear credit, with a percentile interval on the share."""
-    touches = credited_sessions(journeys.identified()).where("conversions_touched > 0")
-    customers = touches.groupBy("customer", "medium").agg(F.sum("linear").alias("credit"))
+    customers = credited_touches(journeys).groupBy("customer", "medium").agg(F.sum("linear").alias("credit"))
     draws = customers.selectExpr("medium", "credit", "xxhash64(customer) as seed").selectExpr(
         "*", f"explode(sequence({_OBSERVED}, {resamples})) as resample"
     )

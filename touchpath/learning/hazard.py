@@ -63,7 +63,9 @@ class HazardModel:
         for _ in range(max_passes):
             push = f"aggregate(kinds, 0d, (sum, k) -> sum + k.touches * {_array(strengths)}[k.kind])"
             converted = patterns.where("converted").selectExpr("*", f"-expm1(-{push}) as chance")
-            causes, fits = _per_kind(converted, size, "journeys * touches / chance", "journeys * ln(chance) / size(kinds)")
+            causes, fits = _per_kind(
+                converted, size, "journeys * touches / chance", "journeys * ln(chance) / size(kinds)"
+            )
             previous, likelihood = likelihood, fits.sum() - strengths @ in_vain
             strengths = (strengths * causes + PRIOR_TOUCHES * average) / (touches + PRIOR_TOUCHES)
             if likelihood - previous <= tolerance * abs(likelihood):
@@ -77,19 +79,17 @@ class HazardModel:
 
 def _patterns(journeys: Journeys, mediums: list[str]) -> DataFrame:
     """The number of ``journeys`` per outcome and mix of touches. A conversion ends a journey."""
-    line = journeys.identified().timeline.running(
-        ["leg"],
-        converted=overall(F.max, ~F.col("is_session")),
-        last_touch_at=overall(F.max, F.expr("if(is_session, ts, null)")),
-    )
+    sessions = journeys.identified().timeline.where("is_session").with_columns(converted="conversions_ahead > 0")
+    line = sessions.running(["leg"], last_touch_at=overall("max", "ts"))
     journey = ["customer", "leg", "converted"]
-    counts = line.rows.where("is_session").groupBy(*journey, _kind(mediums, "ts").alias("kind")).count()
+    counts = line.rows.groupBy(*journey, _kind(mediums, "ts").alias("kind")).count()
     # A list has at most one entry per strength of the model.
     kinds = F.expr("sort_array(collect_list(struct(kind, count as touches))) as kinds")
     return counts.groupBy(*journey).agg(kinds).groupBy("converted", "kinds").agg(F.count("*").alias("journeys"))
 
 
 def _per_kind(patterns: DataFrame, size: int, *terms: str) -> np.ndarray:
+    """The sum of each SQL term for each of the ``size`` kinds of touch."""
     totals = np.zeros((len(terms), size))
     entries = patterns.selectExpr("*", "inline(kinds)")
     for kind, *sums in entries.groupBy("kind").agg(*(F.expr(f"sum({term})") for term in terms)).collect():

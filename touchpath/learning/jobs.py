@@ -11,8 +11,8 @@ from touchpath.functions.times import instant, utc
 from touchpath.learning import bootstrap, lift, markov, matching, propensity, segments, shapley
 from touchpath.learning.hazard import HazardModel
 from touchpath.models.inputs import raw_events, read_journeys, staged_events, stitched_identities
-from touchpath.sources.scratch import materialize
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.scratch import materialize
 
 DEFAULT_TRAINING_END = utc(2024, 4, 1)
 
@@ -42,7 +42,7 @@ def attribution_data_driven(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_lift_model(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:
     """Learn how having seen each medium changes the log odds that a session converts."""
-    return lift.medium_lift(read_journeys(spark, data_dir, "medium"), penalty)
+    return lift.medium_lift(staged_events(spark, data_dir), penalty)
 
 
 def conversion_propensity(

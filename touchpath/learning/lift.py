@@ -8,56 +8,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpath.learning.mediums import named_medium
-from touchpath.models.journeys import Journeys
-from touchpath.operators.timeline import Timeline
+from touchpath.models.activity import IS_SESSION, distinct_activities
+from touchpath.operators.timeline import Timeline, count_so_far
 from touchpath.sources.scratch import materialize
 from touchpath.sources.tables import small_table
 
 # Every task of the fit holds all coefficients, one per medium.
 MAX_MEDIUMS = 1_000_000
 
+_RESULT = "medium string, exposed_sessions long, exposed_converted long, coefficient double, intercept double"
 
-def exposure_patterns(journeys: Journeys) -> DataFrame:
+
+def medium_lift(events: DataFrame, penalty: float) -> DataFrame:
+    """Each medium's exposure and its coefficient in a logistic regression of conversion on exposure.
+
+    The fit minimises the mean log loss plus ``penalty`` times the squared coefficients. It runs on
+    weighted patterns, so its passes don't grow with the number of sessions.
+    """
+    activities = materialize(distinct_activities(events.where("user_pseudo_id is not null"), through="medium"))
+    sessions = activities.where(IS_SESSION).withColumn("medium", named_medium())
+    mediums = [row.medium for row in sessions.select("medium").distinct().limit(MAX_MEDIUMS + 1).collect()]
+    if len(mediums) > MAX_MEDIUMS:
+        raise ValueError(f"A lift model takes at most {MAX_MEDIUMS} mediums; group the rare ones first.")
+    patterns = materialize(_exposure_patterns(sessions, activities.where(f"not {IS_SESSION}")))
+    coefficients, intercept = _fit(patterns, sorted(mediums), penalty)
+    exposed = patterns.withColumn("medium", F.explode("mediums")).groupBy("medium").sum("sessions", "converted")
+    lines = [(*row, coefficients.get(row.medium), intercept) for row in exposed.collect()]
+    return small_table(events.sparkSession, lines, _RESULT)
+
+
+def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """``sessions`` and ``converted`` sessions per distinct list of the ``mediums`` seen up to a session.
 
     A customer's list changes only when a medium is new. Sessions are first counted between those
-    moments, so the window that builds the lists has one row per customer and medium.
+    moments, so the window that builds the lists has at most one row per medium.
     """
-    sessions = journeys.identified().sessions
-    sightings = sessions.groupBy("customer", named_medium().alias("medium")).agg(F.min("ts").alias("ts"))
-    labelled = sessions.select("customer", "ts", "session_uid").join(journeys.converting_sessions, "session_uid", "left")
+    sightings = sessions.groupBy("customer", "medium").agg(F.min("ts").alias("ts"))
+    converting = conversions.selectExpr("session_uid", "true as converted").distinct()
+    labelled = sessions.select("customer", "ts", "session_uid").join(converting, "session_uid", "left")
+    rows = sightings.unionByName(labelled, allowMissingColumns=True)
     # A sighting has no session id, so it sorts before the sessions of its instant.
-    line = Timeline.of(
-        sightings.unionByName(labelled, allowMissingColumns=True), ["customer"], ["ts", "session_uid", "medium"]
-    )
-    stretches = line.counting("seen", F.col("medium").isNotNull()).rows.groupBy("customer", "seen").agg(
-        F.max("medium").alias("medium"), F.count("session_uid").alias("sessions"), F.count("converted").alias("converted")
+    line = Timeline.of(rows, ["customer"], ["ts", "session_uid", "medium"])
+    stretches = line.running(seen=count_so_far("medium is not null")).rows.groupBy("customer", "seen").agg(
+        F.max("medium").alias("medium"),
+        F.count("session_uid").alias("sessions"),
+        F.count("converted").alias("converted"),
     )
     so_far = F.sort_array(F.collect_list("medium").over(Window.partitionBy("customer").orderBy("seen")))
     listed = stretches.withColumn("mediums", so_far).where("sessions > 0")
     return listed.groupBy("mediums").agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
 
 
-def medium_lift(journeys: Journeys, penalty: float) -> DataFrame:
-    """Each medium's exposure and its coefficient in a logistic regression of conversion on exposure.
-
-    The fit minimises the mean log loss plus ``penalty`` times the squared coefficients. It runs on
-    weighted patterns, so its passes don't grow with the number of sessions.
-    """
-    patterns = materialize(exposure_patterns(journeys))
+def _fit(patterns: DataFrame, mediums: list[str], penalty: float) -> tuple[dict[str, float], float | None]:
+    """The coefficients by medium and the intercept. There are none unless both outcomes occur."""
     sessions, converted = patterns.agg(F.sum("sessions"), F.sum("converted")).first()
-    exposed = patterns.withColumn("medium", F.explode("mediums")).groupBy("medium").sum("sessions", "converted")
-    mediums = exposed.orderBy("medium").take(MAX_MEDIUMS + 1)
-    if len(mediums) > MAX_MEDIUMS:
-        raise ValueError(f"A lift model takes at most {MAX_MEDIUMS} mediums; group the rare ones first.")
-    coefficients, intercept = [None] * len(mediums), None
-    if mediums and 0 < converted < sessions:
-        encoder = CountVectorizerModel.from_vocabulary([row.medium for row in mediums], "mediums", "features")
-        examples = encoder.transform(patterns).selectExpr(
-            "features", "stack(2, 1, converted, 0, sessions - converted) as (label, weight)"
-        )
-        learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500)
-        model = learner.fit(examples.where("weight > 0"))
-        coefficients, intercept = model.coefficients.toArray().tolist(), model.intercept
-    schema = "medium string, exposed_sessions long, exposed_converted long, coefficient double, intercept double"
-    return small_table(patterns.sparkSession, [(*m, c, intercept) for m, c in zip(mediums, coefficients)], schema)
+    if converted in (0, sessions):
+        return {}, None
+    encoded = CountVectorizerModel.from_vocabulary(mediums, "mediums", "features").transform(patterns)
+    examples = encoded.selectExpr("features", "stack(2, 1, converted, 0, sessions - converted) as (label, weight)")
+    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500)
+    model = learner.fit(examples.where("weight > 0"))
+    return dict(zip(mediums, model.coefficients.toArray().tolist())), model.intercept

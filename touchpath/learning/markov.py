@@ -28,8 +28,8 @@ def count_moves(journeys: Journeys) -> DataFrame:
     States are mediums as one-element JSON arrays, which gives the null medium a key as well. Moves
     that end a journey without a conversion are implied by what is missing.
     """
-    known = journeys.identified().with_columns(state=F.expr("if(is_session, to_json(array(medium)), null)"))
-    line = known.timeline.running(previous=earlier(F.max, F.struct("ts", "is_session", "session_uid", "state")))
+    known = journeys.identified().with_columns(state="if(is_session, to_json(array(medium)), null)")
+    line = known.timeline.running(previous=earlier("max", "struct(ts, is_session, session_uid, state)"))
     moves = line.rows.selectExpr("previous.state as origin", "state as target", "if(is_session, medium, null) medium")
     real = moves.where("origin is not null or target is not null")
     return real.groupBy("origin", "target", "medium").agg(F.count("*").alias("moves"))

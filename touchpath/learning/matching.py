@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchpath.functions.times import HOUR, micros, micros_between
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
-from touchpath.operators.timeline import Timeline, earlier
+from touchpath.operators.timeline import Timeline, count_so_far, earlier
 from touchpath.sources.scratch import materialize
 
 # The staged columns behind each trait. An event shows a trait if it has the first of them.
@@ -43,7 +43,8 @@ def cookie_profiles(raw: DataFrame, identities: DataFrame) -> DataFrame:
         return F.min(F.when(F.col(fields[0]) != "", shown))["value"]
 
     traits = events.groupBy("user_pseudo_id").agg(*(first_value(fields).alias(name) for name, fields in TRAITS.items()))
-    cookies = materialize(traits.join(identities.select("user_pseudo_id", "anon_id", "first_seen_at"), "user_pseudo_id"))
+    people = identities.select("user_pseudo_id", "anon_id", "first_seen_at")
+    cookies = materialize(traits.join(people, "user_pseudo_id"))
     profiles = cookies
     for trait in TRAITS:
         holders = cookies.groupBy(trait).agg(F.count("*").alias(f"{trait}_holders"))
@@ -54,8 +55,8 @@ def cookie_profiles(raw: DataFrame, identities: DataFrame) -> DataFrame:
 def _with_previous(cookies: DataFrame, keys: list[str]) -> Timeline:
     """Add each cookie's ``place`` among those of its keys, and the one before it as the struct ``other``."""
     order = ["first_seen_at", "user_pseudo_id"]
-    previous = earlier(F.max, F.struct(*order, "anon_id", *TRAITS))
-    return Timeline.of(cookies, keys, order).counting("place", F.lit(True), other=previous)
+    previous = earlier("max", f"struct({', '.join([*order, 'anon_id', *TRAITS])})")
+    return Timeline.of(cookies, keys, order).running(place=count_so_far(), other=previous)
 
 
 def _agrees(trait: str) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import DAY, instant, micros, micros_between
 from touchpath.models.journeys import Journeys
-from touchpath.operators.timeline import earlier
-from touchpath.sources.tables import small_table
+from touchpath.operators.timeline import count_so_far
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.tables import small_table
 
 MODEL_NOTE = "models.conversion_propensity"
 
@@ -43,13 +43,12 @@ def session_features(events: DataFrame) -> DataFrame:
 
     The features come from the session's start and from strictly earlier activities only.
     """
-    device = F.min(F.struct("ts", "device_category"))["device_category"]
+    device = "min(struct(ts, device_category)).device_category"
     journeys = Journeys.from_events(events.where("user_pseudo_id is not null"), through="link", device=device)
-    line = journeys.timeline.running(previous_at=earlier(F.max, F.expr("if(is_session, ts, null)")))
-    line = line.counting("simultaneous", ~F.col("is_session"), per=["ts"])
-    sessions = line.rows.where("is_session").withColumn("pause", micros_between("previous_at", "ts") / micros(DAY))
-    outcomes = journeys.conversions.groupBy("session_uid").agg(F.min("ts").alias("converted_at"))
-    return sessions.join(outcomes, "session_uid", "left").selectExpr(
+    line = journeys.timeline.running(["ts"], simultaneous=count_so_far("not is_session"))
+    pause = micros_between("previous_session_at", "ts") / micros(DAY)
+    sessions = line.rows.where("is_session").withColumn("pause", pause)
+    return sessions.join(journeys.converting_sessions, "session_uid", "left").selectExpr(
         "session_uid",
         "customer",
         "ts",

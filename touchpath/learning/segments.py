@@ -18,18 +18,19 @@ FIGURES = ("num_sessions", "total_conversions", "downloads", "active_days")
 
 def engagement(events: DataFrame) -> DataFrame:
     """Each visitor's ``FIGURES``, from one pass over the staged events."""
+    # One row per session, conversion or download, and one for each other kind of event.
     facts = events.where("user_pseudo_id is not null").groupBy(
         F.col("user_pseudo_id").alias("anon_id"),
         "event_name",
         F.expr("if(event_name in ('session_start', 'form_submit'), ga_session_id, null)"),
         F.expr("if(event_name in ('form_submit', 'file_download'), event_timestamp, null)"),
     )
-    times = facts.agg(F.expr("min(unix_micros(event_timestamp)) first"), F.expr("max(unix_micros(event_timestamp)) last"))
+    times = facts.agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
     return times.groupBy("anon_id").agg(
         F.expr("count_if(event_name = 'session_start') as num_sessions"),
         F.expr("count_if(event_name = 'form_submit') as total_conversions"),
         F.expr("count_if(event_name = 'file_download') as downloads"),
-        F.expr(f"(max(last) - min(first)) div {micros(DAY)} as active_days"),
+        F.expr(f"(unix_micros(max(last)) - unix_micros(min(first))) div {micros(DAY)} as active_days"),
     )
 
 

@@ -6,16 +6,17 @@ changes the table. A web activity is added by declaring one more ``Feeder``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in, quoted, with_columns
 from touchpath.operators.dedupe import first_per_key
 from touchpath.operators.skew import salted_join
-from touchpath.operators.timeline import Timeline, following
+from touchpath.operators.timeline import Timeline, count_so_far, following
 from touchpath.sources.schemas import ACTIVITY_FEED, ACTIVITY_STREAM
 from touchpath.sources.scratch import reusable
 
@@ -55,36 +56,44 @@ ALL_FEEDERS = (
     Feeder("file_downloaded", "file_download"),
 )
 
+IS_SESSION = f"activity = '{SESSION_STARTED.activity}'"
+
 
 def _details(feeders: Sequence[Feeder]) -> list[str]:
     return list(dict.fromkeys(column for feeder in feeders for column in feeder.details))
 
 
-def _named(feeders: Sequence[Feeder]) -> Column:
-    return F.col("event_name").isin([feeder.event_name for feeder in feeders])
+def _feeds(feeders: Iterable[Feeder]) -> str:
+    return is_in("event_name", [feeder.event_name for feeder in feeders])
+
+
+def _choose(column: str, values: dict[str, str]) -> str:
+    return f"case {column} {' '.join(f'when {quoted(name)} then {sql}' for name, sql in values.items())} end"
 
 
 def distinct_activities(
-    events: DataFrame, feeders: Sequence[Feeder] = CORE_FEEDERS, through: str | None = None, **extra: Column
+    events: DataFrame, feeders: Sequence[Feeder] = CORE_FEEDERS, through: str | None = None, **extra: str
 ) -> DataFrame:
     """One flat row per activity, from staged events in a table or a stream.
 
     The key is ``activity``, ``session_uid`` and ``instant``, which is null for a session's start.
     Among rival events the earliest wins, then the smallest source, medium, campaign, gclid, link and
     details. Later fields can't change earlier ones, so a caller that needs them only ``through``
-    some field keeps the rest, above all the long URLs, out of the shuffle.
+    some field keeps the rest, above all the long URLs, out of the shuffle. Each ``extra`` column is
+    an SQL aggregate over all the rival events.
     """
     fields = ["ts", *TRAFFIC, "link", *_details(feeders)]
     fields = fields[: fields.index(through) + 1] if through else fields
-    names = F.create_map(*(F.lit(name) for f in feeders for name in (f.event_name, f.activity)))
-    columns = {
-        "activity": names[F.col("event_name")],
-        "instant": F.when(_named([f for f in feeders if not f.once_per_session]), F.col("ts")),
-    }
-    for detail in set(_details(feeders)) & set(fields):
-        columns[detail] = F.when(_named([f for f in feeders if detail in f.details]), F.col(detail))
-    renamed = {"event_timestamp": "ts", "user_pseudo_id": "customer", "page_location": "link"}
-    candidates = events.where(_named(feeders)).withColumnsRenamed(renamed).withColumns(columns)
+    candidates = with_columns(
+        events.where(_feeds(feeders)),
+        activity=_choose("event_name", {feeder.event_name: quoted(feeder.activity) for feeder in feeders}),
+        instant=f"if({_feeds(feeder for feeder in feeders if feeder.once_per_session)}, null, event_timestamp)",
+        ts="event_timestamp",
+        customer="user_pseudo_id",
+        link="page_location",
+        # A detail breaks ties only among the events of the feeders that name it.
+        **{name: f"if({_feeds(f for f in feeders if name in f.details)}, {name}, null)" for name in _details(feeders)},
+    )
     return first_per_key(candidates, DISTINCT_KEY, [*fields, "customer"], **extra)
 
 
@@ -103,7 +112,7 @@ def resolve_customers(activities: DataFrame, identities: DataFrame | None) -> Da
 def number_activities(activities: DataFrame, tie_break: str) -> DataFrame:
     """Add each row's place among the customer's activities of its kind, and the time of the next one."""
     line = Timeline.of(activities, ["customer", "activity"], ["ts", tie_break])
-    return line.counting("activity_occurrence", F.lit(True), activity_repeated_at=following("ts")).rows
+    return line.running(activity_occurrence=count_so_far(), activity_repeated_at=following("ts")).rows
 
 
 def activity_stream(
@@ -111,19 +120,18 @@ def activity_stream(
 ) -> DataFrame:
     """The ten-column stream of the given feeders, from one pass over the staged events."""
     activities = resolve_customers(distinct_activities(events, feeders).drop("instant"), identities)
-    features = [
-        F.when(
-            F.col("activity") == feeder.activity,
-            F.to_json(F.struct("session_uid", *TRAFFIC, *feeder.details), {"ignoreNullFields": "false"}),
-        )
-        for feeder in feeders
-    ]
-    remaining = {
-        "activity_id": F.expr(ACTIVITY_ID),
-        "revenue_impact": F.expr("double(null)"),
-        "feature_json": F.coalesce(*features),
-    }
-    return number_activities(activities, "session_uid").withColumns(remaining).select(*ACTIVITY_STREAM.names)
+
+    def feature_json(feeder: Feeder) -> str:
+        features = ", ".join(["session_uid", *TRAFFIC, *feeder.details])
+        return f"to_json(struct({features}), map('ignoreNullFields', 'false'))"
+
+    stream = with_columns(
+        number_activities(activities, "session_uid"),
+        activity_id=ACTIVITY_ID,
+        revenue_impact="double(null)",
+        feature_json=_choose("activity", {feeder.activity: feature_json(feeder) for feeder in feeders}),
+    )
+    return stream.selectExpr(*ACTIVITY_STREAM.names)
 
 
 def feed_activities(feed: DataFrame) -> DataFrame:
@@ -152,10 +160,9 @@ def with_features(stream: DataFrame, *names: str) -> DataFrame:
 def as_staged_events(stream: DataFrame, feeders: Sequence[Feeder] = CORE_FEEDERS) -> DataFrame:
     """The winning event behind each stored activity, so that it can compete with late arrivals."""
     features = ["session_uid", *TRAFFIC, *_details(feeders)]
-    names = F.create_map(*(F.lit(name) for f in feeders for name in (f.activity, f.event_name)))
-    named = with_features(stream, *features).withColumn("event_name", names[F.col("activity")])
-    return named.selectExpr(
-        "event_name",
+    event_name = _choose("activity", {feeder.activity: quoted(feeder.event_name) for feeder in feeders})
+    return with_features(stream, *features).selectExpr(
+        f"{event_name} as event_name",
         "ts as event_timestamp",
         "anonymous_customer_id as user_pseudo_id",
         "link as page_location",

@@ -1,31 +1,22 @@
 """Attribution models: rules that share each conversion's one unit of credit among its touches.
 
-Every model returns the columns of ``CREDIT_COLUMNS``, one row per conversion and credited touch.
+Every model returns one row per conversion and credited touch, in the columns of ``credit_rows``.
 Reports that only need totals use ``session_credit``, which has them without forming those pairs.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import micros, micros_between
-from touchpath.models.journeys import CAMPAIGN, CHANNEL, IS_ATTRIBUTED, Journeys
-from touchpath.operators.timeline import Timeline, later, overall
+from touchpath.models.journeys import CAMPAIGN, CHANNEL, Journeys
+from touchpath.operators.timeline import Timeline, count_so_far, later, overall
 from touchpath.sources.scratch import reusable
 
-CREDIT_COLUMNS = (
-    "conversion_id",
-    "session_uid",
-    "customer",
-    *CAMPAIGN,
-    "activity_at",
-    "conversion_at",
-    "credit_weight",
-)
-
 STANDARD_MODELS = ("first_touch", "last_touch", "linear", "position_based")
 
 # The source and medium that the export gives to a visit without a referrer or campaign.
@@ -37,49 +28,49 @@ END_SHARE = 0.4
 MIDDLE_SHARE = 0.2
 
 
-def _end_weight(touches: str) -> Column:
-    return F.expr(f"if({touches} > 2, {END_SHARE}d, 1d / {touches})")
+def _end_weight(touches: str) -> str:
+    return f"if({touches} > 2, {END_SHARE}d, try_divide(1d, {touches}))"
 
 
-def _middle_weight(touches: str) -> Column:
-    return F.expr(f"if({touches} > 2, {MIDDLE_SHARE}d / ({touches} - 2), 0d)")
+def _middle_weight(touches: str) -> str:
+    return f"if({touches} > 2, {MIDDLE_SHARE}d / ({touches} - 2), 0d)"
 
 
-def credit_rows(touches: DataFrame, weight: Column) -> DataFrame:
+def credit_rows(touches: DataFrame, weight: str) -> DataFrame:
     """Rows of conversions and touches in the shape that all models share."""
-    return touches.withColumn("credit_weight", weight).select(*CREDIT_COLUMNS)
+    keys = "conversion_id", "session_uid", "customer"
+    return touches.selectExpr(*keys, *CAMPAIGN, "activity_at", "conversion_at", f"{weight} as credit_weight")
 
 
-def _single_touch(journeys: Journeys, touch: Column) -> DataFrame:
-    chosen = journeys.attributed.select("conversion_id", "customer", "conversion_at", touch.alias("touch"))
-    return credit_rows(chosen.select("*", "touch.*").withColumnRenamed("ts", "activity_at"), F.lit(1.0))
+def _single_touch(journeys: Journeys, touch: str) -> DataFrame:
+    chosen = journeys.attributed.selectExpr("conversion_id", "customer", "conversion_at", f"{touch} as touch")
+    return credit_rows(chosen.selectExpr("*", "touch.*", "touch.ts as activity_at"), "1d")
 
 
 def first_touch(journeys: Journeys) -> DataFrame:
     """All credit goes to the earliest touch."""
-    return _single_touch(journeys, F.col("first"))
+    return _single_touch(journeys, "first")
 
 
 def last_touch(journeys: Journeys) -> DataFrame:
     """All credit goes to the latest touch."""
-    return _single_touch(journeys, F.col("last"))
+    return _single_touch(journeys, "last")
 
 
 def last_non_direct(journeys: Journeys) -> DataFrame:
     """All credit goes to the latest touch with a known, non-direct source, or else to the latest of all."""
-    marked = journeys.with_last("referred", F.col("source") != DIRECT_SOURCE)
-    return _single_touch(marked, F.coalesce("referred", "last"))
+    return _single_touch(journeys.with_last("referred", f"source != '{DIRECT_SOURCE}'"), "coalesce(referred, last)")
 
 
 def linear(journeys: Journeys) -> DataFrame:
     """Every touch gets the same share."""
-    return credit_rows(journeys.touches(), 1 / F.col("touches"))
+    return credit_rows(journeys.paths().touches(), "1d / touches")
 
 
 def position_based(journeys: Journeys) -> DataFrame:
     """The first and last touch get 40% each and the others share 20%. One or two touches share equally."""
-    is_end = F.expr("step in (1, touches)")
-    return credit_rows(journeys.touches(), F.when(is_end, _end_weight("touches")).otherwise(_middle_weight("touches")))
+    weight = f"if(step in (1, touches), {_end_weight('touches')}, {_middle_weight('touches')})"
+    return credit_rows(journeys.paths().touches(), weight)
 
 
 def linear_within(journeys: Journeys, lookback: timedelta) -> DataFrame:
@@ -88,34 +79,27 @@ def linear_within(journeys: Journeys, lookback: timedelta) -> DataFrame:
     Each conversion is moved back to the start of its window. The sessions that still precede it
     there are too old, and the rest of its touches are the recent ones.
     """
-    journeys = journeys.identified().reusable()
-    moved = journeys.timeline.rows.selectExpr(
-        "customer",
-        f"unix_micros(ts) - if(is_session, 0, {micros(lookback)}L) as moment",
-        "is_session",
-        "step as touches",
-        "conversion_id",
-        "ts as conversion_at",
-    )
-    line = Timeline.of(moved, ["customer"], ["moment", "is_session", "touches", "conversion_id"])
-    counted = line.counting("too_old", F.col("is_session")).rows.where("not is_session")
-    conversions = counted.selectExpr("conversion_id", "customer", "conversion_at", "touches", "touches - too_old recent")
-    return credit_rows(journeys.touches(reusable(conversions), last=F.col("recent")), 1 / F.col("recent"))
+    paths = journeys.paths()
+    moved = paths.conversions.selectExpr("*", f"unix_micros(conversion_at) - {micros(lookback)}L as moment")
+    sessions = paths.sessions.selectExpr("customer", "unix_micros(activity_at) as moment", "step")
+    rows = moved.unionByName(sessions, allowMissingColumns=True)
+    # A conversion has no step, so it sorts before the sessions on its very limit, which thereby count.
+    line = Timeline.of(rows, ["customer"], ["moment", "step", "conversion_id"])
+    counted = line.running(too_old=count_so_far("step is not null")).rows.where("step is null")
+    conversions = reusable(counted.selectExpr(*paths.conversions.columns, "touches - too_old as recent"))
+    return credit_rows(replace(paths, conversions=conversions).touches(last="recent"), "1d / recent")
 
 
 def proportional(journeys: Journeys, weight: Column) -> DataFrame:
-    """Touches share the credit in proportion to a positive weight.
+    """Touches share the credit in proportion to a positive weight over the columns of ``Paths.touches``.
 
-    The weight may use the columns of ``Journeys.touches`` and ``last_touch_at``. The touches are
-    generated twice, to sum the weights and to divide by the sum. That is cheaper than shuffling
-    them, and a conversion with very many touches never lands in one task.
+    The touches are generated twice, to sum the weights and to divide by the sum. That is cheaper
+    than shuffling them, and a conversion with very many touches never lands in one task.
     """
-    journeys = journeys.identified().stored()
-    conversions = journeys.attributed.selectExpr(
-        "conversion_id", "customer", "conversion_at", "touches", "last.ts as last_touch_at"
-    )
-    weighed = journeys.touches(conversions).groupBy(*conversions.columns).agg(F.sum(weight).alias("total_weight"))
-    return credit_rows(journeys.touches(reusable(weighed)), weight / F.col("total_weight"))
+    paths = journeys.paths()
+    weighed = paths.touches().groupBy(*paths.conversions.columns).agg(F.sum(weight).alias("total_weight"))
+    touches = replace(paths, conversions=reusable(weighed)).touches()
+    return credit_rows(touches.withColumn("weight", weight), "weight / total_weight")
 
 
 def time_decay(journeys: Journeys, half_life: timedelta) -> DataFrame:
@@ -130,14 +114,13 @@ def time_decay(journeys: Journeys, half_life: timedelta) -> DataFrame:
 
 def since_previous_conversion(journeys: Journeys) -> DataFrame:
     """A session counts only for the next conversion after it, and shares that one equally."""
-    line = journeys.identified().timeline.running(
+    line = journeys.converting().timeline.running(
         ["leg"],
-        goal=overall(F.max, F.expr("if(is_session, null, struct(ts, conversion_id))")),
-        touches=overall(F.sum, F.col("is_session").cast("int")),
+        conversion_id=overall("max", "conversion_id"),
+        conversion_at=overall("max", "ts"),
+        touches=overall("sum", "int(is_session)"),
     )
-    assigned = line.rows.where("is_session and goal is not null").withColumnRenamed("ts", "activity_at")
-    goal = {"conversion_id": F.col("goal.conversion_id"), "conversion_at": F.col("goal.ts")}
-    return credit_rows(assigned.withColumns(goal), 1 / F.col("touches"))
+    return credit_rows(line.rows.where("is_session").withColumnRenamed("ts", "activity_at"), "1d / touches")
 
 
 def across_cookies(journeys: Journeys) -> DataFrame:
@@ -153,38 +136,36 @@ def across_cookies(journeys: Journeys) -> DataFrame:
     )
 
 
-def session_credit(journeys: Journeys, worth: Column | None = None) -> Timeline:
+def session_credit(journeys: Journeys, worth: str | None = None) -> Timeline:
     """The journeys with what each session earns from all conversions together, in linear time.
 
     There is one column per standard model, ``conversions_touched`` and ``conversions_closed``. All
-    are 0 on conversion rows. A conversion counts as 1, or as its ``worth``. One that comes after n
-    sessions owes a known amount to each of them, so a session's credit is a sum over later rows.
+    are 0 on conversion rows. A conversion counts as 1, or as its column ``worth``. One that comes after
+    n sessions owes a known amount to each of them, so a session's credit is a sum over later rows.
     """
-    attributed = F.expr(IS_ATTRIBUTED)
-    owed = F.when(attributed, F.lit(1.0) if worth is None else worth)
-    end, middle = _end_weight("greatest(step, 1)"), _middle_weight("step")
+
+    def owed(share: str) -> str:
+        return f"if(is_session, null, {worth or 1} * {share})"
+
+    end, middle = _end_weight("step"), _middle_weight("step")
     line = journeys.timeline.running(
-        conversions_touched=later(F.sum, F.when(attributed, 1)),
-        next_leg=later(F.min, F.when(F.col("is_session"), F.col("leg"))),
-        in_full=later(F.sum, owed),
-        linear=later(F.sum, F.try_divide(owed, "step")),
-        as_opener=later(F.sum, owed * end),
-        as_middle=later(F.sum, owed * middle),
+        next_leg=later("min", "if(is_session, leg, null)"),
+        in_full=later("sum", owed("1d")),
+        linear=later("sum", owed("try_divide(1d, step)")),
+        as_opener=later("sum", owed(end)),
+        as_middle=later("sum", owed(middle)),
     )
-    closed = F.least(F.col("next_leg") - F.col("leg"), F.zeroifnull("conversions_touched"))
-    if worth is None:
-        line = line.with_columns(last_touch=closed.cast("double"))
-    else:
-        line = line.running(["step"], last_touch=overall(F.sum, owed))
-    opens = F.col("step") == 1
-    as_follower = F.col("as_middle") + F.zeroifnull("last_touch") * (end - middle)
+    closed = "nvl(next_leg - leg, conversions_ahead)"
+    as_closer = f"double({closed})"
+    if worth is not None:
+        line, as_closer = line.running(["step"], as_closer=overall("sum", owed("1d"))), "nvl(as_closer, 0)"
     earned = {
-        "conversions_touched": F.col("conversions_touched"),
+        "conversions_touched": "conversions_ahead",
         "conversions_closed": closed,
-        "first_touch": F.when(opens, F.col("in_full")),
-        "last_touch": F.col("last_touch"),
-        "linear": F.col("linear"),
-        "position_based": F.when(opens, F.col("as_opener")).otherwise(as_follower),
+        "first_touch": "if(step = 1, in_full, 0)",
+        "last_touch": as_closer,
+        "linear": "linear",
+        "position_based": f"if(step = 1, as_opener, as_middle + {as_closer} * ({end} - {middle}))",
     }
-    is_session = F.col("is_session")
-    return line.with_columns(**{name: F.zeroifnull(F.when(is_session, value)) for name, value in earned.items()})
+    is_touch = "is_session and customer is not null and conversions_ahead > 0"
+    return line.with_columns(**{name: f"if({is_touch}, {amount}, 0)" for name, amount in earned.items()})

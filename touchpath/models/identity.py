@@ -15,8 +15,10 @@ from touchpath.sources.schemas import INSTANT, TEXT, record
 PERSON = record(person_id=TEXT, anon_id=TEXT, email=TEXT, matched_at=INSTANT)
 ACCOUNT = record(account_id=TEXT, person_id=TEXT, account_name=TEXT, matched_at=INSTANT)
 
-_ADDRESS = "lower(trim(email)) as address"
-_EMPLOYED = "address != '' and account_id is not null"
+
+def _with_address(rows: DataFrame) -> DataFrame:
+    """The rows whose ``email`` can match, with the ``address`` that it matches by: no outer spaces, lower case."""
+    return rows.selectExpr("*", "lower(trim(email)) as address").where("address != ''")
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,6 +29,19 @@ class Crm:
     contacts: DataFrame
     accounts: DataFrame
 
+    def people(self) -> DataFrame:
+        """The contacts that have an ``address``."""
+        return _with_address(self.contacts.selectExpr("contact_id as person_id", "email", "account_id"))
+
+    def given_addresses(self) -> DataFrame:
+        """Each ``user_pseudo_id`` and ``address`` that was typed into a form, as often as it was."""
+        return _with_address(self.emails).where("user_pseudo_id is not null").select("user_pseudo_id", "address")
+
+    def addresses_of(self, cookies: DataFrame) -> DataFrame:
+        """Each row of a table with one row per cookie, once for every ``address`` that the cookie gave."""
+        given = self.given_addresses()
+        return salted_join(given.distinct(), cookies, ["user_pseudo_id"], skewed_like=given)
+
 
 def visitor_spine(events: DataFrame) -> DataFrame:
     """One row per cookie of the staged events, the null cookie included, with its first and last event."""
@@ -35,9 +50,9 @@ def visitor_spine(events: DataFrame) -> DataFrame:
 
 
 def resolve_people(spine: DataFrame, crm: Crm, matched_at: datetime) -> DataFrame:
-    """Each visitor and CRM contact that share an e-mail address, ignoring its case and outer spaces."""
-    people = crm.contacts.selectExpr("contact_id as person_id", "email", _ADDRESS).where("address != ''")
-    matches = many_to_many_join(_visitor_addresses(spine, crm), people, ["address"])
+    """Each visitor and CRM contact that share an e-mail address."""
+    visitors = crm.addresses_of(spine).select("anon_id", "address").distinct()
+    matches = many_to_many_join(visitors, crm.people().drop("account_id"), ["address"])
     return matches.withColumn("matched_at", instant(matched_at)).select(*PERSON.names)
 
 
@@ -46,28 +61,7 @@ def resolve_accounts(spine: DataFrame, crm: Crm, matched_at: datetime) -> DataFr
 
     It is enough that some visitor gave the person's address, so the pairs themselves are not formed.
     """
-    given = _visitor_addresses(spine, crm).select("address").distinct()
-    employed = crm.contacts.selectExpr("contact_id as person_id", "account_id", _ADDRESS).where(_EMPLOYED)
-    people = salted_join(employed, given, ["address"])
-    names = crm.accounts.select("account_id", "account_name")
-    named = salted_join(people, names, ["account_id"], skewed_like=employed)
+    employed = crm.people().where("account_id is not null").drop("email")
+    people = salted_join(employed, crm.addresses_of(spine).select("address").distinct(), ["address"])
+    named = salted_join(people, crm.accounts.select("account_id", "account_name"), ["account_id"], skewed_like=employed)
     return named.withColumn("matched_at", instant(matched_at)).select(*ACCOUNT.names)
-
-
-def account_visitors(spine: DataFrame, crm: Crm) -> DataFrame:
-    """Each ``account_id`` and ``customer`` of the spine that some resolved person connects.
-
-    The contacts of an account that share an address are merged first, so an address that many people
-    use costs one row per account rather than one per person.
-    """
-    employed = crm.contacts.selectExpr("account_id", _ADDRESS).where(_EMPLOYED)
-    known = salted_join(employed.distinct(), crm.accounts.select("account_id"), ["account_id"], skewed_like=employed)
-    matches = many_to_many_join(_visitor_addresses(spine, crm), known, ["address"])
-    return matches.selectExpr("account_id", "anon_id as customer").distinct()
-
-
-def _visitor_addresses(spine: DataFrame, crm: Crm) -> DataFrame:
-    given = crm.emails.selectExpr("user_pseudo_id", _ADDRESS).where("address != '' and user_pseudo_id is not null")
-    cookies = spine.select("user_pseudo_id", "anon_id")
-    visiting = salted_join(given.distinct(), cookies, ["user_pseudo_id"], skewed_like=given)
-    return visiting.select("anon_id", "address").distinct()

@@ -161,6 +161,11 @@ def attribution_cross_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.across_cookies(stitched_journeys(spark, data_dir, "medium"))
 
 
+def analytics_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session mart: each session's channel and landing page, and its form starts, conversions, leads and downloads."""
+    return marts.session_mart(staged_events(spark, data_dir))
+
+
 def analytics_user(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """User mart: how often each visitor came and converted, and through which channels."""
     with publishing(spark, target) as warehouse:
@@ -170,7 +175,12 @@ def analytics_user(spark: SparkSession, data_dir: str, target: str | None = None
 
 def analytics_user_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
     """User mart with one row per stitched person."""
-    return marts.person_mart(stitched_identities(spark, data_dir), staged_events(spark, data_dir))
+    return marts.stitched_user_mart(stitched_identities(spark, data_dir), staged_events(spark, data_dir))
+
+
+def analytics_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User mart with one row per matched CRM contact, to send each lead's first and last channel back to the CRM."""
+    return marts.person_mart(read_spine(spark, data_dir), staged_events(spark, data_dir), read_crm(spark, data_dir))
 
 
 def analytics_marketing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

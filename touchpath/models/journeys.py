@@ -10,12 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in
 from touchpath.models import activity
-from touchpath.models.activity import ACTIVITY_ID, FORM_SUBMITTED, SESSION_STARTED
+from touchpath.models.activity import ACTIVITY_ID, FORM_SUBMITTED, IS_SESSION, SESSION_STARTED
 from touchpath.operators.ranges import range_join
-from touchpath.operators.timeline import Timeline, earlier
+from touchpath.operators.timeline import Timeline, count_so_far, earlier, overall
+from touchpath.sources.scratch import reusable
 
 CHANNEL = ("source", "medium")
 CAMPAIGN = (*CHANNEL, "campaign")
@@ -26,18 +27,19 @@ IS_ATTRIBUTED = "not is_session and customer is not null and step > 0"
 _TOUCH_FIELDS = (*CAMPAIGN, "gclid", "anonymous_customer_id")
 
 
-def _as_touch(rows: DataFrame, eligible: Column) -> Column:
-    """An eligible row as a struct that sorts in the order of the journey."""
-    return F.when(eligible, F.struct("ts", "session_uid", *(name for name in _TOUCH_FIELDS if name in rows.columns)))
+def _as_touch(rows: DataFrame, condition: str = "true") -> str:
+    """SQL for a session that meets a condition, as a struct that sorts in the order of the journey."""
+    fields = ["ts", "session_uid", *(name for name in _TOUCH_FIELDS if name in rows.columns)]
+    return f"if(is_session and ({condition}), struct({', '.join(fields)}), null)"
 
 
 @dataclass(frozen=True, eq=False)
 class Journeys:
-    """Sessions and conversions with ``customer``, ``ts``, ``is_session`` and ``session_uid``.
+    """Sessions and conversions with ``customer``, ``ts``, ``is_session``, ``session_uid`` and whatever describes them.
 
-    ``step`` counts the customer's sessions so far, and ``leg`` the conversions before the row.
-    Conversions also have a ``conversion_id`` and their ``first`` and ``last`` touch as structs. Any
-    further columns describe the row. Spark computes only those that a query reads.
+    Spark computes the following columns only where a query reads them. ``step`` counts the customer's
+    sessions so far, ``leg`` the conversions before the row and ``conversions_ahead`` the others.
+    ``previous_session_at`` is a time. A conversion has its ``first`` and ``last`` touch as structs.
     """
 
     timeline: Timeline
@@ -45,28 +47,32 @@ class Journeys:
     @classmethod
     def of(cls, rows: DataFrame) -> Journeys:
         """Order and number the rows. At one instant conversions sort first, so "before" is strict."""
-        is_session = F.col("is_session")
-        touch = _as_touch(rows, is_session)
-        line = Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"]).counting(
-            "step",
-            is_session,
-            leg=earlier(F.sum, (~is_session).cast("int")),
-            first=earlier(F.min, touch),
-            last=earlier(F.max, touch),
+        line = Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"]).running(
+            step=count_so_far("is_session"),
+            leg=earlier("sum", "int(not is_session)"),
+            conversions_ahead=overall("sum", "int(not is_session)"),
+            previous_session_at=earlier("max", "if(is_session, ts, null)"),
+            first=earlier("min", _as_touch(rows)),
+            last=earlier("max", _as_touch(rows)),
         )
-        ends = {end: F.when(~is_session, F.col(end)) for end in ("first", "last")}
-        return cls(line.with_columns(leg=F.zeroifnull("leg"), **ends))
+        settled = line.with_columns(
+            leg="nvl(leg, 0)",
+            conversions_ahead="conversions_ahead - nvl(leg, 0)",
+            first="if(is_session, null, first)",
+            last="if(is_session, null, last)",
+        )
+        return cls(settled)
 
     @classmethod
     def from_activities(cls, activities: DataFrame) -> Journeys:
-        """Journeys from flat web activities, of which all but the session starts are conversions."""
-        marked = activities.withColumn("is_session", F.col("activity") == SESSION_STARTED.activity)
-        keyed = marked.withColumn("conversion_id", F.expr(f"if(is_session, null, {ACTIVITY_ID})"))
-        return cls.of(keyed.drop("activity", "instant"))
+        """Journeys from flat web activities. All but the session starts are conversions, with a ``conversion_id``."""
+        kept = [column for column in activities.columns if column not in ("activity", "instant")]
+        roles = f"{IS_SESSION} as is_session", f"if({IS_SESSION}, null, {ACTIVITY_ID}) as conversion_id"
+        return cls.of(activities.selectExpr(*kept, *roles))
 
     @classmethod
     def from_events(
-        cls, events: DataFrame, through: str = "campaign", identities: DataFrame | None = None, **extra: Column
+        cls, events: DataFrame, through: str = "campaign", identities: DataFrame | None = None, **extra: str
     ) -> Journeys:
         """Journeys straight from staged events; see ``distinct_activities`` for the arguments."""
         rows = activity.distinct_activities(events, through=through, **extra)
@@ -75,25 +81,21 @@ class Journeys:
     @classmethod
     def from_stream(cls, stream: DataFrame, conversion: str = FORM_SUBMITTED.activity) -> Journeys:
         """Journeys from an activity stream, towards any web activity as the conversion."""
-        rows = stream.where(F.col("activity").isin(SESSION_STARTED.activity, conversion))
+        rows = stream.where(is_in("activity", [SESSION_STARTED.activity, conversion]))
         features = ["session_uid", *CAMPAIGN]
         flat = activity.with_features(rows, *features)
-        return cls.from_activities(flat.select("activity", "customer", "ts", *features))
+        return cls.from_activities(flat.selectExpr("activity", "customer", "ts", *features))
 
     @property
     def sessions(self) -> DataFrame:
         """All sessions."""
         return self.timeline.rows.where("is_session")
 
-    @property
-    def conversions(self) -> DataFrame:
-        """All conversions, attributed or not."""
-        return self.timeline.rows.where("not is_session")
-
     @property
     def converting_sessions(self) -> DataFrame:
-        """Each ``session_uid`` in which a conversion happened, with ``converted`` set to true."""
-        return self.conversions.selectExpr("session_uid", "true as converted").distinct()
+        """Each ``session_uid`` in which a conversion happened, and when it first did, as ``converted_at``."""
+        conversions = self.timeline.rows.where("not is_session")
+        return conversions.groupBy("session_uid").agg({"ts": "min"}).toDF("session_uid", "converted_at")
 
     @property
     def attributed(self) -> DataFrame:
@@ -102,41 +104,59 @@ class Journeys:
 
     def identified(self) -> Journeys:
         """The journeys without the rows that have no customer."""
-        return Journeys(self.timeline.where(F.col("customer").isNotNull()))
+        return Journeys(self.timeline.where("customer is not null"))
 
-    def with_columns(self, **columns: Column) -> Journeys:
+    def converting(self) -> Journeys:
+        """Each known customer's journey up to its last conversion: all the rows that credit depends on."""
+        return Journeys(self.timeline.where("customer is not null and conversions_ahead > 0"))
+
+    def with_columns(self, **columns: str | Column) -> Journeys:
         """Add descriptive columns."""
         return Journeys(self.timeline.with_columns(**columns))
 
-    def with_last(self, name: str, condition: Column) -> Journeys:
+    def with_last(self, name: str, condition: str) -> Journeys:
         """Add the last earlier session that meets a condition, as a struct like ``last``."""
-        touch = _as_touch(self.timeline.rows, F.col("is_session") & condition)
-        return Journeys(self.timeline.running(**{name: earlier(F.max, touch)}))
+        return Journeys(self.timeline.running(**{name: earlier("max", _as_touch(self.timeline.rows, condition))}))
 
     def stored(self) -> Journeys:
         """The journeys computed once, for several models to share."""
         return Journeys(self.timeline.stored())
 
-    def reusable(self) -> Journeys:
-        """The journeys in a form that is cheap to read twice."""
-        return Journeys(self.timeline.reusable())
+    def paths(self) -> Paths:
+        """The conversions that have a touch, and the sessions that are one."""
+        involved = self.converting().timeline.rows.where("step > 0")
+        rows = reusable(involved.drop("leg", "conversions_ahead", "first", "last"))
+        conversions = rows.where("not is_session").selectExpr(
+            "conversion_id",
+            "customer",
+            "ts as conversion_at",
+            "step as touches",
+            "previous_session_at as last_touch_at",
+        )
+        sessions = rows.where("is_session").drop("is_session", "conversion_id", "previous_session_at")
+        return Paths(conversions, sessions.withColumnRenamed("ts", "activity_at"), self.timeline.hot.largest)
+
+
+@dataclass(frozen=True, eq=False)
+class Paths:
+    """Conversions and numbered sessions, ready to be paired. ``longest`` roughly bounds a journey's length."""
+
+    conversions: DataFrame
+    sessions: DataFrame
+    longest: int
 
-    def touches(self, conversions: DataFrame | None = None, last: int | Column | None = None) -> DataFrame:
+    def touches(self, last: int | str = "touches") -> DataFrame:
         """One row per conversion and touch, or per conversion and each of its ``last`` few touches.
 
-        ``conversions`` stands in for the ``attributed`` ones, to bring further columns along. The join
-        forms no pair that it doesn't return, beyond one block at either end of the range.
+        ``last`` is a number or a column of the conversions. The join forms no pair that it doesn't
+        return, beyond one block at either end of the range.
         """
-        journeys = self.identified().reusable()
-        if conversions is None:
-            conversions = journeys.attributed.select("conversion_id", "customer", "conversion_at", "touches")
-        sessions = journeys.sessions.drop("is_session", "conversion_id", "leg", "first", "last")
         return range_join(
-            conversions,
-            sessions.withColumnRenamed("ts", "activity_at"),
+            self.conversions,
+            self.sessions,
             keys=["customer"],
             position="step",
-            low=F.lit(1) if last is None else F.greatest(F.lit(1), F.col("touches") - last + 1),
-            high=F.col("touches"),
-            longest=last if isinstance(last, int) else self.timeline.hot.largest,
+            low=f"greatest(1, touches - {last} + 1)",
+            high="touches",
+            longest=last if isinstance(last, int) else self.longest,
         )

@@ -1,13 +1,16 @@
-"""The marts that analysts read: one row per visitor, and one row per channel."""
+"""The marts that analysts read: one row per session, per visitor, per person and per channel."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.models.activity import SESSION_STARTED, distinct_activities
+from touchpath.models.activity import ALL_FEEDERS, IS_SESSION, distinct_activities
 from touchpath.models.attribution import DIRECT_SOURCE, NO_MEDIUM, STANDARD_MODELS, session_credit
-from touchpath.models.journeys import CHANNEL, IS_ATTRIBUTED, Journeys
+from touchpath.models.identity import Crm
+from touchpath.models.journeys import CAMPAIGN, CHANNEL, IS_ATTRIBUTED, Journeys
+from touchpath.operators.dedupe import first_per_key
+from touchpath.operators.skew import salted_join
 
 _ENDS = {"first": "min", "last": "max"}
 _PICKS = {f"{end}_touch_{field}": (pick, field) for end, pick in _ENDS.items() for field in CHANNEL}
@@ -16,11 +19,30 @@ _COUNTS = ("num_sessions", "total_conversions")
 # Each credit column of the channel mart, and the column that counts the customers behind it.
 CREDIT_CONVERTERS = {f"{model}_conversions": f"{model}_unique_converters" for model in STANDARD_MODELS}
 
+# Each count of the session mart, and the activity that it counts.
+SESSION_COUNTS = {
+    "form_starts": "form_started",
+    "conversions": "form_submitted",
+    "leads": "lead_generated",
+    "downloads": "file_downloaded",
+}
+
+
+def session_mart(events: DataFrame) -> DataFrame:
+    """How each started session of a known cookie began, when it was last active, and what was done in it."""
+    activities = distinct_activities(events.where("user_pseudo_id is not null"), ALL_FEEDERS, through="link")
+    start = f"if({IS_SESSION}, struct(customer, ts as started_at, {', '.join(CAMPAIGN)}, link), null) as start"
+    counts = {name: f"count_if(activity = '{activity}')" for name, activity in SESSION_COUNTS.items()}
+    sessions = first_per_key(
+        activities.selectExpr("*", start), ["session_uid"], ["start"], last_active_at="max(ts)", **counts
+    )
+    return sessions.where("start is not null").selectExpr("session_uid", "start.*", "last_active_at", *counts)
+
 
 def _visit_summary() -> list[Column]:
     """Counts, and the first and last session with a known source or medium, each picked on its own."""
     picks = [
-        f"{pick}(if(is_session and {field} is not null, struct(ts, session_uid, {field} as value), null)) {name}"
+        f"{pick}(if(is_session and {field} is not null, struct(ts, session_uid, {field} as value), null)) as {name}"
         for name, (pick, field) in _PICKS.items()
     ]
     counts = ["count_if(is_session) as num_sessions", "count_if(not is_session) as total_conversions"]
@@ -28,34 +50,47 @@ def _visit_summary() -> list[Column]:
 
 
 def _visit_columns() -> list[str]:
-    return [f"nvl({name}, 0) as {name}" for name in _COUNTS] + [f"{name}.value as {name}" for name in _PICKS]
+    counts, picks = (f"nvl({name}, 0) as {name}" for name in _COUNTS), (f"{name}.value as {name}" for name in _PICKS)
+    return ["first_seen_at", "last_seen_at", *counts, *picks]
 
 
 def user_mart(spine: DataFrame, journeys: Journeys) -> DataFrame:
     """Each visitor's counts and first and last channel, overall and for the latest attributed conversion."""
     latest = F.expr(f"max(if({IS_ATTRIBUTED}, struct(ts, first, last), null)) as latest")
-    rows = journeys.identified().timeline.rows
-    visits = rows.groupBy(F.col("customer").alias("anon_id")).agg(*_visit_summary(), latest)
+    visits = journeys.identified().timeline.rows.groupBy(F.expr("customer as anon_id")).agg(*_visit_summary(), latest)
     credited = [f"latest.{end}.{field} as {end}_touch_conversion_{field}" for end in _ENDS for field in CHANNEL]
-    visitors = spine.join(visits, "anon_id", "left")
-    return visitors.selectExpr("anon_id", "first_seen_at", "last_seen_at", *_visit_columns(), *credited)
+    return spine.join(visits, "anon_id", "left").selectExpr("anon_id", *_visit_columns(), *credited)
+
+
+def stitched_user_mart(identities: DataFrame, events: DataFrame) -> DataFrame:
+    """The user mart for stitched ``identities``, with the number of ``cookies`` behind each."""
+    people = _merged_by("anon_id", _per_cookie(identities, events))
+    return people.selectExpr("anon_id", "cookies", *_visit_columns())
 
 
-def person_mart(identities: DataFrame, events: DataFrame) -> DataFrame:
-    """The user mart for stitched ``identities``.
+def person_mart(spine: DataFrame, events: DataFrame, crm: Crm) -> DataFrame:
+    """The user mart for the CRM contacts that visitors were matched with.
 
-    Activities are summed up per cookie and the summaries merged per person, so the join between
-    them has one row per cookie on either side.
+    Contacts with one address have the same visitors. So these are merged per address, and an address
+    that many contacts and many visitors share never has them paired.
     """
-    activities = distinct_activities(events, through="medium")
-    rows = activities.withColumn("is_session", F.col("activity") == SESSION_STARTED.activity)
-    visits = rows.groupBy(F.col("customer").alias("user_pseudo_id")).agg(*_visit_summary())
+    addresses = _merged_by("address", crm.addresses_of(_per_cookie(spine, events)))
+    people = salted_join(crm.people(), addresses, ["address"])
+    return people.selectExpr("person_id", "account_id", "cookies", *_visit_columns())
+
+
+def _per_cookie(cookies: DataFrame, events: DataFrame) -> DataFrame:
+    """Add a summary that can be merged, so that no single activity has to be joined with its person."""
+    rows = distinct_activities(events, through="medium").selectExpr("*", f"{IS_SESSION} as is_session")
+    visits = rows.groupBy(F.expr("customer as user_pseudo_id")).agg(*_visit_summary())
+    return cookies.join(visits, "user_pseudo_id", "left")
+
+
+def _merged_by(key: str, cookies: DataFrame) -> DataFrame:
     merges = {"first_seen_at": "min", "last_seen_at": "max"} | dict.fromkeys(_COUNTS, "sum")
     merges |= {name: pick for name, (pick, _) in _PICKS.items()}
-    merged = [F.expr(f"{merge}({name}) as {name}") for name, merge in merges.items()]
-    cookies = identities.join(visits, "user_pseudo_id", "left")
-    people = cookies.groupBy("anon_id").agg(F.count("*").alias("cookies"), *merged)
-    return people.selectExpr("anon_id", "cookies", "first_seen_at", "last_seen_at", *_visit_columns())
+    merged = ["count(*) as cookies", *(f"{merge}({name}) as {name}" for name, merge in merges.items())]
+    return cookies.groupBy(key).agg(*map(F.expr, merged))
 
 
 def channel_totals(journeys: Journeys) -> DataFrame:

@@ -4,26 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from touchpath.functions.event_params import param, param_repeats
+from touchpath.functions.sql_text import is_in
 from touchpath.functions.times import compact_date
 
 # The events that matter to marketing, by their exact names in the export.
 MARKETING_EVENTS = ("session_start", "form_submit", "form_start", "generated_lead", "file_download")
 
 # The parameters that staging reads.
-STAGED_PARAMS = (
-    "ga_session_id",
-    "page_location",
-    "page_referrer",
-    "form_id",
-    "source",
-    "medium",
-    "campaign",
-    "gclid",
-)
+STAGED_PARAMS = ("ga_session_id", "page_location", "page_referrer", "form_id", "source", "medium", "campaign", "gclid")
 
 # Each traffic field, and its name among the values collected with an event.
 TRAFFIC_FIELDS = {"source": "manual_source", "medium": "manual_medium", "campaign": "manual_campaign_name"}
@@ -32,29 +23,28 @@ TRAFFIC_FIELDS = {"source": "manual_source", "medium": "manual_medium", "campaig
 NOT_SET = "(not set)"
 NO_SESSION = "no-session"
 
+IS_MARKETING_EVENT = is_in("event_name", MARKETING_EVENTS)
 
-def is_marketing_event() -> Column:
-    """Whether staging keeps a raw event."""
-    return F.col("event_name").isin(*MARKETING_EVENTS)
 
-
-def traffic_tiers(field: str) -> dict[str, Column]:
-    """The candidates for source, medium or campaign, the most trusted first.
+def traffic_tiers(field: str) -> dict[str, str]:
+    """The candidates for source, medium or campaign as SQL, the most trusted first.
 
     The cookie-level ``traffic_source`` is not among them. It never changes after the first visit,
     so it would hide what brought a visitor back.
     """
     return {
-        "last_click": F.expr(f"nullif(session_traffic_source_last_click.{field}, '{NOT_SET}')"),
-        "collected": F.col(f"collected_traffic_source.{TRAFFIC_FIELDS[field]}"),
+        "last_click": f"nullif(session_traffic_source_last_click.{field}, '{NOT_SET}')",
+        "collected": f"collected_traffic_source.{TRAFFIC_FIELDS[field]}",
         "parameter": param(field),
     }
 
 
-def staging_faults() -> Column:
-    """What is wrong with a raw event: ``event_date`` if that is no date, and each repeated parameter."""
-    bad_date = F.when(compact_date("event_date").isNull(), "event_date")
-    return F.array_compact(F.array(bad_date, *(F.when(param_repeats(key), key) for key in STAGED_PARAMS)))
+def staging_faults() -> str:
+    """SQL for the list of a raw event's faults: ``event_date`` if that is no date, and each repeated parameter."""
+    faults = {"event_date": f"{compact_date('event_date')} is null"}
+    faults |= {key: param_repeats(key) for key in STAGED_PARAMS}
+    named = ", ".join(f"if({condition}, '{fault}', null)" for fault, condition in faults.items())
+    return f"array_compact(array({named}))"
 
 
 def stage_events(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -63,25 +53,22 @@ def stage_events(raw: DataFrame, keep: Sequence[str] = (), strict: bool = False)
     An invalid date becomes null and a repeated parameter takes its first value. With ``strict``,
     either one fails the query instead.
     """
-    events = raw.where(is_marketing_event())
+    events = raw.where(IS_MARKETING_EVENT)
     if strict:
-        message = F.concat(F.lit("Faulty event: "), F.array_join(staging_faults(), ", "))
-        sound = ~is_marketing_event() | (F.size(staging_faults()) == 0)
-        events = events.where(F.assert_true(sound, message).isNull())
-    flat = {
-        "ga_session_id": param("ga_session_id", "int_value"),
-        **{key: param(key) for key in ("page_location", "page_referrer", "form_id")},
-        **{field: F.coalesce(*traffic_tiers(field).values()) for field in TRAFFIC_FIELDS},
-        "gclid": F.coalesce("collected_traffic_source.gclid", param("gclid")),
-    }
-    return events.withColumns({"event_date": compact_date("event_date"), **flat}).selectExpr(
+        # Spark may reorder filters, so the check itself must spare the events that staging drops.
+        sound = f"not {IS_MARKETING_EVENT} or size({staging_faults()}) = 0"
+        events = events.where(f"assert_true({sound}, 'Faulty event: ' || array_join({staging_faults()}, ', ')) is null")
+    flat = events.selectExpr(
         *keep,
-        "event_date",
+        f"{compact_date('event_date')} as event_date",
         "timestamp_micros(event_timestamp) as event_timestamp",
         "event_name",
         "user_pseudo_id",
-        *flat,
+        f"{param('ga_session_id', 'int_value')} as ga_session_id",
+        *(f"{param(key)} as {key}" for key in ("page_location", "page_referrer", "form_id")),
+        *(f"coalesce({', '.join(traffic_tiers(field).values())}) as {field}" for field in TRAFFIC_FIELDS),
+        f"coalesce(collected_traffic_source.gclid, {param('gclid')}) as gclid",
         "device.category as device_category",
         "geo.country as country",
-        f"user_pseudo_id || '-' || nvl(string(ga_session_id), '{NO_SESSION}') as session_uid",
     )
+    return flat.selectExpr("*", f"user_pseudo_id || '-' || nvl(string(ga_session_id), '{NO_SESSION}') as session_uid")

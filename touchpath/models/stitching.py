@@ -8,7 +8,6 @@ costs one edge per cookie, not one per pair.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchpath.operators.timeline import Timeline, overall
 
@@ -26,15 +25,24 @@ def identity_links(raw: DataFrame, cookie_links: DataFrame) -> DataFrame:
     return logged.unionByName(signed_in)
 
 
+def as_vertices(cookies: DataFrame) -> DataFrame:
+    """The rows that have a ``user_pseudo_id``, with its vertex as ``node``."""
+    return cookies.where("user_pseudo_id is not null").selectExpr("*", f"'{COOKIE}' || user_pseudo_id as node")
+
+
+def as_cookies(vertices: DataFrame) -> DataFrame:
+    """The ``user_pseudo_id`` of each ``node`` that is a cookie."""
+    return vertices.where(f"node like '{COOKIE}%'").selectExpr("substr(node, 2) as user_pseudo_id")
+
+
 def label_cookies(cookies: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each distinct non-null ``user_pseudo_id`` the smallest cookie of its group as ``anon_id``."""
-    vertices = cookies.where("user_pseudo_id is not null").withColumn("node", F.expr(f"'{COOKIE}' || user_pseudo_id"))
-    labelled = vertices.join(groups, "node", "left").withColumn("anon_id", F.expr("substr(nvl(root, node), 2)"))
     others = [column for column in cookies.columns if column not in ("user_pseudo_id", "anon_id")]
-    return labelled.select("user_pseudo_id", "anon_id", *others)
+    grouped = as_vertices(cookies).join(groups, "node", "left")
+    return grouped.selectExpr("user_pseudo_id", "substr(nvl(root, node), 2) as anon_id", *others)
 
 
 def with_group_size(identities: DataFrame) -> DataFrame:
     """Add the number of cookies that share each row's identity."""
     line = Timeline.of(identities, ["anon_id"], ["user_pseudo_id"])
-    return line.running(group_size=overall(F.sum, F.lit(1))).rows
+    return line.running(group_size=overall("sum", "1")).rows

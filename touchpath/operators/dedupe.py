@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last(columns: Sequence[str]) -> Column:
-    """A struct of the columns that sorts by each in turn, ascending, with nulls last."""
-    return F.expr("struct(" + ", ".join(f"{c} is null as {c}_is_null, {c}" for c in columns) + ")")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: str) -> DataFrame:
+    """The keys, the ``order`` columns of each key's first row, and any ``extra`` SQL aggregates.
 
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
-    """The keys, the ``order`` columns of each key's first row, and any ``extra`` aggregates.
-
-    This is an aggregate rather than a ranking window. Copies collapse before the shuffle, so a huge
-    group costs one row per input partition, and it works on streams too.
+    The order is ascending with nulls last. This is an aggregate rather than a ranking window. Copies
+    collapse before the shuffle, so a huge group costs one row per input partition, and it works on
+    streams too.
     """
-    aggregates = [value.alias(name) for name, value in extra.items()]
-    firsts = rows.groupBy(*keys).agg(F.min(nulls_last(order)).alias("_first"), *aggregates)
-    return firsts.selectExpr(*keys, *(f"_first.{column}" for column in order), *extra)
+    ranked = ", ".join(f"{column} is null as {column}_is_null, {column}" for column in order)
+    aggregates = [F.expr(f"{sql} as {name}") for name, sql in {"_first": f"min(struct({ranked}))", **extra}.items()]
+    return rows.groupBy(*keys).agg(*aggregates).selectExpr(*keys, *(f"_first.{column}" for column in order), *extra)

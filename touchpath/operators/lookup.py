@@ -1,0 +1,32 @@
+"""Fetching the rows of some keys from a table that is much larger than they are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.sources.sizes import fits_broadcast, is_small
+
+# The filter has this many 64-bit words at most. With ten million keys it lets 1 in 15 others pass.
+FILTER_WORDS = 2**20
+
+
+def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal one of the distinct ``wanted`` rows in its columns. Null equals null.
+
+    The table is scanned, but not shuffled whole. Keys that pass the size check are broadcast. For
+    more than that, a Bloom filter of bounded size first drops most other rows where they are read.
+    """
+    if not is_small(table) and not fits_broadcast(wanted):
+        table = possibly_matching(table, wanted)
+    return salted_join(table, wanted, wanted.columns, "left_semi", join=null_safe_join)
+
+
+def possibly_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every matching row and a few others. A key's hash picks one word of the filter and three bits in it."""
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
+    words = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = _word and (_bits | {bits}) = _bits"), "left_semi")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from touchpath.operators.skew import HotKeys, spread_join
+from touchpath.sources.sizes import is_small
 
 MIN_BLOCK_ROWS = 128
 
@@ -18,11 +18,11 @@ def range_join(
     numbered: DataFrame,
     keys: Sequence[str],
     position: str,
-    low: Column,
-    high: Column,
+    low: str,
+    high: str,
     longest: int = 0,
 ) -> DataFrame:
-    """Pair each probe with the rows of its key whose ``position`` lies from ``low`` to ``high``.
+    """Pair each probe with the rows of its key whose ``position`` lies from ``low`` to ``high``, both SQL.
 
     Positions are unique within a key and not negative. They are grouped in blocks and the join runs
     on key and block, so a long range is shared by many tasks and a short one meets only its
@@ -30,9 +30,14 @@ def range_join(
     length of a range; neither a block nor a probe's list of blocks outgrows its square root.
     """
     block_rows = max(MIN_BLOCK_ROWS, isqrt(longest))
-    ranged = probes.withColumns({"_low": low, "_high": high}).where("_low <= _high")
-    asking = ranged.withColumn("_block", F.expr(f"explode(sequence(_low div {block_rows}, _high div {block_rows}))"))
-    offered = numbered.withColumn("_block", F.expr(f"{position} div {block_rows}"))
+    ranged = probes.selectExpr("*", f"{low} as _low", f"{high} as _high").where("_low <= _high")
+    asking = ranged.selectExpr("*", f"explode(sequence(_low div {block_rows}, _high div {block_rows})) as _block")
+    offered = numbered.selectExpr("*", f"{position} div {block_rows} as _block")
+    on = [*keys, "_block"]
+    if is_small(asking) and is_small(offered):
+        # Spark would merge so little input into one task, however many pairs come out of it.
+        cores = probes.sparkSession.sparkContext.defaultParallelism
+        asking, offered = asking.repartition(cores, *on), offered.repartition(cores, *on)
     # Spark's size estimate ignores the exploded blocks, so the hint keeps it from broadcasting them.
-    pairs = spread_join(asking.hint("merge"), offered, HotKeys.find(asking, [*keys, "_block"]))
+    pairs = spread_join(asking.hint("merge"), offered, HotKeys.find(asking, on))
     return pairs.where(f"{position} between _low and _high").drop("_low", "_high", "_block")

@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchpath.operators.timeline import Timeline
+from touchpath.operators.timeline import Timeline, count_so_far
 
 
 def _timeline(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> Timeline:
-    return Timeline.of(rows.withColumn("_everything", F.lit(0)), within or ["_everything"], order)
+    return Timeline.of(rows.selectExpr("*", "0 as _everything"), within or ["_everything"], order)
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number all rows from 1 in ascending ``order``."""
-    return _timeline(rows, (), order).counting(name, F.lit(True)).rows.drop("_everything")
+    return _timeline(rows, (), order).running(**{name: count_so_far()}).rows.drop("_everything")
 
 
 def with_rank(
     rows: DataFrame, name: str, highest: str, identified_by: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a higher value, so that ties share a rank."""
-    line = _timeline(rows.withColumn("_negated", -F.col(highest)), within, ["_negated", *identified_by])
-    line = line.counting("_position", F.lit(True)).counting("_among_ties", F.lit(True), per=["_negated"])
+    line = _timeline(rows.selectExpr("*", f"-{highest} as _negated"), within, ["_negated", *identified_by])
+    line = line.running(_position=count_so_far()).running(["_negated"], _among_ties=count_so_far())
     return line.rows.selectExpr(*rows.columns, f"_position - _among_ties + 1 as {name}")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchpath.settings import ROWS_PER_TASK, setting
-from touchpath.sources.scratch import materialize
+from touchpath.sources.scratch import stored
 from touchpath.sources.sizes import fits_broadcast, is_small
 
 # A key outside the largest 10,000 holds at most 1/10,000 of the rows, so it needs no splitting.
@@ -151,7 +151,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     spread as widely as the result is large.
     """
     spark = left.sparkSession
-    left, right = materialize(left), materialize(right)
+    left, right = stored(left), stored(right)
     key = F.xxhash64(*keys).alias("key")
     both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     grids = both.groupBy("key").agg(

@@ -7,17 +7,18 @@ activities share one timeline, and every measure is a running total along it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in, quoted
 from touchpath.functions.times import bucket_offset, time_bucket
-from touchpath.operators.timeline import Fold, Timeline, earlier, later, merge, overall
+from touchpath.operators.timeline import Timeline, count_so_far, earlier, later, merged, overall
 
 _PRIMARY = -1
 
@@ -31,72 +32,67 @@ class Span(Enum):
     IN_BETWEEN = "strictly after it, and not after the customer's next primary"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Measure:
-    """What to take from the appended activities of a primary."""
-
-    fold: Fold
-    value: Column
-    finish: Callable[[Column], Column] = lambda total: total
-
+    """What to take from a primary's appended activities: a ``fold`` of an SQL value, put into ``result``."""
 
-def _in_time_order(column: str) -> Column:
-    return F.expr(f"struct(ts, activity_id, {column} as value)")
+    fold: str
+    value: str
+    result: str = "{}"
 
 
 def first(column: str) -> Measure:
     """A column of the first appended activity, by time and then id."""
-    return Measure(F.min, _in_time_order(column), lambda found: found["value"])
+    return Measure("min", f"struct(ts, activity_id, {column} as value)", "{}.value")
 
 
 def last(column: str) -> Measure:
     """A column of the last appended activity, by time and then id."""
-    return Measure(F.max, _in_time_order(column), lambda found: found["value"])
+    return replace(first(column), fold="max")
 
 
 def count() -> Measure:
     """The number of appended activities."""
-    return Measure(F.sum, F.lit(1), F.zeroifnull)
+    return total("1")
 
 
 def total(column: str) -> Measure:
     """The sum of a column's non-null values, 0 if there are none."""
-    return Measure(F.sum, F.col(column), F.zeroifnull)
+    return Measure("sum", column, "nvl({}, 0)")
 
 
 def smallest(column: str) -> Measure:
     """A column's smallest non-null value."""
-    return Measure(F.min, F.col(column))
+    return Measure("min", column)
 
 
 def largest(column: str) -> Measure:
     """A column's largest non-null value."""
-    return Measure(F.max, F.col(column))
+    return Measure("max", column)
 
 
 @dataclass(frozen=True, eq=False)
 class Append:
     """An activity to append, with one output column per measure.
 
-    ``within`` limits ``BEFORE`` and ``AFTER`` to a distance in time, the limit included. ``where``
-    narrows the appended activities, for instance by a feature.
+    ``within`` limits ``BEFORE`` and ``AFTER`` to a distance in time, the limit included. ``where`` is
+    an SQL condition that narrows the appended activities, for instance by a feature.
     """
 
     activity: str
     span: Span
     measures: Mapping[str, Measure]
     within: timedelta | None = None
-    where: Column | None = None
+    where: str | None = None
 
     def __post_init__(self) -> None:
         if self.within is not None:
             if self.span not in (Span.BEFORE, Span.AFTER) or self.within <= timedelta(0):
                 raise ValueError("Only BEFORE and AFTER take a limit, and it must be positive.")
 
-    def matches(self) -> Column:
-        """Whether a row of the stream is one to append."""
-        named = F.col("activity") == self.activity
-        return named if self.where is None else named & self.where
+    def matches(self) -> str:
+        """SQL for whether a row of the stream is one to append."""
+        return f"activity = {quoted(self.activity)} and ({self.where or 'true'})"
 
 
 def temporal_join(
@@ -125,25 +121,25 @@ def _join_within(
 ) -> DataFrame:
     entries = _entries(stream, primary, appends, columns)
     line = _unlimited(entries, appends) if limit is None else _limited(entries, appends, limit)
-    results = [m.finish(F.col(name)).alias(name) for a in appends for name, m in a.measures.items()]
-    return line.rows.where(F.col("_role") == _PRIMARY).select(*columns, *results)
+    results = [f"{m.result.format(name)} as {name}" for append in appends for name, m in append.measures.items()]
+    return line.rows.where(f"_role = {_PRIMARY}").selectExpr(*columns, *results)
 
 
 def _entries(stream: DataFrame, primary: str, appends: Sequence[Append], columns: list[str]) -> DataFrame:
     """One row for each role an activity plays. ``_tie`` keeps an append off a primary's own instant."""
 
-    def entry(condition: Column, role: int, tie: int, shift: int) -> Column:
-        return F.when(condition, F.expr(f"struct({role} as _role, {tie} as _tie, {shift} as _shift)"))
+    def entry(condition: str, role: int, tie: int, shift: int) -> str:
+        return f"if({condition}, struct({role} as _role, {tie} as _tie, {shift} as _shift), null)"
 
-    roles = [entry(F.col("activity") == primary, _PRIMARY, 0, 0)]
+    roles = [entry(f"activity = {quoted(primary)}", _PRIMARY, 0, 0)]
     values = []
     for role, append in enumerate(appends):
         tie = 1 if append.span is Span.BEFORE else -1
         roles += [entry(append.matches(), role, tie, shift) for shift in ([0, tie] if append.within else [0])]
-        values += [F.when(F.col("_role") == role, m.value).alias(n) for n, m in append.measures.items()]
-    involved = stream.where(F.col("activity").isin(primary, *(append.activity for append in appends)))
-    cast = involved.select("*", F.inline(F.array(*roles))).where("_role is not null")
-    return cast.select(*columns, "_role", "_tie", "_shift", *values)
+        values += [f"if(_role = {role}, {measure.value}, null) as {name}" for name, measure in append.measures.items()]
+    involved = stream.where(is_in("activity", [primary, *(append.activity for append in appends)]))
+    cast = involved.selectExpr("*", f"inline(array({', '.join(roles)}))").where("_role is not null")
+    return cast.selectExpr(*columns, "_role", "_tie", "_shift", *values)
 
 
 def _unlimited(entries: DataFrame, appends: Sequence[Append]) -> Timeline:
@@ -151,12 +147,12 @@ def _unlimited(entries: DataFrame, appends: Sequence[Append]) -> Timeline:
     along, between = {}, {}
     for append in appends:
         totals = between if append.span is Span.IN_BETWEEN else along
-        totals |= {name: frames[append.span](m.fold, F.col(name)) for name, m in append.measures.items()}
+        totals |= {name: frames[append.span](m.fold, name) for name, m in append.measures.items()}
     line = Timeline.of(entries, ["customer"], ["ts", "_tie", "activity_id", "_role"])
     if along:
         line = line.running(**along)
     if between:
-        line = line.counting("_primaries", F.col("_role") == _PRIMARY).running(["_primaries"], **between)
+        line = line.running(_primaries=count_so_far(f"_role = {_PRIMARY}")).running(["_primaries"], **between)
     return line
 
 
@@ -168,12 +164,12 @@ def _limited(entries: DataFrame, appends: Sequence[Append], limit: timedelta) ->
     """
     block, offset = time_bucket("ts", limit) + F.col("_shift"), bucket_offset("ts", limit)
     placed = entries.withColumns({"_block": block, "_offset": offset})
-    totals, merged = {}, {}
+    totals, whole = {}, {}
     for append in appends:
         own, neighbour = (earlier, later) if append.span is Span.BEFORE else (later, earlier)
         for name, measure in append.measures.items():
-            totals[f"_own_{name}"] = own(measure.fold, F.expr(f"if(_shift = 0, {name}, null)"))
-            totals[f"_beyond_{name}"] = neighbour(measure.fold, F.expr(f"if(_shift = 0, null, {name})"))
-            merged[name] = merge(measure.fold, F.col(f"_own_{name}"), F.col(f"_beyond_{name}"))
+            totals[f"_own_{name}"] = own(measure.fold, f"if(_shift = 0, {name}, null)")
+            totals[f"_beyond_{name}"] = neighbour(measure.fold, f"if(_shift = 0, null, {name})")
+            whole[name] = merged(measure.fold, f"_own_{name}", f"_beyond_{name}")
     line = Timeline.of(placed, ["customer", "_block"], ["_offset", "_tie", "activity_id", "_role"])
-    return line.running(**totals).with_columns(**merged)
+    return line.running(**totals).with_columns(**whole)

@@ -8,92 +8,88 @@ keys form one slice and pay for a plain window only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import with_columns
 from touchpath.operators.skew import HotKeys, null_safe_join
-from touchpath.sources.scratch import materialize
-from touchpath.sources.sizes import is_small
+from touchpath.sources.scratch import materialize, reusable, stored
 
 SLICE = "_slice"
 WHOLE = -1
 
-Fold = Callable[[Column], Column]
+_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
-_MERGES = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
 
+def merged(fold: str, one: str, other: str) -> str:
+    """SQL that combines two partial results of ``sum``, ``min`` or ``max``. Null stands for no rows."""
+    return _MERGES[fold].format(one, other)
 
-def merge(fold: Fold, one: Column, other: Column) -> Column:
-    """Combine two partial results of ``F.sum``, ``F.min`` or ``F.max``. Null stands for no rows."""
-    return _MERGES[fold](one, other)
 
+@dataclass(frozen=True)
+class Frame:
+    """Which rows of an ordered group count for a row."""
 
-@dataclass(frozen=True, eq=False)
-class Total:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over some of a key's rows; null if they have no value."""
-
-    fold: Fold
-    value: Column
-
-    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        """The rows that count. Applied to one row per slice, it picks the slices that count."""
-        raise NotImplementedError
-
-    def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
-        """The total over the part of the frame that lies in the row's own slice."""
-        return self.fold(self.value).over(self.frame(window, order))
-
-    def completed(self, own: Column, carried: Column) -> Column:
-        """The whole total, from that within the slice and that of the slices in the frame."""
-        return merge(self.fold, own, carried)
+    bounds: str
+    direction: str = "asc"
 
+    def over(self, group: Sequence[str], order: Sequence[str]) -> str:
+        """The window clause."""
+        ordering = ", ".join(f"{column} {self.direction}" for column in order)
+        return f"over (partition by {', '.join(group)} order by {ordering} {self.bounds})"
 
-class _Earlier(Total):
-    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
+_BEFORE = Frame("rows between unbounded preceding and 1 preceding")
+_SO_FAR = Frame("rows between unbounded preceding and current row")
+_ALL = Frame("rows between unbounded preceding and unbounded following")
+# Spark recomputes a frame that is open only at its end for every row, so this one sorts backwards instead.
+_AFTER = replace(_BEFORE, direction="desc")
 
-class _Later(Total):
-    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        # Spark recomputes a frame that is open at its end for every row, so sort backwards instead.
-        return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
 
+@dataclass(frozen=True)
+class Total:
+    """The ``sum``, ``min`` or ``max`` of an SQL value over some of a key's rows; null if they have no value.
 
-class _Following(_Later):
-    def within_slice(self, window: WindowSpec, order: Sequence[str]) -> Column:
-        return F.lead(self.value).over(window.orderBy(*order))
-
+    ``function`` computes it over the ``rows`` of a row's own slice, and ``fold`` over whole ``slices``.
+    """
 
-class _Overall(Total):
-    def frame(self, window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        return window
+    value: str
+    function: str
+    rows: Frame
+    fold: str
+    slices: Frame
 
-    def completed(self, own: Column, carried: Column) -> Column:
-        # This frame holds the row's own slice too, which must not be counted twice.
-        return F.coalesce(carried, own)
+    def completed(self, own: str, carried: str) -> str:
+        """SQL for the whole total. A frame of all slices holds the row's own, which must not count twice."""
+        return f"coalesce({carried}, {own})" if self.slices == _ALL else merged(self.fold, own, carried)
 
 
-def earlier(fold: Fold, value: Column) -> Total:
+def earlier(fold: str, value: str) -> Total:
     """A total over the rows before this one."""
-    return _Earlier(fold, value)
+    return Total(value, fold, _BEFORE, fold, _BEFORE)
 
 
-def later(fold: Fold, value: Column) -> Total:
+def later(fold: str, value: str) -> Total:
     """A total over the rows after this one."""
-    return _Later(fold, value)
+    return Total(value, fold, _AFTER, fold, _AFTER)
 
 
-def overall(fold: Fold, value: Column) -> Total:
+def overall(fold: str, value: str) -> Total:
     """A total over all rows, this one included."""
-    return _Overall(fold, value)
+    return Total(value, fold, _ALL, fold, _ALL)
+
+
+def count_so_far(condition: str = "true") -> Total:
+    """The number of rows that meet a condition, up to and including this one."""
+    return Total(f"if({condition}, 1, 0)", "sum", _SO_FAR, "sum", _BEFORE)
 
 
 def following(column: str) -> Total:
     """The next row's value of the leading, never null, order column. Unlike ``later`` it needs no second sort."""
-    return _Following(F.min, F.col(column))
+    return Total(column, "lead", Frame(bounds=""), "min", _AFTER)
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,20 +100,18 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys
-    is_stored: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Prepare the rows, storing them if they are many. The ascending ``order`` must tell a key's rows apart."""
-        is_large = not is_small(rows)
-        rows = materialize(rows) if is_large else rows
+        """Find and slice the hot keys. The ascending ``order`` must tell the rows of a key apart."""
+        rows = reusable(rows)
         hot = HotKeys.find(rows, keys)
         if hot:
             ranges = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
             # Range boundaries differ from run to run, so they are fixed by writing the slices down.
             slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
             rows = rows.where(~hot.holds()).withColumn(SLICE, F.lit(WHOLE)).unionByName(slices)
-        return cls(rows, keys, order, hot, is_stored=is_large)
+        return cls(rows, keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,25 +120,15 @@ class Timeline:
 
     def stored(self) -> Timeline:
         """Compute the totals added so far once, for all that reads them afterwards."""
-        return self if self.is_stored else replace(self, sliced=materialize(self.sliced), is_stored=True)
-
-    def reusable(self) -> Timeline:
-        """Like ``stored``, unless computing the rows twice costs less."""
-        return self if is_small(self.sliced) else self.stored()
+        return replace(self, sliced=stored(self.sliced))
 
-    def where(self, condition: Column) -> Timeline:
+    def where(self, condition: str) -> Timeline:
         """Keep some of the rows."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def with_columns(self, **columns: Column) -> Timeline:
+    def with_columns(self, **columns: str | Column) -> Timeline:
         """Add or replace columns other than the keys and the order."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
-
-    def counting(self, name: str, condition: Column, per: Sequence[str] = (), **totals: Total) -> Timeline:
-        """Add the number of rows up to and including this one that meet a condition, and other totals."""
-        one = F.when(condition, 1).otherwise(0)
-        counted = self.running(per, **{name: earlier(F.sum, one)}, **totals)
-        return counted.with_columns(**{name: F.zeroifnull(name) + one})
+        return replace(self, sliced=with_columns(self.sliced, **columns))
 
     def running(self, per: Sequence[str] = (), **totals: Total) -> Timeline:
         """Add totals as columns. They restart with each key, and with each value of the ``per`` columns.
@@ -152,25 +136,20 @@ class Timeline:
         A value of ``per`` must mark one run of consecutive rows, as a date or a running count does.
         """
         group = [*self.keys, *per]
-        window = Window.partitionBy(*group, *([SLICE] if self.hot else []))
-        rows = self.sliced.withColumns({name: total.within_slice(window, self.order) for name, total in totals.items()})
+        part = [*group, SLICE] if self.hot else group
+        own = {name: f"{t.function}({t.value}) {t.rows.over(part, self.order)}" for name, t in totals.items()}
+        rows = with_columns(self.sliced, **own)
         if self.hot:
             # Only the first and the last run of a slice can reach another slice. So this has at most
             # two rows for each of at most MAX_PARTS + MAX_HOT_KEYS slices, whatever the input's size.
             carried = F.broadcast(self._across_slices(group, totals))
-            whole = {name: total.completed(F.col(name), F.col(f"_carried_{name}")) for name, total in totals.items()}
-            joined = null_safe_join(rows, carried, [*group, SLICE], "left")
-            rows = joined.withColumns(whole).drop(*(f"_carried_{name}" for name in totals))
-        return replace(self, sliced=rows, is_stored=False)
+            whole = {name: total.completed(name, f"_carried.{name}") for name, total in totals.items()}
+            rows = with_columns(null_safe_join(rows, carried, part, "left"), **whole).drop("_carried")
+        return replace(self, sliced=rows)
 
     def _across_slices(self, group: list[str], totals: dict[str, Total]) -> DataFrame:
-        hot_rows = self.sliced.where(F.col(SLICE) != WHOLE)
-        subtotals = [total.fold(total.value).alias(name) for name, total in totals.items()]
-        window = Window.partitionBy(*group)
-        carried = {
-            f"_carried_{name}": total.fold(F.col(name)).over(total.frame(window, [SLICE]))
-            for name, total in totals.items()
-        }
-        slices = hot_rows.groupBy(*group, SLICE).agg(*subtotals)
-        spanning = slices.withColumns({**carried, "_slices": F.count("*").over(window)}).where("_slices > 1")
-        return spanning.select(*group, SLICE, *carried)
+        subtotals = [F.expr(f"{total.fold}({total.value}) as {name}") for name, total in totals.items()]
+        slices = self.sliced.where(f"{SLICE} != {WHOLE}").groupBy(*group, SLICE).agg(*subtotals)
+        carried = [f"{t.fold}({name}) {t.slices.over(group, [SLICE])} as {name}" for name, t in totals.items()]
+        spans = slices.selectExpr(*group, SLICE, *carried, f"count(*) {_ALL.over(group, [SLICE])} as _slices")
+        return spans.where("_slices > 1").selectExpr(*group, SLICE, f"struct({', '.join(totals)}) as _carried")

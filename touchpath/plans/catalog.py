@@ -23,7 +23,6 @@ class Model:
     name: str
     upstream: tuple[Model, ...] = ()
     tests: tuple[Assertion, ...] = ()
-    partition_by: str | None = None
 
     @property
     def table(self) -> str:
@@ -32,7 +31,7 @@ class Model:
 
     def publish(self, warehouse: Warehouse, rows: DataFrame, build_id: str | None = None) -> DataFrame:
         """Replace the table, test what was written, and commit the rows together with the findings."""
-        return self._tested(warehouse, lambda change: change.replace(self.table, rows, self.partition_by), build_id)
+        return self._tested(warehouse, lambda change: change.replace(self.table, rows), build_id)
 
     def publish_union(self, warehouse: Warehouse, build_id: str | None = None) -> DataFrame:
         """Like ``publish``, but as a view of all upstream tables, which saves a copy of their rows."""
@@ -62,7 +61,7 @@ class Model:
 _ACTIVITY_TESTS = (*primary_key("activity_id"), not_null("ts"))
 _NAME_TESTS = (not_null("activity"), accepted_values("activity", *CORE_ACTIVITIES))
 
-STAGED_EVENTS = Model("staging", "stage_events", partition_by="event_name")
+STAGED_EVENTS = Model("staging", "stage_events")
 
 ANON = Model(
     "identity", "identity_anon", (STAGED_EVENTS,), (*primary_key("anon_id"), *primary_key("user_pseudo_id"))

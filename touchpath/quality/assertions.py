@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in, quoted
 from touchpath.operators.skew import salted_join
 
 UNIQUE, NOT_NULL, ACCEPTED_VALUES = "unique", "not_null", "accepted_values"
@@ -23,12 +22,13 @@ class Assertion:
     kind: str
     allowed: tuple[str, ...] = ()
 
-    def suspects(self) -> Column:
-        """Whether a row breaks the test, or for uniqueness could break it together with another row."""
-        value = F.col(self.column)
-        if self.kind == ACCEPTED_VALUES:
-            return value.isNotNull() & ~value.isin(*self.allowed)
-        return value.isNull() if self.kind == NOT_NULL else value.isNotNull()
+    def suspects(self) -> str:
+        """SQL for whether a row breaks the test, or for uniqueness could break it together with another row."""
+        return {
+            UNIQUE: f"{self.column} is not null",
+            NOT_NULL: f"{self.column} is null",
+            ACCEPTED_VALUES: f"{self.column} is not null and not {is_in(self.column, self.allowed)}",
+        }[self.kind]
 
     def offending_rows(self, table: DataFrame) -> DataFrame:
         """The whole rows that break the test."""
@@ -64,16 +64,13 @@ def offending_values(table: DataFrame, assertions: Sequence[Assertion]) -> DataF
 
     One scan serves all tests. Where they only look for nulls, Parquet's statistics answer it.
     """
-    suspects = table.where(reduce(or_, (test.suspects() for test in assertions)))
-    texts = [F.when(test.suspects(), F.expr(f"nvl(string({test.column}), '')")) for test in assertions]
-    values = suspects.select(F.posexplode(F.array(*texts)).alias("number", "value")).where("value is not null")
-    kind = F.lit([test.kind for test in assertions])[F.col("number")]
-    found = values.groupBy("value", "number").count().where((kind != UNIQUE) | (F.col("count") > 1))
-    return found.select(
-        F.lit([test.column for test in assertions])[F.col("number")].alias("column_name"),
-        kind.alias("test"),
-        F.when(kind != NOT_NULL, F.col("value")).alias("value"),
-        F.col("count").alias("occurrences"),
+    suspects = table.where(" or ".join(test.suspects() for test in assertions))
+    texts = ", ".join(f"if({test.suspects()}, nvl(string({test.column}), ''), null)" for test in assertions)
+    values = suspects.selectExpr(f"posexplode(array({texts})) as (number, value)").where("value is not null")
+    tests = ", ".join(f"struct({quoted(test.column)} as column_name, '{test.kind}' as test)" for test in assertions)
+    counted = values.groupBy("value", "number").count().selectExpr(f"array({tests})[number] as of", "*")
+    return counted.where(f"of.test != '{UNIQUE}' or count > 1").selectExpr(
+        "of.*", f"if(of.test = '{NOT_NULL}', null, value) as value", "count as occurrences"
     )
 
 
@@ -81,7 +78,7 @@ def count_failures(table: DataFrame, assertions: Sequence[Assertion]) -> list[in
     """The number of failures of each test."""
     if not assertions:
         return []
-    failures = F.sum(F.when(F.col("test") == NOT_NULL, F.col("occurrences")).otherwise(1))
+    failures = F.expr(f"sum(if(test = '{NOT_NULL}', occurrences, 1))")
     per_test = offending_values(table, assertions).groupBy("column_name", "test").agg(failures)
     found = {(column, kind): count for column, kind, count in per_test.collect()}
     return [found.get((test.column, test.kind), 0) for test in assertions]

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import micros
-from touchpath.models.staging import TRAFFIC_FIELDS, is_marketing_event, staging_faults, traffic_tiers
+from touchpath.models.staging import IS_MARKETING_EVENT, TRAFFIC_FIELDS, staging_faults, traffic_tiers
 from touchpath.sources.export import arrival_delay, shard_day
 from touchpath.sources.schemas import EVENT
 
 
 def faulty_events(raw: DataFrame) -> DataFrame:
     """Each raw marketing event that strict staging would refuse, once per ``fault``."""
-    return raw.where(is_marketing_event()).withColumn("fault", F.explode(staging_faults()))
+    return raw.where(IS_MARKETING_EVENT).selectExpr("*", f"explode({staging_faults()}) as fault")
 
 
 def audit_shards(raw: DataFrame, late_after: timedelta) -> DataFrame:
@@ -26,7 +26,7 @@ def audit_shards(raw: DataFrame, late_after: timedelta) -> DataFrame:
     content = F.to_json(F.struct(*EVENT.names))
     counted = {
         "row_count": F.lit(True),
-        "staged_rows": is_marketing_event(),
+        "staged_rows": F.expr(IS_MARKETING_EVENT),
         "no_visitor_rows": F.col("user_pseudo_id").isNull(),
         "late_rows": arrival_delay() > micros(late_after),
         "wrong_day_rows": F.col("event_date") != shard_day(),
@@ -66,11 +66,13 @@ def catalog_params(raw: DataFrame) -> DataFrame:
 
 def tier_usage(raw: DataFrame) -> DataFrame:
     """Per event name and traffic field: which tier supplied it, and how often a later tier disagreed."""
-    fields = [
-        F.struct(F.lit(field).alias("field"), *(value.alias(tier) for tier, value in traffic_tiers(field).items()))
-        for field in TRAFFIC_FIELDS
-    ]
-    candidates = raw.where(is_marketing_event()).select("event_name", F.inline(F.array(*fields)))
+
+    def tiered(field: str) -> str:
+        values = ", ".join(f"{sql} as {tier}" for tier, sql in traffic_tiers(field).items())
+        return f"struct('{field}' as field, {values})"
+
+    fields = ", ".join(map(tiered, TRAFFIC_FIELDS))
+    candidates = raw.where(IS_MARKETING_EVENT).selectExpr("event_name", f"inline(array({fields}))")
     tiers = candidates.columns[2:]
     tier = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in tiers), F.lit("none"))
     disagree = F.least(*tiers) != F.greatest(*tiers)

@@ -13,11 +13,16 @@ from touchpath.models.journeys import Journeys
 CREDIT = tuple(f"{model}_conversions" for model in STANDARD_MODELS)
 
 
-def credited_sessions(journeys: Journeys, worth: Column | None = None) -> DataFrame:
+def credited_sessions(journeys: Journeys, worth: str | None = None) -> DataFrame:
     """One row per session, with its credit under each standard model."""
     return session_credit(journeys, worth).rows.where("is_session")
 
 
+def credited_touches(journeys: Journeys, worth: str | None = None) -> DataFrame:
+    """Like ``credited_sessions``, but only those that come before a conversion, which is less to sort."""
+    return credited_sessions(journeys.converting(), worth)
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's name."""
     return [F.expr(f"sum({column}) as {column}") for column in columns]

@@ -44,7 +44,7 @@ def cost_per_conversion(journeys: Journeys, costs: DataFrame) -> DataFrame:
 
 def last_ad_clicks(journeys: Journeys, window: timedelta) -> DataFrame:
     """Each conversion whose last touch with a click id is at most ``window`` old, with that click."""
-    conversions = journeys.with_last("click", F.col("gclid") != "").attributed
+    conversions = journeys.with_last("click", "gclid != ''").attributed
     return conversions.where(micros_between("click.ts", "conversion_at") <= micros(window)).selectExpr(
         "conversion_id", "click.gclid", "click.campaign", "click.ts as click_at", "conversion_at", "form_id"
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import utc_date
 from touchpath.models.activity import SESSION_STARTED, distinct_activities
-from touchpath.models.attribution import NO_MEDIUM, STANDARD_MODELS, session_credit
+from touchpath.models.attribution import NO_MEDIUM, STANDARD_MODELS
 from touchpath.models.journeys import CHANNEL, IS_ATTRIBUTED, Journeys
 from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import earlier, later
-from touchpath.reports.breakdown import CREDIT, credited_sessions, per_customer, sums
+from touchpath.reports.breakdown import CREDIT, credited_touches, per_customer, sums
 from touchpath.sources.scratch import materialize
 
 PATH_SEPARATOR = " > "
@@ -23,8 +23,8 @@ def daily_trend(journeys: Journeys) -> DataFrame:
     A day's conversions owe one amount to every session of the customer's earlier days. So days are
     joined with days, never conversions with sessions, and a row meets at most one row per date.
     """
-    line = journeys.timeline.with_columns(day=utc_date("ts"), owed=F.when(F.expr(IS_ATTRIBUTED), 1 / F.col("step")))
-    rows = line.running(["day"], same_day=later(F.sum, F.col("owed"))).rows
+    line = journeys.timeline.with_columns(day=utc_date("ts"), owed=f"if({IS_ATTRIBUTED}, 1d / step, null)")
+    rows = line.running(["day"], same_day=later("sum", "owed")).rows
     channel = [F.expr(f"if(is_session, {field}, null) as {field}") for field in CHANNEL]
     days = materialize(
         rows.groupBy("customer", "day", "is_session", *channel).agg(
@@ -51,9 +51,9 @@ def channel_roles(journeys: Journeys) -> DataFrame:
     A channel assists all conversions that its earliest session touches but doesn't close, and none
     of its later sessions adds one. So the count per customer is a maximum over sessions.
     """
-    known = journeys.identified().with_columns(channel=F.when(F.col("is_session"), F.struct(*CHANNEL)))
-    seen = {"lowest": earlier(F.min, F.col("channel")), "highest": earlier(F.max, F.col("channel"))}
-    touches = session_credit(Journeys(known.timeline.running(**seen))).rows.where("conversions_touched > 0")
+    line = journeys.converting().timeline.with_columns(channel="if(is_session, struct(source, medium), null)")
+    line = line.running(lowest=earlier("min", "channel"), highest=earlier("max", "channel"))
+    touches = credited_touches(Journeys(line))
     roles = touches.groupBy("customer", *CHANNEL).agg(
         F.expr("sum(if(step = 1, conversions_touched, 0)) as opened"),
         F.expr("max(conversions_touched - conversions_closed) as assisted"),
@@ -66,19 +66,19 @@ def channel_roles(journeys: Journeys) -> DataFrame:
 
 def medium_paths(journeys: Journeys, length: int) -> DataFrame:
     """The sequences of mediums among the last ``length`` touches of conversions, and how common each is."""
-    journeys = journeys.identified().stored()
-    endings = journeys.touches(last=length)
+    paths = journeys.paths()
+    endings = paths.touches(last=length)
     # The list holds at most ``length`` touches.
     in_order = F.sort_array(F.collect_list(F.expr(f"struct(step, nvl(medium, '{NO_MEDIUM}') as medium)")))
-    paths = endings.groupBy("conversion_id", "customer", "touches").agg(
+    spelt = endings.groupBy("conversion_id", "customer", "touches").agg(
         F.array_join(in_order["medium"], PATH_SEPARATOR).alias("path")
     )
-    counted = paths.groupBy("path").agg(
+    counted = spelt.groupBy("path").agg(
         F.count("*").alias("conversions"),
         F.countDistinct("customer").alias("converters"),
         F.avg("touches").alias("avg_touches"),
     )
-    attributed = journeys.attributed.select(F.count("*")).scalar()
+    attributed = paths.conversions.select(F.count("*")).scalar()
     return counted.withColumn("share", F.col("conversions") / attributed)
 
 
@@ -91,7 +91,7 @@ def revenue_by_channel(events: DataFrame, deals: DataFrame) -> DataFrame:
         "customer", "ts", "false as is_session", "activity_id as session_uid", "revenue_impact"
     )
     rows = sessions.unionByName(conversions, allowMissingColumns=True).where("customer is not null")
-    touches = credited_sessions(Journeys.of(rows), F.col("revenue_impact")).where("conversions_touched > 0")
+    touches = credited_touches(Journeys.of(rows), worth="revenue_impact")
     # A channel's earliest session touches every deal that any of its sessions does.
     customers = per_customer(touches, CHANNEL, F.max("conversions_touched").alias("deals"))
     revenue = [F.sum(credit).alias(f"{model}_revenue") for model, credit in zip(STANDARD_MODELS, CREDIT)]

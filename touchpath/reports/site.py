@@ -18,7 +18,7 @@ FUNNEL_EVENTS = ("form_start", "form_submit", "generated_lead")
 def by_device_and_country(events: DataFrame) -> DataFrame:
     """Sessions, position-based credit and converters by device and country, with subtotals and a total."""
     dimensions = ["device_category", "country"]
-    journeys = Journeys.from_events(events, through="ts", **{name: F.min(name) for name in dimensions})
+    journeys = Journeys.from_events(events, through="ts", **{name: f"min({name})" for name in dimensions})
     customers = per_customer(credited_sessions(journeys.identified()), dimensions)
     levels = F.expr("array('both', 'device', 'country', 'total')")
     cube = customers.cube(*dimensions).agg(
@@ -37,8 +37,8 @@ def landing_pages(journeys: Journeys) -> DataFrame:
     pages = marked.groupBy("page").agg(
         F.count("*").alias("sessions"),
         F.countDistinct("customer").alias("visitors"),
-        F.count("converted").alias("converting_sessions"),
-        (F.count("converted") / F.count("*")).alias("conversion_rate"),
+        F.count("converted_at").alias("converting_sessions"),
+        (F.count("converted_at") / F.count("*")).alias("conversion_rate"),
         F.sum("first_touch").alias("first_touch_conversions"),
         F.sum("linear").alias("linear_conversions"),
     )
@@ -51,7 +51,7 @@ def funnel(events: DataFrame) -> DataFrame:
     steps = events.where(F.col("event_name").isin(*FUNNEL_EVENTS) & F.col("user_pseudo_id").isNotNull())
     times = [f"if(event_name = '{name}', event_timestamp, null) as {name}" for name in FUNNEL_EVENTS]
     line = Timeline.of(steps.selectExpr(*attempt, *times).distinct(), attempt, FUNNEL_EVENTS)
-    attempts = line.running(started_at=overall(F.min, F.col("form_start"))).rows.groupBy(*attempt).agg(
+    attempts = line.running(started_at=overall("min", "form_start")).rows.groupBy(*attempt).agg(
         F.expr("count(form_start) > 0 as started"),
         F.expr("count(form_submit) > 0 as any_submit"),
         F.expr("min(if(form_submit >= started_at, form_submit, null)) as submitted_at"),

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.app.name": "touchpath",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -10,7 +10,7 @@ ROWS_PER_TASK = "spark.touchpath.rowsPerTask"
 # Work on tables up to this size is neither searched for such keys nor stored between steps.
 SMALL_INPUT_BYTES = "spark.touchpath.smallInputBytes"
 
-DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 16 * 2**20}
+DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 8 * 2**20}
 
 
 def setting(spark: SparkSession, name: str) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchpath.operators.lookup import matching_rows
 from touchpath.operators.skew import null_safe_join, salted_join
 from touchpath.sources.files import Folder
 from touchpath.sources.schemas import TEXT, record
@@ -18,6 +19,7 @@ from touchpath.sources.sizes import is_small
 from touchpath.sources.tables import small_table
 
 LOAD_ID = "load_id"
+ROW_IN_FILE = "_row_in_file"
 
 # What a row of an upsert does: join the stored rows, replace those of its key, or only remove them.
 OPERATION = "load_operation"
@@ -86,8 +88,8 @@ class StoredTable:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(spark, f"{base}/{folder}").names(f"{self.partition_by}=*")]
 
-    def read(self, spark: SparkSession, base: str) -> DataFrame:
-        """The rows in the folders under ``base``, less those that an upsert has outdated."""
+    def read(self, spark: SparkSession, base: str, matching: DataFrame | None = None) -> DataFrame:
+        """All rows in the folders under ``base``, or those ``matching`` some keys, less the outdated ones."""
         schema = StructType.fromJson(self.schema)
         if not self.folders:
             return small_table(spark, [], schema)
@@ -99,13 +101,18 @@ class StoredTable:
             return spark.read.load(paths, self.file_format, record(schema, **bookkeeping), **options)
 
         rows = load(self.folders)
-        return (self._current(rows, load(self.upserts)) if self.upserts else rows).selectExpr(*schema.names)
+        if not self.keys_are_unique:
+            rows = rows.withColumn(ROW_IN_FILE, F.col("_metadata.row_index"))
+        if matching is not None:
+            rows = matching_rows(rows, matching)
+        if self.upserts:
+            rows = self._current(rows, load(self.upserts))
+        return rows.selectExpr(*schema.names)
 
     def _current(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
-        replacing = upserted.where(F.col(OPERATION) != ADD).selectExpr(*self.upsert_keys, f"{LOAD_ID} as replaced_in")
-        rows = rows.where(~F.col(OPERATION).eqNullSafe(DROP))
-        join = partial(null_safe_join, condition=F.col(LOAD_ID) < F.col("replaced_in"))
+        replacing = upserted.where(f"{OPERATION} != '{ADD}'").selectExpr(*self.upsert_keys, f"{LOAD_ID} as replaced_in")
+        rows = rows.where(f"{OPERATION} is distinct from '{DROP}'")
+        join = partial(null_safe_join, condition=F.expr(f"{LOAD_ID} < replaced_in"))
         if self.keys_are_unique:
             return join(rows, replacing, self.upsert_keys, "left_anti")
-        numbered = rows.withColumn("row_in_file", F.col("_metadata.row_index"))
-        return salted_join(numbered, replacing, self.upsert_keys, "left_anti", spread_by=["row_in_file"], join=join)
+        return salted_join(rows, replacing, self.upsert_keys, "left_anti", spread_by=[ROW_IN_FILE], join=join)

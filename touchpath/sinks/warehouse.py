@@ -70,13 +70,21 @@ class Warehouse:
         """The folder that holds every load of a table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def read(self, name: str, tables: dict[str, StoredTable] | None = None) -> DataFrame:
-        """The table as it is now, or as it is among ``tables``. Later commits don't affect the DataFrame."""
-        tables = tables or self.tables
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later commits don't affect the returned DataFrame.
+
+        ``matching`` has distinct values of some of its columns, and limits the result to their rows.
+        """
+        return self.read_among(self.tables, name, matching)
+
+    def read_among(self, tables: dict[str, StoredTable], name: str, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for another state of the tables."""
         if name not in tables:
             raise LookupError(f"{self.root} has no table {name}. It has: {', '.join(sorted(tables)) or 'none'}.")
-        parts = [self.read(part, tables) for part in tables[name].union_of]
-        return reduce(DataFrame.unionByName, parts) if parts else tables[name].read(self.spark, self.location(name))
+        table = tables[name]
+        if table.union_of:
+            return reduce(DataFrame.unionByName, (self.read_among(tables, part, matching) for part in table.union_of))
+        return table.read(self.spark, self.location(name), matching)
 
     def publish(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
@@ -149,14 +157,14 @@ class Change:
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, Any] = {}
 
-    def read(self, name: str) -> DataFrame:
-        """A table as this change will leave it."""
-        return self.warehouse.read(name, self.started_from | self.tables)
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``Warehouse.read``, but a table as this change will leave it."""
+        return self.warehouse.read_among(self.started_from | self.tables, name, matching)
 
     def appended(self, name: str) -> DataFrame:
         """The rows that this change has appended to a table."""
         table = self.tables[name]
-        return self.warehouse.read(name, {name: replace(table, folders=table.folders[-1:], upserts=[])})
+        return self.warehouse.read_among({name: replace(table, folders=table.folders[-1:], upserts=[])}, name)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"

@@ -31,8 +31,8 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 def rolling_reach(sketches: DataFrame, days: int) -> DataFrame:
     """Distinct visitors and converters over the trailing days. A window holds one row per date."""
     trailing = Window.partitionBy(*CHANNEL).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    reach = [F.hll_sketch_estimate(F.hll_union_agg(name).over(trailing)).alias(f"{name}_{days}d") for name in _AUDIENCES]
-    return sketches.select("day", *CHANNEL, *reach)
+    reach = {f"{name}_{days}d": F.hll_sketch_estimate(F.hll_union_agg(name).over(trailing)) for name in _AUDIENCES}
+    return sketches.withColumns(reach).drop(*_AUDIENCES)
 
 
 def medium_overlap(events: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def medium_overlap(events: DataFrame) -> DataFrame:
     audience = F.theta_sketch_agg(F.xxhash64("customer"), SKETCH_BITS).alias("audience")
     mediums = with_row_number(sessions.where("medium is not null").groupBy("medium").agg(audience), "place", ["medium"])
     one, other = (mediums.selectExpr(*(f"{c} as {c}_{side}" for c in mediums.columns)) for side in "ab")
-    pairs = range_join(other, one, keys=[], position="place_a", low=F.lit(1), high=F.col("place_b") - 1)
+    pairs = range_join(other, one, keys=[], position="place_a", low="1", high="place_b - 1")
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     return pairs.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,14 @@ def conversion_lags(credit: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(rows: DataFrame, dimensions: Sequence[str], share: float) -> DataFrame:
-    """The values of each text dimension that more than ``share`` of all rows hold, with exact counts.
+    """The values of each text dimension that more than ``share`` of all rows hold, from one pass.
 
-    A frequent-items sketch names at most 2 / share candidates per dimension, every true heavy
-    hitter among them. A second pass counts only those, so the long tail is never shuffled.
+    Each task keeps a frequent-items sketch per dimension, so the long tail is never shuffled. A count
+    is never too low, and too high by less than a twentieth of that share of the rows.
     """
-    candidates = rows.stat.freqItems(list(dimensions), share / 2).first()
-    items = [
-        F.struct(F.lit(name).alias("dimension"), F.when(F.col(name).isin(values), F.col(name)).alias("item"))
-        for name, values in zip(dimensions, candidates)
-    ]
-    counts = rows.select(F.inline(F.array(*items))).groupBy("dimension", "item").agg(F.count("*").alias("events"))
-    # The null item stands for all other rows, so the few rows of a dimension add up to the total.
-    totalled = counts.withColumn("total_events", F.expr("sum(events) over (partition by dimension)"))
-    return totalled.where(F.col("item").isNotNull() & (F.col("events") > share * F.col("total_events")))
+    most = ceil(1 / share)
+    sketches = ", ".join(f"'{name}', approx_top_k({name}, {2 * most}, {100 * most})" for name in dimensions)
+    summary = rows.selectExpr("count(*) as total_events", f"map({sketches}) as sketches")
+    tops = summary.selectExpr("explode(sketches) as (dimension, top)", "total_events")
+    counts = tops.selectExpr("dimension", "inline(top) as (item, events)", "total_events")
+    return counts.where(f"item is not null and events > {share} * total_events")

@@ -23,7 +23,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("event_timestamp").isNull(), "bad_timestamp")
-        .when(compact_date("event_date").isNull(), "bad_date")
+        .when(F.expr(compact_date("event_date")).isNull(), "bad_date")
         .when(F.col("event_name").isNull(), "no_name")
         .otherwise(LOADED)
     )

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpath.sources.files import Folder
-from touchpath.sources.sizes import is_small
+from touchpath.sources.sizes import is_plain_scan, is_small
 
 _work_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -76,6 +76,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, unless the rows are only a selection from tables already."""
+    return rows if is_plain_scan(rows) else materialize(rows)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read again: stored, unless computing them twice costs less."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else stored(rows)

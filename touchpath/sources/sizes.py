@@ -1,4 +1,4 @@
-"""What Spark knows about the size of a DataFrame before it runs a job."""
+"""What Spark knows about the size and cost of a DataFrame before it runs a job."""
 
 from __future__ import annotations
 
@@ -17,7 +17,18 @@ def is_small(rows: DataFrame) -> bool:
     return all(tables.apply(index).stats().sizeInBytes() <= limit for index in range(tables.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from their tables, with no shuffle or broadcast on the way."""
+    return "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check for the broadcast side of a join."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def on_all_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a scan by ``key`` if it has fewer tasks than there are cores. For costly work per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned

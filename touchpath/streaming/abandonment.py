@@ -16,10 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.staging import stage_events
-from touchpath.operators.skew import null_safe_join
 from touchpath.operators.timeline import Timeline, overall
-from touchpath.sources.scratch import materialize
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize, reusable
 from touchpath.streaming.sink import maintain
 
 FLAGS = "live.abandoned_forms"
@@ -60,13 +59,13 @@ def _merge(change: Change, batch: DataFrame, patience: timedelta) -> None:
     change.append(SUBMITS, arrived.where("started_at is null").drop("started_at"))
     rows = arrived.withColumn("flagged", F.lit(False))
     if FLAGS in warehouse:
-        flags = warehouse.read(FLAGS).withColumn("flagged", F.lit(True))
-        stored = flags.unionByName(warehouse.read(SUBMITS), allowMissingColumns=True)
-        # The filter lets the scan skip the files of older buckets.
-        recent = stored.where(F.col("bucket") >= arrived.agg(F.min("bucket")).first()[0])
-        rows = rows.unionByName(null_safe_join(recent, arrived.select(*_SLOT).distinct(), _SLOT, "left_semi"))
+        slots = reusable(arrived.select(*_SLOT).distinct())
+        flags = warehouse.read(FLAGS, matching=slots).withColumn("flagged", F.lit(True))
+        stored = flags.unionByName(warehouse.read(SUBMITS, matching=slots), allowMissingColumns=True)
+        # The constant filter lets the scan skip the files of older buckets.
+        rows = rows.unionByName(stored.where(F.col("bucket") >= arrived.agg(F.min("bucket")).first()[0]))
     line = Timeline.of(rows, _SLOT, ["started_at", "flagged", "last_submit", "next_submit"])
-    nearest = {"last_submit": overall(F.max, F.col("last_submit")), "next_submit": overall(F.min, F.col("next_submit"))}
+    nearest = {"last_submit": overall("max", "last_submit"), "next_submit": overall("min", "next_submit")}
     in_time = micros_between("started_at", "next_submit") <= micros(patience)
     answered = F.coalesce((F.col("last_submit") >= F.col("started_at")) | in_time, F.lit(False))
     starts = line.running(**nearest).rows.where("started_at is not null").withColumn("answered", answered)

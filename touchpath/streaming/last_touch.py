@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.models import attribution
-from touchpath.models.activity import DISTINCT_KEY, SESSION_STARTED, distinct_activities
+from touchpath.models.activity import DISTINCT_KEY, IS_SESSION, distinct_activities
 from touchpath.models.journeys import CAMPAIGN, Journeys
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
-from touchpath.sources.scratch import materialize
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize, reusable
 from touchpath.streaming.sink import maintain
 
 CREDIT = "live.last_touch"
@@ -28,15 +28,17 @@ def track_last_touch(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _merge(change: Change, batch: DataFrame) -> None:
     changed = materialize(batch, change.warehouse.spark)
     change.upsert(HISTORY, changed, DISTINCT_KEY)
-    unsettled = _unsettled(change.read(HISTORY), changed) if HISTORY in change.warehouse else changed
+    unsettled = _unsettled(change, changed) if HISTORY in change.warehouse else changed
     # A session's start only ever moves earlier, so a conversion never loses its last touch for good.
     change.upsert(CREDIT, attribution.last_touch(Journeys.from_activities(unsettled)), ["conversion_id"])
 
 
-def _unsettled(history: DataFrame, changed: DataFrame) -> DataFrame:
+def _unsettled(change: Change, changed: DataFrame) -> DataFrame:
     """Each changed customer's activities from the earliest change on, and the one session before those."""
-    since = changed.groupBy("customer").agg(F.min("ts").alias("since"))
-    relevant = salted_join(history, since, ["customer"]).where(f"ts >= since or activity = '{SESSION_STARTED.activity}'")
-    own_group = F.when(F.col("ts") >= F.col("since"), F.struct(*DISTINCT_KEY))
+    since = reusable(changed.groupBy("customer").agg(F.min("ts").alias("since")))
+    history = reusable(change.read(HISTORY, matching=since.select("customer")))
+    relevant = salted_join(history, since, ["customer"]).where(f"ts >= since or {IS_SESSION}")
+    # Each recent activity is a group of its own. The older sessions form one, of which the latest stays.
+    group = F.when(F.col("ts") >= F.col("since"), F.struct(*DISTINCT_KEY))
     latest = F.max(F.struct("ts", "session_uid", "activity", *CAMPAIGN)).alias("latest")
-    return relevant.groupBy("customer", own_group).agg(latest).select("customer", "latest.*")
+    return relevant.groupBy("customer", group).agg(latest).select("customer", "latest.*")

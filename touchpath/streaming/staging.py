@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.models.staging import stage_events
-from touchpath.sources.json_lines import loaded_events, parse_lines, refused_lines
-from touchpath.sources.scratch import materialize
 from touchpath.sinks.stored_table import by_day
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.json_lines import loaded_events, parse_lines, refused_lines
+from touchpath.sources.scratch import materialize
+from touchpath.sources.sizes import on_all_cores
 from touchpath.streaming.sink import maintain
 
 STAGED_LINES = "live.staged_events"
@@ -18,11 +19,11 @@ REFUSED_LINES = "quarantine.streamed_lines"
 
 def stage_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the marketing events to a table divided by date, and quarantine the lines that can't be loaded."""
-    return maintain(parse_lines(lines), warehouse, STAGED_LINES, _append)
+    return maintain(lines, warehouse, STAGED_LINES, _append)
 
 
 def _append(change: Change, batch: DataFrame) -> None:
-    parsed = materialize(batch, change.warehouse.spark)
+    parsed = materialize(parse_lines(on_all_cores(batch, "line_id")), change.warehouse.spark)
     staged = stage_events(loaded_events(parsed), keep=["line_id"])
     change.append(STAGED_LINES, by_day(staged, "event_date"), "event_date")
     change.append(REFUSED_LINES, refused_lines(parsed))

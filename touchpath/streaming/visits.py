@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.activity import FORM_SUBMITTED
-from touchpath.sources.scratch import materialize
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize, reusable
 from touchpath.streaming.sink import maintain
 from touchpath.streaming.state import first_arrivals
 
@@ -47,10 +47,11 @@ def _merge(change: Change, batch: DataFrame, gap: timedelta) -> None:
     arrived = materialize(bucketed, change.warehouse.spark)
     pieces = arrived.withColumn("stored", F.lit(False))
     if VISITS in change.warehouse:
-        # The first filter lets the scan skip the files of older visits.
         earliest = (F.min("last_bucket") - 1).alias("reach")
-        recent = change.warehouse.read(VISITS).where(F.col("last_bucket") >= arrived.agg(earliest).first().reach)
-        reach = arrived.groupBy("user_pseudo_id").agg(earliest)
+        reach = reusable(arrived.groupBy("user_pseudo_id").agg(earliest))
+        stored = change.warehouse.read(VISITS, matching=reach.select("user_pseudo_id"))
+        # The constant filter lets the scan skip the files of older visits.
+        recent = stored.where(F.col("last_bucket") >= arrived.agg(earliest).first().reach)
         reopened = recent.join(reach, "user_pseudo_id").where("last_bucket >= reach").drop("reach")
         pieces = pieces.unionByName(reopened.withColumn("stored", F.lit(True)))
     change.upsert(VISITS, _joined_up(pieces, gap), ["user_pseudo_id", "started_at"], deleted="absorbed")
