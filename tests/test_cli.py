@@ -6,9 +6,10 @@ from datetime import timedelta
 
 from tests import made_up
 from tests.comparison import rows
-from tests.made_up import start, submit
+from tests.made_up import at, start, submit
 from touchpath import cli
 from touchpath.functions.times import utc
+from touchpath.plans import catalog
 from touchpath.registry import all_jobs
 from touchpath.sinks.warehouse import Warehouse
 
@@ -24,12 +25,17 @@ def test_parameters_become_typed_options():
     assert parse(["full_build", "data", "--skip-downstream-of-failures"]).skip_downstream_of_failures
 
 
-def test_a_build_can_be_made_and_updated(spark, tmp_path, capsys):
+def test_a_build_can_be_made_updated_and_tested_again(spark, tmp_path, capsys):
     data_dir, target = made_up.write_tables(tmp_path / "data", web_events=[start("v", 0)]), str(tmp_path / "target")
     assert cli.main(["full_build", data_dir, "--target", target]) == 0
     assert "analytics_marketing" in capsys.readouterr().out
 
-    made_up.write_tables(tmp_path / "data", web_events=[start("v", 0), submit("v", 1)])
+    made_up.write_tables(tmp_path / "data", web_events=[start("v", 0), submit("v", 1), start(None, 1)])
     assert cli.main(["update", target, "--output", str(tmp_path / "report")]) == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 13
     assert rows(Warehouse(spark, target).read("analytics.analytics_marketing").select("linear_conversions")) == [(1.0,)]
+
+    assert catalog.ANON.offending_rows(Warehouse(spark, target)) == {}
+    assert cli.retest(spark, target).where("not passed").count() == 3
+    offenders = catalog.ANON.offending_rows(Warehouse(spark, target)).values()
+    assert [rows(found) for found in offenders] == [[(None, None, at(1), at(1))]] * 2

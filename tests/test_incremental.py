@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
+import pyarrow as pa
 import pytest
 
+from tests import made_up
 from tests.comparison import assert_same, expected, rows
-from touchpath.functions.times import utc
+from touchpath.functions.times import DAY, utc
 from touchpath.incremental import jobs, merges, shards
 from touchpath.models.inputs import raw_events
 from touchpath.quality import jobs as quality
 from touchpath.sinks.warehouse import Warehouse
-from touchpath.sources.export import is_intraday, split_at
+from touchpath.sources.export import is_intraday
 from touchpath.sources.schemas import ACTIVITY_FEED, WEB_EVENTS
 from touchpath.sources.tables import read_table
 
-CUTOFFS = utc(2023, 1, 1), utc(2024, 1, 20), utc(2024, 3, 1), utc(2024, 4, 3)
+DELIVERIES = utc(2023, 1, 1), utc(2024, 1, 20), utc(2024, 3, 1), utc(2024, 4, 3), utc(2025, 1, 1)
 
 
 @pytest.mark.parametrize(
@@ -56,23 +56,64 @@ def test_an_intraday_shard_never_displaces_a_daily_one(spark, hostile_dir):
     assert raw.where(~is_intraday()).exceptAll(stored).isEmpty()
 
 
-def test_activities_merged_load_by_load_equal_the_whole_stream(spark, hostile_dir):
-    warehouse, loads = Warehouse(spark), split_at(raw_events(spark, hostile_dir), *CUTOFFS)
-    for batch, load in enumerate([*reversed(loads), loads[2]]):
-        warehouse.apply_once("activities", batch, partial(merges.merge_activities, raw=load))
+@pytest.fixture
+def run_as_tables_grow(spark, tmp_path):
+    """Run a job into one target after each of several deliveries and once more, and return the results."""
+    tables = made_up.hostile_tables(seed=1)
+
+    def run(job) -> list[pa.Table]:
+        results = []
+        for cutoff in (*DELIVERIES, DELIVERIES[-1]):
+            data_dir = made_up.write_tables(
+                tmp_path / "data",
+                web_events=[row for row in tables["web_events"] if row["loaded_at"] < cutoff],
+                cookie_links=[row for row in tables["cookie_links"] if row["linked_at"] < cutoff - 30 * DAY],
+            )
+            results.append(job(spark, data_dir, str(tmp_path / "target")).toArrow())
+        return results
+
+    return run
+
+
+def test_visitors_keep_up_with_a_growing_export(run_as_tables_grow, hostile_dir):
+    *_, last, repeated = run_as_tables_grow(jobs.identity_anon_upsert)
+    assert_same(last.drop(["inserted_in", "changed_in"]), expected(hostile_dir, "identity_anon").drop("user_pseudo_id"))
+    assert_same(repeated, last)
+
+
+def test_activities_keep_up_with_a_growing_export(spark, run_as_tables_grow, hostile_dir, tmp_path):
+    *_, last, repeated = run_as_tables_grow(jobs.activity_stream_upsert)
+    assert set(last["change"].to_pylist()) == {"inserted", "updated", "deleted", "unchanged"}
+    assert set(repeated["change"].to_pylist()) == {"unchanged"}
+
+    warehouse = Warehouse(spark, str(tmp_path / "target"))
     assert_same(warehouse.read(merges.ACTIVITIES), expected(hostile_dir, "activity_stream"))
-    repeated_load = warehouse.tables[merges.ACTIVITIES].folders[-1]
-    assert spark.read.parquet(f"{warehouse.location(merges.ACTIVITIES)}/{repeated_load}").isEmpty()
-
-
-def test_links_merged_load_by_load_equal_stitching_all_at_once(spark, hostile_dir):
-    warehouse = Warehouse(spark)
-    links = split_at(read_table(spark, hostile_dir, "cookie_links"), *CUTOFFS, column="linked_at")
-    loads = list(zip(split_at(raw_events(spark, hostile_dir), *CUTOFFS), links))
-    for batch, (raw, cookie_links) in enumerate([*loads, loads[2]]):
-        warehouse.apply_once("links", batch, partial(merges.merge_links, raw=raw, cookie_links=cookie_links))
-    stitched = expected(hostile_dir, "identity_stitch").select(["user_pseudo_id", "anon_id"])
-    assert_same(warehouse.read(merges.STITCHED_COOKIES), stitched)
+    with warehouse.change() as change:
+        merges.merge_activities(change, raw_events(spark, hostile_dir))
+    merged_again = warehouse.tables[merges.ACTIVITIES].folders[-1]
+    assert spark.read.parquet(f"{warehouse.location(merges.ACTIVITIES)}/{merged_again}").isEmpty()
+
+
+def test_stitching_keeps_up_with_links_that_lag_behind_the_events(run_as_tables_grow, hostile_dir):
+    *_, last, repeated = run_as_tables_grow(jobs.identity_stitch_upsert)
+    identity = ["user_pseudo_id", "anon_id"]
+    assert_same(last.select(identity), expected(hostile_dir, "identity_stitch").select(identity))
+    assert set(repeated["change"].to_pylist()) == {"unchanged"}
+
+
+def test_a_stopped_load_is_applied_in_full_by_the_next_run(spark, hostile_dir, tmp_path, monkeypatch):
+    merge_visitors = merges.merge_visitors
+
+    def stop_in_second_load(change, raw, batch):
+        merge_visitors(change, raw, batch)
+        if batch == 2:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merges, "merge_visitors", stop_in_second_load)
+        jobs.identity_anon_upsert(spark, hostile_dir, str(tmp_path))
+    visitors = jobs.identity_anon_upsert(spark, hostile_dir, str(tmp_path))
+    assert_same(visitors, expected(hostile_dir, "identity_anon_upsert"))
 
 
 def test_checks_keep_what_they_accept_and_quarantine_what_they_refuse(spark, hostile_dir, tmp_path):

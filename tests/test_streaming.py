@@ -11,12 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.comparison import assert_same, expected, rows
-from tests.made_up import MINUTE, at, event, start, submit
+from tests.made_up import at, event, start, submit
+from touchpath import cli
 from touchpath.registry import jobs_of
 from touchpath.sinks.warehouse import Warehouse
-from touchpath.sources.schemas import WEB_EVENTS
-from touchpath.streaming import abandonment, last_touch, visits
-from touchpath.streaming.replay import read_arrivals
+from touchpath.streaming.state import STATE_STORE_SETTINGS
 
 JOBS = jobs_of("streaming")
 
@@ -48,25 +47,27 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, hostile_
 
 @pytest.fixture
 def deliver(spark, tmp_path: Path):
-    """Let events land, run a job until it has caught up, and return its warehouse."""
+    """Let events land, run a stream until it has caught up, and return its table."""
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(job, *events) -> Warehouse:
+    def run(stream: str, *events):
         file = landing / f"{len(list(landing.iterdir()))}.parquet"
         pq.write_table(made_up.arrow_table("web_events", list(events)), file)
-        warehouse = Warehouse(spark, str(tmp_path / "target"))
-        writer = job(read_arrivals(spark, str(landing), WEB_EVENTS), warehouse)
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return warehouse
+        return cli.follow(spark, stream, str(landing), str(tmp_path / "target"))
 
     return run
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, tmp_path):
+    deliver("channel_hourly", start("v", 0))
+    assert list(tmp_path.glob("target/streams/*/checkpoint/state/**/*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
+
+
 def test_late_sessions_give_and_move_credit(deliver):
     def credited(*events):
-        credit = deliver(last_touch.track_last_touch, *events).read(last_touch.CREDIT)
-        return rows(credit.select("session_uid", "activity_at"))
+        return rows(deliver("last_touch", *events).select("session_uid", "activity_at"))
 
     assert credited(submit("v", 9000)) == []
     assert credited(start("v", 50, 1)) == [("v-1", at(50))]
@@ -76,8 +77,7 @@ def test_late_sessions_give_and_move_credit(deliver):
 
 def test_a_late_event_joins_two_visits(deliver):
     def found(*minutes):
-        events = (event("page_view", "v", minute) for minute in minutes)
-        return rows(visits.read_visits(deliver(partial(visits.track_visits, gap=30 * MINUTE), *events)))
+        return rows(deliver("gap_sessions", *(event("page_view", "v", minute) for minute in minutes)))
 
     assert found(0, 60) == [("v", at(0), at(0), 1, False), ("v", at(60), at(60), 1, False)]
     assert found(60) == [("v", at(0), at(0), 1, False), ("v", at(60), at(60), 1, False)]
@@ -86,8 +86,7 @@ def test_a_late_event_joins_two_visits(deliver):
 
 def test_a_late_submit_withdraws_the_flags_it_answers(deliver):
     def flagged(*events):
-        warehouse = deliver(partial(abandonment.flag_abandoned_forms, patience=30 * MINUTE), *events)
-        return [started_at for _, _, started_at in rows(abandonment.read_flags(warehouse))]
+        return [started_at for _, _, started_at in rows(deliver("form_abandonment", *events))]
 
     assert flagged(*(event("form_start", "v", minute) for minute in (9, 10, 41))) == [at(9), at(10), at(41)]
     assert flagged(submit("v", 40, session=2), submit("v", 42, form_id="another")) == [at(9), at(41)]

@@ -1,4 +1,4 @@
-"""The command line: every job by name, with its parameters as options, and the upkeep of a build."""
+"""The command line: every job by name, with its parameters as options, and the upkeep of a warehouse."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from touchpath.plans import build
 from touchpath.session import start_session
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.tables import small_table
+from touchpath.streaming.streams import STREAMS
 
 SHOWN_ROWS = 30
 
@@ -33,6 +34,20 @@ def update(spark: SparkSession, target: str) -> DataFrame:
     return build.report(warehouse).drop("failed_tests")
 
 
+def retest(spark: SparkSession, target: str) -> DataFrame:
+    """Run the data tests on the models in a warehouse as they are now."""
+    warehouse = Warehouse(spark, target)
+    build.retest(warehouse)
+    return build.findings(warehouse)
+
+
+def follow(spark: SparkSession, stream: str, landing: str, target: str, every_seconds: int = 0) -> DataFrame:
+    """Run a stream on the Parquet files in a landing folder: until it has caught up, or for good at an interval."""
+    warehouse = Warehouse(spark, target)
+    STREAMS[stream].follow(landing, warehouse, timedelta(seconds=every_seconds) or None).awaitTermination()
+    return STREAMS[stream].read(warehouse)
+
+
 def unlisted(spark: SparkSession, target: str) -> DataFrame:
     """List the folders of a warehouse that no current table reads, and that may be expired."""
     return small_table(spark, [(folder,) for folder in Warehouse(spark, target).unlisted_loads()], "folder string")
@@ -61,7 +76,7 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
     types = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, choices=STREAMS if parameter.name == "stream" else None)
         elif types[parameter.name] in _OPTION_FORMS:
             flag, form = "--" + parameter.name.replace("_", "-"), _OPTION_FORMS[types[parameter.name]]
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
@@ -73,8 +88,8 @@ def parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     root = argparse.ArgumentParser(prog="touchpath", description="Marketing attribution jobs on Spark.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {**registry.all_jobs(), "resume": resume, "update": update, "unlisted": unlisted}.items():
-        _add_command(commands, name, job)
+    for job in (*registry.all_jobs().values(), resume, update, retest, follow, unlisted):
+        _add_command(commands, job.__name__, job)
     return root
 
 

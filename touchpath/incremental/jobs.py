@@ -1,7 +1,7 @@
-"""Jobs that load a data folder's tables into a warehouse step by step.
+"""Jobs that keep the tables of a warehouse current from a growing data folder.
 
-Those with a cutoff take the rows that landed before it as the first load and the rest as the next,
-which is how a stored table is started from history. Later loads call the same merge functions.
+Run again with the same ``target``, each takes in only what has arrived since. A cutoff starts a new
+target from history in steps: the rows that landed before it are one load, and the rest are the next.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import utc
 from touchpath.incremental import late_data, merges, shards, update
+from touchpath.incremental.loads import Loads
 from touchpath.models.inputs import raw_events, staging_input
 from touchpath.plans import build, catalog
 from touchpath.sinks.warehouse import Warehouse
-from touchpath.sources.export import export_location, is_intraday, split_at
+from touchpath.sources.arrivals import Arrivals
+from touchpath.sources.export import export_location, is_intraday
 from touchpath.sources.tables import read_table
 
 DEFAULT_CUTOFF = utc(2024, 4, 1)
@@ -42,16 +44,20 @@ def backfill_date_range(
     """Stage a range of days again to pick up late rows, and report the stored table's volumes.
 
     If the warehouse has no such table yet, it is first made from the rows loaded before ``cutoff``.
+    Days outside the range are never touched after that.
     """
     warehouse, raw = Warehouse(spark, target), staging_input(spark, data_dir)
     if shards.DAILY_STAGING not in warehouse:
-        shards.store_staging(warehouse, split_at(raw, cutoff)[0])
+        shards.store_staging(warehouse, Arrivals(raw).before(cutoff).rows)
     shards.backfill(warehouse, raw, first_day, last_day)
     return shards.staging_volumes(warehouse).withColumn("backfilled", F.col("shard_day").between(first_day, last_day))
 
 
 def supersede_intraday(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the provisional intraday shards, let the daily ones replace them, and report on every day."""
+    """Store the folder's provisional intraday shards, let its daily ones replace them, and report on every day.
+
+    Each shard of the folder counts as delivered anew, so the folder need hold only the latest ones.
+    """
     warehouse, raw = Warehouse(spark, target), raw_events(spark, data_dir)
     for delivery in (raw.where(is_intraday()), raw.where(~is_intraday())):
         shards.deliver_shards(warehouse, delivery)
@@ -66,21 +72,23 @@ def identity_anon_upsert(
 ) -> DataFrame:
     """Merge load after load into the stored visitors, and show which load added and last changed each."""
     warehouse = Warehouse(spark, target)
-    for batch, load in enumerate(split_at(staging_input(spark, data_dir), *cutoffs), start=1):
-        warehouse.apply_once(merges.VISITORS, batch, partial(merges.merge_visitors, raw=load, batch=batch))
+    loads = Loads(warehouse, merges.VISITORS, [Arrivals(staging_input(spark, data_dir))])
+    for place, cutoff in enumerate([*cutoffs, None], start=1):
+        number = max(place, loads.applied + 1)
+        loads.apply_next(partial(merges.merge_visitors, batch=number), cutoff, number)
     return warehouse.read(merges.VISITORS)
 
 
 def activity_stream_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge a load into the stored activities, and show what it inserted, updated and deleted."""
+    """Merge the latest load into the stored activities, and show what it inserted, updated and deleted."""
     warehouse = Warehouse(spark, target)
-    states = []
-    for batch, load in enumerate(split_at(staging_input(spark, data_dir), cutoff), start=1):
-        warehouse.apply_once(merges.ACTIVITIES, batch, partial(merges.merge_activities, raw=load))
-        states.append(warehouse.read(merges.ACTIVITIES))
-    return merges.compare_streams(*states).select(
+    loads = Loads(warehouse, merges.ACTIVITIES, [Arrivals(staging_input(spark, data_dir))])
+    loads.apply_next(merges.merge_activities, before=cutoff)
+    before = warehouse.read(merges.ACTIVITIES)
+    loads.apply_next(merges.merge_activities)
+    return merges.compare_streams(before, warehouse.read(merges.ACTIVITIES)).select(
         "activity", "activity_id", "ts", "customer", "activity_occurrence", "activity_repeated_at", "change"
     )
 
@@ -90,14 +98,12 @@ def identity_stitch_upsert(
 ) -> DataFrame:
     """Merge new cookies and links into the stitched identities, and show which were absorbed by others."""
     warehouse = Warehouse(spark, target)
-    loads = split_at(raw_events(spark, data_dir), cutoff)
-    links = split_at(read_table(spark, data_dir, "cookie_links"), cutoff, column="linked_at")
-    states = []
-    for batch, (raw, cookie_links) in enumerate(zip(loads, links), start=1):
-        merge = partial(merges.merge_links, raw=raw, cookie_links=cookie_links)
-        warehouse.apply_once(merges.STITCHED_COOKIES, batch, merge)
-        states.append(warehouse.read(merges.STITCHED_COOKIES))
-    return merges.compare_identities(*states)
+    links = Arrivals(read_table(spark, data_dir, "cookie_links"), "linked_at")
+    loads = Loads(warehouse, merges.STITCHED_COOKIES, [Arrivals(raw_events(spark, data_dir)), links])
+    loads.apply_next(merges.merge_links, before=cutoff)
+    before = warehouse.read(merges.STITCHED_COOKIES)
+    loads.apply_next(merges.merge_links)
+    return merges.compare_identities(before, warehouse.read(merges.STITCHED_COOKIES))
 
 
 def incremental_build(
@@ -107,12 +113,12 @@ def incremental_build(
 
     If the warehouse has no build yet, one is first made from the rows loaded before ``cutoff``.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse, source = Warehouse(spark, target), export_location(spark, data_dir)
     if build.BUILD_NOTE not in warehouse.notes:
-        build.begin(warehouse, export_location(spark, data_dir), loaded_before=cutoff)
+        build.begin(warehouse, source, loaded_before=cutoff)
     build.finish(warehouse)
     before = warehouse.read(catalog.CHANNEL_MART.table)
-    update.apply_new_loads(warehouse)
+    update.apply_new_loads(warehouse, source)
     return update.channel_movement(before, warehouse.read(catalog.CHANNEL_MART.table))
 
 

@@ -1,7 +1,7 @@
 """Merging one load into stored identities or activities, without reading any earlier load.
 
 Each merge looks up only the stored rows that the load bears on, and writes only those that change.
-Run it through ``Warehouse.apply_once``, which commits the rows together with the load's number.
+Run it through ``Loads.apply_next``, which commits the rows together with how far loading has got.
 """
 
 from __future__ import annotations

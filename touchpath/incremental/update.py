@@ -23,17 +23,21 @@ from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.scratch import materialize, reusable, scratch_scope
 
 
-def apply_new_loads(warehouse: Warehouse) -> bool:
-    """Apply the rows of the build's source that landed after its high-water mark. False if there are none."""
+def apply_new_loads(warehouse: Warehouse, source: str | None = None) -> bool:
+    """Apply the rows that landed after the build's high-water mark. False if there are none.
+
+    They are read from the export that the build was made from, unless that has moved to another ``source``.
+    """
     if build.unfinished(warehouse):
         raise RuntimeError(f"The build in {warehouse.root} must be finished before it can be updated.")
     record = build.BuildRecord.of(warehouse)
-    raw = record.export(warehouse.spark).where(~record.covers())
-    advanced = replace(record, loaded_through=build.newest_load(raw))
+    record = replace(record, source=source or record.source)
+    landed = record.export(warehouse.spark).after(record.loaded_through)
+    advanced = replace(record, loaded_through=landed.newest())
     if advanced.loaded_through is None:
         return False
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        change.append(catalog.STAGED_EVENTS.table, stage_events(raw.where(advanced.covers())))
+        change.append(catalog.STAGED_EVENTS.table, stage_events(landed.through(advanced.loaded_through).rows))
         _recompute_visitors(change, change.appended(catalog.STAGED_EVENTS.table))
         if record.crm_dir is not None:
             # The CRM changes by itself, so any visitor may have gained or lost a match.

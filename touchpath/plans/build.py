@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpath.models import activity, attribution, identity, marts, staging
@@ -23,7 +23,8 @@ from touchpath.plans import catalog
 from touchpath.plans.catalog import Model
 from touchpath.plans.parallel import side_by_side
 from touchpath.sinks.warehouse import Warehouse
-from touchpath.sources.export import read_export, split_at
+from touchpath.sources.arrivals import Arrivals
+from touchpath.sources.export import read_export
 from touchpath.sources.schemas import STAGING_INPUT
 from touchpath.sources.scratch import scratch_scope
 from touchpath.sources.tables import small_table
@@ -64,20 +65,9 @@ class BuildRecord:
             raise LookupError(f"No build has been started in {warehouse.root}.")
         return cls(**warehouse.notes[BUILD_NOTE])
 
-    def export(self, spark: SparkSession) -> DataFrame:
+    def export(self, spark: SparkSession) -> Arrivals:
         """The raw events that the source holds now."""
-        return read_export(spark, self.source, STAGING_INPUT)
-
-    def covers(self) -> Column:
-        """Whether a raw row had landed by the time that the build goes up to."""
-        if self.loaded_through is None:
-            return F.lit(False)
-        return F.col("loaded_at") <= F.timestamp_micros(F.lit(self.loaded_through))
-
-
-def newest_load(raw: DataFrame) -> int | None:
-    """The latest ``loaded_at`` of the rows in microseconds, or None if there are none."""
-    return raw.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        return Arrivals(read_export(spark, self.source, STAGING_INPUT))
 
 
 def begin(
@@ -92,8 +82,7 @@ def begin(
     ``crm_dir`` is a data folder with the CRM tables. Without one, the person and account tables are
     published with their columns but no rows.
     """
-    raw = read_export(warehouse.spark, source)
-    newest = newest_load(raw if loaded_before is None else split_at(raw, loaded_before)[0])
+    newest = Arrivals(read_export(warehouse.spark, source)).before(loaded_before).newest()
     record = BuildRecord(uuid4().hex, source, newest, crm_dir, skip_downstream_of_failures)
     with warehouse.change() as change:
         change.notes[BUILD_NOTE] = asdict(record)
@@ -149,7 +138,7 @@ def _publish(model: Model, warehouse: Warehouse, record: BuildRecord, journeys:
 
 def _rows(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> DataFrame:
     if model == catalog.STAGED_EVENTS:
-        return staging.stage_events(record.export(warehouse.spark).where(record.covers()))
+        return staging.stage_events(record.export(warehouse.spark).through(record.loaded_through).rows)
     if model == catalog.ANON:
         return identity.visitor_spine(warehouse.read(catalog.STAGED_EVENTS.table))
     if model in CRM_MATCHES:
@@ -187,8 +176,14 @@ def report(warehouse: Warehouse) -> DataFrame:
     return small_table(warehouse.spark, lines, "layer string, model string, row_count long, failed_tests long")
 
 
+def retest(warehouse: Warehouse) -> None:
+    """Run the data tests of the built models again. Incremental updates don't, as tests read whole tables."""
+    built = [model for model in catalog.MODELS if model not in unfinished(warehouse)]
+    side_by_side(warehouse.spark, [partial(model.retest, warehouse) for model in built])
+
+
 def findings(warehouse: Warehouse) -> DataFrame:
-    """One row per data test that the latest build ran."""
+    """One row per data test of the built models, with what it found when it last ran."""
     missing = unfinished(warehouse)
     lines = [
         (model.name, test.column, test.kind, failures, failures == 0)

@@ -38,6 +38,10 @@ class Model:
         parts = [model.table for model in self.upstream]
         return self._tested(warehouse, lambda change: change.unite(self.table, parts), build_id)
 
+    def retest(self, warehouse: Warehouse) -> None:
+        """Test the table as it is now, and commit the findings."""
+        self._tested(warehouse, lambda change: None, self.built_by(warehouse))
+
     def _tested(self, warehouse: Warehouse, write: Callable[[Change], None], build_id: str | None) -> DataFrame:
         with warehouse.change() as change:
             write(change)
@@ -54,9 +58,14 @@ class Model:
         return warehouse.notes.get(self.table, {}).get("build_id")
 
     def failures(self, warehouse: Warehouse) -> dict[Assertion, int]:
-        """What each test found when the model was last published."""
+        """What each test found when it last ran."""
         return dict(zip(self.tests, warehouse.notes.get(self.table, {}).get("failures", ())))
 
+    def offending_rows(self, warehouse: Warehouse) -> dict[Assertion, DataFrame]:
+        """The rows behind each test that failed."""
+        table = warehouse.read(self.table)
+        return {test: test.offending_rows(table) for test, count in self.failures(warehouse).items() if count}
+
 
 _ACTIVITY_TESTS = (*primary_key("activity_id"), not_null("ts"))
 _NAME_TESTS = (not_null("activity"), accepted_values("activity", *CORE_ACTIVITIES))

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchpath.functions.times import instant
 from touchpath.sources.files import Folder
 from touchpath.sources.schemas import DELIVERY, EVENT, record
 from touchpath.sources.tables import small_table, table_location
@@ -38,15 +35,6 @@ def arrival_delay() -> Column:
     return F.unix_micros("loaded_at") - F.col("event_timestamp")
 
 
-def split_at(rows: DataFrame, *cutoffs: datetime, column: str = "loaded_at") -> list[DataFrame]:
-    """Consecutive loads: the rows before each of the ascending cutoffs, and then the rest."""
-    loads = []
-    for cutoff in cutoffs:
-        loads.append(rows.where(F.col(column) < instant(cutoff)))
-        rows = rows.where(F.col(column) >= instant(cutoff))
-    return [*loads, rows]
-
-
 def _shard_names(spark: SparkSession, location: str) -> list[str]:
     return [name.removeprefix(SHARD_PREFIX) for name in Folder(spark, location).names(f"{SHARD_PREFIX}*[0-9]")]
 

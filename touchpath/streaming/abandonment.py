@@ -24,22 +24,18 @@ from touchpath.streaming.sink import maintain
 FLAGS = "live.abandoned_forms"
 SUBMITS = "live.form_submit_times"
 FORM_EVENTS = ("form_start", "form_submit")
+FLAG_KEY = ("user_pseudo_id", "form_id", "started_at")
+DEFAULT_PATIENCE = timedelta(minutes=30)
 
 _SLOT = ["user_pseudo_id", "form_id", "bucket"]
-_FLAG_KEY = ["user_pseudo_id", "form_id", "started_at"]
 
 
-def flag_abandoned_forms(raw: DataFrame, warehouse: Warehouse, patience: timedelta) -> DataStreamWriter:
+def track_flags(raw: DataFrame, warehouse: Warehouse, patience: timedelta = DEFAULT_PATIENCE) -> DataStreamWriter:
     """Keep a flag on each form start that the visitor didn't follow with a submit within ``patience``."""
     events = stage_events(raw).where(F.col("event_name").isin(*FORM_EVENTS) & F.col("user_pseudo_id").isNotNull())
     return maintain(events, warehouse, FLAGS, partial(_merge, patience=patience))
 
 
-def read_flags(warehouse: Warehouse) -> DataFrame:
-    """The flags that stand now."""
-    return warehouse.read(FLAGS).select(*_FLAG_KEY)
-
-
 def _entries(events: DataFrame, patience: timedelta) -> DataFrame:
     """One row per distinct start, and one without ``started_at`` for each bucket that submits bear on."""
     placed = events.withColumn("own", time_bucket("event_timestamp", patience)).selectExpr(
@@ -69,5 +65,5 @@ def _merge(change: Change, batch: DataFrame, patience: timedelta) -> None:
     in_time = micros_between("started_at", "next_submit") <= micros(patience)
     answered = F.coalesce((F.col("last_submit") >= F.col("started_at")) | in_time, F.lit(False))
     starts = line.running(**nearest).rows.where("started_at is not null").withColumn("answered", answered)
-    raised_or_withdrawn = starts.where("flagged = answered").select(*_FLAG_KEY, "bucket", "answered")
-    change.upsert(FLAGS, raised_or_withdrawn, _FLAG_KEY, deleted="answered")
+    raised_or_withdrawn = starts.where("flagged = answered").select(*FLAG_KEY, "bucket", "answered")
+    change.upsert(FLAGS, raised_or_withdrawn, FLAG_KEY, deleted="answered")

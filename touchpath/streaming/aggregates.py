@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import HOUR, bucket_start
 from touchpath.models.activity import ACTIVITY_ID, DISTINCT_KEY, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
-from touchpath.models.journeys import CHANNEL
+from touchpath.models.journeys import CAMPAIGN, CHANNEL
 from touchpath.models.staging import stage_events
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.streaming.sink import upsert_updates
@@ -22,6 +22,8 @@ ACTIVITIES = "live.activities"
 HOURLY_COUNTS = "live.channel_hourly"
 PROFILES = "live.visitor_profiles"
 
+ACTIVITY_COLUMNS = ("activity", "activity_id", "ts", "customer", "link", "session_uid", *CAMPAIGN)
+
 _IS_START = f"event_name = '{SESSION_STARTED.event_name}'"
 _IS_SUBMIT = f"event_name = '{FORM_SUBMITTED.event_name}'"
 

@@ -1,97 +1,83 @@
-"""Jobs that replay a data folder's history through a streaming job and return the table it leaves.
+"""Jobs that replay a data folder's history through a stream and return the table it leaves.
 
-To run one continuously instead, pass ``read_arrivals`` of the landing folder to the same function
-and start the writer that it returns.
+To run the same stream on files as they land, use ``Stream.follow`` or the command ``follow``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from touchpath.models.activity import CORE_EVENTS
-from touchpath.models.inputs import raw_events, staging_input
-from touchpath.models.journeys import CAMPAIGN
-from touchpath.models.staging import MARKETING_EVENTS
+from touchpath.functions.sql_text import is_in
+from touchpath.models.inputs import raw_events
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.schemas import EXPORT_LINES
 from touchpath.sources.tables import read_table
-from touchpath.streaming import abandonment, aggregates, last_touch, staging, visits
+from touchpath.streaming.abandonment import DEFAULT_PATIENCE
 from touchpath.streaming.replay import replay
 from touchpath.streaming.sink import stream_folder
+from touchpath.streaming.streams import STREAMS
+from touchpath.streaming.visits import DEFAULT_GAP
 
 BATCHES = 3
-HALF_HOUR = timedelta(minutes=30)
 
 
-def _events_named(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    return staging_input(spark, data_dir).where(F.col("event_name").isin(*names))
-
-
-def _replayed(
-    history: DataFrame,
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    table: str,
-    target: str | None,
-    batches: int,
-    arrival: str = "unix_micros(loaded_at)",
-) -> Warehouse:
-    warehouse = Warehouse(history.sparkSession, target)
-    replay(history, F.expr(arrival), stream_folder(warehouse, table), lambda rows: job(rows, warehouse), batches)
-    return warehouse
+def _replayed(name: str, spark: SparkSession, data_dir: str, target: str | None, batches: int, **options) -> DataFrame:
+    stream, warehouse = STREAMS[name], Warehouse(spark, target)
+    if stream.schema == EXPORT_LINES:
+        history, arrival = read_table(spark, data_dir, "export_lines"), F.col("line_id")
+    else:
+        history, arrival = raw_events(spark, data_dir, stream.schema), F.unix_micros("loaded_at")
+    if stream.event_names:
+        history = history.where(is_in("event_name", stream.event_names))
+    follow = partial(stream.follow, warehouse=warehouse, every=timedelta(0), **options)
+    replay(history, arrival, stream_folder(warehouse, stream.table), follow, batches)
+    return stream.read(warehouse)
 
 
 def stream_export_staging(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stage the marketing events of arriving JSON lines, each line exactly once."""
-    lines, table = read_table(spark, data_dir, "export_lines"), staging.STAGED_LINES
-    return _replayed(lines, staging.stage_lines, table, target, batches, arrival="line_id").read(table)
+    return _replayed("export_staging", spark, data_dir, target, batches)
 
 
 def stream_activity_feeders(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Turn arriving events into sessions and conversions, without repeats across batches."""
-    events, table = _events_named(spark, data_dir, CORE_EVENTS), aggregates.ACTIVITIES
-    stored = _replayed(events, aggregates.track_activities, table, target, batches).read(table)
-    return stored.select("activity", "activity_id", "ts", "customer", "link", "session_uid", *CAMPAIGN)
+    return _replayed("activity_feeders", spark, data_dir, target, batches)
 
 
 def stream_visitor_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a live profile of every visitor."""
-    events, table = _events_named(spark, data_dir, MARKETING_EVENTS), aggregates.PROFILES
-    return _replayed(events, aggregates.track_profiles, table, target, batches).read(table)
+    return _replayed("visitor_profiles", spark, data_dir, target, batches)
 
 
 def stream_channel_hourly(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep live counts of session starts and form submits per channel and hour."""
-    events, table = _events_named(spark, data_dir, CORE_EVENTS), aggregates.HOURLY_COUNTS
-    return _replayed(events, aggregates.count_hourly, table, target, batches).read(table)
+    return _replayed("channel_hourly", spark, data_dir, target, batches)
 
 
 def stream_last_touch(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Credit conversions to their last touch as they arrive, and correct that when a session comes late."""
-    events, table = _events_named(spark, data_dir, CORE_EVENTS), last_touch.CREDIT
-    return _replayed(events, last_touch.track_last_touch, table, target, batches).read(table)
+    return _replayed("last_touch", spark, data_dir, target, batches)
 
 
 def stream_gap_sessions(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, gap: timedelta = HALF_HOUR
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, gap: timedelta = DEFAULT_GAP
 ) -> DataFrame:
     """Group arriving events into visits by the pauses between them, whatever their session id."""
-    events = raw_events(spark, data_dir).select(*visits.VISIT_INPUT, "loaded_at")
-    return visits.read_visits(_replayed(events, partial(visits.track_visits, gap=gap), visits.VISITS, target, batches))
+    return _replayed("gap_sessions", spark, data_dir, target, batches, gap=gap)
 
 
 def stream_form_abandonment(
@@ -99,9 +85,7 @@ def stream_form_abandonment(
     data_dir: str,
     target: str | None = None,
     batches: int = BATCHES,
-    patience: timedelta = HALF_HOUR,
+    patience: timedelta = DEFAULT_PATIENCE,
 ) -> DataFrame:
     """Keep a live list of the forms that visitors started and didn't submit in time."""
-    events = _events_named(spark, data_dir, abandonment.FORM_EVENTS)
-    job = partial(abandonment.flag_abandoned_forms, patience=patience)
-    return abandonment.read_flags(_replayed(events, job, abandonment.FLAGS, target, batches))
+    return _replayed("form_abandonment", spark, data_dir, target, batches, patience=patience)

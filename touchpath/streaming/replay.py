@@ -1,45 +1,35 @@
-"""Feeding stored history to a streaming job, to start its tables or to try it out."""
+"""Feeding stored history to a stream, to start its table or to try it out."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from touchpath.sources.files import Folder
 
-WAITING, ARRIVED = "waiting", "arrived"
-
-
-def read_arrivals(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that land anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(location)
+WAITING, LANDING = "waiting", "landing"
 
 
 def replay(
-    history: DataFrame,
-    arrival: Column,
-    location: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    batches: int,
+    history: DataFrame, arrival: Column, location: str, follow: Callable[[str], StreamingQuery], batches: int
 ) -> None:
-    """Let the rows land under ``location`` in batches of ascending numeric ``arrival``, while the job runs.
+    """Let the rows land in batches of ascending numeric ``arrival``, while a stream follows the landing folder.
 
-    A replay that was stopped goes on with the batches that are still waiting.
+    The history is copied under ``location`` once. A replay that was stopped goes on with the batches
+    that are still waiting, and files that are put in the landing folder later are taken in as well.
     """
-    spark = history.sparkSession
-    folder = Folder(spark, location)
+    folder = Folder(history.sparkSession, location)
     if not folder.has(WAITING):
         _prepare(history, arrival, folder, batches)
-    folder.create(ARRIVED)
-    query = job(read_arrivals(spark, f"{folder.location}/{ARRIVED}", history.schema)).start()
+    folder.create(LANDING)
+    query = follow(f"{folder.location}/{LANDING}")
     try:
         for batch in folder.names(f"{WAITING}/batch=*"):
-            folder.rename(f"{WAITING}/{batch}", f"{ARRIVED}/{batch.removeprefix('batch=')}")
+            folder.rename(f"{WAITING}/{batch}", f"{LANDING}/{batch.removeprefix('batch=')}")
             query.processAllAvailable()
         query.processAllAvailable()
     finally:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.sinks.warehouse import Change, Warehouse
-from touchpath.streaming.state import keep_state_on_disk
 
 
 def stream_folder(warehouse: Warehouse, table: str) -> str:
@@ -23,7 +22,7 @@ def maintain(
     merge: Callable[[Change, DataFrame], None],
     mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that commits each merged batch together with its number. The caller picks the trigger.
+    """A writer that commits each merged batch together with its number.
 
     After a stop, Spark may run the last batch again. Its tables are then left alone, but the batch
     is still computed, because that is what brings the stream's own state up to date.
@@ -33,7 +32,6 @@ def maintain(
         if not warehouse.apply_once(table, number, lambda change: merge(change, batch)):
             batch.write.format("noop").mode("append").save()
 
-    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
     return writer.option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
 

@@ -6,8 +6,11 @@ the data. It is therefore kept in RocksDB, on the executors' disks and backed by
 
 from __future__ import annotations
 
+from threading import Lock
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,12 +20,25 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Give the session the ``STATE_STORE_SETTINGS``, except those that it has set itself."""
-    for name, value in STATE_STORE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with the ``STATE_STORE_SETTINGS`` and one partition of state per core.
+
+    Whatever the session has set itself takes precedence. A stream copies its settings when it starts,
+    so the session gets its own back right away.
+    """
+    defaults = STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _starting:
+        lent = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in lent:
+                spark.conf.set(name, defaults[name])
+            return writer.start()
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

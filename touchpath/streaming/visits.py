@@ -16,25 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.activity import FORM_SUBMITTED
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.schemas import LONG, TEXT, record
 from touchpath.sources.scratch import materialize, reusable
 from touchpath.streaming.sink import maintain
 from touchpath.streaming.state import first_arrivals
 
 VISITS = "live.visits"
-VISIT_INPUT = ("user_pseudo_id", "event_name", "event_timestamp")
+VISIT_INPUT = record(user_pseudo_id=TEXT, event_name=TEXT, event_timestamp=LONG)
+VISIT_COLUMNS = ("user_pseudo_id", "started_at", "ended_at", "events", "converted")
+DEFAULT_GAP = timedelta(minutes=30)
 
 
-def track_visits(raw: DataFrame, warehouse: Warehouse, gap: timedelta) -> DataStreamWriter:
+def track_visits(raw: DataFrame, warehouse: Warehouse, gap: timedelta = DEFAULT_GAP) -> DataStreamWriter:
     """Keep each visitor's visits: runs of distinct events with no pause longer than ``gap``."""
-    events = first_arrivals(raw.where("user_pseudo_id is not null").select(*VISIT_INPUT))
+    events = first_arrivals(raw.where("user_pseudo_id is not null").select(*VISIT_INPUT.names))
     return maintain(events, warehouse, VISITS, partial(_merge, gap=gap))
 
 
-def read_visits(warehouse: Warehouse) -> DataFrame:
-    """The visits so far, those still open included."""
-    return warehouse.read(VISITS).drop("last_bucket")
-
-
 def _merge(change: Change, batch: DataFrame, gap: timedelta) -> None:
     events = batch.withColumn("ts", F.timestamp_micros("event_timestamp"))
     # The events in one bucket as long as the gap belong to one visit, so they are merged right away.
