@@ -39,3 +39,13 @@ def test_a_build_can_be_made_updated_and_tested_again(spark, tmp_path, capsys):
     assert cli.retest(spark, target).where("not passed").count() == 3
     offenders = catalog.ANON.offending_rows(Warehouse(spark, target)).values()
     assert [rows(found) for found in offenders] == [[(None, None, at(1), at(1))]] * 2
+
+
+def test_files_of_json_lines_are_loaded_once_each(spark, tmp_path):
+    # A made-up event, twice, and a line that is cut off on purpose.
+    line = '{"event_date": "20240101", "event_timestamp": "5", "event_name": "click"}\n'
+    files, target = tmp_path / "files", str(tmp_path / "target")
+    files.mkdir()
+    for count in (1, 2):
+        (files / f"{count}.jsonl").write_text(line + line + line[:20])
+        assert rows(cli.load(spark, str(files), target)) == [("loaded", 2 * count), ("unreadable", count)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows, sql_rows
 from touchpath.sinks.warehouse import Warehouse
-from touchpath.sketches import audiences, jobs
+from touchpath.sketches import audiences, distributions, jobs
 
 
 def near(estimate: int, exact: int, scale: int) -> bool:
@@ -90,3 +90,10 @@ def test_heavy_hitters_are_the_values_above_the_share(case):
     """
     exact = sorted(tuple(row.values()) for row in sql_rows(data_dir, sql))
     assert rows(jobs.approx_heavy_hitters(spark, data_dir)) == exact
+
+
+def test_heavy_hitters_stand_out_of_a_tail_far_longer_than_the_sketch(spark):
+    page = "case when n < 11 then 'over' when n < 20 then 'under' when n > 99 then string(id) end as page"
+    views = spark.range(10**6).selectExpr("id % 1000 as n", page)
+    ((_, item, events, total),) = rows(distributions.heavy_hitters(views, ["page"], 0.01))
+    assert (item, total) == ("over", 10**6) and 11_000 <= events <= 11_500

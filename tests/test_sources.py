@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +12,7 @@ import pytest
 from tests import made_up
 from touchpath.models import jobs
 from touchpath.sources.export import read_export
+from touchpath.sources.json_lines import read_line_files
 from touchpath.sources.scratch import materialize, reusable, scratch_scope, shared_root
 from touchpath.sources.tables import table_location
 
@@ -46,6 +48,20 @@ def test_a_job_takes_a_folder_of_shards_as_its_data_folder(spark, tmp_path):
     assert jobs.identity_anon(spark, shard_folders(spark, tmp_path)).count() == len(SHARDS)
 
 
+@pytest.mark.parametrize("block_bytes", [700, 10**6])
+def test_lines_keep_their_numbers_however_the_files_are_cut(spark, tmp_path, block_bytes):
+    lines = ["é" * (number % 7) for number in range(500)]
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "plain.jsonl").write_text("\n".join(lines), "utf-8")
+    (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    found = sorted(read_line_files(session, str(tmp_path)).collect())
+    for name in ("plain.jsonl", "packed.jsonl.gz"):
+        assert [(row.line_id, row.line) for row in found if row.file_name.endswith(name)] == list(enumerate(lines, 1))
+
+
 def files_of(table) -> list[Path]:
     return [Path(urlparse(name).path) for name in table.inputFiles()]
 

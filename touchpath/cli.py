@@ -12,10 +12,12 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpath import registry
+from touchpath.incremental import shards
 from touchpath.incremental.update import apply_new_loads
 from touchpath.plans import build
 from touchpath.session import start_session
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.json_lines import read_line_files
 from touchpath.sources.tables import small_table
 from touchpath.streaming.streams import STREAMS
 
@@ -41,6 +43,13 @@ def retest(spark: SparkSession, target: str) -> DataFrame:
     return build.findings(warehouse)
 
 
+def load(spark: SparkSession, files: str, target: str) -> DataFrame:
+    """Load the new lines of a folder of JSON-lines files, and count all lines so far by their status."""
+    warehouse = Warehouse(spark, target)
+    shards.load_lines(warehouse, read_line_files(spark, files))
+    return shards.load_report(warehouse).groupBy("status").count()
+
+
 def follow(spark: SparkSession, stream: str, landing: str, target: str, every_seconds: int = 0) -> DataFrame:
     """Run a stream on the Parquet files in a landing folder: until it has caught up, or for good at an interval."""
     warehouse = Warehouse(spark, target)
@@ -88,7 +97,7 @@ def parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     root = argparse.ArgumentParser(prog="touchpath", description="Marketing attribution jobs on Spark.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*registry.all_jobs().values(), resume, update, retest, follow, unlisted):
+    for job in (*registry.all_jobs().values(), resume, update, retest, load, follow, unlisted):
         _add_command(commands, job.__name__, job)
     return root
 

@@ -48,54 +48,86 @@ def _invoices(span: Span, within: timedelta | None = None) -> Append:
 
 
 def feature_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read campaign, plan and seats out of the JSON features of each delivered activity."""
+    """Read campaign, plan and seats out of the JSON features of each delivered activity.
+
+    It gives analysts typed columns. A bag that isn't one well-formed object is marked unreadable, and a
+    missing or unsuitable feature is null.
+    """
     feed = read_table(spark, data_dir, "activity_feed").select("activity_id", "activity", "feature_json")
     return unpack_features(feed.distinct(), texts=["campaign", "plan"], integers=["seats"])
 
 
 def temporal_first_last_ever(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each booked demo the customer's very first and very last e-mail click."""
+    """Give each booked demo the customer's very first and very last e-mail click.
+
+    The clicks may lie on either side of the demo, so they show how long the customer has engaged with
+    e-mail.
+    """
     clicks = Append("email_clicked", Span.EVER, _first_and_last())
     return temporal_join(_feed(spark, data_dir), "demo_booked", [clicks])
 
 
 def temporal_first_last_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each won deal the first and the last demo that the customer booked before it."""
+    """Give each won deal the first and the last demo that the customer booked before it.
+
+    It measures the length of the sales cycle. A demo at the deal's own instant doesn't count.
+    """
     demos = Append("demo_booked", Span.BEFORE, _first_and_last())
     return temporal_join(_feed(spark, data_dir), "deal_won", [demos])
 
 
 def temporal_first_last_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each e-mail click the next and the last demo that the customer booked after it."""
+    """Give each e-mail click the next and the last demo that the customer booked after it.
+
+    It shows whether and how soon clicks lead to demos. A demo at the click's own instant doesn't count.
+    """
     demos = Append("demo_booked", Span.AFTER, _first_and_last())
     return temporal_join(_feed(spark, data_dir), "email_clicked", [demos])
 
 
 def temporal_first_last_in_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each opened e-mail the first and last click until the customer opens the next one."""
+    """Give each opened e-mail the first and last click until the customer opens the next one.
+
+    So every click belongs to one e-mail at most. A click at the very instant of the next opening still
+    belongs to the earlier one.
+    """
     clicks = Append("email_clicked", Span.IN_BETWEEN, _first_and_last())
     return temporal_join(_feed(spark, data_dir), "email_opened", [clicks])
 
 
 def temporal_aggregate_all_ever(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trial the number and value of all invoices that the customer has paid."""
+    """Give each trial the number and value of all invoices that the customer has paid.
+
+    It sets trials against lifetime value. An invoice without an amount is counted, but adds nothing.
+    """
     return temporal_join(_feed(spark, data_dir), "trial_started", [_invoices(Span.EVER)])
 
 
 def temporal_aggregate_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each support ticket what the customer had paid before opening it."""
+    """Give each support ticket what the customer had paid before opening it.
+
+    It tells support how much the customer was worth at the time. An invoice at the ticket's own instant
+    doesn't count.
+    """
     return temporal_join(_feed(spark, data_dir), "ticket_opened", [_invoices(Span.BEFORE)])
 
 
 def temporal_aggregate_after(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Give each e-mail click what the customer paid in the weeks that followed it."""
+    """Give each e-mail click what the customer paid in the weeks that followed it.
+
+    A fixed span makes old and new clicks comparable. It starts just after the click and ends ``within``
+    later, that instant included. One invoice may count for many clicks.
+    """
     return temporal_join(_feed(spark, data_dir), "email_clicked", [_invoices(Span.AFTER, within)])
 
 
 def temporal_aggregate_in_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each booked demo what the customer paid from then until the next demo."""
+    """Give each booked demo what the customer paid from then until the next demo.
+
+    So every invoice counts for one demo at most. The last demo takes all later invoices.
+    """
     return temporal_join(_feed(spark, data_dir), "demo_booked", [_invoices(Span.IN_BETWEEN)])
 
 
@@ -105,7 +137,11 @@ def temporal_dataset(
     primary: str = FORM_SUBMITTED.activity,
     appends: Sequence[Append] | None = None,
 ) -> DataFrame:
-    """Build one wide row per conversion from the web, e-mail, sales and billing activities around it."""
+    """Build one wide row per conversion from the web, e-mail, sales and billing activities around it.
+
+    It is the starting table for questions about what precedes and follows a conversion. Any ``primary``
+    activity and any ``appends`` can be asked for; appends add columns, never rows.
+    """
     appends = appends or [
         Append(SESSION_STARTED.activity, Span.BEFORE, {"sessions_before": count()}),
         Append("webinar_attended", Span.BEFORE, {"first_webinar_at": smallest("ts")}),

@@ -21,15 +21,20 @@ from touchpath.plans import build, catalog
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.arrivals import Arrivals
 from touchpath.sources.export import export_location, is_intraday
+from touchpath.sources.sizes import on_all_cores
 from touchpath.sources.tables import read_table
 
 DEFAULT_CUTOFF = utc(2024, 4, 1)
 
 
 def load_export_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load JSON lines into typed date shards, quarantine the bad ones, and report on every line."""
+    """Load JSON lines into typed date shards, quarantine the bad ones, and report on every line.
+
+    One broken line must not cost a whole delivery. A line needs to be one JSON object with a time, a real
+    date and a name; its ``status`` names the first thing it lacks. A rerun skips known lines.
+    """
     warehouse = Warehouse(spark, target)
-    shards.load_lines(warehouse, read_table(spark, data_dir, "export_lines"))
+    shards.load_lines(warehouse, on_all_cores(read_table(spark, data_dir, "export_lines"), "line_id"))
     return shards.load_report(warehouse)
 
 
@@ -70,7 +75,11 @@ def identity_anon_upsert(
     target: str | None = None,
     cutoffs: Sequence[datetime] = (utc(2024, 3, 1), DEFAULT_CUTOFF),
 ) -> DataFrame:
-    """Merge load after load into the stored visitors, and show which load added and last changed each."""
+    """Merge load after load into the stored visitors, and show which load added and last changed each.
+
+    It keeps the spine current without reading old loads again. A late event can move ``first_seen_at``
+    back, while events within a visitor's known span change nothing.
+    """
     warehouse = Warehouse(spark, target)
     loads = Loads(warehouse, merges.VISITORS, [Arrivals(staging_input(spark, data_dir))])
     for place, cutoff in enumerate([*cutoffs, None], start=1):
@@ -82,7 +91,11 @@ def identity_anon_upsert(
 def activity_stream_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge the latest load into the stored activities, and show what it inserted, updated and deleted."""
+    """Merge the latest load into the stored activities, and show what it inserted, updated and deleted.
+
+    Late events upset more than their own rows: an earlier start replaces a session's activity, and later
+    ones are renumbered. There is a row per activity of the old or the new state.
+    """
     warehouse = Warehouse(spark, target)
     loads = Loads(warehouse, merges.ACTIVITIES, [Arrivals(staging_input(spark, data_dir))])
     loads.apply_next(merges.merge_activities, before=cutoff)
@@ -96,7 +109,11 @@ def activity_stream_upsert(
 def identity_stitch_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge new cookies and links into the stitched identities, and show which were absorbed by others."""
+    """Merge new cookies and links into the stitched identities, and show which were absorbed by others.
+
+    One new link can join two people, and systems that hold the old id need to know. There is a row per
+    cookie, marked new, relabelled or unchanged.
+    """
     warehouse = Warehouse(spark, target)
     links = Arrivals(read_table(spark, data_dir, "cookie_links"), "linked_at")
     loads = Loads(warehouse, merges.STITCHED_COOKIES, [Arrivals(raw_events(spark, data_dir)), links])
@@ -125,5 +142,9 @@ def incremental_build(
 def attribution_late_data_impact(
     spark: SparkSession, data_dir: str, grace: timedelta = timedelta(hours=48)
 ) -> DataFrame:
-    """List the conversions whose last-touch credit changes once the late events are in."""
+    """List the conversions whose last-touch credit changes once the late events are in.
+
+    It tells how far a report made after ``grace`` can be trusted. A conversion is 'added' if it had no
+    credit by then, and 'moved' if its session or channel changed.
+    """
     return late_data.restated_last_touch(staging_input(spark, data_dir), grace)

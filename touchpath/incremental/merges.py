@@ -97,7 +97,7 @@ def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None
         return
     absorbed = connected_components(_between_groups(links, warehouse))
     members = warehouse.read(LINK_GROUPS, matching=absorbed.selectExpr("node as root"))
-    followers = salted_join(reusable(members), absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
+    followers = salted_join(members, absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
     moved = materialize(absorbed.union(followers))
     change.upsert(LINK_GROUPS, moved, ["node"])
 

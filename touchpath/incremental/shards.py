@@ -11,9 +11,8 @@ from touchpath.models.staging import stage_events
 from touchpath.sinks.stored_table import by_day
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import in_shard_days, is_intraday, shard_day
-from touchpath.sources.json_lines import LOADED, loaded_events, parse_lines, refused_lines
+from touchpath.sources.json_lines import LINE_KEY, LOADED, loaded_events, parse_lines, refused_lines
 from touchpath.sources.scratch import materialize, scratch_scope
-from touchpath.sources.sizes import on_all_cores
 
 EXPORT_EVENTS = "export.events"
 REFUSED_LINES = "quarantine.export_lines"
@@ -25,15 +24,14 @@ SHARD_LEDGER = "export.delivered_shards"
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store new JSON lines as typed events, one shard per date, and quarantine those that can't be loaded.
 
-    Lines whose ``line_id`` is already in either table are skipped before they are parsed.
+    Lines whose file and id are already in either table are skipped before they are parsed.
     """
-    lines = on_all_cores(lines, "line_id")
     with scratch_scope(warehouse.spark), warehouse.change() as change:
         if EXPORT_EVENTS in warehouse:
-            ids = lines.select("line_id")
-            loaded, refused = (warehouse.read(name, ids).select("line_id") for name in (EXPORT_EVENTS, REFUSED_LINES))
+            ids = lines.select(*LINE_KEY)
+            loaded, refused = (warehouse.read(name, ids).select(*LINE_KEY) for name in (EXPORT_EVENTS, REFUSED_LINES))
             # Stored, the known ids have a size. They are usually few, and then the text is never shuffled.
-            lines = lines.join(materialize(loaded.union(refused)), "line_id", "left_anti")
+            lines = lines.join(materialize(loaded.union(refused)), LINE_KEY, "left_anti")
         parsed = materialize(parse_lines(lines))
         change.append(EXPORT_EVENTS, by_day(loaded_events(parsed), "event_date"), "event_date")
         change.append(REFUSED_LINES, refused_lines(parsed))

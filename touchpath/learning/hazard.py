@@ -30,6 +30,7 @@ PRIOR_TOUCHES = 10.0
 
 
 def _kind(mediums: list[str], touched_at: str) -> Column:
+    """The index of a touch's strength."""
     age = micros_between(touched_at, "last_touch_at")
     return medium_index(mediums) * BANDS + sum((age > days * micros(DAY)).cast("int") for days in AGE_LIMITS)
 
@@ -73,7 +74,7 @@ class HazardModel:
         return cls(mediums, strengths)
 
     def credit(self, journeys: Journeys) -> DataFrame:
-        """Share each conversion among all its touches in proportion to their strengths."""
+        """Share each conversion by strength among all its touches, also those before an earlier conversion."""
         return attribution.proportional(journeys, F.expr(_array(self.strengths))[_kind(self.mediums, "activity_at")])
 
 

@@ -20,35 +20,59 @@ DEFAULT_TRAINING_END = utc(2024, 4, 1)
 def attribution_confidence_intervals(
     spark: SparkSession, data_dir: str, resamples: int = 400, confidence: float = 0.95
 ) -> DataFrame:
-    """Put an interval on each medium's share of the linear credit by resampling whole customers."""
+    """Put an interval on each medium's share of the linear credit by resampling whole customers.
+
+    It tells real differences between mediums from noise. The draws come from hashes, so a rerun gives the
+    same intervals.
+    """
     return bootstrap.share_intervals(read_journeys(spark, data_dir, "medium"), resamples, confidence)
 
 
 def attribution_markov(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each medium by how much less often journeys would convert without it."""
+    """Credit each medium by how much less often journeys would convert without it.
+
+    Unlike a fixed rule, this also learns from the journeys that never converted. There is a row per medium.
+    A journey starts anew after each session that closed a conversion.
+    """
     return markov.removal_effects(read_journeys(spark, data_dir, "medium"))
 
 
 def attribution_shapley(spark: SparkSession, data_dir: str, leaders: int = 8) -> DataFrame:
-    """Credit each leading medium with what it adds, on average, to the conversion rate of other mediums."""
+    """Credit each leading medium with what it adds, on average, to the conversion rate of other mediums.
+
+    This is its Shapley value, which may be negative. The ``leaders`` with the most sessions play by name,
+    and all others together as '(other)'. The values add up to the overall conversion rate.
+    """
     return shapley.shapley_values(read_journeys(spark, data_dir, "medium"), leaders)
 
 
 def attribution_data_driven(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from converting and other journeys what each kind of touch is worth, and share credit by that."""
+    """Learn from converting and other journeys what each kind of touch is worth, and share credit by that.
+
+    A touch's worth depends on its medium and its age. The result has the shape of the rule-based models: a
+    row per conversion and touch, with weights that add up to 1.
+    """
     journeys = read_journeys(spark, data_dir).identified().stored()
     return HazardModel.fit(journeys).credit(journeys)
 
 
 def channel_lift_model(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:
-    """Learn how having seen each medium changes the log odds that a session converts."""
+    """Learn how having seen each medium changes the log odds that a session converts.
+
+    A joint fit separates mediums that are often seen together. There is a row per medium, and ``penalty``
+    draws the rare ones towards no effect.
+    """
     return lift.medium_lift(staged_events(spark, data_dir), penalty)
 
 
 def conversion_propensity(
     spark: SparkSession, data_dir: str, target: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
-    """Learn from earlier sessions which ones convert, save the model, and score the later sessions."""
+    """Learn from earlier sessions which ones convert, save the model, and score the later sessions.
+
+    A score uses only what is known when a session starts, so the site could act on it. Sessions from
+    ``training_end`` on are held out, and come with their real outcome.
+    """
     sessions = materialize(propensity.session_features(staged_events(spark, data_dir)))
     warehouse = Warehouse(spark, target)
     propensity.save(propensity.train(sessions, training_end), warehouse)
@@ -56,11 +80,19 @@ def conversion_propensity(
 
 
 def visitor_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Cluster visitors by their sessions, conversions, downloads and days of activity."""
+    """Cluster visitors by their sessions, conversions, downloads and days of activity.
+
+    Segments let campaigns address passers-by and regulars differently. There is a row per known visitor.
+    The segments' numbers carry no meaning.
+    """
     return segments.assign_segments(segments.engagement(staged_events(spark, data_dir)), count)
 
 
 def identity_probabilistic_match(spark: SparkSession, data_dir: str, min_probability: float = 0.01) -> DataFrame:
-    """Learn what linked cookies have in common, and propose further pairs that look like one person."""
+    """Learn what linked cookies have in common, and propose further pairs that look like one person.
+
+    It finds people who never signed in. A cookie gets at most one proposal, its likeliest earlier partner,
+    with the shared traits and a probability. Common traits say little, so expect low probabilities.
+    """
     profiles = matching.cookie_profiles(raw_events(spark, data_dir), stitched_identities(spark, data_dir))
     return matching.propose_links(profiles, min_probability)

@@ -11,12 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpath.functions.times import utc
-from touchpath.models import activity, attribution, identity, marts, stitching
+from touchpath.models import activity, attribution, identity, marts, staging, stitching
 from touchpath.models.inputs import (
     read_crm,
     read_journeys,
     read_spine,
     staged_events,
+    staging_input,
     stitched_identities,
     stitched_journeys,
 )
@@ -31,14 +32,23 @@ DEFAULT_MATCH_TIME = utc(2024, 5, 6)
 STITCHED_IDENTITIES = "identity.identity_stitch"
 
 
-def stage_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Keep the five marketing events, flatten their parameters and settle each one's traffic source."""
+def stage_events(spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Keep the five marketing events, flatten their parameters and settle each one's traffic source.
+
+    Everything downstream reads this one flat table instead of the nested export. It has a row per raw event
+    of any shard, repeats included. With ``strict``, an invalid date or a repeated parameter fails the job.
+    """
     with publishing(spark, target) as warehouse:
-        return catalog.STAGED_EVENTS.publish(warehouse, staged_events(spark, data_dir))
+        events = staging.stage_events(staging_input(spark, data_dir), strict=strict)
+        return catalog.STAGED_EVENTS.publish(warehouse, events)
 
 
 def identity_anon(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """List every cookie as a visitor, with the times it was first and last seen."""
+    """List every cookie as a visitor, with the times it was first and last seen.
+
+    This is the spine of the user mart. Only staged events count, and those without a cookie share one null
+    row, which the data tests then report.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.ANON.publish(warehouse, read_spine(spark, data_dir))
 
@@ -46,7 +56,11 @@ def identity_anon(spark: SparkSession, data_dir: str, target: str | None = None)
 def identity_person(
     spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
 ) -> DataFrame:
-    """Match visitors with CRM contacts through the e-mail addresses they typed into forms."""
+    """Match visitors with CRM contacts through the e-mail addresses they typed into forms.
+
+    It lets sales see what a known lead did on the site. There is a row per contact and visitor with a
+    common address, ignoring case and outer spaces, so either may have several.
+    """
     with publishing(spark, target) as warehouse:
         people = identity.resolve_people(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
         return catalog.PERSON.publish(warehouse, people)
@@ -55,74 +69,120 @@ def identity_person(
 def identity_account(
     spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
 ) -> DataFrame:
-    """Name the company account of each contact that a visitor was matched with."""
+    """Name the company account of each contact that a visitor was matched with.
+
+    Companies buy as a whole, so reports need this grain too. There is a row per matched contact whose
+    account the CRM knows.
+    """
     with publishing(spark, target) as warehouse:
         accounts = identity.resolve_accounts(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
         return catalog.ACCOUNT.publish(warehouse, accounts)
 
 
 def identity_stitch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Give all cookies that links or sign-ins connect one identity, named after the smallest of them."""
+    """Give all cookies that links or sign-ins connect one identity, named after the smallest of them.
+
+    Without this, each new device or renewed cookie looks like a new visitor. There is a row per cookie with
+    staged events. Chains of any length count, also through cookies without events.
+    """
     with publishing(spark, target) as warehouse:
         return warehouse.publish(STITCHED_IDENTITIES, stitching.with_group_size(stitched_identities(spark, data_dir)))
 
 
 def activity_session_started(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Make one touchpoint activity of each session's earliest start."""
+    """Make one touchpoint activity of each session's earliest start.
+
+    These are the touches that attribution gives credit to. Starts without a cookie can't be told apart, and
+    form a single session.
+    """
     with publishing(spark, target) as warehouse:
         sessions = activity.activity_stream(staged_events(spark, data_dir), [activity.SESSION_STARTED])
         return catalog.SESSIONS.publish(warehouse, sessions)
 
 
 def activity_form_submitted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Make one conversion activity of each form submit, however often its tag fired."""
+    """Make one conversion activity of each form submit, however often its tag fired.
+
+    These are the conversions whose credit attribution shares out. Submits of one session at one instant
+    count once.
+    """
     with publishing(spark, target) as warehouse:
         conversions = activity.activity_stream(staged_events(spark, data_dir), [activity.FORM_SUBMITTED])
         return catalog.CONVERSIONS.publish(warehouse, conversions)
 
 
 def activity_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Put session starts and conversions in one ten-column table."""
+    """Put session starts and conversions in one ten-column table.
+
+    One shape for all activities lets any two be related by customer and time. A start and a submit of one
+    session and instant share an id, so the key is ``activity`` with ``activity_id``.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.STREAM.publish(warehouse, activity.activity_stream(staged_events(spark, data_dir)))
 
 
 def activity_stream_extended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the activity stream with form starts, leads and file downloads as well."""
+    """Build the activity stream with form starts, leads and file downloads as well.
+
+    They show the steps around a conversion. Each follows the rules of a submit, and is numbered on its own.
+    """
     return activity.activity_stream(staged_events(spark, data_dir), activity.ALL_FEEDERS)
 
 
 def activity_stream_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the activity stream with what the e-mail, sales, billing and support systems report."""
+    """Build the activity stream with what the e-mail, sales, billing and support systems report.
+
+    A customer's whole history is then in one table. Each delivered activity with a time and a name is taken
+    once, as it was sent.
+    """
     web = activity.activity_stream(staged_events(spark, data_dir))
     return activity.unite(web, activity.feed_activities(read_table(spark, data_dir, "activity_feed")))
 
 
 def activity_stream_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the activity stream with people as customers, numbered across all of their cookies."""
+    """Build the activity stream with people as customers, numbered across all of their cookies.
+
+    The cookie stays in ``anonymous_customer_id``. Any model that takes a stream can use this one to follow
+    people.
+    """
     return activity.activity_stream(staged_events(spark, data_dir), identities=stitched_identities(spark, data_dir))
 
 
 def attribution_first_touch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Credit each conversion to the customer's earliest session before it."""
+    """Credit each conversion to the customer's earliest session before it.
+
+    This favours the channels that make the site known. There is a row per conversion that has a touch.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.FIRST_TOUCH.publish(warehouse, attribution.first_touch(read_journeys(spark, data_dir)))
 
 
 def attribution_last_touch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Credit each conversion to the customer's latest session before it."""
+    """Credit each conversion to the customer's latest session before it.
+
+    This favours the channels that close. There is a row per conversion that has a touch; a session that
+    starts at the conversion's own instant is none.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.LAST_TOUCH.publish(warehouse, attribution.last_touch(read_journeys(spark, data_dir)))
 
 
 def attribution_linear(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Share each conversion equally among the customer's sessions before it."""
+    """Share each conversion equally among the customer's sessions before it.
+
+    This takes no view on which visit mattered. There is a row per conversion and touch, so a session earns
+    from every later conversion.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.LINEAR.publish(warehouse, attribution.linear(read_journeys(spark, data_dir)))
 
 
 def attribution_position_based(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Give 40% of each conversion to its first session, 40% to its last and 20% to those between."""
+    """Give 40% of each conversion to its first session, 40% to its last and 20% to those between.
+
+    This values opening and closing above reminding. There is a row per conversion and touch. A single touch
+    gets everything, and two get half each.
+    """
     with publishing(spark, target) as warehouse:
         return catalog.POSITION_BASED.publish(warehouse, attribution.position_based(read_journeys(spark, data_dir)))
 
@@ -130,72 +190,122 @@ def attribution_position_based(spark: SparkSession, data_dir: str, target: str |
 def attribution_lookback_window(
     spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Share each conversion equally among its recent sessions only."""
+    """Share each conversion equally among its recent sessions only.
+
+    It keeps long-forgotten visits from taking credit. A touch counts if it is at most ``lookback`` old, and
+    a conversion with no such touch has no row.
+    """
     return attribution.linear_within(read_journeys(spark, data_dir), lookback)
 
 
 def attribution_time_decay(spark: SparkSession, data_dir: str, half_life: timedelta = timedelta(days=7)) -> DataFrame:
-    """Share each conversion among its sessions so that older ones count for less."""
+    """Share each conversion among its sessions so that older ones count for less.
+
+    It suits short buying cycles. There is a row per conversion and touch, whose weight halves with every
+    ``half_life`` of age.
+    """
     return attribution.time_decay(read_journeys(spark, data_dir), half_life)
 
 
 def attribution_last_non_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each conversion to its latest session that some channel brought, if there is one."""
+    """Credit each conversion to its latest session that some channel brought, if there is one.
+
+    A visitor who types the address learnt it somewhere, so sessions with a null or direct source are passed
+    over unless there is no other.
+    """
     return attribution.last_non_direct(read_journeys(spark, data_dir))
 
 
 def attribution_since_previous_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each conversion equally among the sessions since the customer last converted."""
+    """Share each conversion equally among the sessions since the customer last converted.
+
+    For customers who convert repeatedly, it stops an early session from earning again each time. No session
+    has more than one row.
+    """
     return attribution.since_previous_conversion(read_journeys(spark, data_dir))
 
 
 def attribution_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each session's credit under the four standard models, as a compact base for any breakdown."""
+    """Total each session's credit under the four standard models, as a compact base for any breakdown.
+
+    There is a row per session, with zeros if no conversion followed. Sums over it equal those over the much
+    larger tables of touches.
+    """
     sessions = attribution.session_credit(read_journeys(spark, data_dir)).rows.where("is_session")
     credit = [f"{model} as {model}_conversions" for model in attribution.STANDARD_MODELS]
     return sessions.selectExpr("session_uid", "customer", "ts", *CAMPAIGN, "conversions_touched", *credit)
 
 
 def attribution_cross_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each conversion's first and last touch among all of the person's stitched cookies."""
+    """Find each conversion's first and last touch among all of the person's stitched cookies.
+
+    It restores journeys that began on one device and ended on another. There is a row per conversion that
+    has a touch, with their number.
+    """
     return attribution.across_cookies(stitched_journeys(spark, data_dir, "medium"))
 
 
 def analytics_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session mart: each session's channel and landing page, and its form starts, conversions, leads and downloads."""
+    """Session mart: each session's channel and landing page, and its form starts, conversions, leads and downloads.
+
+    There is a row per started session of a known cookie, for questions about single visits. Double fires
+    count once.
+    """
     return marts.session_mart(staged_events(spark, data_dir))
 
 
 def analytics_user(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """User mart: how often each visitor came and converted, and through which channels."""
+    """User mart: how often each visitor came and converted, and through which channels.
+
+    There is a row per cookie. The first and last touch columns skip unknown values, each on its own. The
+    conversion columns are the touches of the latest conversion that has any, as they are.
+    """
     with publishing(spark, target) as warehouse:
         mart = marts.user_mart(read_spine(spark, data_dir), read_journeys(spark, data_dir, "medium"))
         return catalog.USER_MART.publish(warehouse, mart)
 
 
 def analytics_user_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User mart with one row per stitched person."""
+    """User mart with one row per stitched person.
+
+    It counts people rather than browsers. Sessions and conversions add up to the same totals as per cookie.
+    """
     return marts.stitched_user_mart(stitched_identities(spark, data_dir), staged_events(spark, data_dir))
 
 
 def analytics_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User mart with one row per matched CRM contact, to send each lead's first and last channel back to the CRM."""
+    """User mart with one row per matched CRM contact, to send each lead's first and last channel back to the CRM.
+
+    A contact's figures cover all cookies that gave its address, so a shared cookie counts for each of its
+    contacts.
+    """
     return marts.person_mart(read_spine(spark, data_dir), staged_events(spark, data_dir), read_crm(spark, data_dir))
 
 
 def analytics_marketing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Channel mart: sessions and conversions, beside credit and converters under the four standard models."""
+    """Channel mart: sessions and conversions, beside credit and converters under the four standard models.
+
+    It shows how much a channel's standing depends on the rule. There is a row per source and medium that
+    started a session. ``total_conversions`` goes by a conversion's own channel, and credit by its touches.
+    """
     with publishing(spark, target) as warehouse:
         totals = marts.channel_totals(read_journeys(spark, data_dir, "medium"))
         return catalog.CHANNEL_MART.publish(warehouse, marts.channel_mart(totals))
 
 
 def analytics_marketing_direct_folded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel mart in which a missing source or medium counts as direct traffic."""
+    """Channel mart in which a missing source or medium counts as direct traffic.
+
+    Marketers read the two as the same thing. They are merged before counting, so a customer with both is
+    one converter.
+    """
     activities = activity.distinct_activities(staged_events(spark, data_dir), through="medium")
     return marts.channel_mart(marts.channel_totals(Journeys.from_activities(marts.fold_direct(activities))))
 
 
 def analytics_marketing_stitched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel mart in which credit follows people across their cookies, and converters are people."""
+    """Channel mart in which credit follows people across their cookies, and converters are people.
+
+    Set beside the mart per cookie, it shows which channels lose credit when visitors change devices.
+    """
     return marts.channel_mart(marts.channel_totals(stitched_journeys(spark, data_dir, "medium")))

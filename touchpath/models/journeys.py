@@ -23,6 +23,9 @@ CAMPAIGN = (*CHANNEL, "campaign")
 
 IS_ATTRIBUTED = "not is_session and customer is not null and step > 0"
 
+# Whose row it is matters only up to the last conversion. Grouped by this, all later rows merge before the shuffle.
+CONVERTER = "if(conversions_ahead > 0, customer, null) as customer"
+
 # What a conversion keeps of its first and last touch, as far as the journeys have these columns.
 _TOUCH_FIELDS = (*CAMPAIGN, "gclid", "anonymous_customer_id")
 

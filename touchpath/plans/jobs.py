@@ -27,18 +27,31 @@ def full_build(
     crm_dir: str | None = None,
     skip_downstream_of_failures: bool = False,
 ) -> DataFrame:
-    """Build, publish and test all thirteen models, and report each one's rows and failed tests."""
+    """Build, publish and test all thirteen models, and report each one's rows and failed tests.
+
+    Each layer goes to its own folder under ``target``, and each table replaces the last run's. Failed tests
+    stop nothing unless asked to. People and accounts stay empty unless ``crm_dir`` names a folder with the
+    CRM tables.
+    """
     options = {"crm_dir": crm_dir, "skip_downstream_of_failures": skip_downstream_of_failures}
     return build.report(_built(spark, data_dir, target, **options))
 
 
 def data_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the models and report the number of failures of each declared data test."""
+    """Build the models and report the number of failures of each declared data test.
+
+    The tests guard the keys that later joins rely on. There is a row per model, column and test, and a
+    failure doesn't stop the others.
+    """
     return build.findings(_built(spark, data_dir, target))
 
 
 def data_test_failures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the models and list every value that breaks a data test, to trace a failure to its rows."""
+    """Build the models and list every value that breaks a data test, to trace a failure to its rows.
+
+    There is a row per test and value, with how often the value occurs. ``Model.offending_rows`` has the
+    whole rows.
+    """
     warehouse = _built(spark, data_dir, target)
     found = [
         offending_values(warehouse.read(model.table), model.tests).select(F.lit(model.name).alias("model"), "*")

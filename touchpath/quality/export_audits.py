@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.functions.fingerprint import fingerprint
 from touchpath.functions.times import micros
 from touchpath.models.staging import IS_MARKETING_EVENT, TRAFFIC_FIELDS, staging_faults, traffic_tiers
 from touchpath.sources.export import arrival_delay, shard_day
@@ -21,9 +22,8 @@ def faulty_events(raw: DataFrame) -> DataFrame:
 def audit_shards(raw: DataFrame, late_after: timedelta) -> DataFrame:
     """Each shard's volume, repeats, late and misplaced rows, and time span.
 
-    Repeats are told by a SHA-256 of the whole event, so the shuffle moves 32 bytes of it.
+    Repeats are told by a fingerprint of the whole event, so the shuffle moves 16 bytes of it.
     """
-    content = F.to_json(F.struct(*EVENT.names))
     counted = {
         "row_count": F.lit(True),
         "staged_rows": F.expr(IS_MARKETING_EVENT),
@@ -31,7 +31,7 @@ def audit_shards(raw: DataFrame, late_after: timedelta) -> DataFrame:
         "late_rows": arrival_delay() > micros(late_after),
         "wrong_day_rows": F.col("event_date") != shard_day(),
     }
-    distinct = raw.groupBy("shard", "event_timestamp", F.unhex(F.sha2(content, 256))).agg(
+    distinct = raw.groupBy("shard", "event_timestamp", *map(F.expr, fingerprint(EVENT))).agg(
         *(F.count_if(condition).alias(name) for name, condition in counted.items())
     )
     row_count, *others = (F.sum(name).alias(name) for name in counted)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.models.attribution import STANDARD_MODELS, session_credit
-from touchpath.models.journeys import Journeys
+from touchpath.models.journeys import CONVERTER, Journeys
 
 CREDIT = tuple(f"{model}_conversions" for model in STANDARD_MODELS)
 
@@ -29,9 +29,9 @@ def sums(*columns: str) -> list[Column]:
 
 
 def per_customer(sessions: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Sessions and credit per customer and group, so that customers can then be counted as rows."""
+    """Sessions and credit per customer and group, so that converters can then be counted as rows."""
     credit = [F.expr(f"sum({model}) as {name}") for model, name in zip(STANDARD_MODELS, CREDIT)]
-    return sessions.groupBy("customer", *by).agg(F.count("*").alias("sessions"), *credit, *more)
+    return sessions.groupBy(F.expr(CONVERTER), *by).agg(F.count("*").alias("sessions"), *credit, *more)
 
 
 def converters() -> Column:

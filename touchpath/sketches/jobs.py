@@ -13,22 +13,38 @@ REACH_SKETCHES = "analytics.daily_reach_sketches"
 
 
 def approx_channel_reach(spark: SparkSession, data_dir: str, target: str | None = None, days: int = 28) -> DataFrame:
-    """Store a small sketch per day and channel, and estimate rolling reach from the sketches alone."""
+    """Store a small sketch per day and channel, and estimate rolling reach from the sketches alone.
+
+    Distinct counts of days can't be added up, but their sketches can be merged. There is a row per UTC day
+    and channel, for the visitors and converters of the last ``days``.
+    """
     stored = Warehouse(spark, target).publish(REACH_SKETCHES, audiences.daily_sketches(staged_events(spark, data_dir)))
     return audiences.rolling_reach(stored, days)
 
 
 def approx_medium_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many visitors any two mediums have in common."""
+    """Estimate how many visitors any two mediums have in common.
+
+    A large overlap means paying twice for one audience. There is a row for every two mediums, also if they
+    share nobody.
+    """
     return audiences.medium_overlap(staged_events(spark, data_dir))
 
 
 def approx_time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long customers take from their first touch to a conversion, per opening channel."""
+    """Estimate how long customers take from their first touch to a conversion, per opening channel.
+
+    It tells how long a lookback has to be. The 50th, 90th and 99th percentiles are estimates; the count and
+    the maximum are exact.
+    """
     return distributions.conversion_lags(attribution.first_touch(read_journeys(spark, data_dir)))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the visitors, pages and referrers that dominate the events, such as robots and faulty tags."""
+    """Find the visitors, pages and referrers that dominate the events, such as robots and faulty tags.
+
+    They should be known before they distort attribution. Every value with more than ``share`` of the staged
+    events is listed, with an estimate of its count.
+    """
     dimensions = ["user_pseudo_id", "page_location", "page_referrer"]
     return distributions.heavy_hitters(staged_events(spark, data_dir), dimensions, share)

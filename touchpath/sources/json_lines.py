@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpath.functions.json_text import with_typed_object
 from touchpath.functions.times import compact_date
 from touchpath.sources.schemas import EVENT
+from touchpath.sources.scratch import materialize
 
 LOADED = "loaded"
 
+LINE_KEY = ["line_id", "file_name"]
+
+
+def read_line_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``line`` of the text files under a folder, with its ``file_name`` and its number there as ``line_id``.
+
+    A large file is read in blocks by many tasks. A first pass counts each block's lines, so that the
+    numbers are the same however the file is cut, and no task needs a whole file.
+    """
+    lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path as file_name",
+        "_metadata.file_block_start as block",
+        "monotonically_increasing_id() as position",
+        "value as line",
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("size"))
+    shift = "sum(size) over (partition by file_name order by block) - last as shift"
+    shifts = materialize(blocks.selectExpr("file_name", "block", shift))
+    return lines.join(shifts, ["file_name", "block"]).selectExpr("position + shift as line_id", "file_name", "line")
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``line_id``, ``file_name``, ``status`` and the event's typed, nested fields.

@@ -41,42 +41,66 @@ def _replayed(name: str, spark: SparkSession, data_dir: str, target: str | None,
 def stream_export_staging(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stage the marketing events of arriving JSON lines, each line exactly once."""
+    """Stage the marketing events of arriving JSON lines, each line exactly once.
+
+    The staged table is divided by event date. A line that can't be loaded goes to a quarantine and never
+    stops the stream.
+    """
     return _replayed("export_staging", spark, data_dir, target, batches)
 
 
 def stream_activity_feeders(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Turn arriving events into sessions and conversions, without repeats across batches."""
+    """Turn arriving events into sessions and conversions, without repeats across batches.
+
+    The table always equals the batch activities over all events so far, without their numbering. A late but
+    earlier start replaces the stored one.
+    """
     return _replayed("activity_feeders", spark, data_dir, target, batches)
 
 
 def stream_visitor_profiles(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep a live profile of every visitor."""
+    """Keep a live profile of every visitor.
+
+    It is for systems that react to a visitor between builds. A profile has the time span, the distinct
+    sessions and conversions, and the latest known source.
+    """
     return _replayed("visitor_profiles", spark, data_dir, target, batches)
 
 
 def stream_channel_hourly(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep live counts of session starts and form submits per channel and hour."""
+    """Keep live counts of session starts and form submits per channel and hour.
+
+    They show at once when a campaign starts or a tag breaks. Repeats count once even across batches, and a
+    late event corrects its UTC hour.
+    """
     return _replayed("channel_hourly", spark, data_dir, target, batches)
 
 
 def stream_last_touch(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Credit conversions to their last touch as they arrive, and correct that when a session comes late."""
+    """Credit conversions to their last touch as they arrive, and correct that when a session comes late.
+
+    The table always equals the batch model over all events so far. A conversion that arrives before its
+    touch gets its row when the touch does.
+    """
     return _replayed("last_touch", spark, data_dir, target, batches)
 
 
 def stream_gap_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, gap: timedelta = DEFAULT_GAP
 ) -> DataFrame:
-    """Group arriving events into visits by the pauses between them, whatever their session id."""
+    """Group arriving events into visits by the pauses between them, whatever their session id.
+
+    So events without a session id get a visit too. A pause of more than ``gap`` ends a visit, and a late
+    event can join two.
+    """
     return _replayed("gap_sessions", spark, data_dir, target, batches, gap=gap)
 
 
@@ -87,5 +111,9 @@ def stream_form_abandonment(
     batches: int = BATCHES,
     patience: timedelta = DEFAULT_PATIENCE,
 ) -> DataFrame:
-    """Keep a live list of the forms that visitors started and didn't submit in time."""
+    """Keep a live list of the forms that visitors started and didn't submit in time.
+
+    It is for reminders. A start is answered by the visitor's submit of that form within ``patience``, in
+    any session. A submit that arrives late withdraws the flag.
+    """
     return _replayed("form_abandonment", spark, data_dir, target, batches, patience=patience)

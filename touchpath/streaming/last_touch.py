@@ -36,7 +36,7 @@ def _merge(change: Change, batch: DataFrame) -> None:
 def _unsettled(change: Change, changed: DataFrame) -> DataFrame:
     """Each changed customer's activities from the earliest change on, and the one session before those."""
     since = reusable(changed.groupBy("customer").agg(F.min("ts").alias("since")))
-    history = reusable(change.read(HISTORY, matching=since.select("customer")))
+    history = change.read(HISTORY, matching=since.select("customer"))
     relevant = salted_join(history, since, ["customer"]).where(f"ts >= since or {IS_SESSION}")
     # Each recent activity is a group of its own. The older sessions form one, of which the latest stays.
     group = F.when(F.col("ts") >= F.col("since"), F.struct(*DISTINCT_KEY))
