@@ -18,6 +18,7 @@ from touchpath.learning.hazard import BANDS, HazardModel
 from touchpath.models.inputs import read_journeys
 from touchpath.models.journeys import Journeys
 from touchpath.models.staging import stage_events
+from touchpath.operators.sparse_inverse import MAX_DENSE_ROWS
 
 START, CONVERTED, LOST = ("start",), ("converted",), ("lost",)
 
@@ -72,6 +73,20 @@ def test_markov_gives_the_same_beyond_the_dense_limit(spark, hostile_dir):
     assert_same(markov.removal_effects(journeys, max_dense_states=0), markov.removal_effects(journeys))
 
 
+def test_markov_takes_a_long_tail_of_mediums(spark, tmp_path):
+    random, events = Random(7), []
+    for visitor in map(str, range(5000)):
+        mediums = [random.choice(["cpc", "email"]), f"typo {random.randrange(10_000)}"]
+        random.shuffle(mediums)
+        events += [made_up.start(visitor, step, step, medium=medium) for step, medium in enumerate(mediums)]
+        events += [made_up.submit(visitor, 9)] * (random.random() < 0.3)
+    journeys = read_journeys(spark, made_up.write_tables(tmp_path, web_events=events), "medium").stored()
+    effects = markov.removal_effects(journeys).toArrow()
+    assert len(effects) > MAX_DENSE_ROWS
+    in_memory = markov.removal_effects(journeys, max_dense_states=5000)
+    assert_same(effects.select(["medium", "probability_without"]), in_memory.select("medium", "probability_without"))
+
+
 def test_markov_without_conversions_credits_nothing(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, web_events=[made_up.start("v", 0, medium="converted")])
     assert rows(jobs.attribution_markov(spark, data_dir)) == [("converted", 1, 0.0, 0.0, 0.0, 0.0)]

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import groupby
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from touchpath.operators.ranges import range_join
 from touchpath.operators.ranking import with_rank
 from touchpath.operators.reach import sums_over_reach
 from touchpath.operators.skew import HotKeys, many_to_many_join, null_safe_join, salted_join
+from touchpath.operators.sparse_inverse import selected_inverse
 from touchpath.operators.timeline import SLICE, Timeline, count_so_far, earlier, following, later, overall
 from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from touchpath.sources.tables import small_table
@@ -169,6 +171,19 @@ def test_first_per_key_puts_nulls_last_and_keeps_a_row_together(spark):
     assert rows(first_per_key(table, ["key"], ["one", "other"])) == [(None, "z", "y"), ("k", None, None)]
 
 
+def test_selected_entries_equal_those_of_the_dense_inverse(any_spark):
+    random, matrix = Random(6), np.zeros((150, 150))
+    for row in range(150):
+        for col in (random.randrange(4), random.randrange(150)):
+            matrix[row, col] -= random.random()
+        matrix[random.randrange(4), row] -= random.random()
+    matrix += np.diag(0.1 - matrix.sum(axis=1))
+    entries = [(int(row), int(col), matrix[row, col]) for row, col in zip(*matrix.nonzero())] + [(77, 99, 0.0)]
+    found = rows(selected_inverse(small_table(any_spark, entries, "a int, b int, c double"), max_dense_rows=50))
+    assert {entry[:2] for entry in entries} <= {entry[:2] for entry in found}
+    assert [value for _, _, value in found] == pytest.approx(np.linalg.inv(matrix)[tuple(zip(*found))[:2]])
+
+
 def shuffled_chain(length: int) -> list[tuple]:
     vertices = Random(length).sample(range(length), length)
     return list(zip(vertices, vertices[1:]))

@@ -1,51 +1,49 @@
 """Attribution by removal effect in a first-order Markov chain over mediums.
 
-Spark reduces the journeys to counts of moves. All removal effects then follow from one matrix N, the
-expected visits to each medium from each other. A journey that reaches a medium converts with that
-medium's own chance, so removing it costs (chance of reaching it) * (chance of converting from it).
+Spark reduces the journeys to counts of moves. A journey that reaches a medium converts with that
+medium's own chance, so removing it costs (journeys that reach it) * (chance of converting from it).
+Both follow from the inverse G of one matrix, which has each medium's sessions on its diagonal, less
+the moves: the first is 1 / G[medium, medium], the second G[medium, converted]. So the chain is solved
+once, not once per medium.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.models.journeys import Journeys
-from touchpath.operators.skew import many_to_many_join, salted_join
+from touchpath.operators.sparse_inverse import MAX_DENSE_ROWS, selected_inverse
 from touchpath.operators.timeline import earlier
 from touchpath.sources.scratch import materialize, reusable
 from touchpath.sources.tables import small_table
 
-# Up to this many mediums the matrix takes at most 8 MB and is inverted directly.
-MAX_DENSE_STATES = 1_000
-NEGLIGIBLE = 1e-15
+# A session's state is the hash of its medium, which gives the null medium a key as well.
+CONVERTED = 0
 
 
 def count_moves(journeys: Journeys) -> DataFrame:
-    """``moves`` per ``origin`` and ``target``. A null origin is the start and a null target a conversion.
-
-    States are mediums as one-element JSON arrays, which gives the null medium a key as well. Moves
-    that end a journey without a conversion are implied by what is missing.
-    """
-    known = journeys.identified().with_columns(state="if(is_session, to_json(array(medium)), null)")
-    line = known.timeline.running(previous=earlier("max", "struct(ts, is_session, session_uid, state)"))
-    moves = line.rows.selectExpr("previous.state as origin", "state as target", "if(is_session, medium, null) medium")
-    real = moves.where("origin is not null or target is not null")
+    """``moves`` per ``origin`` and ``target`` state, with the target's ``medium``. A null origin is the start."""
+    line = journeys.identified().timeline.with_columns(target=f"if(is_session, xxhash64(medium), {CONVERTED})")
+    line = line.running(previous=earlier("max", "struct(ts, is_session, session_uid, target)"))
+    moves = line.rows.selectExpr(
+        f"nullif(previous.target, {CONVERTED}) as origin", "target", "if(is_session, medium, null) as medium"
+    )
+    real = moves.where(f"origin is not null or target != {CONVERTED}")
     return real.groupBy("origin", "target", "medium").agg(F.count("*").alias("moves"))
 
 
-def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_ROWS) -> DataFrame:
     """For each medium, how much the chance of converting falls without it, and its share of all such losses."""
     moves = materialize(count_moves(journeys))
-    states = materialize(_states(moves))
-    between = moves.where("origin is not null and target is not null").drop("medium")
-    solved = (_solve_dense if states.count() <= max_dense_states else _solve_distributed)(states, between)
-    figures = reusable(states.join(solved, "state").withColumn("loss", F.expr("visits / returns * converts")))
-    started, converted = figures.agg(F.sum("starts"), F.sum(F.col("starts") * F.col("converts"))).first()
+    totals = "sum(if(origin is null, moves, 0))", f"sum(if(target = {CONVERTED}, moves, 0))"
+    started, converted = moves.selectExpr(*totals).first()
+    entering = moves.where(f"target != {CONVERTED}").groupBy(F.col("target").alias("state"), "medium")
+    states = entering.agg(F.sum("moves").alias("sessions"))
+
     base = F.lit(converted / started if started else 0.0)
-    lost = F.least(F.lit(1.0), F.col("loss") / converted) if converted else F.lit(0.0)
-    effects = figures.select(
+    lost = F.least(F.lit(1.0), F.abs("loss") / converted) if converted else F.lit(0.0)
+    effects = reusable(states.join(_lost_conversions(moves, states, max_dense_states), "state")).select(
         "medium",
         "sessions",
         base.alias("base_probability"),
@@ -56,50 +54,12 @@ def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_STATES
     return effects.withColumn("credit_share", F.zeroifnull(F.try_divide("removal_effect", all_effects)))
 
 
-def _states(moves: DataFrame) -> DataFrame:
-    entering = "target, medium, moves, if(origin is null, moves, 0), 0L"
-    leaving = "origin, null, 0L, 0L, if(target is null, moves, 0)"
-    ends = moves.selectExpr(f"stack(2, {entering}, {leaving}) as (state, medium, sessions, starts, closes)")
-    counts = [F.sum(name).alias(name) for name in ("sessions", "starts", "closes")]
-    return ends.where("state is not null").groupBy("state").agg(F.max("medium").alias("medium"), *counts)
-
-
-def _solve_dense(states: DataFrame, between: DataFrame) -> DataFrame:
-    """Per state: its expected ``visits`` by all journeys, its ``returns`` to itself, and the chance it ``converts``."""
-    rows = states.collect()
-    place = {row.state: index for index, row in enumerate(rows)}
-    flow = np.diag([float(row.sessions) for row in rows])
-    for origin, target, moves in between.collect():
-        flow[place[origin], place[target]] -= moves
-    per_session = np.linalg.inv(flow)
-    expected = per_session * [row.sessions for row in rows]
-    visits, converts = [row.starts for row in rows] @ expected, per_session @ [row.closes for row in rows]
-    solved = zip(place, visits.tolist(), expected.diagonal().tolist(), converts.tolist())
-    return small_table(states.sparkSession, solved, "state string, visits double, returns double, converts double")
-
-
-def _solve_distributed(states: DataFrame, between: DataFrame) -> DataFrame:
-    """The same from N = (I + Q)(I + Q^2)(I + Q^4)..., where each pass doubles the length of walk covered."""
-    origins = states.selectExpr("state as origin", "sessions", "starts")
-    targets = states.selectExpr("state as target", "closes / sessions as closing")
-    power = salted_join(between, origins, ["origin"]).selectExpr("origin", "target", "moves / sessions as value")
-    expected = states.selectExpr("state as origin", "state as target", "1d as value")
-    while True:
-        power = materialize(power)
-        if power.agg(F.zeroifnull(F.sum("value"))).first()[0] < NEGLIGIBLE:
-            break
-        expected = materialize(_summed(expected.unionByName(_products(expected, power))))
-        power = _summed(_products(power, power))
-    inbound = salted_join(expected, origins, ["origin"]).groupBy(F.col("target").alias("state"))
-    outbound = salted_join(expected, targets, ["target"]).groupBy(F.col("origin").alias("state"))
-    reached = inbound.agg(F.expr("sum(starts * value) as visits"), F.expr("sum(if(origin = target, value, 0)) returns"))
-    return reached.join(outbound.agg(F.expr("sum(value * closing) as converts")), "state")
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = many_to_many_join(left.toDF("origin", "via", "first"), right.toDF("via", "target", "second"), ["via"])
-    return joined.selectExpr("origin", "target", "first * second as value")
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("origin", "target").agg(F.sum("value").alias("value"))
+def _lost_conversions(moves: DataFrame, states: DataFrame, max_dense_states: int) -> DataFrame:
+    """The ``loss`` in conversions if a ``state`` is removed."""
+    end = small_table(moves.sparkSession, [(CONVERTED, CONVERTED, 1)], "row long, col long, value long")
+    # The zero asks for a state's chance of converting even if it never closed a conversion itself.
+    own = states.selectExpr(f"stack(2, state, state, sessions, state, {CONVERTED}L, 0L)")
+    between = moves.where("origin is not null").selectExpr("origin", "target", "-moves")
+    inverse = selected_inverse(end.union(own).union(between), max_dense_states)
+    loss = F.expr(f"sum(if(col = {CONVERTED}, value, 0)) / sum(if(col = row, value, 0)) as loss")
+    return inverse.groupBy(F.col("row").alias("state")).agg(loss)

@@ -1,0 +1,111 @@
+"""Chosen entries of the inverse of a sparse matrix with a small core and a long tail.
+
+The whole inverse is dense, but its entries where the matrix has entries follow from each other
+(Takahashi, Fagan and Chen, 1973). Each pass eliminates, all at once, the rows that have fewer entries
+than any row they are connected with. Once the rest is small enough it is inverted directly, and the
+passes are undone in reverse. A matrix whose core is both dense and beyond that size takes many passes.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchpath.operators.skew import many_to_many_join, salted_join
+from touchpath.sources.scratch import materialize, reusable
+
+# A matrix of up to this many rows takes at most 72 MB, and is inverted in memory.
+MAX_DENSE_ROWS = 3_000
+
+
+def selected_inverse(entries: DataFrame, max_dense_rows: int = MAX_DENSE_ROWS) -> DataFrame:
+    """``row``, ``col`` and ``value`` of the inverse, at least wherever ``entries`` has a row, even a zero.
+
+    ``entries`` has those three columns in that order; values in one place add up. The matrix must need
+    no pivoting, as a diagonally dominant one doesn't.
+    """
+    matrix, passes = reusable(_with_mirror(entries)), []
+    while matrix.where("row = col").count() > max_dense_rows:
+        pivots = materialize(_pivots(matrix))
+        detours = materialize(_detours(matrix, pivots))
+        passes.append((pivots, detours))
+        rest = matrix
+        for side in ("row", "col"):
+            rest = salted_join(rest, pivots.selectExpr(f"row as {side}"), [side], "left_anti", skewed_like=matrix)
+        shortcuts = detours.selectExpr("row", "col", "-row_to_pivot * pivot_to_col * diagonal")
+        matrix = materialize(_with_mirror(rest.select("row", "col", "value").union(shortcuts)))
+    inverse = _dense_inverse(matrix)
+    for pivots, detours in reversed(passes):
+        inverse = materialize(inverse.union(_restored(inverse, pivots, detours)))
+    return inverse
+
+
+def _with_mirror(entries: DataFrame) -> DataFrame:
+    """One row per place and per its mirror image, with the ``value`` there and the ``mirrored`` one."""
+    both = "stack(2, row, col, double(value), 0d, col, row, 0d, double(value)) as (row, col, value, mirrored)"
+    places = entries.toDF("row", "col", "value").selectExpr(both).groupBy("row", "col")
+    return places.agg(F.sum("value").alias("value"), F.sum("mirrored").alias("mirrored"))
+
+
+def _pivots(matrix: DataFrame) -> DataFrame:
+    """The ``row`` and ``diagonal`` of the rows to eliminate, no two of which are connected."""
+    sizes = matrix.groupBy(F.col("row").alias("col")).count()
+    # The hash breaks ties at random, so that a chain loses a third of its rows in a pass.
+    rows = salted_join(matrix, sizes, ["col"]).groupBy("row").agg(
+        F.expr("min(struct(count, xxhash64(col), col)).col as sparsest"),
+        F.expr("sum(if(row = col, value, 0)) as diagonal"),
+    )
+    return rows.where("row = sparsest").drop("sparsest")
+
+
+def _detours(matrix: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each way from a ``row`` through a ``pivot`` to a ``col``, with its entries divided by the pivot's diagonal."""
+    legs = salted_join(matrix.where("row != col"), pivots, ["row"])
+
+    def leg(side: str, *more: str) -> DataFrame:
+        scaled = f"mirrored / diagonal as {side}_to_pivot", f"value / diagonal as pivot_to_{side}"
+        return legs.selectExpr("row as pivot", f"col as {side}", *scaled, *more)
+
+    return many_to_many_join(leg("row", "diagonal"), leg("col"), ["pivot"])
+
+
+def _restored(inverse: DataFrame, pivots: DataFrame, detours: DataFrame) -> DataFrame:
+    """The inverse's entries in the rows and columns of the pivots, from those among their neighbours."""
+    terms = salted_join(detours, inverse, ["row", "col"]).selectExpr(
+        """stack(3,
+            pivot, col, -pivot_to_row * value,
+            row, pivot, -value * col_to_pivot,
+            pivot, pivot, pivot_to_row * value * col_to_pivot
+        ) as (row, col, value)"""
+    )
+    return terms.union(pivots.selectExpr("row", "row", "1 / diagonal")).groupBy("row", "col").sum("value")
+
+
+def _dense_inverse(matrix: DataFrame) -> DataFrame:
+    places = matrix.select("row", "col", "value")
+    table = places.toArrow()
+    names = pc.unique(table["row"])
+    rows, columns = (pc.index_in(table[side], names).to_numpy() for side in ("row", "col"))
+    dense = np.zeros((len(names), len(names)))
+    dense[rows, columns] = table["value"].to_numpy()
+    inverse = table.set_column(2, "value", pa.array(_inverted(dense)[rows, columns]))
+    return matrix.sparkSession.createDataFrame(inverse, places.schema)
+
+
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by halves, from matrix products.
+
+    On a large matrix ``np.linalg.inv`` uses threads, and with some builds of OpenBLAS these deadlock
+    in a process that has forked, as this one has to start Spark.
+    """
+    half = len(matrix) // 2
+    if half < 32:
+        return np.linalg.inv(matrix)
+    top = _inverted(matrix[:half, :half])
+    right, left = top @ matrix[:half, half:], matrix[half:, :half] @ top
+    bottom = _inverted(matrix[half:, half:] - matrix[half:, :half] @ right)
+    corner = right @ bottom
+    return np.block([[top + corner @ left, -corner], [-bottom @ left, bottom]])
