@@ -181,7 +181,7 @@ def test_selected_entries_equal_those_of_the_dense_inverse(any_spark):
     entries = [(int(row), int(col), matrix[row, col]) for row, col in zip(*matrix.nonzero())] + [(77, 99, 0.0)]
     found = rows(selected_inverse(small_table(any_spark, entries, "a int, b int, c double"), max_dense_rows=50))
     assert {entry[:2] for entry in entries} <= {entry[:2] for entry in found}
-    assert [value for _, _, value in found] == pytest.approx(np.linalg.inv(matrix)[tuple(zip(*found))[:2]])
+    assert [value for _, _, value in found] == pytest.approx(np.linalg.pinv(matrix)[tuple(zip(*found))[:2]])
 
 
 def shuffled_chain(length: int) -> list[tuple]:

@@ -23,9 +23,6 @@ CAMPAIGN = (*CHANNEL, "campaign")
 
 IS_ATTRIBUTED = "not is_session and customer is not null and step > 0"
 
-# Whose row it is matters only up to the last conversion. Grouped by this, all later rows merge before the shuffle.
-CONVERTER = "if(conversions_ahead > 0, customer, null) as customer"
-
 # What a conversion keeps of its first and last touch, as far as the journeys have these columns.
 _TOUCH_FIELDS = (*CAMPAIGN, "gclid", "anonymous_customer_id")
 
@@ -105,6 +102,15 @@ class Journeys:
         """The conversions that have a touch, with their time as ``conversion_at`` and their number of ``touches``."""
         return self.timeline.rows.where(IS_ATTRIBUTED).withColumnsRenamed({"ts": "conversion_at", "step": "touches"})
 
+    @property
+    def converter(self) -> str:
+        """SQL for the ``customer`` to group credit by, which matters only up to the last conversion.
+
+        Sliced rows must be shuffled again for that, so all later ones are merged first under no customer.
+        Without slices the rows already lie together by customer, which any other expression would undo.
+        """
+        return "if(conversions_ahead > 0, customer, null) as customer" if self.timeline.hot else "customer"
+
     def identified(self) -> Journeys:
         """The journeys without the rows that have no customer."""
         return Journeys(self.timeline.where("customer is not null"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpath.models.activity import ALL_FEEDERS, IS_SESSION, distinct_activities
 from touchpath.models.attribution import DIRECT_SOURCE, NO_MEDIUM, STANDARD_MODELS, session_credit
 from touchpath.models.identity import Crm
-from touchpath.models.journeys import CAMPAIGN, CHANNEL, CONVERTER, IS_ATTRIBUTED, Journeys
+from touchpath.models.journeys import CAMPAIGN, CHANNEL, IS_ATTRIBUTED, Journeys
 from touchpath.operators.dedupe import first_per_key
 from touchpath.operators.skew import salted_join
 
@@ -98,7 +98,7 @@ def channel_totals(journeys: Journeys) -> DataFrame:
 
     Every figure is a sum over customers, so the totals of disjoint sets of customers add up.
     """
-    per_customer = session_credit(journeys).rows.groupBy(F.expr(CONVERTER), *CHANNEL).agg(
+    per_customer = session_credit(journeys).rows.groupBy(F.expr(journeys.converter), *CHANNEL).agg(
         F.expr("count_if(is_session) as total_sessions"),
         F.expr("count_if(not is_session) as total_conversions"),
         *(F.expr(f"sum({model}) as {model}_conversions") for model in STANDARD_MODELS),

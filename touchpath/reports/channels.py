@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpath.functions.times import utc_date
 from touchpath.models.activity import SESSION_STARTED, distinct_activities
 from touchpath.models.attribution import NO_MEDIUM, STANDARD_MODELS
-from touchpath.models.journeys import CHANNEL, CONVERTER, IS_ATTRIBUTED, Journeys
+from touchpath.models.journeys import CHANNEL, IS_ATTRIBUTED, Journeys
 from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import earlier, later
 from touchpath.reports.breakdown import CREDIT, credited_touches, per_customer, sums
@@ -27,7 +27,7 @@ def daily_trend(journeys: Journeys) -> DataFrame:
     rows = line.running(["day"], same_day=later("sum", "owed")).rows
     channel = [F.expr(f"if(is_session, {field}, null) as {field}") for field in CHANNEL]
     days = materialize(
-        rows.groupBy(F.expr(CONVERTER), "day", "is_session", *channel).agg(
+        rows.groupBy(F.expr(journeys.converter), "day", "is_session", *channel).agg(
             F.count("*").alias("sessions"), *sums("owed", "same_day")
         )
     )
