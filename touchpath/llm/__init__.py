@@ -7,3 +7,10 @@ All operators treat odd input alike, and each states what is special to it:
 - Only the columns that an operator names are read. Others may have any name, and filters pass them on untouched.
 - An empty table gives an empty result with the usual columns.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs inside tasks travels with them, so executors need NumPy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

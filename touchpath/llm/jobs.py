@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpath.llm import decontamination, exact_dedup
-from touchpath.llm.recipes import mix_plan
+from touchpath.llm import decontamination, exact_dedup, near_dedup, recipes, substring_dedup, warc
+from touchpath.llm.language_model import LanguageModel
 from touchpath.llm.tables import read_corpus
+from touchpath.llm.text import single_spaced
+from touchpath.sources.scratch import scratch_location
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Say how many words of each document a training mix takes, so that every source has its planned share."""
-    plan = mix_plan(read_corpus(spark, data_dir, "documents"), seed)
+    plan = recipes.mix_plan(read_corpus(spark, data_dir, "documents"), seed)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies")
 
 
@@ -38,3 +40,45 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each document the one that stays of all that differ from it in white space at most."""
     copies = exact_dedup.exact_copies(read_corpus(spark, data_dir, "documents"))
     return copies.withColumnRenamed("digest", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put documents in one class if their bags of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return near_dedup.near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in runs of 50 which an earlier document has, and digest the rest."""
+    cleaned = substring_dedup.remove_repeats(read_corpus(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how likely each text is under a model of the corpus, to tell ordinary prose from noise.
+
+    A seventh of the documents is ``held_out`` of training, and shows what the model gains over
+    ``base_score``, that of plain word counts.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """Grade every document from 0, junk, over 1, toxic, to 2, clean, and keep those that are probably clean."""
+    docs = read_corpus(spark, data_dir, "documents")
+    classifier = recipes.quality_classifier(docs, read_corpus(spark, data_dir, "labels"))
+    return classifier.grade(docs, recipes.CLEAN, min_probability)
+
+
+def page_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, each distinct payload once, and list what reading the archives back finds.
+
+    ``target`` must be a new folder. Without one, the archives last as long as the session.
+    """
+    folder = target or scratch_location(spark)
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return warc.archive_index(warc.read_archives(spark, folder))

@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchpath.llm import mixing
+from touchpath.llm.quality import QualityClassifier
+
+# The grades of a document: junk, well-formed but toxic, and clean.
+JUNK, TOXIC, CLEAN = range(3)
 
 # The sources take these weights in turn, and no document is repeated more often than this.
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 
 
+def ratings(labels: DataFrame) -> DataFrame:
+    """The raters' two labels as one ``grade``. It is null where a label that would decide it is."""
+    grade = f"case when quality = 0 then {JUNK} when quality = 1 then decode(toxic, 1, {TOXIC}, 0, {CLEAN}) end"
+    return labels.selectExpr("doc_id", f"{grade} as grade")
+
+
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """The classifier that has learnt the grades of the labelled documents."""
+    return QualityClassifier.fit(docs, ratings(labels))
+
+
 def mix_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The copies of each document in a mix that has as many words as the corpus."""
     sizes = mixing.document_sizes(docs)

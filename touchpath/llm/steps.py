@@ -30,19 +30,19 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= bound else keys
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``, with their columns as they are."""
-    return _filter_by_id(docs, chosen, "semi")
+def only(rows: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose id is in ``chosen``, with their columns as they are."""
+    return _filter_by_id(rows, chosen, key, "semi")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have a ``doc_id`` which is not in ``dropped``, with their columns as they are."""
-    return _filter_by_id(docs.where(F.col("doc_id").isNotNull()), dropped, "anti")
+def without(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows that have an id which is not in ``dropped``, with their columns as they are."""
+    return _filter_by_id(rows.where(F.col(key).isNotNull()), dropped, key, "anti")
 
 
-def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_few(listed.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+def _filter_by_id(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    ids = broadcast_if_few(listed.select(key))
+    return rows.join(ids, rows[key] == ids[key], how)
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
