@@ -52,7 +52,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, rule: Containment = Con
     texts = texts_of(docs)
     uses = materialize(_passages(items, rule))
     passages = materialize(uses.drop("item_id").dropDuplicates(["passage"]))
-    members = _shingles(passages, rule.shingle_words, "passage", "width", "shingles", "needed")
+    members = _shingles(passages, rule.shingle_words, "passage", "width", "shingles", "needed", "repeats")
     sightings = materialize(_sightings(texts, members, rule))
     candidates = materialize(_candidates(sightings, _prefixes(members, sightings), rule))
     verified = materialize(_verified(candidates, texts, passages, rule))
@@ -86,10 +86,14 @@ def _tokens(text: str) -> Column:
 
 
 def _passages(items: DataFrame, rule: Containment) -> DataFrame:
-    """Each item's passages, with the ``width`` and number of their ``shingles``, and how many are ``needed``."""
+    """Each item's passages, with the ``width`` and number of their ``shingles``, and how many are ``needed``.
+
+    One place of a document can stand for all ``repeats`` of a shingle.
+    """
     worded = items.where("item_id is not null").select("item_id", _tokens("text").alias("item"))
     length = F.least(F.size("item"), F.lit(rule.passage_words).cast("int"))
     runs = F.transform(F.sequence(F.lit(1), F.size("item") - length + 1), lambda start: F.slice("item", start, length))
+    each_shingle = "transform(sequence(1, shingles), i -> slice(words, i, width))"
     return (
         worded.where("size(item) > 0")
         .select("item_id", F.explode(runs).alias("words"))
@@ -97,6 +101,7 @@ def _passages(items: DataFrame, rule: Containment) -> DataFrame:
         .withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
         .withColumn("shingles", F.size("words") - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.col("shingles") * rule.threshold * (1 - 1e-12)).cast("int"))
+        .withColumn("repeats", F.expr(f"shingles - size(array_distinct({each_shingle}))"))
     )
 
 
@@ -124,12 +129,12 @@ def _prefixes(members: DataFrame, sightings: DataFrame) -> DataFrame:
     counted = salted_join(members, sightings.groupBy("shingle").count(), ["shingle"], "left")
     rarity = F.row_number().over(Window.partitionBy("passage").orderBy(F.asc_nulls_first("count"), "shingle", "place"))
     prefixes = counted.withColumn("rarity", rarity).where("rarity <= shingles - needed + 1 and count > 0")
-    return prefixes.selectExpr("shingle", "passage", "width", "shingles", "needed", "place as offset")
+    return prefixes.selectExpr("shingle", "passage", "width", "shingles", "needed", "repeats", "place as offset")
 
 
 def _candidates(sightings: DataFrame, prefixes: DataFrame, rule: Containment) -> DataFrame:
     """The windows that hold a prefix shingle near its place, in documents with enough shingles."""
-    met = salted_join(sightings, prefixes, ["shingle"]).where("n_words - width + 1 >= needed")
+    met = salted_join(sightings, prefixes, ["shingle"]).where("n_words - width + 1 >= needed - repeats")
     met = met.withColumn("length", F.expr("least(shingles + width - 1, n_words)"))
     first = F.expr(f"greatest(place - offset - {rule.drift}, place + width - length, 0)")
     last = F.expr(f"least(place - offset + {rule.drift}, place, n_words - length)")
