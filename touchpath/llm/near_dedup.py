@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from touchpath.llm.arrays import as_lists, mix, offsets, pieces
 from touchpath.llm.bag_minhash import Bags, band_keys
-from touchpath.llm.steps import only, stage, without
+from touchpath.llm.steps import are_few, only, stage, without
 from touchpath.llm.text import texts_of
 from touchpath.operators.components import connected_components
 from touchpath.operators.skew import salted_join
@@ -34,6 +34,9 @@ from touchpath.sources.scratch import materialize
 # A tile compares two blocks. A document of up to this many shingles takes one place in a block, a longer one more.
 SHINGLES_PER_PLACE = 1_000
 
+# A group with more blocks of strays than this gets a new leader before its tiles are formed.
+CROWDED_BLOCKS = 16
+
 # The overlap of two blocks is summed over dense matrices of at most this many shingles.
 MATRIX_COLUMNS = 4_096
 
@@ -77,22 +80,23 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document that is not the first of its class."""
     sketches = materialize(_sketches(texts, similarity))
     twins = sketches.groupBy("bag").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
-    twins = salted_join(sketches.select("bag", "doc_id"), twins.where("rows > 1"), ["bag"])
+    twins = salted_join(sketches.select("bag", "doc_id"), materialize(twins.where("rows > 1")), ["bag"])
     classes = materialize(twins.where("doc_id != class_id").select("doc_id", "class_id"))
     members = stage(_groups(without(sketches, classes)))
-    bags = stage(_bags(only(texts, members.selectExpr("stack(2, group, doc_id) as doc_id").distinct()), similarity))
+    bags = stage(_bags(only(texts, members.selectExpr("stack(2, group, doc_id) as doc_id")), similarity))
 
-    led, strays_before = members.withColumn("leader", F.col("group")), float("inf")
+    led = members.selectExpr("group", "doc_id", "doc_id as class_id", "group as leader", "group as leader_class")
+    strays_before = float("inf")
     while True:
         classes = _merged(classes, _links_to_leaders(led, bags, similarity))
-        members = _unsettled(_with_class(led.drop("leader"), classes))
-        members = _unsettled(_able_to_link(members, bags, similarity))
+        members = _unsettled(_with_class(led.select("group", "doc_id"), classes))
+        members = materialize(_able_to_link(members, bags, similarity))
         blocks = materialize(_blocks(members, similarity))
         strays = blocks.agg(F.max("stray_blocks")).first()[0]
         if strays is None:
             return classes
         # A leader that was unlike its group leaves a crowd behind, which a more typical one may still settle.
-        if strays <= 2 or strays > 0.75 * strays_before:
+        if strays <= CROWDED_BLOCKS or strays > 0.75 * strays_before:
             return _merged(classes, _links_in_tiles(members, blocks, bags, similarity))
         led, strays_before = _led_by_most_typical(members), strays
 
@@ -101,7 +105,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, a 128-bit digest of its ``bag``, and the keys of its ``bands``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=2**19):
             bags = Bags.of_shingles(piece["text"], similarity.shingle_words)
             keys = band_keys(bags.signatures(similarity.bands * similarity.slots_per_band), similarity.bands)
             units, firsts = bags.units(), offsets(bags.sizes)[:-1]
@@ -129,21 +133,28 @@ def _groups(sketches: DataFrame) -> DataFrame:
     """The other members of every bucket. Buckets with the same first document are one ``group``, named by it."""
     entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("group"), F.count("*").alias("rows"))
-    members = salted_join(entries, stage(buckets.where("rows > 1")), ["bucket"])
+    buckets = stage(buckets.where("rows > 1"))
+    if are_few(buckets):
+        entries = materialize(entries.join(F.broadcast(buckets.select("bucket")), "bucket", "semi"))
+    members = salted_join(entries, buckets, ["bucket"])
     return members.where("doc_id != group").select("group", "doc_id").distinct()
 
 
 def _links_to_leaders(led: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    followers = led.select("leader", "doc_id").join(bags, "doc_id")
-    leaders = only(bags, led.selectExpr("leader as doc_id").distinct()).toDF("leader", "leader_units", "leader_size")
+    """Links between the class of each member and that of its leader, where the two documents are close."""
+    followers = only(bags, led).join(led, "doc_id")
+    leaders = only(bags, led.selectExpr("leader as doc_id")).toDF("leader", "leader_units", "leader_size")
     pairs = salted_join(followers, leaders, ["leader"], skewed_like=led, spread_by=["doc_id"])
     overlap = F.size(F.array_intersect("units", "leader_units"))
     close = overlap * (1 + similarity.least) >= (F.col("size") + F.col("leader_size")) * similarity.least
-    return stage(pairs.where(close).select("doc_id", "leader"))
+    return stage(pairs.where(close).select("class_id", "leader_class"))
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(classes.union(links)).toDF("doc_id", "class_id")
+    """The classes after some ``links`` between whole classes."""
+    absorbed = connected_components(links)
+    moved = salted_join(classes, absorbed.toDF("class_id", "root"), ["class_id"], "left")
+    return materialize(moved.selectExpr("doc_id", "coalesce(root, class_id) as class_id").union(absorbed))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the groups that still hold several classes."""
     members = materialize(members)
     groups = members.groupBy("group").agg((F.min("class_id") < F.max("class_id")).alias("is_mixed"))
-    return materialize(salted_join(members, groups.where("is_mixed"), ["group"], "semi"))
+    return materialize(salted_join(members, materialize(groups.where("is_mixed")), ["group"], "semi"))
 
 
 def _able_to_link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,30 +173,30 @@ def _able_to_link(members: DataFrame, bags: DataFrame, similarity: Similarity) -
     docs = materialize(members.select("doc_id", "class_id").distinct())
     held = only(bags, docs).join(docs, "doc_id").select("class_id", F.explode("units").alias("unit")).distinct()
     holders = held.groupBy("unit").agg(F.count("*").alias("classes"), F.min("class_id").alias("class_id"))
-    all_less_private = held.selectExpr("class_id", "1 as n").union(
-        holders.where("classes = 1").selectExpr("class_id", "-1")
-    )
-    shared = all_less_private.groupBy("class_id").agg(F.sum("n").alias("shared"))
+    private = holders.where("classes = 1").selectExpr("class_id", "-1 as units")
+    shared = private.union(held.selectExpr("class_id", "1")).groupBy("class_id").agg(F.sum("units").alias("shared"))
     bounded = salted_join(docs, stage(shared), ["class_id"]).join(bags.select("doc_id", "size"), "doc_id")
     able = bounded.selectExpr("doc_id", "size", "shared / size as typical").where(F.col("typical") >= similarity.least)
     return members.join(able, "doc_id")
 
 
 def _led_by_most_typical(members: DataFrame) -> DataFrame:
-    leaders = members.groupBy("group").agg(F.max_by("doc_id", F.struct("typical", "doc_id")).alias("leader"))
-    led = salted_join(members, leaders, ["group"]).where("doc_id != leader")
-    return materialize(led.select("group", "doc_id", "leader"))
+    best = members.groupBy("group").agg(F.max(F.struct("typical", "doc_id", "class_id")).alias("best"))
+    led = salted_join(members, best.selectExpr("group", "best.doc_id leader", "best.class_id leader_class"), ["group"])
+    return materialize(led.where("doc_id != leader").drop("size", "typical"))
 
 
 def _blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each group its largest class, and how many blocks that class and the strays outside it fill."""
+    """For each group of several classes the largest, and how many blocks it and the strays outside it fill."""
     places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)) / similarity.block_places
     per_class = members.groupBy("group", "class_id").agg(places.alias("blocks"))
-    return per_class.groupBy("group").agg(
+    groups = per_class.groupBy("group").agg(
+        F.count("*").alias("classes"),
         F.max_by("class_id", F.struct("blocks", "class_id")).alias("main_class"),
         F.ceil(F.max("blocks")).alias("main_blocks"),
         F.ceil(F.sum("blocks") - F.max("blocks")).alias("stray_blocks"),
     )
+    return groups.where("classes > 1")
 
 
 def _links_in_tiles(members: DataFrame, blocks: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,7 +209,7 @@ def _links_in_tiles(members: DataFrame, blocks: DataFrame, bags: DataFrame, simi
         " pmod(xxhash64(doc_id), stray_blocks)) as block",
         "stray_blocks + if(class_id = main_class, 0, main_blocks) as partners",
     )
-    loaded = placed.join(only(bags, members.select("doc_id").distinct()), "doc_id")
+    loaded = placed.join(only(bags, members), "doc_id")
     tiled = loaded.withColumn("partner", F.explode(F.expr("sequence(0, partners - 1)")))
     tiled = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.sources.scratch import materialize
+from touchpath.sources.scratch import materialize, stored
 
 # The setting for how many 8-byte keys may be sent to every executor. More are joined by a shuffle.
 BROADCAST_KEYS = "spark.touchpath.broadcastKeys"
@@ -23,11 +23,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return table
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether a stored table has so few rows that one 8-byte column of it may be broadcast."""
+    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_KEYS, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Store and count a table of one 8-byte column, and mark it for broadcast if it is within the bound."""
-    keys = materialize(keys)
-    bound = int(keys.sparkSession.conf.get(BROADCAST_KEYS, str(DEFAULT_BROADCAST_KEYS)))
-    return F.broadcast(keys) if keys.count() <= bound else keys
+    keys = stored(keys)
+    return F.broadcast(keys) if are_few(keys) else keys
 
 
 def only(rows: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -41,8 +45,8 @@ def without(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFra
 
 
 def _filter_by_id(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
-    ids = broadcast_if_few(listed.select(key))
-    return rows.join(ids, rows[key] == ids[key], how)
+    ids = broadcast_if_few(listed.select(key)).alias("listed")
+    return rows.alias("given").join(ids, F.col(f"given.{key}") == F.col(f"listed.{key}"), how)
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
