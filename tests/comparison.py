@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -36,6 +37,17 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return sql_table(data_dir, plain_sql.definitions()[name])
 
 
+def data_files(folder: str | Path, pattern: str = "*.parquet") -> set[str]:
+    """Every data file anywhere under a folder, hidden or not, by its path from there."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob(pattern)}
+
+
+def plain_read(folder: str | Path, columns: list[str]) -> pa.Table:
+    """What a reader that knows nothing of this library finds in all the Parquet files under a folder."""
+    with duckdb.connect(config={"threads": 2}) as database:
+        return database.read_parquet(f"{folder}/**/*.parquet", hive_partitioning=True).select(*columns).to_arrow_table()
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, nulls first, with all timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

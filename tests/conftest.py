@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+DisableExplicitGC",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.comparison import assert_same, expected, rows
+from tests.comparison import assert_same, data_files, expected, plain_read, rows
 from tests.made_up import at, start, submit
 from touchpath.functions.times import utc
+from touchpath.incremental.erasure import erase
 from touchpath.incremental.update import apply_new_loads
 from touchpath.models import attribution, identity
 from touchpath.plans import build, catalog, jobs
@@ -24,6 +27,8 @@ def assert_models_match(warehouse: Warehouse, data_dir: str, with_crm: bool = Fa
         table, wanted = warehouse.read(model.table), expected(data_dir, model.name)
         if model in build.CRM_MATCHES:
             table, wanted = table.drop("matched_at"), wanted.drop("matched_at").slice(0, None if with_crm else 0)
+        elif model != catalog.STREAM and len(wanted):
+            assert_same(plain_read(warehouse.location(model.table), wanted.column_names), wanted)
         assert_same(table, wanted)
 
 
@@ -58,11 +63,11 @@ def test_a_build_that_died_in_a_write_resumes_from_its_record_alone(spark, hosti
     made_up.write_tables(tmp_path / "data", web_events=[*tables["web_events"], start("landed since", 10**6)])
 
     warehouse = Warehouse(spark, target)
-    finished = dict(warehouse.tables)
+    finished = data_files(target)
+    assert catalog.LINEAR.table not in warehouse
     redone = {row.model for row in build.resume(warehouse).collect() if not row.reused}
     assert redone == {"attribution_linear", "analytics_user", "analytics_marketing"}
-    assert catalog.LINEAR.table not in finished
-    assert all(warehouse.tables[name] == table for name, table in finished.items())
+    assert finished < data_files(target)
     assert_models_match(warehouse, hostile_dir)
 
 
@@ -80,7 +85,7 @@ def test_load_after_load_ends_as_one_full_build_even_if_an_update_stops(spark, t
     jobs.full_build(spark, data_dir, target, crm_dir=data_dir)
     land_until(utc(2024, 3, 15))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Change, "upsert", stop)
+        patch.setattr(Change, "replace_rows", stop)
         apply_new_loads(Warehouse(spark, target))
     assert apply_new_loads(Warehouse(spark, target))
     land_until(utc(2025, 1, 1))
@@ -89,18 +94,98 @@ def test_load_after_load_ends_as_one_full_build_even_if_an_update_stops(spark, t
 
 
 def test_an_update_writes_only_the_visitors_it_touches_and_retires_emptied_channels(spark, tmp_path):
-    history = [start("quiet", 0), submit("quiet", 1), start("v", 5, source="displaced"), submit("v", 9)]
+    history = [start("quiet", -99_999), submit("quiet", -99_998), start("v", 5, source="displaced"), submit("v", 9)]
     data_dir = made_up.write_tables(tmp_path, web_events=[*history, start("v", 2, source="late", loaded_at=at(999))])
     warehouse = Warehouse(spark)
-    build.begin(warehouse, table_location(data_dir, "web_events"), loaded_before=at(999))
+    build.begin(warehouse, table_location(data_dir, "web_events"), loaded_before=at(999), incremental=True)
     with pytest.raises(RuntimeError, match="must be finished"):
         apply_new_loads(warehouse)
     build.finish(warehouse)
+    before = data_files(warehouse.root)
     apply_new_loads(warehouse)
     assert_models_match(warehouse, data_dir)
-    name = catalog.LINEAR.table
-    written = spark.read.parquet(f"{warehouse.location(name)}/{warehouse.tables[name].folders[-1]}")
-    assert rows(written.select("customer").distinct()) == [("v",)]
+    for model in (catalog.STAGED_EVENTS, catalog.ANON, catalog.SESSIONS, catalog.LINEAR, catalog.USER_MART):
+        folder = f"{model.layer}/{model.name}/"
+        files = [file for file in data_files(warehouse.root) if file.startswith(folder)]
+        assert sorted(file in before for file in files) == [False, True]
+
+
+def test_rows_that_show_up_with_an_equal_or_earlier_time_of_arrival_are_not_lost(spark, tmp_path):
+    events, target = [start("a", 0, loaded_at=at(5000))], str(tmp_path / "target")
+    data_dir = made_up.write_tables(tmp_path / "data", web_events=events)
+    jobs.full_build(spark, data_dir, target, incremental=True)
+    events += [start("b", 0, loaded_at=at(5000)), submit("a", 1, loaded_at=at(10))]
+    made_up.write_tables(tmp_path / "data", web_events=events)
+    assert apply_new_loads(Warehouse(spark, target))
+    assert_models_match(Warehouse(spark, target), data_dir)
+
+
+def test_touched_added_and_rewritten_shards_end_as_one_full_build(spark, tmp_path):
+    export, target, shards = tmp_path / "export", str(tmp_path / "target"), {}
+
+    def deliver(day: int, modified: int, *events: dict) -> None:
+        shards[day], file = events, export / f"events_2024010{day}" / "part.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(made_up.arrow_table("web_events", list(events)), file)
+        os.utime(file, (modified * 86_400, modified * 86_400))
+
+    deliver(1, 100, start("a", 0, source="x"), submit("a", 5))
+    deliver(
+        2, 101, start("c", 1440, source="withdrawn"), start("c", 1445, source="y"), submit("c", 1450), start("d", 1441)
+    )
+    jobs.full_build(spark, str(export), target, incremental=True)
+    deliver(1, 105, *shards[1])
+    deliver(3, 100, start("b", 2900))
+    deliver(2, 101, start("c", 1445, source="y"), submit("c", 1460))
+    assert [apply_new_loads(Warehouse(spark, target)) for _ in range(2)] == [True, False]
+    everything = made_up.write_tables(tmp_path / "all", web_events=[row for shard in shards.values() for row in shard])
+    assert_models_match(Warehouse(spark, target), everything)
+
+
+def test_a_stitched_build_has_one_mart_row_per_person_and_takes_no_updates(spark, hostile_dir, tmp_path):
+    jobs.full_build(spark, hostile_dir, str(tmp_path), links_dir=hostile_dir)
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert_same(warehouse.read(catalog.STREAM.table), expected(hostile_dir, "activity_stream_stitched"))
+    assert_same(warehouse.read(catalog.CHANNEL_MART.table), expected(hostile_dir, "analytics_marketing_stitched"))
+    people = expected(hostile_dir, "analytics_user_stitched").drop("cookies")
+    assert_same(warehouse.read(catalog.USER_MART.table).dropna(subset="anon_id").select(people.column_names), people)
+    assert catalog.USER_MART.failures(warehouse)[unique("anon_id")] == 0
+    with pytest.raises(RuntimeError, match="made anew"):
+        apply_new_loads(warehouse)
+
+
+def test_selected_models_are_built_from_published_inputs_and_leave_the_others_alone(spark, hostile_dir, tmp_path):
+    warehouse, source = Warehouse(spark, str(tmp_path)), table_location(hostile_dir, "web_events")
+    with pytest.raises(LookupError, match="attribution_linear needs activity_stream"):
+        build.rebuild(warehouse, ["attribution_linear"], source=source)
+    build.rebuild(warehouse, [model.name for model in catalog.ATTRIBUTION], with_inputs=True, source=source)
+    assert catalog.PERSON.table not in warehouse
+    before = data_files(tmp_path)
+    tested = build.rebuild(warehouse, ["analytics_marketing", "analytics_user"], source="an export that is gone")
+    assert {row.model for row in tested.collect()} == {"analytics_user"}
+    assert before < data_files(tmp_path)
+    for mart in (catalog.USER_MART, catalog.CHANNEL_MART):
+        assert_same(warehouse.read(mart.table), expected(hostile_dir, mart.name))
+
+
+def test_erasing_leaves_what_a_build_without_the_visitors_would_even_after_a_stop(
+    spark, hostile_dir, tmp_path, monkeypatch
+):
+    tables, target = made_up.hostile_tables(seed=1), str(tmp_path / "target")
+    listed = [made_up.ROBOT, "", None, "unknown", *(f"v{n}" for n in range(60)), "v1"]
+    cookies = small_table(spark, [(cookie,) for cookie in listed], "user_pseudo_id string")
+    jobs.full_build(spark, hostile_dir, target, crm_dir=hostile_dir, incremental=True)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(build, "published_totals", None)
+        erase(Warehouse(spark, target), cookies)
+    erase(Warehouse(spark, target), cookies)
+    files = data_files(target)
+    erase(Warehouse(spark, target), cookies)
+    assert data_files(target) == files and not any(file.startswith("_") for file in files)
+
+    left = [event for event in tables["web_events"] if event["user_pseudo_id"] not in set(listed) - {None}]
+    without = made_up.write_tables(tmp_path / "without", **tables | {"web_events": left})
+    assert_models_match(Warehouse(spark, target), without, with_crm=True)
 
 
 def test_each_kind_of_test_counts_in_its_own_way_and_names_its_rows(any_spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pytest
+
 from tests import made_up
 from tests.comparison import rows
 from tests.made_up import at, start, submit
@@ -25,6 +27,16 @@ def test_parameters_become_typed_options():
     assert parse(["full_build", "data", "--skip-downstream-of-failures"]).skip_downstream_of_failures
 
 
+def test_no_command_runs_with_the_dates_of_the_worked_example():
+    parse = cli.parser().parse_args
+    assert parse(["identity_person", "data"]).matched_at is None
+    assert parse(["incremental_build", "data"]).cutoff is None
+    assert parse(["snapshot_user_history", "data"]).cutoffs == ()
+    for job in ("erase_visitors", "backfill_date_range", "conversion_propensity"):
+        with pytest.raises(SystemExit):
+            parse([job, "data"])
+
+
 def test_a_build_can_be_made_updated_and_tested_again(spark, tmp_path, capsys):
     data_dir, target = made_up.write_tables(tmp_path / "data", web_events=[start("v", 0)]), str(tmp_path / "target")
     assert cli.main(["full_build", data_dir, "--target", target]) == 0
@@ -35,10 +47,12 @@ def test_a_build_can_be_made_updated_and_tested_again(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 13
     assert rows(Warehouse(spark, target).read("analytics.analytics_marketing").select("linear_conversions")) == [(1.0,)]
 
-    assert catalog.ANON.offending_rows(Warehouse(spark, target)) == {}
-    assert cli.retest(spark, target).where("not passed").count() == 3
     offenders = catalog.ANON.offending_rows(Warehouse(spark, target)).values()
     assert [rows(found) for found in offenders] == [[(None, None, at(1), at(1))]] * 2
+    assert cli.retest(spark, target).where("not passed").count() == 3
+
+    assert cli.main(["register", target]) == cli.main(["rebuild", target, "analytics_marketing"]) == 0
+    assert rows(spark.sql("select linear_conversions from analytics.analytics_marketing")) == [(1.0,)]
 
 
 def test_files_of_json_lines_are_loaded_once_each(spark, tmp_path):

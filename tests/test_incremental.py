@@ -6,15 +6,15 @@ import pyarrow as pa
 import pytest
 
 from tests import made_up
-from tests.comparison import assert_same, expected, rows
+from tests.comparison import assert_same, data_files, expected, rows
 from touchpath.functions.times import DAY, utc
-from touchpath.incremental import jobs, merges, shards
+from touchpath.incremental import history, jobs, merges, shards
 from touchpath.models.inputs import raw_events
 from touchpath.quality import jobs as quality
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import is_intraday
 from touchpath.sources.schemas import ACTIVITY_FEED, WEB_EVENTS
-from touchpath.sources.tables import read_table
+from touchpath.sources.tables import read_table, small_table
 
 DELIVERIES = utc(2023, 1, 1), utc(2024, 1, 20), utc(2024, 3, 1), utc(2024, 4, 3), utc(2025, 1, 1)
 
@@ -88,10 +88,54 @@ def test_activities_keep_up_with_a_growing_export(spark, run_as_tables_grow, hos
 
     warehouse = Warehouse(spark, str(tmp_path / "target"))
     assert_same(warehouse.read(merges.ACTIVITIES), expected(hostile_dir, "activity_stream"))
+    files = data_files(warehouse.root)
     with warehouse.change() as change:
         merges.merge_activities(change, raw_events(spark, hostile_dir))
-    merged_again = warehouse.tables[merges.ACTIVITIES].folders[-1]
-    assert spark.read.parquet(f"{warehouse.location(merges.ACTIVITIES)}/{merged_again}").isEmpty()
+    assert data_files(warehouse.root) == files
+
+
+@pytest.mark.parametrize(
+    "job, visitor",
+    [
+        (jobs.identity_anon_upsert, "anon_id"),
+        (jobs.activity_stream_upsert, "customer"),
+        (jobs.identity_stitch_upsert, "anon_id"),
+    ],
+)
+def test_rows_that_show_up_with_an_equal_or_earlier_time_of_arrival_are_merged(spark, tmp_path, job, visitor):
+    first = [made_up.start("a", 0, loaded_at=utc(2024, 4, 9))]
+    later = [made_up.start("b", 0, loaded_at=utc(2024, 4, 9)), made_up.start("c", 0, loaded_at=utc(2024, 1, 2))]
+    for events in (first, first + later):
+        merged = job(spark, made_up.write_tables(tmp_path / "data", web_events=events), str(tmp_path / "target"))
+    assert rows(merged.select(visitor)) == [("a",), ("b",), ("c",)]
+
+
+def test_a_history_opens_and_closes_versions_once_even_if_a_run_stops_or_is_repeated(spark):
+    warehouse = Warehouse(spark)
+
+    def snapshot(run: int, *lines: tuple, stop: bool = False) -> None:
+        def merge(change):
+            table = small_table(spark, lines, "id string, tracked string, ignored int")
+            history.merge_snapshot(change, "history.things", table, "id", ["tracked"], run)
+            if stop:
+                raise InterruptedError
+
+        Warehouse(spark, warehouse.root).apply_once("history.things", run, merge)
+
+    snapshot(1, ("a", "x", 1), ("b", None, 1), ("gone", "x", 1), (None, "x", 1))
+    with pytest.raises(InterruptedError):
+        snapshot(2, ("a", "never committed", 2), stop=True)
+    snapshot(2, ("a", None, 2), ("b", None, 2))
+    for run in (3, 3, 4):
+        snapshot(run, ("a", "x", 3), ("b", None, 3), ("c", None, 3))
+    assert rows(Warehouse(spark, warehouse.root).read("history.things")) == [
+        ("a", 1, 2, "x"),
+        ("a", 2, 3, None),
+        ("a", 3, None, "x"),
+        ("b", 1, None, None),
+        ("c", 3, None, None),
+        ("gone", 1, None, "x"),
+    ]
 
 
 def test_stitching_keeps_up_with_links_that_lag_behind_the_events(run_as_tables_grow, hostile_dir):

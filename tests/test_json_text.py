@@ -98,3 +98,9 @@ def test_a_mistyped_optional_field_is_null_and_spares_its_neighbours(spark):
     for line in parsed(spark, f"{{{SOUND},{rest}}}", f'{{"twice":1,"twice":2,{rest},{SOUND}}}'):
         assert (line.user_id, line.user_pseudo_id, line.device, line.geo) == (None, "9", None, ("é",))
         assert line.event_params == [None, (None, (None, 2, None, None)), ("a", (None, None, None, 4.0)), ("b", None)]
+
+
+def test_parsing_leaves_the_sessions_settings_as_they_were(spark):
+    (line,) = parsed(spark, '{"event_name": "first", "event_name": "last"}')
+    assert line.event_name == "last"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None

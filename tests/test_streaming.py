@@ -15,6 +15,7 @@ from tests.made_up import at, event, start, submit
 from touchpath import cli
 from touchpath.registry import jobs_of
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.streaming import staging
 from touchpath.streaming.state import STATE_STORE_SETTINGS
 
 JOBS = jobs_of("streaming")
@@ -45,6 +46,33 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, hostile_
     assert_same(run(), expected(hostile_dir, name))
 
 
+def test_a_second_replay_takes_in_what_the_table_has_gained(spark, hostile_dir, tmp_path):
+    events = made_up.hostile_tables(seed=1)["web_events"]
+    for visible in (events[::2], events):
+        data_dir = made_up.write_tables(tmp_path / "data", web_events=visible)
+        profiles = JOBS["stream_visitor_profiles"](spark, data_dir, str(tmp_path / "target"), batches=1)
+    assert_same(profiles, expected(hostile_dir, "stream_visitor_profiles"))
+
+
+def test_each_line_of_landed_text_files_is_staged_or_quarantined_once_across_restarts(spark, tmp_path):
+    # A made-up event, and a line that is cut off on purpose.
+    line = '{"event_date": "20240101", "event_timestamp": "5", "event_name": "session_start"}\n'
+    landing, target = tmp_path / "landing", str(tmp_path / "target")
+    landing.mkdir()
+    in_small_blocks = spark.newSession()
+    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    for name, text in (("a.jsonl", line * 4 + line[:20] + "\n" + line * 5), ("b.json", line * 2)):
+        (landing / name).write_text(text)
+        cli.follow(in_small_blocks, "export_staging", str(landing), target)
+
+    def lines_in(table: str) -> list[tuple]:
+        return rows(Warehouse(spark, target).read(table).selectExpr("substring_index(file_name, '/', -1)", "line_id"))
+
+    assert lines_in(staging.REFUSED_LINES) == [("a.jsonl", 5)]
+    staged = [*(("a.jsonl", number) for number in range(1, 11) if number != 5), ("b.json", 1), ("b.json", 2)]
+    assert lines_in(staging.STAGED_LINES) == staged
+
+
 @pytest.fixture
 def deliver(spark, tmp_path: Path):
     """Let events land, run a stream until it has caught up, and return its table."""

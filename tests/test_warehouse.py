@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from tests import made_up
-from tests.comparison import assert_same, rows
+from tests.comparison import assert_same, data_files, plain_read, rows
 from touchpath.reports import jobs as reports
-from touchpath.sinks import warehouse as publishing
-from touchpath.sinks.warehouse import Warehouse
+from touchpath.sinks.layout import Partitioning, by_key
+from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.files import Folder
 from touchpath.sources.tables import small_table
 
 TABLE, OTHER = "layer.table", "layer.other"
@@ -32,14 +34,45 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root)
 
 
-def test_a_reader_keeps_its_state_while_the_table_is_replaced(warehouse, pairs):
-    before = warehouse.publish(TABLE, pairs(("a", 1)))
-    old_folders = warehouse.folders(TABLE)
+def on_disk(warehouse: Warehouse) -> list[tuple]:
+    return rows(plain_read(warehouse.root, ["key", "value"]))
+
+
+def test_a_replaced_table_leaves_no_old_row_under_the_root(warehouse, pairs):
+    warehouse.publish(TABLE, pairs(("a", 1)))
     warehouse.publish(TABLE, pairs(("b", 2)))
-    assert rows(before) == [("a", 1)]
-    assert rows(reopened(warehouse).read(TABLE)) == [("b", 2)]
-    assert rows(warehouse.spark.read.parquet(*warehouse.folders(TABLE))) == [("b", 2)]
-    assert warehouse.unlisted_loads() == old_folders
+    assert rows(reopened(warehouse).read(TABLE)) == on_disk(warehouse) == [("b", 2)]
+    assert not Path(warehouse.commits.set_aside.location).exists()
+
+
+def test_what_an_earlier_run_wrote_is_set_aside_and_never_deleted(warehouse, pairs):
+    warehouse.publish(TABLE, pairs(("old", 1)))
+    Change(warehouse).replace(OTHER, pairs(("torn", 2)))
+    reopened(warehouse).publish(TABLE, pairs(("new", 3)))
+    assert on_disk(warehouse) == [("new", 3)]
+    assert rows(plain_read(warehouse.commits.set_aside.location, ["key"])) == [("old",), ("torn",)]
+
+
+@pytest.mark.parametrize("renames_done", range(5))
+def test_a_process_that_dies_among_its_renames_leaves_all_of_a_change_or_none(
+    warehouse, pairs, monkeypatch, renames_done
+):
+    def publish_both(writer: Warehouse, value: int) -> None:
+        with writer.change() as change:
+            change.replace(TABLE, pairs(("a", value)))
+            change.replace(OTHER, pairs(("b", value)))
+
+    def rename_or_die(*arguments, rename=Folder.rename, done=iter(range(99)), **options):
+        if next(done) == renames_done:
+            raise InterruptedError
+        rename(*arguments, **options)
+
+    publish_both(warehouse, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_or_die)
+        publish_both(reopened(warehouse), 2)
+    survivor, value = reopened(warehouse), 2 if renames_done else 1
+    assert rows(survivor.read(TABLE).union(survivor.read(OTHER))) == [("a", value), ("b", value)]
 
 
 def test_a_stopped_change_leaves_no_trace_and_can_be_applied_again(warehouse, pairs):
@@ -69,26 +102,42 @@ def test_the_second_of_two_rival_writers_fails(warehouse, pairs):
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others_alone(warehouse, pairs):
-    files = warehouse.publish(TABLE, pairs(("01", 1), ("a/b=%", 2), ("gone", 3), (None, 4)), "key").inputFiles()
+    divided = Partitioning("key")
+    files = warehouse.publish(TABLE, pairs(("01", 1), ("a/b=%", 2), ("gone", 3), (None, 4)), divided).inputFiles()
     with warehouse.change() as change:
-        change.replace_partitions(TABLE, pairs(("a/b=%", 5), (None, 6)), "key", also=lambda key: key == "gone")
+        change.replace_partitions(TABLE, pairs(("a/b=%", 5), (None, 6)), divided, also=lambda key: key == "gone")
     table = warehouse.read(TABLE)
     assert rows(table) == [(None, 6), ("01", 1), ("a/b=%", 5)]
     assert set(table.inputFiles()) & set(files) == {file for file in files if "key=01" in file}
 
 
-def test_upserts_behave_like_a_dictionary_across_rewrites(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(publishing, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_behave_like_a_dictionary_for_any_reader(spark, warehouse):
     random, stored = Random(0), {}
     for batch in range(8):
         changes = [(key, batch, random.random() < 0.3) for key in random.sample([None, "", "a", "b", "c"], 3)]
+        table = small_table(spark, changes, "key string, value int, gone boolean")
         with warehouse.change() as change:
-            change.upsert(TABLE, small_table(spark, changes, "key string, value int, gone boolean"), ["key"], "gone")
+            change.upsert(TABLE, table, ["key"], by_key(spark, "key"), deleted="gone")
         stored |= {key: None if gone else value for key, value, gone in changes}
         assert sorted(rows(warehouse.read(TABLE)), key=str) == sorted(
             ((key, value) for key, value in stored.items() if value is not None), key=str
         )
-        assert len(warehouse.tables[TABLE].folders) <= 3
+        assert on_disk(warehouse) == rows(warehouse.read(TABLE))
+
+
+def test_small_batches_open_and_rewrite_only_their_own_partition_however_many_there_are(spark, warehouse, pairs):
+    warehouse.publish(TABLE, pairs(*((f"k{n}", 0) for n in range(100))), by_key(spark, "key"))
+    before = data_files(warehouse.root)
+    for batch in range(1, 21):
+        with warehouse.change() as change:
+            change.replace_rows(TABLE, pairs(("k7", 0)).select("key"), pairs(("k7", batch)), by_key(spark, "key"))
+    after = data_files(warehouse.root)
+    assert len(before) == len(after) == 8 and len(before - after) == 1
+    assert len(data_files(warehouse.root, "*.json")) == 1
+
+    looked_up = warehouse.read(TABLE, matching=pairs(("k7", 0)).select("key"))
+    assert rows(looked_up) == [("k7", 20)]
+    assert re.search(r"PartitionFilters: \[[^\]]*key_bucket", looked_up._jdf.queryExecution().executedPlan().toString())
 
 
 def test_whole_groups_can_be_replaced_or_removed(any_spark, tmp_path):
@@ -96,10 +145,12 @@ def test_whole_groups_can_be_replaced_or_removed(any_spark, tmp_path):
     warehouse.publish(TABLE, small_table(any_spark, [(key, n) for key in (None, "a", "b") for n in range(90)], schema))
     with warehouse.change() as change:
         groups = small_table(any_spark, [(None,), ("a",)], "key string")
-        change.replace_groups(TABLE, small_table(any_spark, [(None, -2), (None, -1)], schema), groups)
+        added = small_table(any_spark, [(None, -2), (None, -1)], schema)
+        change.replace_rows(TABLE, groups, added, by_key(any_spark, "key"))
     assert rows(warehouse.read(TABLE)) == [(None, -2), (None, -1), *(("b", n) for n in range(90))]
-    with pytest.raises(ValueError, match="outdated rows"):
-        warehouse.folders(TABLE)
+    with warehouse.change() as change:
+        assert change.remove_rows(TABLE, small_table(any_spark, [("b",)], "key string"))
+    assert on_disk(warehouse) == [(None, -2), (None, -1)]
 
 
 def test_a_union_follows_its_parts_and_is_offered_to_sql(spark, warehouse, pairs):
@@ -107,9 +158,18 @@ def test_a_union_follows_its_parts_and_is_offered_to_sql(spark, warehouse, pairs
         change.replace(TABLE, pairs(("a", 1)))
         change.replace(OTHER, pairs(("b", 2)))
         change.unite("layer.both", [TABLE, OTHER])
-    warehouse.publish(OTHER, pairs(("c", 3)))
-    reopened(warehouse).create_views()
-    assert rows(spark.sql("select * from layer_both")) == [("a", 1), ("c", 3)]
+    warehouse.register([TABLE, OTHER, "layer.both"])
+    assert rows(spark.sql("select * from layer.both")) == [("a", 1), ("b", 2)]
+    reopened(warehouse).publish(OTHER, pairs(("c", 3)), by_key(spark, "key"))
+    assert rows(spark.sql("select * from layer.both")) == [("a", 1), ("c", 3)]
+
+
+def test_registering_never_drops_a_managed_table(spark, warehouse, pairs):
+    pairs(("theirs", 1)).write.saveAsTable("default.taken")
+    warehouse.publish("default.taken", pairs(("ours", 2)))
+    with pytest.raises(FileExistsError, match="managed"):
+        warehouse.register(["default.taken"])
+    assert rows(spark.table("default.taken")) == [("theirs", 1)]
 
 
 def test_rows_must_fit_the_table(warehouse, pairs):
@@ -125,13 +185,12 @@ def test_the_ad_upload_survives_another_csv_reader_and_is_replaced_by_a_rerun(sp
     clicks = [made_up.start(text, 0, gclid=f"{text}!{text}", campaign=text) for text in texts]
     submits = [made_up.submit(text, 1440 * (number % 2) + 0.0001) for number, text in enumerate(texts)]
     data_dir, target = made_up.write_tables(tmp_path / "data", web_events=clicks + submits), str(tmp_path / "target")
-    first, second = (reports.ad_click_conversions(spark, data_dir, target) for _ in range(2))
+    first, second = (reports.ad_click_conversions(spark, data_dir, target).toArrow() for _ in range(2))
     assert_same(second, first)
-    assert rows(second.select("campaign", "gclid", "form_id")) == [(t, f"{t}!{t}", None) for t in sorted(texts)]
+    assert rows(second.select(["campaign", "gclid", "form_id"])) == [(t, f"{t}!{t}", None) for t in sorted(texts)]
 
-    (folder,) = map(Path, Warehouse(spark, target).folders(reports.AD_CLICK_UPLOAD))
     records = []
-    for file in folder.glob("*/*.csv"):
+    for file in Path(target).rglob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             records += [(file.parent.name, record) for record in csv.DictReader(lines)]
     assert sorted(record["campaign"] for _, record in records) == sorted(texts)

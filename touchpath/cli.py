@@ -5,20 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchpath import registry
-from touchpath.incremental import shards
+from touchpath.incremental import erasure, shards
 from touchpath.incremental.update import apply_new_loads
 from touchpath.plans import build
 from touchpath.session import start_session
 from touchpath.sinks.warehouse import Warehouse
+from touchpath.sources.export import ShardDay
 from touchpath.sources.json_lines import read_line_files
-from touchpath.sources.tables import small_table
 from touchpath.streaming.streams import STREAMS
 
 SHOWN_ROWS = 30
@@ -33,7 +33,26 @@ def update(spark: SparkSession, target: str) -> DataFrame:
     """Bring the build in a warehouse up to date with the events that have landed since."""
     warehouse = Warehouse(spark, target)
     apply_new_loads(warehouse)
-    return build.report(warehouse).drop("failed_tests")
+    return build.report(warehouse)
+
+
+def rebuild(spark: SparkSession, target: str, models: Sequence[str], with_inputs: bool = False) -> DataFrame:
+    """Build only some models of a warehouse anew, from their inputs as published, and report their data tests."""
+    return build.rebuild(Warehouse(spark, target), models, with_inputs)
+
+
+def erase(spark: SparkSession, target: str, cookies: str) -> DataFrame:
+    """Erase the visitors in a Parquet table of ``user_pseudo_id`` from everything that a warehouse holds."""
+    warehouse = Warehouse(spark, target)
+    erasure.erase(warehouse, spark.read.parquet(cookies))
+    return build.report(warehouse)
+
+
+def register(spark: SparkSession, target: str) -> DataFrame:
+    """Offer the models of a warehouse to SQL as ``layer.model`` in the session's catalog, and keep them current."""
+    warehouse = Warehouse(spark, target)
+    warehouse.register([model.table for model in build.standing(warehouse)])
+    return build.report(warehouse)
 
 
 def retest(spark: SparkSession, target: str) -> DataFrame:
@@ -51,15 +70,13 @@ def load(spark: SparkSession, files: str, target: str) -> DataFrame:
 
 
 def follow(spark: SparkSession, stream: str, landing: str, target: str, every_seconds: int = 0) -> DataFrame:
-    """Run a stream on the Parquet files in a landing folder: until it has caught up, or for good at an interval."""
+    """Run a stream on the files in a landing folder: until it has caught up, or for good at an interval."""
     warehouse = Warehouse(spark, target)
     STREAMS[stream].follow(landing, warehouse, timedelta(seconds=every_seconds) or None).awaitTermination()
     return STREAMS[stream].read(warehouse)
 
 
-def unlisted(spark: SparkSession, target: str) -> DataFrame:
-    """List the folders of a warehouse that no current table reads, and that may be expired."""
-    return small_table(spark, [(folder,) for folder in Warehouse(spark, target).unlisted_loads()], "folder string")
+UPKEEP = (resume, update, rebuild, erase, register, retest, load, follow)
 
 
 def _hours(text: str) -> timedelta:
@@ -67,6 +84,7 @@ def _hours(text: str) -> timedelta:
 
 
 # How each type of parameter is given. A parameter of another type is for Python callers only.
+# No point in time has a default here, so a command never runs with the dates of the worked example.
 _OPTION_FORMS = {
     str: {},
     str | None: {},
@@ -74,8 +92,11 @@ _OPTION_FORMS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     timedelta: {"type": _hours, "metavar": "HOURS"},
-    datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
-    Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "+"},
+    Sequence[str]: {"nargs": "*"},
+    ShardDay: {"metavar": "YYYYMMDD", "default": None, "required": True},
+    datetime: {"type": datetime.fromisoformat, "metavar": "TIME", "default": None, "required": True},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "default": None},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "default": (), "nargs": "+"},
 }
 
 
@@ -85,26 +106,27 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
     types = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, choices=STREAMS if parameter.name == "stream" else None)
+            choices = STREAMS if parameter.name == "stream" else None
+            command.add_argument(parameter.name, choices=choices, **_OPTION_FORMS[types[parameter.name]])
         elif types[parameter.name] in _OPTION_FORMS:
             flag, form = "--" + parameter.name.replace("_", "-"), _OPTION_FORMS[types[parameter.name]]
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
+            command.add_argument(flag, help="default: %(default)s", **{"default": parameter.default} | form)
     command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
     command.set_defaults(job=job)
 
 
-def parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def parser(jobs: Iterable[registry.Job] = ()) -> argparse.ArgumentParser:
+    """The parser of a command for each of the ``jobs``, by default for all attribution jobs and their upkeep."""
     root = argparse.ArgumentParser(prog="touchpath", description="Marketing attribution jobs on Spark.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*registry.all_jobs().values(), resume, update, retest, load, follow, unlisted):
+    for job in jobs or (*registry.all_jobs().values(), *UPKEEP):
         _add_command(commands, job.__name__, job)
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[registry.Job] = ()) -> int:
     """Run one command, and show or write its result."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(start_session(), **options)

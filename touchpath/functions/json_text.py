@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
+# Repeated keys are well-formed JSON, but Spark refuses them by default.
+TYPED_OBJECT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DIGITS = r"^[0-9]+\z"
 
@@ -62,9 +65,9 @@ def with_typed_object(rows: DataFrame, text: str, name: str, schema: StructType)
     """Add the column ``text`` as a struct of the ``schema``; null unless it is exactly one well-formed object.
 
     A member of the wrong type becomes null and spares its neighbours. Integers may be JSON numbers or
-    strings of digits. Repeated keys are well-formed, so the session is set to accept them; the last counts.
+    strings of digits. The last of repeated keys counts, if the query is made and run with the
+    ``TYPED_OBJECT_SETTINGS``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = F.xxhash64(text)
     values = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), marker.cast("string"), F.lit("]")))
     is_one_value = F.try_variant_get(name, "$[1]", "long") == marker

@@ -13,18 +13,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpath.functions.times import utc
-from touchpath.incremental import late_data, merges, shards, update
+from touchpath import example_dates
+from touchpath.functions.times import instant
+from touchpath.incremental import erasure, history, late_data, merges, shards, update
 from touchpath.incremental.loads import Loads
+from touchpath.models import identity, marts
 from touchpath.models.inputs import raw_events, staging_input
+from touchpath.models.journeys import Journeys
+from touchpath.models.staging import stage_events
 from touchpath.plans import build, catalog
-from touchpath.sinks.warehouse import Warehouse
+from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.arrivals import Arrivals
-from touchpath.sources.export import export_location, is_intraday
+from touchpath.sources.export import ShardDay, export_location, is_intraday
+from touchpath.sources.scratch import materialize
 from touchpath.sources.sizes import on_all_cores
-from touchpath.sources.tables import read_table
+from touchpath.sources.tables import read_table, small_table
 
-DEFAULT_CUTOFF = utc(2024, 4, 1)
+TRACKED_USER_COLUMNS = (
+    "total_conversions",
+    "first_touch_source",
+    "first_touch_medium",
+    "last_touch_source",
+    "last_touch_medium",
+)
+
+
+def _steps_ahead(cutoffs: Sequence[datetime], applied: int) -> list[tuple[int, datetime | None]]:
+    """The number and cutoff of each step that is not applied yet, and then of one that takes all there is."""
+    return [*enumerate(cutoffs, start=1)][applied:] + [(max(len(cutoffs), applied) + 1, None)]
 
 
 def load_export_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -42,9 +58,9 @@ def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    first_day: str = "20240318",
-    last_day: str = "20240331",
-    cutoff: datetime = DEFAULT_CUTOFF,
+    first_day: ShardDay = example_dates.BACKFILL_FROM,
+    last_day: ShardDay = example_dates.BACKFILL_TO,
+    cutoff: datetime | None = example_dates.CUTOFF,
 ) -> DataFrame:
     """Stage a range of days again to pick up late rows, and report the stored table's volumes.
 
@@ -73,7 +89,7 @@ def identity_anon_upsert(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = (utc(2024, 3, 1), DEFAULT_CUTOFF),
+    cutoffs: Sequence[datetime] = example_dates.CUTOFFS,
 ) -> DataFrame:
     """Merge load after load into the stored visitors, and show which load added and last changed each.
 
@@ -82,14 +98,13 @@ def identity_anon_upsert(
     """
     warehouse = Warehouse(spark, target)
     loads = Loads(warehouse, merges.VISITORS, [Arrivals(staging_input(spark, data_dir))])
-    for place, cutoff in enumerate([*cutoffs, None], start=1):
-        number = max(place, loads.applied + 1)
+    for number, cutoff in _steps_ahead(cutoffs, loads.applied):
         loads.apply_next(partial(merges.merge_visitors, batch=number), cutoff, number)
     return warehouse.read(merges.VISITORS)
 
 
 def activity_stream_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime | None = example_dates.CUTOFF
 ) -> DataFrame:
     """Merge the latest load into the stored activities, and show what it inserted, updated and deleted.
 
@@ -98,8 +113,9 @@ def activity_stream_upsert(
     """
     warehouse = Warehouse(spark, target)
     loads = Loads(warehouse, merges.ACTIVITIES, [Arrivals(staging_input(spark, data_dir))])
-    loads.apply_next(merges.merge_activities, before=cutoff)
-    before = warehouse.read(merges.ACTIVITIES)
+    if not loads.applied:
+        loads.apply_next(merges.merge_activities, before=cutoff)
+    before = materialize(warehouse.read(merges.ACTIVITIES))
     loads.apply_next(merges.merge_activities)
     return merges.compare_streams(before, warehouse.read(merges.ACTIVITIES)).select(
         "activity", "activity_id", "ts", "customer", "activity_occurrence", "activity_repeated_at", "change"
@@ -107,7 +123,7 @@ def activity_stream_upsert(
 
 
 def identity_stitch_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime | None = example_dates.CUTOFF
 ) -> DataFrame:
     """Merge new cookies and links into the stitched identities, and show which were absorbed by others.
 
@@ -117,14 +133,15 @@ def identity_stitch_upsert(
     warehouse = Warehouse(spark, target)
     links = Arrivals(read_table(spark, data_dir, "cookie_links"), "linked_at")
     loads = Loads(warehouse, merges.STITCHED_COOKIES, [Arrivals(raw_events(spark, data_dir)), links])
-    loads.apply_next(merges.merge_links, before=cutoff)
-    before = warehouse.read(merges.STITCHED_COOKIES)
+    if not loads.applied:
+        loads.apply_next(merges.merge_links, before=cutoff)
+    before = materialize(warehouse.read(merges.STITCHED_COOKIES))
     loads.apply_next(merges.merge_links)
     return merges.compare_identities(before, warehouse.read(merges.STITCHED_COOKIES))
 
 
 def incremental_build(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime | None = example_dates.CUTOFF
 ) -> DataFrame:
     """Update all built models with the rows that have landed since, and show how the channel mart moved.
 
@@ -132,13 +149,65 @@ def incremental_build(
     """
     warehouse, source = Warehouse(spark, target), export_location(spark, data_dir)
     if build.BUILD_NOTE not in warehouse.notes:
-        build.begin(warehouse, source, loaded_before=cutoff)
+        build.begin(warehouse, source, loaded_before=cutoff, incremental=True)
     build.finish(warehouse)
-    before = warehouse.read(catalog.CHANNEL_MART.table)
+    before = materialize(warehouse.read(catalog.CHANNEL_MART.table))
     update.apply_new_loads(warehouse, source)
     return update.channel_movement(before, warehouse.read(catalog.CHANNEL_MART.table))
 
 
+def erase_visitors(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    last_seen_before: datetime = example_dates.RETENTION_START,
+    cookies: DataFrame | None = None,
+) -> DataFrame:
+    """Erase the visitors whose retention has ended from every model, and report what each lost and still credits.
+
+    To erase on request instead, pass ``cookies``, a table of ``user_pseudo_id``. If the warehouse has no
+    build yet, one is made first.
+    """
+    warehouse = Warehouse(spark, target)
+    if build.BUILD_NOTE not in warehouse.notes:
+        build.begin(warehouse, export_location(spark, data_dir))
+    build.finish(warehouse)
+    before = build.row_counts(warehouse)
+    expired = warehouse.read(catalog.ANON.table).where(F.col("last_seen_at") < instant(last_seen_before))
+    erasure.erase(warehouse, expired if cookies is None else cookies)
+
+    after = build.row_counts(warehouse)
+    weights = dict.fromkeys(catalog.ATTRIBUTION, "credit_weight") | {catalog.CHANNEL_MART: "linear_conversions"}
+    credit = build.measure(warehouse, {model: f"nvl(sum({column}), 0)" for model, column in weights.items()})
+    lines = [(model.layer, model.name, before[model], after[model], credit.get(model)) for model in catalog.MODELS]
+    schema = "layer string, model string, rows_before long, rows_after long, credit_after double"
+    return small_table(spark, lines, schema)
+
+
+def snapshot_user_history(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    tracked: Sequence[str] = TRACKED_USER_COLUMNS,
+    cutoffs: Sequence[datetime] = example_dates.CUTOFFS,
+) -> DataFrame:
+    """Snapshot the user mart, and keep every version of a visitor's ``tracked`` columns with the runs it held for.
+
+    Each build overwrites the mart, so only this can tell what a past report said about a visitor. There is
+    a row per visitor and version, and exactly one of a visitor's versions is open.
+    """
+    warehouse, export = Warehouse(spark, target), Arrivals(staging_input(spark, data_dir))
+
+    def merge(change: Change, run: int, cutoff: datetime | None) -> None:
+        events = stage_events(export.before(cutoff).rows)
+        mart = marts.user_mart(identity.visitor_spine(events), Journeys.from_events(events, "medium"))
+        history.merge_snapshot(change, history.USER_HISTORY, mart, "anon_id", tracked, run)
+
+    for run, cutoff in _steps_ahead(cutoffs, warehouse.applied_batch(history.USER_HISTORY)):
+        warehouse.apply_once(history.USER_HISTORY, run, partial(merge, run=run, cutoff=cutoff))
+    return warehouse.read(history.USER_HISTORY)
+
+
 def attribution_late_data_impact(
     spark: SparkSession, data_dir: str, grace: timedelta = timedelta(hours=48)
 ) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Keeping track of how far growing tables have been merged into a stored one.
-
-Rows are told apart by when they arrived. That time must never lie before one already seen in its table.
-"""
+"""Keeping track of which deliveries of growing tables have been merged into a stored one."""
 
 from __future__ import annotations
 
@@ -9,9 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from touchpath.sinks.warehouse import Warehouse
-from touchpath.sources.arrivals import Arrivals
-from touchpath.sources.scratch import scratch_scope
+from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.arrivals import Arrivals, changed_days
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,25 +21,25 @@ class Loads:
     @property
     def applied(self) -> int:
         """The number of the last load that was merged, or 0."""
-        return self._progress["number"]
-
-    @property
-    def _progress(self) -> dict:
-        return self.warehouse.notes.get(f"{self.table}.loads", {"number": 0, "through": [None] * len(self.sources)})
+        return self.warehouse.applied_batch(self.table)
 
     def apply_next(self, merge: Callable[..., None], before: datetime | None = None, number: int | None = None) -> bool:
-        """Merge the rows that have arrived since the last load, if given only those ``before`` a time.
+        """Merge the deliveries that are new or have changed, if given only as they stood ``before`` a time.
 
-        ``merge`` gets a change and the new rows of each source. Its writes are committed together with
-        the progress, so a stopped load is simply tried again. False if there was nothing to do.
+        ``merge`` gets a change and those rows of each source. A changed delivery comes whole, so merging
+        a row again must do no harm. Its writes are committed together with the progress, so a stopped
+        load is simply tried again. False if there was nothing to do.
         """
-        marks = self._progress["through"]
-        waiting = [source.after(mark).before(before) for source, mark in zip(self.sources, marks)]
-        newest = [source.newest() for source in waiting]
-        if self.table in self.warehouse and all(time is None for time in newest):
+        note = f"{self.table}.deliveries"
+        applied = self.warehouse.notes.get(note, [{}] * len(self.sources))
+        sources = [source.before(before) for source in self.sources]
+        current = [known | source.versions() for known, source in zip(applied, sources)]
+        if self.table in self.warehouse and current == applied:
             return False
-        with scratch_scope(self.warehouse.spark), self.warehouse.change() as change:
-            merge(change, *(source.through(time).rows for source, time in zip(waiting, newest)))
-            reached = [mark if time is None else time for mark, time in zip(marks, newest)]
-            change.notes[f"{self.table}.loads"] = {"number": number or self.applied + 1, "through": reached}
-        return True
+
+        def merge_waiting(change: Change) -> None:
+            waiting = map(changed_days, applied, current)
+            merge(change, *(source.on(days).rows for source, days in zip(sources, waiting)))
+            change.notes[note] = current
+
+        return self.warehouse.apply_once(self.table, number or self.applied + 1, merge_waiting)

@@ -1,6 +1,7 @@
 """Merging one load into stored identities or activities, without reading any earlier load.
 
-Each merge looks up only the stored rows that the load bears on, and writes only those that change.
+Each merge looks up only the stored rows that the load bears on, and rewrites only the partitions in
+which one changes. Merging a row twice does no harm, but a row that the source withdraws is not taken back.
 Run it through ``Loads.apply_next``, which commits the rows together with how far loading has got.
 """
 
@@ -14,6 +15,7 @@ from touchpath.models import activity, identity, stitching
 from touchpath.models.staging import stage_events
 from touchpath.operators.components import connected_components
 from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.sinks.layout import by_key
 from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.schemas import ACTIVITY_STREAM
 from touchpath.sources.scratch import materialize, reusable
@@ -26,7 +28,7 @@ ACTIVITIES = "activity.activities"
 ACTIVITY_KEY = ["activity_id", "activity"]
 
 
-def widened_spans(seen: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+def _widened_spans(seen: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """The visitors of a load with spans that take in the stored ones. The stored row, if any, is the struct ``old``."""
     stored = warehouse.read(table, matching=seen.select("anon_id")).selectExpr("anon_id", "struct(*) as old")
     spans = {
@@ -41,10 +43,10 @@ def merge_visitors(change: Change, raw: DataFrame, batch: int) -> None:
     seen = identity.visitor_spine(stage_events(raw)).drop("user_pseudo_id")
     rows = seen.withColumns({"inserted_in": F.lit(batch), "changed_in": F.lit(batch)})
     if VISITORS in change.warehouse:
-        widened = widened_spans(reusable(rows), change.warehouse, VISITORS)
+        widened = _widened_spans(reusable(rows), change.warehouse, VISITORS)
         changed = widened.where("old is null or first_seen_at < old.first_seen_at or last_seen_at > old.last_seen_at")
         rows = changed.withColumn("inserted_in", F.coalesce("old.inserted_in", "inserted_in")).drop("old")
-    change.upsert(VISITORS, rows, ["anon_id"])
+    change.upsert(VISITORS, rows, ["anon_id"], by_key(raw.sparkSession, "anon_id"))
 
 
 def restate_activities(stored: DataFrame, events: DataFrame) -> DataFrame:
@@ -72,14 +74,15 @@ def compare_streams(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_activities(change: Change, raw: DataFrame) -> None:
     """Insert new activities, delete session starts that an earlier one displaces, and renumber."""
     events = stage_events(raw).where(is_in("event_name", activity.CORE_EVENTS))
+    by_customer = by_key(raw.sparkSession, "customer")
     if ACTIVITIES not in change.warehouse:
-        change.replace(ACTIVITIES, activity.activity_stream(events))
+        change.replace(ACTIVITIES, activity.activity_stream(events), by_customer)
         return
     touched = reusable(events.selectExpr("user_pseudo_id as customer").distinct())
     old = materialize(change.warehouse.read(ACTIVITIES, matching=touched))
     changed = compare_streams(old, restate_activities(old, events)).where("change != 'unchanged'")
     rows = changed.selectExpr(*ACTIVITY_STREAM.names, "change = 'deleted' as deleted")
-    change.upsert(ACTIVITIES, rows, ACTIVITY_KEY, deleted="deleted")
+    change.upsert(ACTIVITIES, rows, [*ACTIVITY_KEY, "customer"], by_customer, deleted="deleted")
 
 
 def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None:
@@ -91,21 +94,24 @@ def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None
     warehouse = change.warehouse
     links = stitching.identity_links(raw, cookie_links)
     cookies = stage_events(raw).select("user_pseudo_id")
+    by_node, by_cookie = by_key(warehouse.spark, "node"), by_key(warehouse.spark, "user_pseudo_id")
     if LINK_GROUPS not in warehouse:
-        change.replace(LINK_GROUPS, connected_components(links))
-        change.replace(STITCHED_COOKIES, stitching.label_cookies(cookies.distinct(), change.read(LINK_GROUPS)))
+        groups = connected_components(links)
+        change.replace(LINK_GROUPS, groups, by_node)
+        change.replace(STITCHED_COOKIES, stitching.label_cookies(cookies.distinct(), groups), by_cookie)
         return
     absorbed = connected_components(_between_groups(links, warehouse))
     members = warehouse.read(LINK_GROUPS, matching=absorbed.selectExpr("node as root"))
     followers = salted_join(members, absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
     moved = materialize(absorbed.union(followers))
-    change.upsert(LINK_GROUPS, moved, ["node"])
+    change.upsert(LINK_GROUPS, moved, ["node"], by_node)
 
     concerned = materialize(cookies.union(stitching.as_cookies(moved)).distinct())
     stored = warehouse.read(STITCHED_COOKIES, matching=concerned).withColumnRenamed("anon_id", "old_id")
     groups = change.read(LINK_GROUPS, matching=stitching.as_vertices(concerned).select("node"))
     labelled = stitching.label_cookies(cookies.distinct().join(stored, "user_pseudo_id", "full"), groups)
-    change.upsert(STITCHED_COOKIES, labelled.where("not anon_id <=> old_id").drop("old_id"), ["user_pseudo_id"])
+    relabelled = labelled.where("not anon_id <=> old_id").drop("old_id")
+    change.upsert(STITCHED_COOKIES, relabelled, ["user_pseudo_id"], by_cookie)
 
 
 def _between_groups(links: DataFrame, warehouse: Warehouse) -> DataFrame:

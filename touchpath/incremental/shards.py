@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpath.functions.event_params import param
 from touchpath.functions.times import compact_date
 from touchpath.models.staging import stage_events
-from touchpath.sinks.stored_table import by_day
+from touchpath.sinks.layout import Partitioning
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import in_shard_days, is_intraday, shard_day
 from touchpath.sources.json_lines import LINE_KEY, LOADED, loaded_events, parse_lines, refused_lines
@@ -20,6 +20,8 @@ DAILY_STAGING = "staging.events_by_day"
 EVENT_STORE = "export.events_by_day"
 SHARD_LEDGER = "export.delivered_shards"
 
+BY_SHARD_DAY = Partitioning("shard_day")
+
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store new JSON lines as typed events, one shard per date, and quarantine those that can't be loaded.
@@ -32,8 +34,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
             loaded, refused = (warehouse.read(name, ids).select(*LINE_KEY) for name in (EXPORT_EVENTS, REFUSED_LINES))
             # Stored, the known ids have a size. They are usually few, and then the text is never shuffled.
             lines = lines.join(materialize(loaded.union(refused)), LINE_KEY, "left_anti")
-        parsed = materialize(parse_lines(lines))
-        change.append(EXPORT_EVENTS, by_day(loaded_events(parsed), "event_date"), "event_date")
+        parsed = parse_lines(lines)
+        change.append(EXPORT_EVENTS, loaded_events(parsed), Partitioning("event_date"))
         change.append(REFUSED_LINES, refused_lines(parsed))
 
 
@@ -54,20 +56,20 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _staged_by_day(raw: DataFrame) -> DataFrame:
-    return by_day(stage_events(raw.withColumn("shard_day", shard_day()), keep=["shard_day"]), "shard_day")
+    return stage_events(raw.withColumn("shard_day", shard_day()), keep=["shard_day"])
 
 
 def store_staging(warehouse: Warehouse, raw: DataFrame) -> None:
     """Stage all given events into a table divided by shard day."""
     with warehouse.change() as change:
-        change.replace(DAILY_STAGING, _staged_by_day(raw), "shard_day")
+        change.replace(DAILY_STAGING, _staged_by_day(raw), BY_SHARD_DAY)
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, first_day: str, last_day: str) -> None:
     """Stage the shard days from ``first_day`` to ``last_day`` anew. No file of another day is touched."""
     rows = _staged_by_day(raw.where(in_shard_days(first_day, last_day)))
     with warehouse.change() as change:
-        change.replace_partitions(DAILY_STAGING, rows, "shard_day", lambda day: first_day <= day <= last_day)
+        change.replace_partitions(DAILY_STAGING, rows, BY_SHARD_DAY, lambda day: first_day <= day <= last_day)
 
 
 def _read_by_day(warehouse: Warehouse, table: str) -> DataFrame:
@@ -96,7 +98,7 @@ def deliver_shards(warehouse: Warehouse, raw: DataFrame) -> None:
         final_days = change.read(SHARD_LEDGER).where(~is_intraday()).selectExpr("shard_day as final_day")
         superseded = (F.col("shard_day") == F.col("final_day")) & is_intraday()
         kept = events.join(final_days, superseded, "left_anti")
-        change.replace_partitions(EVENT_STORE, by_day(kept, "shard_day"), "shard_day")
+        change.replace_partitions(EVENT_STORE, kept, BY_SHARD_DAY)
 
 
 def store_report(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Bringing a finished build up to date with the rows that have landed since.
+"""Bringing a finished build up to date with the deliveries that have landed or changed since.
 
-Every model but the channel mart is a function of one visitor's events, so only the visitors in the
-new rows are recomputed. The channel mart is a sum over visitors: their old share is taken out and
-their new share put in. All tables and the new high-water mark are committed as one change.
+Those deliveries are staged anew and compared with what staging had of them. Every model but the
+channel mart is a function of one visitor's events, so only the visitors in that difference are
+recomputed. The channel mart is a sum over visitors: their old share is taken out and their new share
+put in. All tables, their test findings and the deliveries' versions are committed as one change.
 """
 
 from __future__ import annotations
@@ -13,75 +14,117 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.incremental.merges import restate_activities, widened_spans
+from touchpath.incremental.merges import restate_activities
 from touchpath.models import identity, marts
+from touchpath.models.activity import IS_SESSION
 from touchpath.models.journeys import CHANNEL, Journeys
-from touchpath.models.staging import stage_events
+from touchpath.operators.skew import other_rows, salted_join
 from touchpath.plans import build, catalog
 from touchpath.plans.parallel import side_by_side
 from touchpath.sinks.warehouse import Change, Warehouse
-from touchpath.sources.scratch import materialize, reusable, scratch_scope
+from touchpath.sources.arrivals import Arrivals, Versions, changed_days
+from touchpath.sources.scratch import materialize, scratch_scope
+
+_STAGING = catalog.STAGED_EVENTS.table
 
 
 def apply_new_loads(warehouse: Warehouse, source: str | None = None) -> bool:
-    """Apply the rows that landed after the build's high-water mark. False if there are none.
+    """Apply the deliveries that are new, rewritten or gone. False if there are none.
 
-    They are read from the export that the build was made from, unless that has moved to another ``source``.
+    They are read from the export that the build was made from, unless that has moved to another
+    ``source``. If the build was not made ``incremental``, its first update rewrites all of it.
     """
-    if build.unfinished(warehouse):
-        raise RuntimeError(f"The build in {warehouse.root} must be finished before it can be updated.")
     record = build.BuildRecord.of(warehouse)
-    record = replace(record, source=source or record.source)
-    landed = record.export(warehouse.spark).after(record.loaded_through)
-    advanced = replace(record, loaded_through=landed.newest())
-    if advanced.loaded_through is None:
+    if any(model.built_by(warehouse) != record.id for model in catalog.MODELS):
+        raise RuntimeError(f"A build of all models must be finished in {warehouse.root} before it can be updated.")
+    if record.links_dir is not None:
+        raise RuntimeError("A new link can change any stitched visitor, so such a build is made anew, not updated.")
+    record = replace(record, source=source or record.source, loaded_before=None)
+    export = record.export(warehouse.spark)
+    applied, current = warehouse.notes.get(build.DELIVERIES_NOTE), export.versions()
+    if applied == current:
         return False
     with scratch_scope(warehouse.spark), warehouse.change() as change:
-        change.append(catalog.STAGED_EVENTS.table, stage_events(landed.through(advanced.loaded_through).rows))
-        _recompute_visitors(change, change.appended(catalog.STAGED_EVENTS.table))
+        difference = materialize(_restage(change, export, applied, current))
+        if not difference.isEmpty():
+            _recompute_visitors(change, difference)
         if record.crm_dir is not None:
             # The CRM changes by itself, so any visitor may have gained or lost a match.
             for model in build.CRM_MATCHES:
-                change.replace(model.table, build.crm_matches(model, change.read(catalog.ANON.table), record))
-        change.notes[build.BUILD_NOTE] = asdict(advanced)
+                change.replace(model.table, build.crm_matches(model, change, record))
+        side_by_side(warehouse.spark, [partial(model.test, change) for model in catalog.MODELS])
+        change.notes |= {build.BUILD_NOTE: asdict(record), build.DELIVERIES_NOTE: current}
     return True
 
 
-def _recompute_visitors(change: Change, events: DataFrame) -> None:
-    warehouse = change.warehouse
-    seen = reusable(identity.visitor_spine(events))
-    spine = materialize(widened_spans(seen, warehouse, catalog.ANON.table).drop("old"))
-    touched = spine.selectExpr("anon_id as customer")
-    old_stream = materialize(warehouse.read(catalog.STREAM.table, matching=touched))
-
-    def restate() -> tuple[DataFrame, Journeys]:
-        stream = materialize(restate_activities(old_stream, events))
-        return stream, Journeys.from_stream(stream).stored()
+def _restage(change: Change, export: Arrivals, applied: Versions | None, current: Versions) -> DataFrame:
+    """Replace the changed deliveries in staging. Returns each event that it gained or lost, with that ``balance``."""
+    days = None if applied is None else changed_days(applied, current)
+    if days is None:
+        change.replace(_STAGING, build.staged_by_delivery(export), catalog.BY_DELIVERY)
+    else:
+        rows = build.staged_by_delivery(export.on(days))
+        change.replace_partitions(_STAGING, rows, catalog.BY_DELIVERY, also=lambda day: int(day) in days)
+    old, new = (tables.read(_STAGING, partitions=days) for tables in (change.warehouse, change))
+    both = new.withColumn("balance", F.lit(1)).union(old.withColumn("balance", F.lit(-1)))
+    return both.groupBy(*new.columns).agg(F.sum("balance").alias("balance")).where("balance != 0")
 
-    def share_before() -> DataFrame:
-        return materialize(marts.channel_totals(Journeys.from_stream(old_stream)))
 
-    (stream, journeys), old_share = side_by_side(warehouse.spark, [restate, share_before])
+def _recompute_visitors(change: Change, difference: DataFrame) -> None:
+    warehouse = change.warehouse
+    earliest = F.min("event_timestamp").alias("since")
+    touched = materialize(difference.groupBy(F.col("user_pseudo_id").alias("customer")).agg(earliest))
+    customers, visitors = touched.select("customer"), touched.selectExpr("customer as anon_id")
+    old_stream = materialize(warehouse.read(catalog.STREAM.table, matching=customers))
+    spine, stream = _restated(change, difference, warehouse.read(catalog.ANON.table, matching=visitors), old_stream)
+
+    # An event can only change the credit of conversions from its own time on.
+    conversions = salted_join(stream.union(old_stream).where(f"not {IS_SESSION}"), touched, ["customer"])
+    conversions = conversions.where("ts >= since").selectExpr("activity_id as conversion_id", "ts as conversion_at")
+    journeys, old_share, unsettled = side_by_side(
+        warehouse.spark,
+        [
+            lambda: Journeys.from_stream(stream).stored(),
+            lambda: materialize(marts.channel_totals(Journeys.from_stream(old_stream))),
+            lambda: materialize(conversions.distinct()),
+        ],
+    )
 
-    def replace_rows(model: catalog.Model) -> None:
+    def exchange(model: catalog.Model) -> None:
         if model in build.FEEDERS:
-            rows = stream.where(F.col("activity") == build.FEEDERS[model].activity)
+            outdated, rows = customers, stream.where(F.col("activity") == build.FEEDERS[model].activity)
+        elif model in build.ATTRIBUTION_RULES:
+            credit = build.ATTRIBUTION_RULES[model](journeys)
+            outdated, rows = unsettled, credit.join(unsettled, "conversion_id", "semi")
         else:
-            rows = build.ATTRIBUTION_RULES[model](journeys)
-        change.replace_groups(model.table, rows, touched)
+            outdated, rows = visitors, spine if model == catalog.ANON else marts.user_mart(spine, journeys)
+        change.replace_rows(model.table, outdated, rows, model.partitioning_for_updates(warehouse.spark))
 
     def refresh_channels() -> None:
         totals = _exchanged(warehouse.read(catalog.CHANNEL_TOTALS), old_share, marts.channel_totals(journeys))
-        change.replace(catalog.CHANNEL_TOTALS, totals)
-        change.replace(catalog.CHANNEL_MART.table, marts.channel_mart(change.read(catalog.CHANNEL_TOTALS)))
+        change.replace(catalog.CHANNEL_MART.table, build.mart_of_totals(change, totals))
 
-    side_by_side(
-        warehouse.spark,
+    per_visitor = (catalog.USER_MART, *build.ATTRIBUTION_RULES, *build.FEEDERS, catalog.ANON)
+    side_by_side(warehouse.spark, [refresh_channels, *(partial(exchange, model) for model in per_visitor)])
+
+
+def _restated(change: Change, difference: DataFrame, spine: DataFrame, stream: DataFrame) -> list[DataFrame]:
+    """The new spine and stream of the touched visitors.
+
+    Their stored rows stand for their earlier events. Only a visitor who has lost an event is rebuilt from staging.
+    """
+    events = difference.where("balance > 0").drop("balance")
+    shrunk = difference.where("balance < 0").select("user_pseudo_id")
+    if not shrunk.isEmpty():
+        shrunk = materialize(shrunk.distinct())
+        events = materialize(events.union(change.read(_STAGING, matching=shrunk)))
+        spine, stream = other_rows(spine, shrunk), other_rows(stream, shrunk.toDF("customer"))
+    known = spine.selectExpr("user_pseudo_id", "explode(array(first_seen_at, last_seen_at)) as event_timestamp")
+    return side_by_side(
+        change.warehouse.spark,
         [
-            refresh_channels,
-            lambda: change.upsert(catalog.USER_MART.table, marts.user_mart(spine, journeys), ["anon_id"]),
-            *(partial(replace_rows, model) for model in (*build.ATTRIBUTION_RULES, *build.FEEDERS)),
-            lambda: change.upsert(catalog.ANON.table, spine, ["anon_id"]),
+            lambda: materialize(identity.visitor_spine(known.union(events.select(*known.columns)))),
+            lambda: materialize(restate_activities(stream, events)),
         ],
     )
 

@@ -51,8 +51,10 @@ def visitor_spine(events: DataFrame) -> DataFrame:
 
 def resolve_people(spine: DataFrame, crm: Crm, matched_at: datetime) -> DataFrame:
     """Each visitor and CRM contact that share an e-mail address."""
-    visitors = crm.addresses_of(spine).select("anon_id", "address").distinct()
-    matches = many_to_many_join(visitors, crm.people().drop("account_id"), ["address"])
+    given, people = _with_address(crm.emails), crm.people().drop("account_id")
+    cookies = spine.select("user_pseudo_id", "anon_id")
+    visitors = salted_join(given, cookies, ["user_pseudo_id"]).select("anon_id", "address").distinct()
+    matches = many_to_many_join(visitors, people, ["address"], sized_like=(given, people))
     return matches.withColumn("matched_at", instant(matched_at)).select(*PERSON.names)
 
 

@@ -1,16 +1,17 @@
 """Jobs that build one model each from the tables of a data folder.
 
 A job with a ``target`` publishes its table in the warehouse there, replacing the last run's, and
-runs the model's data tests. Failures are logged and kept in the warehouse's notes.
+runs the model's data tests. Failures are logged and kept in the warehouse's notes. These jobs
+start from the raw export. To make a model from its published inputs, see ``plans.build.rebuild``.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchpath.functions.times import utc
+from touchpath import example_dates
 from touchpath.models import activity, attribution, identity, marts, staging, stitching
 from touchpath.models.inputs import (
     read_crm,
@@ -26,9 +27,6 @@ from touchpath.plans import catalog
 from touchpath.sinks.warehouse import publishing
 from touchpath.sources.tables import read_table
 
-# A fixed default keeps reruns comparable. A scheduled run passes its own time.
-DEFAULT_MATCH_TIME = utc(2024, 5, 6)
-
 STITCHED_IDENTITIES = "identity.identity_stitch"
 
 
@@ -54,26 +52,28 @@ def identity_anon(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def identity_person(
-    spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime | None = example_dates.RUN_TIME
 ) -> DataFrame:
     """Match visitors with CRM contacts through the e-mail addresses they typed into forms.
 
     It lets sales see what a known lead did on the site. There is a row per contact and visitor with a
-    common address, ignoring case and outer spaces, so either may have several.
+    common address, ignoring case and outer spaces, so either may have several. A ``matched_at`` of None is now.
     """
+    matched_at = matched_at or datetime.now(timezone.utc)
     with publishing(spark, target) as warehouse:
         people = identity.resolve_people(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
         return catalog.PERSON.publish(warehouse, people)
 
 
 def identity_account(
-    spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime = DEFAULT_MATCH_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, matched_at: datetime | None = example_dates.RUN_TIME
 ) -> DataFrame:
     """Name the company account of each contact that a visitor was matched with.
 
     Companies buy as a whole, so reports need this grain too. There is a row per matched contact whose
-    account the CRM knows.
+    account the CRM knows. A ``matched_at`` of None is now.
     """
+    matched_at = matched_at or datetime.now(timezone.utc)
     with publishing(spark, target) as warehouse:
         accounts = identity.resolve_accounts(read_spine(spark, data_dir), read_crm(spark, data_dir), matched_at)
         return catalog.ACCOUNT.publish(warehouse, accounts)

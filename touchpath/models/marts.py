@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.models.activity import ALL_FEEDERS, IS_SESSION, distinct_activities
+from touchpath.models.activity import ALL_FEEDERS, IS_SESSION, distinct_activities, with_features
 from touchpath.models.attribution import DIRECT_SOURCE, NO_MEDIUM, STANDARD_MODELS, session_credit
 from touchpath.models.identity import Crm
 from touchpath.models.journeys import CAMPAIGN, CHANNEL, IS_ATTRIBUTED, Journeys
@@ -62,6 +64,31 @@ def user_mart(spine: DataFrame, journeys: Journeys) -> DataFrame:
     return spine.join(visits, "anon_id", "left").selectExpr("anon_id", *_visit_columns(), *credited)
 
 
+def user_mart_of_credit(
+    spine: DataFrame, stream: DataFrame, first_touch: DataFrame, last_touch: DataFrame
+) -> DataFrame:
+    """The user mart from stored models. Each pair of conversion columns follows its own table, stale or not."""
+    credit = [
+        table.selectExpr("customer", f"struct(conversion_at, conversion_id, {', '.join(CHANNEL)}) as {end}")
+        for end, table in zip(_ENDS, (first_touch, last_touch))
+    ]
+    facts = _stacked(_visits_of(stream), *credit).where("customer is not null")
+    latest = [F.max(end).alias(end) for end in _ENDS]
+    visits = facts.groupBy(F.expr("customer as anon_id")).agg(*_visit_summary(), *latest)
+    credited = [f"{end}.{field} as {end}_touch_conversion_{field}" for end in _ENDS for field in CHANNEL]
+    return spine.join(visits, "anon_id", "left").selectExpr("anon_id", *_visit_columns(), *credited)
+
+
+def _visits_of(stream: DataFrame) -> DataFrame:
+    features = ["session_uid", *CHANNEL]
+    return with_features(stream, *features).selectExpr("customer", "ts", f"{IS_SESSION} as is_session", *features)
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, so that one aggregate does the work of several and their joins."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def stitched_user_mart(identities: DataFrame, events: DataFrame) -> DataFrame:
     """The user mart for stitched ``identities``, with the number of ``cookies`` behind each."""
     people = _merged_by("anon_id", _per_cookie(identities, events))
@@ -98,7 +125,20 @@ def channel_totals(journeys: Journeys) -> DataFrame:
 
     Every figure is a sum over customers, so the totals of disjoint sets of customers add up.
     """
-    per_customer = session_credit(journeys).rows.groupBy(F.expr(journeys.converter), *CHANNEL).agg(
+    return _per_channel(session_credit(journeys).rows, journeys.converter)
+
+
+def channel_totals_of_credit(stream: DataFrame, *credit: DataFrame) -> DataFrame:
+    """The same from a stored stream and the stored tables of the four standard models, in their order."""
+    weights = [
+        table.selectExpr("customer", *CHANNEL, f"credit_weight as {model}")
+        for model, table in zip(STANDARD_MODELS, credit)
+    ]
+    return _per_channel(_stacked(_visits_of(stream), *weights).fillna(0.0, STANDARD_MODELS), "customer")
+
+
+def _per_channel(facts: DataFrame, converter: str) -> DataFrame:
+    per_customer = facts.groupBy(F.expr(converter), *CHANNEL).agg(
         F.expr("count_if(is_session) as total_sessions"),
         F.expr("count_if(not is_session) as total_conversions"),
         *(F.expr(f"sum({model}) as {model}_conversions") for model in STANDARD_MODELS),

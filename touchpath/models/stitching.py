@@ -7,13 +7,22 @@ costs one edge per cookie, not one per pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchpath.functions.sql_text import is_in
 from touchpath.operators.timeline import Timeline, overall
 
 COOKIE, MEMBER = "c", "m"
 
 
+def trusted(cookie_links: DataFrame, untrusted_types: Sequence[str]) -> DataFrame:
+    """The links of all other types. One without a type is trusted."""
+    return cookie_links.where(f"{is_in('link_type', untrusted_types)} is not true")
+
+
 def identity_links(raw: DataFrame, cookie_links: DataFrame) -> DataFrame:
     """The graph's edges, from logged links and from sign-ins. Null and empty ids link nothing."""
     logged = cookie_links.where("user_pseudo_id != '' and linked_pseudo_id != ''").selectExpr(
@@ -42,6 +51,18 @@ def label_cookies(cookies: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.selectExpr("user_pseudo_id", "substr(nvl(root, node), 2) as anon_id", *others)
 
 
+def resolve_spine(spine: DataFrame, groups: DataFrame) -> DataFrame:
+    """The spine, null cookie included, with the smallest cookie of each row's group as ``anon_id``."""
+    grouped = spine.join(groups, F.expr(f"'{COOKIE}' || user_pseudo_id = node"), "left")
+    return grouped.withColumn("anon_id", F.expr("nvl(substr(root, 2), anon_id)")).select(*spine.columns)
+
+
+def one_row_per_identity(spine: DataFrame) -> DataFrame:
+    """Each ``anon_id`` of a stitched spine with the earliest and latest times of its cookies."""
+    seen = F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
+    return spine.groupBy("anon_id").agg(*seen)
+
+
 def with_group_size(identities: DataFrame) -> DataFrame:
     """Add the number of cookies that share each row's identity."""
     line = Timeline.of(identities, ["anon_id"], ["user_pseudo_id"])

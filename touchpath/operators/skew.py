@@ -129,6 +129,16 @@ def salted_join(
     return spread_join(left, right, hot, how, spread_by, join)
 
 
+def matching_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal one of the distinct ``wanted`` rows in its columns. Null equals null."""
+    return salted_join(table, wanted, wanted.columns, "left_semi", join=null_safe_join)
+
+
+def other_rows(table: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that ``matching_rows`` leaves out."""
+    return salted_join(table, unwanted, unwanted.columns, "left_anti", join=null_safe_join)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -144,16 +154,20 @@ def spread_join(
     return join(spread, right.withColumn("_salt", hot.every_salt()), [*hot.keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_like: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """An inner join of distinct rows in which a key may be large on either side, or on both.
 
     The matches of such a key form a grid. It is cut into tiles of one task's worth, so the work is
-    spread as widely as the result is large.
+    spread as widely as the result is large. To count their keys both sides are stored, unless they
+    are ``sized_like`` two tables in which no key is smaller.
     """
     spark = left.sparkSession
-    left, right = stored(left), stored(right)
+    if sized_like is None:
+        left, right = sized_like = stored(left), stored(right)
     key = F.xxhash64(*keys).alias("key")
-    both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    both = sized_like[0].select(key, F.lit(True).alias("is_left")).union(sized_like[1].select(key, F.lit(False)))
     grids = both.groupBy("key").agg(
         F.expr("greatest(count_if(is_left), 1) as height"), F.expr("greatest(count_if(not is_left), 1) as width")
     )

@@ -1,13 +1,13 @@
 """The batch build: from the raw export to the marts, published and tested model by model.
 
-A build first records its source and how far that source had been loaded. Each model is committed
-with the build's id, so a stopped build can be finished later from the warehouse alone, and on
-exactly the events it began with.
+A build first records its source, its options and the models it is to make. Each model is committed
+with the build's id, so a stopped build can be finished later from the warehouse alone.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial, reduce
@@ -15,23 +15,26 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from touchpath.models import activity, attribution, identity, marts, staging
+from touchpath.models import activity, attribution, identity, marts, staging, stitching
 from touchpath.models.inputs import read_crm
 from touchpath.models.journeys import Journeys
+from touchpath.operators.components import connected_components
 from touchpath.plans import catalog
 from touchpath.plans.catalog import Model
 from touchpath.plans.parallel import side_by_side
-from touchpath.sinks.warehouse import Warehouse
+from touchpath.sinks.warehouse import Change, Tables, Warehouse
 from touchpath.sources.arrivals import Arrivals
 from touchpath.sources.export import read_export
-from touchpath.sources.schemas import STAGING_INPUT
+from touchpath.sources.schemas import EVENT, STAGING_INPUT
 from touchpath.sources.scratch import scratch_scope
-from touchpath.sources.tables import small_table
+from touchpath.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
 BUILD_NOTE = "build"
+DELIVERIES_NOTE = "build.deliveries"
 
 FEEDERS = {catalog.SESSIONS: activity.SESSION_STARTED, catalog.CONVERSIONS: activity.FORM_SUBMITTED}
 
@@ -50,13 +53,24 @@ ATTRIBUTION_RULES = {
 
 @dataclass(frozen=True)
 class BuildRecord:
-    """What a build works on. ``loaded_through`` is the newest ``loaded_at`` it covers, in microseconds."""
+    """What a build makes, and from what.
+
+    It makes the named ``models`` from the export at ``source``, or from the rows of it that were
+    ``loaded_before`` a time, and reads their other inputs as published. ``crm_dir`` is a data folder
+    with the CRM tables; without one, the person and account tables have their columns but no rows.
+    ``links_dir`` is one with cookie links; with it, cookies are stitched by sign-ins and by all but
+    the ``untrusted_links``. An ``incremental`` build divides its tables so that updates rewrite little.
+    """
 
     id: str
     source: str
-    loaded_through: int | None
-    crm_dir: str | None
-    skip_downstream_of_failures: bool
+    loaded_before: str | None = None
+    models: Sequence[str] = tuple(model.name for model in catalog.MODELS)
+    crm_dir: str | None = None
+    links_dir: str | None = None
+    untrusted_links: Sequence[str] = ()
+    incremental: bool = False
+    skip_downstream_of_failures: bool = False
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> BuildRecord:
@@ -65,25 +79,23 @@ class BuildRecord:
             raise LookupError(f"No build has been started in {warehouse.root}.")
         return cls(**warehouse.notes[BUILD_NOTE])
 
-    def export(self, spark: SparkSession) -> Arrivals:
-        """The raw events that the source holds now."""
-        return Arrivals(read_export(spark, self.source, STAGING_INPUT))
+    def export(self, spark: SparkSession, fields: StructType = STAGING_INPUT) -> Arrivals:
+        """The raw events that the source holds now, as far as the build covers them."""
+        cutoff = self.loaded_before and datetime.fromisoformat(self.loaded_before)
+        return Arrivals(read_export(spark, self.source, fields)).before(cutoff)
 
+    def inputs(self, model: Model) -> tuple[Model, ...]:
+        """The models that one is made from."""
+        return (catalog.ANON,) if model in CRM_MATCHES and self.crm_dir is not None else model.upstream
 
-def begin(
-    warehouse: Warehouse,
-    source: str,
-    loaded_before: datetime | None = None,
-    crm_dir: str | None = None,
-    skip_downstream_of_failures: bool = False,
-) -> None:
-    """Record a new build of the export at ``source``. Until ``finish`` runs, readers see the old tables.
 
-    ``crm_dir`` is a data folder with the CRM tables. Without one, the person and account tables are
-    published with their columns but no rows.
-    """
-    newest = Arrivals(read_export(warehouse.spark, source)).before(loaded_before).newest()
-    record = BuildRecord(uuid4().hex, source, newest, crm_dir, skip_downstream_of_failures)
+def begin(warehouse: Warehouse, source: str, loaded_before: datetime | None = None, **options) -> None:
+    """Record a new build with the options of a ``BuildRecord``. Until ``finish`` runs, readers see the old tables."""
+    record = BuildRecord(uuid4().hex, source, loaded_before and loaded_before.isoformat(), **options)
+    for model in map(catalog.model_named, record.models):
+        for needed in record.inputs(model):
+            if needed.name not in record.models and needed.table not in warehouse:
+                raise LookupError(f"{model.name} needs {needed.name}, which is neither selected nor published.")
     with warehouse.change() as change:
         change.notes[BUILD_NOTE] = asdict(record)
 
@@ -97,13 +109,34 @@ def finish(warehouse: Warehouse, through_layer: str = catalog.LAYERS[-1]) -> lis
     with scratch_scope(warehouse.spark):
         for stage in catalog.STAGES:
             due = [model for model in stage if model.layer in layers and _is_due(model, warehouse, record)]
-            if journeys is None and any(catalog.STREAM in model.upstream for model in due):
+            if journeys is None and any(_follows_journeys(model, record) for model in due):
                 journeys = Journeys.from_stream(warehouse.read(catalog.STREAM.table)).stored()
             side_by_side(warehouse.spark, [partial(_publish, model, warehouse, record, journeys) for model in due])
             built += due
     return built
 
 
+def rebuild(
+    warehouse: Warehouse, names: Sequence[str], with_inputs: bool = False, source: str | None = None
+) -> DataFrame:
+    """Build only the named models, or those ``with_inputs`` all the way up, and report their data tests.
+
+    All other tables stay as they are. The source and the options are those of the warehouse's last
+    build, if it has had one.
+    """
+    last = BuildRecord("", source) if source and BUILD_NOTE not in warehouse.notes else BuildRecord.of(warehouse)
+    chosen = set(map(catalog.model_named, names))
+    for model in reversed(catalog.MODELS):
+        if with_inputs and model in chosen:
+            chosen.update(last.inputs(model))
+    models = [model.name for model in catalog.MODELS if model in chosen]
+    options = asdict(last) | {"source": source or last.source, "loaded_before": None, "models": models}
+    del options["id"]
+    begin(warehouse, **options)
+    finish(warehouse)
+    return findings(warehouse).where(F.col("model").isin(models))
+
+
 def resume(warehouse: Warehouse) -> DataFrame:
     """Finish a stopped build, and report each model's ``row_count`` and whether it could be ``reused``."""
     missing = [model.name for model in unfinished(warehouse)]
@@ -112,16 +145,22 @@ def resume(warehouse: Warehouse) -> DataFrame:
 
 
 def unfinished(warehouse: Warehouse) -> list[Model]:
-    """The models that the latest build has not published."""
-    build_id = BuildRecord.of(warehouse).id
-    return [model for model in catalog.MODELS if model.built_by(warehouse) != build_id]
+    """The models that the latest build is to make, and has not published."""
+    record = BuildRecord.of(warehouse)
+    return [model for model in map(catalog.model_named, record.models) if model.built_by(warehouse) != record.id]
+
+
+def standing(warehouse: Warehouse) -> list[Model]:
+    """The models that are published, and that the latest build has no further plans for."""
+    missing = unfinished(warehouse)
+    return [model for model in catalog.MODELS if model.table in warehouse and model not in missing]
 
 
 def _is_due(model: Model, warehouse: Warehouse, record: BuildRecord) -> bool:
     missing = unfinished(warehouse)
     if model not in missing:
         return False
-    for upstream in model.upstream:
+    for upstream in record.inputs(model):
         failed = record.skip_downstream_of_failures and any(upstream.failures(warehouse).values())
         if failed or upstream in missing:
             log.warning("%s is skipped because of %s", model.table, upstream.table)
@@ -129,66 +168,112 @@ def _is_due(model: Model, warehouse: Warehouse, record: BuildRecord) -> bool:
     return True
 
 
+def _follows_journeys(model: Model, record: BuildRecord) -> bool:
+    """A mart whose credit tables are being built too is summed from the same journeys, which spares it their pairs."""
+    credit = [upstream for upstream in model.upstream if upstream in ATTRIBUTION_RULES]
+    return catalog.STREAM in model.upstream and all(upstream.name in record.models for upstream in credit)
+
+
 def _publish(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> None:
-    if model == catalog.STREAM:
-        model.publish_union(warehouse, record.id)
-    else:
-        model.publish(warehouse, _rows(model, warehouse, record, journeys), record.id)
+    with warehouse.change() as change:
+        if model == catalog.STREAM:
+            change.unite(model.table, [feeder.table for feeder in model.upstream])
+        else:
+            rows = _rows(model, change, record, journeys if _follows_journeys(model, record) else None)
+            divided = model.partitioning_for_updates(warehouse.spark) if record.incremental else model.partitioning
+            change.replace(model.table, rows, divided)
+        model.test(change, record.id)
 
 
-def _rows(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> DataFrame:
+def _rows(model: Model, change: Change, record: BuildRecord, journeys: Journeys | None) -> DataFrame:
+    spark = change.warehouse.spark
     if model == catalog.STAGED_EVENTS:
-        return staging.stage_events(record.export(warehouse.spark).through(record.loaded_through).rows)
+        export = record.export(spark)
+        change.notes[DELIVERIES_NOTE] = export.versions() if record.incremental else None
+        return staged_by_delivery(export) if record.incremental else staging.stage_events(export.rows)
     if model == catalog.ANON:
-        return identity.visitor_spine(warehouse.read(catalog.STAGED_EVENTS.table))
+        spine = identity.visitor_spine(change.read(catalog.STAGED_EVENTS.table))
+        return spine if record.links_dir is None else _stitched(spine, record)
     if model in CRM_MATCHES:
-        return crm_matches(model, warehouse.read(catalog.ANON.table), record)
+        return crm_matches(model, change, record)
     if model in FEEDERS:
-        return activity.activity_stream(warehouse.read(catalog.STAGED_EVENTS.table), [FEEDERS[model]])
+        identities = None if record.links_dir is None else change.read(catalog.ANON.table)
+        return activity.activity_stream(change.read(catalog.STAGED_EVENTS.table), [FEEDERS[model]], identities)
     if model in ATTRIBUTION_RULES:
         return ATTRIBUTION_RULES[model](journeys)
     if model == catalog.USER_MART:
-        return marts.user_mart(warehouse.read(catalog.ANON.table), journeys)
-    return marts.channel_mart(warehouse.publish(catalog.CHANNEL_TOTALS, marts.channel_totals(journeys)))
+        cookies, *facts = (change.read(upstream.table) for upstream in model.upstream)
+        visitors = cookies if record.links_dir is None else stitching.one_row_per_identity(cookies)
+        return marts.user_mart(visitors, journeys) if journeys else marts.user_mart_of_credit(visitors, *facts)
+    return mart_of_totals(change, marts.channel_totals(journeys) if journeys else published_totals(change))
+
 
+def _stitched(spine: DataFrame, record: BuildRecord) -> DataFrame:
+    spark = spine.sparkSession
+    logged = stitching.trusted(read_table(spark, record.links_dir, "cookie_links"), record.untrusted_links)
+    groups = connected_components(stitching.identity_links(record.export(spark, EVENT).rows, logged))
+    return stitching.resolve_spine(spine, groups)
 
-def crm_matches(model: Model, spine: DataFrame, record: BuildRecord) -> DataFrame:
+
+def staged_by_delivery(export: Arrivals) -> DataFrame:
+    """The staged events, each with the delivery that it came in."""
+    column = catalog.BY_DELIVERY.column
+    return staging.stage_events(export.rows.withColumn(column, export.day), keep=[column])
+
+
+def crm_matches(model: Model, change: Change, record: BuildRecord) -> DataFrame:
     """The person or the account table as of now; empty if the build has no CRM."""
-    resolve, schema = CRM_MATCHES[model]
+    (resolve, schema), spark = CRM_MATCHES[model], change.warehouse.spark
     if record.crm_dir is None:
-        return small_table(spine.sparkSession, [], schema)
-    return resolve(spine, read_crm(spine.sparkSession, record.crm_dir), datetime.now(timezone.utc))
+        return small_table(spark, [], schema)
+    return resolve(change.read(catalog.ANON.table), read_crm(spark, record.crm_dir), datetime.now(timezone.utc))
 
 
-def report(warehouse: Warehouse) -> DataFrame:
-    """Each model's ``row_count`` as read back now, and its ``failed_tests``; both are null if it was skipped."""
-    missing = unfinished(warehouse)
-    built = [model for model in catalog.MODELS if model not in missing]
+def published_totals(tables: Tables) -> DataFrame:
+    """The channel totals of the stream and the four credit tables as they are, stale or not."""
+    return marts.channel_totals_of_credit(*(tables.read(model.table) for model in catalog.CHANNEL_MART.upstream))
+
+
+def mart_of_totals(change: Change, totals: DataFrame) -> DataFrame:
+    """Store the totals of all channels, which updates add to, and return the channel mart's rows of them."""
+    change.replace(catalog.CHANNEL_TOTALS, totals)
+    return marts.channel_mart(change.read(catalog.CHANNEL_TOTALS))
+
+
+def row_counts(warehouse: Warehouse) -> dict[Model, int]:
+    """The rows of each standing model, as read back now."""
+    built = standing(warehouse)
     named = [warehouse.read(model.table).select(F.lit(model.name).alias("model")) for model in built]
     sizes = dict(reduce(DataFrame.union, named).groupBy("model").count().collect()) if built else {}
+    return {model: sizes.get(model.name, 0) for model in built}
+
+
+def measure(warehouse: Warehouse, aggregates: dict[Model, str]) -> dict[Model, object]:
+    """The value of an SQL aggregate over each of some models."""
+    tables = [warehouse.read(model.table).selectExpr(sql) for model, sql in aggregates.items()]
+    found = side_by_side(warehouse.spark, [table.first for table in tables])
+    return {model: value for model, (value,) in zip(aggregates, found)}
 
-    def figures(model: Model) -> tuple[int | None, int | None]:
-        if model in missing:
-            return None, None
-        return sizes.get(model.name, 0), sum(count > 0 for count in model.failures(warehouse).values())
 
-    lines = [(model.layer, model.name, *figures(model)) for model in catalog.MODELS]
+def report(warehouse: Warehouse) -> DataFrame:
+    """Each model's ``row_count`` as read back now, and its ``failed_tests``; both are null if it was skipped."""
+    sizes = row_counts(warehouse)
+    failed = {model: sum(count > 0 for count in model.failures(warehouse).values()) for model in sizes}
+    lines = [(model.layer, model.name, sizes.get(model), failed.get(model)) for model in catalog.MODELS]
     return small_table(warehouse.spark, lines, "layer string, model string, row_count long, failed_tests long")
 
 
 def retest(warehouse: Warehouse) -> None:
-    """Run the data tests of the built models again. Incremental updates don't, as tests read whole tables."""
-    built = [model for model in catalog.MODELS if model not in unfinished(warehouse)]
-    side_by_side(warehouse.spark, [partial(model.retest, warehouse) for model in built])
+    """Run the data tests of the standing models again."""
+    with warehouse.change() as change:
+        side_by_side(warehouse.spark, [partial(model.test, change) for model in standing(warehouse)])
 
 
 def findings(warehouse: Warehouse) -> DataFrame:
-    """One row per data test of the built models, with what it found when it last ran."""
-    missing = unfinished(warehouse)
+    """One row per data test of the standing models, with what it found when it last ran."""
     lines = [
         (model.name, test.column, test.kind, failures, failures == 0)
-        for model in catalog.MODELS
-        if model not in missing
+        for model in standing(warehouse)
         for test, failures in model.failures(warehouse).items()
     ]
     schema = "model string, column_name string, test string, failures long, passed boolean"

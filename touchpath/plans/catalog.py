@@ -3,55 +3,57 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchpath.models.activity import CORE_ACTIVITIES
 from touchpath.quality.assertions import Assertion, accepted_values, count_failures, not_null, primary_key
+from touchpath.sinks.layout import Partitioning, by_key, by_period
 from touchpath.sinks.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Staging that takes updates has a partition for each day's delivery.
+BY_DELIVERY = Partitioning("delivery", "delivery", "delivery")
+
 
 @dataclass(frozen=True)
 class Model:
-    """A published table."""
+    """A published table. Updates find its rows by the column ``updated_by``."""
 
     layer: str
     name: str
     upstream: tuple[Model, ...] = ()
     tests: tuple[Assertion, ...] = ()
+    updated_by: str | None = None
+    partitioning: Partitioning | None = None
 
     @property
     def table(self) -> str:
-        """Its name in the warehouse."""
+        """Its name in the warehouse, and in SQL."""
         return f"{self.layer}.{self.name}"
 
-    def publish(self, warehouse: Warehouse, rows: DataFrame, build_id: str | None = None) -> DataFrame:
-        """Replace the table, test what was written, and commit the rows together with the findings."""
-        return self._tested(warehouse, lambda change: change.replace(self.table, rows), build_id)
-
-    def publish_union(self, warehouse: Warehouse, build_id: str | None = None) -> DataFrame:
-        """Like ``publish``, but as a view of all upstream tables, which saves a copy of their rows."""
-        parts = [model.table for model in self.upstream]
-        return self._tested(warehouse, lambda change: change.unite(self.table, parts), build_id)
+    def partitioning_for_updates(self, spark: SparkSession) -> Partitioning | None:
+        """How the table is divided in a build that takes updates."""
+        if self.updated_by in (None, BY_DELIVERY.column):
+            return self.updated_by and BY_DELIVERY
+        return (by_period if self.updated_by == "conversion_at" else by_key)(spark, self.updated_by)
 
-    def retest(self, warehouse: Warehouse) -> None:
-        """Test the table as it is now, and commit the findings."""
-        self._tested(warehouse, lambda change: None, self.built_by(warehouse))
-
-    def _tested(self, warehouse: Warehouse, write: Callable[[Change], None], build_id: str | None) -> DataFrame:
+    def publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """Replace the table outside any build, and commit the rows together with the findings of its tests."""
         with warehouse.change() as change:
-            write(change)
-            written = change.read(self.table)
-            failures = count_failures(written, self.tests)
-            change.notes[self.table] = {"build_id": build_id, "failures": failures}
+            change.replace(self.table, rows, self.partitioning)
+            self.test(change, build_id=change.id)
+        return warehouse.read(self.table)
+
+    def test(self, change: Change, build_id: str | None = None) -> None:
+        """Test the table as a change leaves it, and note the findings there, with the build if that is a new one."""
+        failures = count_failures(change.read(self.table), self.tests) if self.tests else []
+        change.notes[self.table] = {"build_id": build_id or self.built_by(change.warehouse), "failures": failures}
         for test, count in zip(self.tests, failures):
             if count:
                 log.warning("%s: test %s of %s has %d failures", self.table, test.kind, test.column, count)
-        return written
 
     def built_by(self, warehouse: Warehouse) -> str | None:
         """The id of the build that last published the model."""
@@ -69,27 +71,32 @@ class Model:
 
 _ACTIVITY_TESTS = (*primary_key("activity_id"), not_null("ts"))
 _NAME_TESTS = (not_null("activity"), accepted_values("activity", *CORE_ACTIVITIES))
+_VISITOR_TESTS = (*primary_key("anon_id"), *primary_key("user_pseudo_id"))
+_ONE_TOUCH_TESTS, _MANY_TOUCH_TESTS = primary_key("conversion_id"), (not_null("conversion_id"),)
 
-STAGED_EVENTS = Model("staging", "stage_events")
-
-ANON = Model(
-    "identity", "identity_anon", (STAGED_EVENTS,), (*primary_key("anon_id"), *primary_key("user_pseudo_id"))
+# Each feeder reads the events of one name only.
+STAGED_EVENTS = Model(
+    "staging", "stage_events", (), (), BY_DELIVERY.column, Partitioning("event_name", few_values=True)
 )
+
+ANON = Model("identity", "identity_anon", (STAGED_EVENTS,), _VISITOR_TESTS, "anon_id")
 PERSON = Model("identity", "identity_person")
 ACCOUNT = Model("identity", "identity_account")
 
-SESSIONS = Model("activity", "activity_session_started", (STAGED_EVENTS, ANON), _ACTIVITY_TESTS)
-CONVERSIONS = Model("activity", "activity_form_submitted", (STAGED_EVENTS, ANON), _ACTIVITY_TESTS)
+SESSIONS = Model("activity", "activity_session_started", (STAGED_EVENTS, ANON), _ACTIVITY_TESTS, "customer")
+CONVERSIONS = Model("activity", "activity_form_submitted", (STAGED_EVENTS, ANON), _ACTIVITY_TESTS, "customer")
 STREAM = Model("activity", "activity_stream", (SESSIONS, CONVERSIONS), (*_ACTIVITY_TESTS, *_NAME_TESTS))
 
-FIRST_TOUCH = Model("attribution", "attribution_first_touch", (STREAM,), primary_key("conversion_id"))
-LAST_TOUCH = Model("attribution", "attribution_last_touch", (STREAM,), primary_key("conversion_id"))
-LINEAR = Model("attribution", "attribution_linear", (STREAM,), (not_null("conversion_id"),))
-POSITION_BASED = Model("attribution", "attribution_position_based", (STREAM,), (not_null("conversion_id"),))
+FIRST_TOUCH = Model("attribution", "attribution_first_touch", (STREAM,), _ONE_TOUCH_TESTS, "conversion_at")
+LAST_TOUCH = Model("attribution", "attribution_last_touch", (STREAM,), _ONE_TOUCH_TESTS, "conversion_at")
+LINEAR = Model("attribution", "attribution_linear", (STREAM,), _MANY_TOUCH_TESTS, "conversion_at")
+POSITION_BASED = Model("attribution", "attribution_position_based", (STREAM,), _MANY_TOUCH_TESTS, "conversion_at")
 ATTRIBUTION = (FIRST_TOUCH, LAST_TOUCH, LINEAR, POSITION_BASED)
 
 # The marts restate the figures of the attribution tables, so a failure there holds them back too.
-USER_MART = Model("analytics", "analytics_user", (ANON, STREAM, FIRST_TOUCH, LAST_TOUCH), primary_key("anon_id"))
+USER_MART = Model(
+    "analytics", "analytics_user", (ANON, STREAM, FIRST_TOUCH, LAST_TOUCH), primary_key("anon_id"), "anon_id"
+)
 CHANNEL_MART = Model("analytics", "analytics_marketing", (STREAM, *ATTRIBUTION))
 
 # The channel mart before channels without sessions are left out. Incremental updates add to it.
@@ -107,3 +114,11 @@ STAGES = (
 )
 MODELS = tuple(model for stage in STAGES for model in stage)
 LAYERS = tuple(dict.fromkeys(model.layer for model in MODELS))
+
+
+def model_named(name: str) -> Model:
+    """One of the thirteen models."""
+    for model in MODELS:
+        if model.name == name:
+            return model
+    raise LookupError(f"There is no model {name}. There are: {', '.join(model.name for model in MODELS)}.")

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchpath import example_dates
 from touchpath.plans import build, catalog
+from touchpath.plans.parallel import side_by_side
 from touchpath.quality.assertions import offending_values
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.export import export_location
+from touchpath.sources.tables import small_table
 
 
-def _built(spark: SparkSession, data_dir: str, target: str | None, **options) -> Warehouse:
-    warehouse = Warehouse(spark, target)
-    build.begin(warehouse, export_location(spark, data_dir), **options)
+def _build(warehouse: Warehouse, data_dir: str, **options) -> Warehouse:
+    build.begin(warehouse, export_location(warehouse.spark, data_dir), **options)
     build.finish(warehouse)
     return warehouse
 
@@ -25,16 +29,95 @@ def full_build(
     data_dir: str,
     target: str | None = None,
     crm_dir: str | None = None,
+    links_dir: str | None = None,
+    untrusted_links: Sequence[str] = (),
+    incremental: bool = False,
     skip_downstream_of_failures: bool = False,
 ) -> DataFrame:
     """Build, publish and test all thirteen models, and report each one's rows and failed tests.
 
     Each layer goes to its own folder under ``target``, and each table replaces the last run's. Failed tests
     stop nothing unless asked to. People and accounts stay empty unless ``crm_dir`` names a folder with the
-    CRM tables.
+    CRM tables, and cookies are stitched if ``links_dir`` names one with their links. Make the build
+    ``incremental`` if it is to take updates.
+    """
+    warehouse = _build(
+        Warehouse(spark, target),
+        data_dir,
+        crm_dir=crm_dir,
+        links_dir=links_dir,
+        untrusted_links=untrusted_links,
+        incremental=incremental,
+        skip_downstream_of_failures=skip_downstream_of_failures,
+    )
+    return build.report(warehouse)
+
+
+def stitched_build(
+    spark: SparkSession, data_dir: str, target: str | None = None, untrusted_links: Sequence[str] = ("shared_link",)
+) -> DataFrame:
+    """Build all models with cookies stitched and the CRM connected, so that credit and both marts follow people.
+
+    A forwarded link says little about who opened it, so by default those join nothing. The report also
+    counts each model's ``identities``; for the channel mart, its converters under linear credit.
+    """
+    root = Warehouse(spark, target).root
+    report = full_build(spark, data_dir, root, crm_dir=data_dir, links_dir=data_dir, untrusted_links=untrusted_links)
+    warehouse = Warehouse(spark, root)
+    counts = {
+        model: f"count(distinct {column})"
+        for model in catalog.MODELS
+        for column in ("customer", "anon_id")
+        if column in warehouse.layout(model.table).columns
+    }
+    identities = build.measure(warehouse, counts | {catalog.CHANNEL_MART: "nvl(sum(linear_unique_converters), 0)"})
+    lines = [(*line, identities.get(catalog.model_named(line.model))) for line in report.collect()]
+    return small_table(spark, lines, report.withColumn("identities", F.expr("bigint(null)")).schema)
+
+
+def publish_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime | None = example_dates.CUTOFF
+) -> DataFrame:
+    """Build all models, offer them to SQL as ``layer.model``, and list their columns as an SQL user finds them.
+
+    With a ``cutoff``, the rows loaded before it are built and offered first, and all rows then replace them
+    under the same names. Later changes to the warehouse keep the names current.
     """
-    options = {"crm_dir": crm_dir, "skip_downstream_of_failures": skip_downstream_of_failures}
-    return build.report(_built(spark, data_dir, target, **options))
+    warehouse = Warehouse(spark, target)
+    for loaded_before in dict.fromkeys([cutoff, None]):
+        _build(warehouse, data_dir, loaded_before=loaded_before).register([model.table for model in catalog.MODELS])
+
+    def columns_of(model: catalog.Model) -> list[tuple]:
+        table = spark.table(model.table)
+        rows, *filled = table.select(F.count("*"), *map(F.count, table.columns)).first()
+        return [(model.layer, model.name, *column, rows, rows - count) for column, count in zip(table.dtypes, filled)]
+
+    listed = side_by_side(spark, [partial(columns_of, model) for model in catalog.MODELS])
+    schema = "layer string, model string, column_name string, data_type string, row_count long, null_count long"
+    return small_table(spark, [line for lines in listed for line in lines], schema)
+
+
+def build_selected_models(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    with_inputs: Sequence[str] = (catalog.LAST_TOUCH.name,),
+    alone: Sequence[str] = (catalog.USER_MART.name,),
+    cutoff: datetime | None = example_dates.CUTOFF,
+) -> DataFrame:
+    """Rebuild some models with all that they rest on, then others from their inputs as published; return the last.
+
+    It refreshes what is urgent without paying for a whole build, and leaves all other tables as they are. If
+    the warehouse has no build yet, one is first made from the rows loaded before ``cutoff``. Failed tests are
+    logged and kept with the build's findings.
+    """
+    warehouse, source = Warehouse(spark, target), export_location(spark, data_dir)
+    if build.BUILD_NOTE not in warehouse.notes:
+        build.begin(warehouse, source, loaded_before=cutoff)
+    build.finish(warehouse)
+    build.rebuild(warehouse, with_inputs, with_inputs=True, source=source)
+    build.rebuild(warehouse, alone)
+    return warehouse.read(catalog.model_named([*with_inputs, *alone][-1]).table)
 
 
 def data_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -43,7 +126,7 @@ def data_tests(spark: SparkSession, data_dir: str, target: str | None = None) ->
     The tests guard the keys that later joins rely on. There is a row per model, column and test, and a
     failure doesn't stop the others.
     """
-    return build.findings(_built(spark, data_dir, target))
+    return build.findings(_build(Warehouse(spark, target), data_dir))
 
 
 def data_test_failures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -52,7 +135,7 @@ def data_test_failures(spark: SparkSession, data_dir: str, target: str | None =
     There is a row per test and value, with how often the value occurs. ``Model.offending_rows`` has the
     whole rows.
     """
-    warehouse = _built(spark, data_dir, target)
+    warehouse = _build(Warehouse(spark, target), data_dir)
     found = [
         offending_values(warehouse.read(model.table), model.tests).select(F.lit(model.name).alias("model"), "*")
         for model in catalog.MODELS

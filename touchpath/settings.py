@@ -1,7 +1,12 @@
-"""The library's own Spark settings. They decide where rows are processed, and never change a result."""
+"""The library's own Spark settings. They decide where rows are processed and kept, and never change a result."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import SparkSession
 
 # A key with more rows than this is spread over several tasks.
@@ -10,9 +15,40 @@ ROWS_PER_TASK = "spark.touchpath.rowsPerTask"
 # Work on tables up to this size is neither searched for such keys nor stored between steps.
 SMALL_INPUT_BYTES = "spark.touchpath.smallInputBytes"
 
-DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 8 * 2**20}
+# How finely a new table that takes merges is divided: by a hash of its key, or by time.
+KEY_BUCKETS = "spark.touchpath.keyBuckets"
+DAYS_PER_PERIOD = "spark.touchpath.daysPerPeriod"
+
+DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 8 * 2**20, KEY_BUCKETS: 8, DAYS_PER_PERIOD: 7}
+
+_lending = Lock()
+_borrowers: Counter = Counter()
+_own_values: dict[tuple[str, str], str | None] = {}
 
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value of one of the settings above."""
     return int(spark.conf.get(name, str(DEFAULTS[name])))
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings for a block. It gets its own back when the last thread has left such a block."""
+    session = spark._jsparkSession.sessionUUID()
+    with _lending:
+        for name, value in values.items():
+            _own_values.setdefault((session, name), spark.conf.get(name, None))
+            _borrowers[session, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in values:
+                _borrowers[session, name] -= 1
+                if _borrowers[session, name]:
+                    continue
+                if (own := _own_values.pop((session, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, own)

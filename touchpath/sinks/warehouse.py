@@ -1,19 +1,15 @@
-"""Publishing tables so that readers see whole changes only, with nothing but Spark's file writers.
+"""Publishing tables as plain folders, ``<root>/<layer>/<table>``, that hold exactly their current rows.
 
-Every write goes to a new folder, ``<root>/<layer>/<table>/load_id=<n>``. It becomes visible when a
-numbered record in ``<root>/_commits`` lists it. One record covers all tables and the jobs' notes
-(finished models, applied loads), so data and progress move together or not at all.
-
-Nothing is ever overwritten or deleted: a DataFrame keeps reading the state it was opened on, and the
-files of a stopped write are simply never listed. A warehouse takes one writing process at a time.
+Any Parquet reader can use them. A change is written elsewhere and swapped in once it is complete,
+together with the jobs' notes on finished models and applied loads, so data and progress move as
+one. A merge is a join that rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from functools import reduce
 from threading import Lock
 from typing import Any
@@ -21,124 +17,147 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from touchpath.sinks.stored_table import ADD, DROP, LOAD_ID, OPERATION, PUT, StoredTable, partition_value
+from touchpath.operators.skew import matching_rows, other_rows
+from touchpath.sinks import sql_names
+from touchpath.sinks.commits import Commits
+from touchpath.sinks.layout import Layout, Partitioning, partition_value
 from touchpath.sources.files import Folder
-from touchpath.sources.scratch import output_location, scratch_scope
+from touchpath.sources.scratch import materialize, output_location, scratch_scope, stored
+
+# The note that lists the tables which are offered to SQL.
+REGISTERED = "registered_tables"
+
 
-COMMITS = "_commits"
+def _path(name: str) -> str:
+    return name.replace(".", "/")
 
-# An upsert writes only its own rows. After this many the table is rewritten as one load.
-MAX_PENDING_UPSERTS = 16
 
+class Tables:
+    """Tables that can be read by their name, ``layer.table``."""
 
-def _record_name(version: int) -> str:
-    return f"{version:010d}.json"
+    def layout(self, name: str) -> Layout:
+        """How a table is stored."""
+        raise NotImplementedError
 
+    def scan(self, name: str) -> DataFrame:
+        """A stored table with its partition column."""
+        raise NotImplementedError
 
-class Warehouse:
-    """The published tables under one root, named ``layer.table``."""
+    def read(
+        self,
+        name: str,
+        matching: DataFrame | None = None,
+        since: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
+        """A table's rows. The DataFrame is good until the table is next changed.
+
+        ``matching`` has distinct values of some columns, and limits the result to their rows. If the
+        table is divided by one of those, only their partitions are opened. ``since`` has times, and
+        leaves out the periods before the earliest. ``partitions`` names the ones to read.
+        """
+        layout = self.layout(name)
+        if layout.union_of:
+            return reduce(DataFrame.union, (self.read(part, matching, since, partitions) for part in layout.union_of))
+        rows, partitioning = self.scan(name), layout.partitioning
+        if layout.is_numbered and matching is not None and partitioning.source in matching.columns:
+            rows = rows.where(F.col(partitioning.column).isin(partitioning.numbers(matching)))
+        if since is not None:
+            rows = rows.where(F.col(partitioning.column) >= min(partitioning.numbers(since), default=None))
+        if partitions is not None:
+            rows = rows.where(F.col(partitioning.column).isin(list(partitions)))
+        rows = rows.selectExpr(*layout.columns)
+        return rows if matching is None else matching_rows(rows, matching)
+
+
+class Warehouse(Tables):
+    """The published tables under one root, as the one process that may write to them sees them."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_location(spark, root).rstrip("/")
-        self.version = 0
-        self.tables: dict[str, StoredTable] = {}
+        self.tables: dict[str, Layout] = {}
         self.notes: dict[str, Any] = {}
-        self._commits = Folder(spark, f"{self.root}/{COMMITS}")
+        self.commits = Commits(spark, self.root)
         self._lock = Lock()
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with the commits of other processes, without listing all records."""
-        latest, step = self.version, 1
-        while step:
-            if self._commits.has(_record_name(latest + step)):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        if latest > self.version:
-            state = json.loads(self._commits.read_text(_record_name(latest)))
-            self.tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
-            self.notes, self.version = state["notes"], latest
+        self._is_writing = False
+        self._catch_up()
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def location(self, name: str) -> str:
-        """The folder that holds every load of a table."""
-        return f"{self.root}/{name.replace('.', '/')}"
+        """The folder of a table."""
+        return f"{self.root}/{_path(name)}"
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later commits don't affect the returned DataFrame.
+    def layout(self, name: str) -> Layout:
+        if name not in self.tables:
+            raise LookupError(f"{self.root} has no table {name}. It has: {', '.join(sorted(self.tables)) or 'none'}.")
+        return self.tables[name]
 
-        ``matching`` has distinct values of some of its columns, and limits the result to their rows.
-        """
-        return self.read_among(self.tables, name, matching)
-
-    def read_among(self, tables: dict[str, StoredTable], name: str, matching: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, for another state of the tables."""
-        if name not in tables:
-            raise LookupError(f"{self.root} has no table {name}. It has: {', '.join(sorted(tables)) or 'none'}.")
-        table = tables[name]
-        if table.union_of:
-            return reduce(DataFrame.unionByName, (self.read_among(tables, part, matching) for part in table.union_of))
-        return table.read(self.spark, self.location(name), matching)
+    def scan(self, name: str) -> DataFrame:
+        return self.layout(name).scan(self.spark, self.location(name))
 
     def publish(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None, file_format: str = "parquet"
     ) -> DataFrame:
         """Replace one table whole, and return what was published."""
         with self.change() as change:
-            change.replace(name, rows, partition_by, file_format)
-        return change.read(name)
+            change.replace(name, rows, partitioning, file_format)
+        return self.read(name)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes and notes, and commit them as one if the block ends without an error."""
+        with self._lock:
+            if not self._is_writing:
+                self._catch_up()
+                self.commits.clear_stopped_drafts()
+                self._is_writing = True
         change = Change(self)
-        yield change
+        try:
+            yield change
+            with self._lock:
+                if self._catch_up():
+                    raise RuntimeError(f"Another writer changed {self.root} meanwhile.")
+        except BaseException:
+            self.commits.discard(change.id)
+            raise
         with self._lock:
-            self.refresh()
-            if any(self.tables.get(name) != change.started_from.get(name) for name in change.tables):
-                raise RuntimeError(f"Another writer changed one of {sorted(change.tables)} in {self.root}.")
             tables, notes = self.tables | change.tables, self.notes | change.notes
-            state = {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
-            self._commits.create_text(_record_name(self.version + 1), json.dumps(state))
-            self.tables, self.notes, self.version = tables, notes, self.version + 1
+            state = {"tables": {name: asdict(layout) for name, layout in tables.items()}, "notes": notes}
+            self.commits.commit(state, change.id, change.paths)
+            self.tables, self.notes = tables, notes
+            registered = notes.get(REGISTERED, [])
+            for name in registered if REGISTERED in change.notes else filter(change.tables.get, registered):
+                sql_names.register(self.spark, name, tables[name], self.location(name))
 
     def apply_once(self, job: str, batch: int, merge: Callable[[Change], object]) -> bool:
         """Commit a job's numbered batch, unless the job has got that far already."""
-        note = f"{job}.applied_batch"
-        if batch <= self.notes.get(note, -1):
+        if batch <= self.applied_batch(job, default=-1):
             return False
         with scratch_scope(self.spark), self.change() as change:
             merge(change)
-            change.notes[note] = batch
+            change.notes[f"{job}.applied_batch"] = batch
         return True
 
-    def create_views(self) -> None:
-        """Offer every table to SQL in this session, as the temporary view ``layer_table``."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name.replace(".", "_"))
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold exactly a table's current rows, for tools that read the files themselves."""
-        table = self.tables[name]
-        if table.upserts:
-            raise ValueError(f"The folders of {name} hold outdated rows too. Publish the table anew first.")
-        own = [f"{self.location(name)}/{folder}" for folder in table.folders]
-        return own + [folder for part in table.union_of for folder in self.folders(part)]
-
-    def unlisted_loads(self) -> list[str]:
-        """Folders that the current state doesn't read. They may be expired once no job is running."""
-        unlisted = []
-        for name, table in self.tables.items():
-            live = {folder.partition("/")[0] for folder in table.folders}
-            loads = Folder(self.spark, self.location(name)).names(f"{LOAD_ID}=*")
-            unlisted += [f"{self.location(name)}/{load}" for load in loads if load not in live]
-        return unlisted
+    def applied_batch(self, job: str, default: int = 0) -> int:
+        """The number of the last batch that a job has committed."""
+        return self.notes.get(f"{job}.applied_batch", default)
+
+    def register(self, names: Sequence[str]) -> None:
+        """Offer tables to SQL as ``layer.table``, now and after every change. Name a view after its parts."""
+        with self.change() as change:
+            change.notes[REGISTERED] = list(dict.fromkeys([*self.notes.get(REGISTERED, []), *names]))
+
+    def _catch_up(self) -> bool:
+        """Take over the latest committed state. False if that was known already."""
+        state = self.commits.catch_up()
+        if state:
+            self.tables = {name: Layout.from_record(fields) for name, fields in state["tables"].items()}
+            self.notes = state["notes"]
+        return state is not None
 
 
 @contextmanager
@@ -148,95 +167,121 @@ def publishing(spark: SparkSession, root: str | None) -> Iterator[Warehouse]:
         yield Warehouse(spark, root)
 
 
-class Change:
-    """Writes that no reader sees until ``Warehouse.change`` commits them. One write per table."""
+class Change(Tables):
+    """Writes that no reader sees until they are committed, one per table. It reads tables as it will leave them."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.started_from = warehouse.tables
-        self.tables: dict[str, StoredTable] = {}
+        self.id = f"{warehouse.commits.version + 1:010d}-{uuid4().hex[:12]}"
+        self.tables: dict[str, Layout] = {}
         self.notes: dict[str, Any] = {}
+        self.paths: dict[str, bool] = {}
+        self._staying: dict[str, Sequence[str]] = {}
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """Like ``Warehouse.read``, but a table as this change will leave it."""
-        return self.warehouse.read_among(self.started_from | self.tables, name, matching)
+    def layout(self, name: str) -> Layout:
+        return self.tables.get(name) or self.warehouse.layout(name)
 
-    def appended(self, name: str) -> DataFrame:
-        """The rows that this change has appended to a table."""
-        table = self.tables[name]
-        return self.warehouse.read_among({name: replace(table, folders=table.folders[-1:], upserts=[])}, name)
+    def scan(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            return self.warehouse.scan(name)
+        spark, layout = self.warehouse.spark, self.tables[name]
+        written, staying = layout.scan(spark, self._draft(name)), self._staying.get(name)
+        return written.unionByName(layout.scan(spark, self.warehouse.location(name), staying)) if staying else written
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
+        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None, file_format: str = "parquet"
     ) -> None:
         """Replace a table whole."""
-        table = StoredTable(rows.schema.jsonValue(), [], partition_by, file_format)
-        self.tables[name] = replace(table, folders=[self._write(name, rows, table)])
+        self._write(name, rows, Layout.of(rows, partitioning, file_format))
+        self.paths[_path(name)] = True
 
     def unite(self, name: str, parts: Sequence[str]) -> None:
         """Replace a table with a view of other tables that have the same columns. Copies no rows."""
-        self.tables[name] = StoredTable((self.started_from | self.tables)[parts[0]].schema, union_of=list(parts))
-
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a table."""
-        stored = self._stored(name, rows, partition_by)
-        self.tables[name] = replace(stored, folders=[*stored.folders, self._write(name, rows, stored)])
+        self.tables[name] = Layout(self.layout(parts[0]).schema, union_of=tuple(parts))
+        self.paths[_path(name)] = False
+        Folder(self.warehouse.spark, self._draft(name)).create()
+
+    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Add rows to a table, which gets the ``partitioning`` if it is new."""
+        if name not in self.warehouse:
+            self.replace(name, rows, partitioning)
+            return
+        draft = self._write(name, rows, self._fitting(name, rows))
+        self._staying[name] = [""]
+        for folder in self._partitions(name, draft) if self.tables[name].partitioning else [""]:
+            for file in draft.names(f"{folder}/part-*"):
+                self.paths["/".join(filter(None, [_path(name), folder, file]))] = True
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, also: Callable[[str], bool] = lambda value: False
+        self, name: str, rows: DataFrame, partitioning: Partitioning, also: Callable[[str], bool] = lambda value: False
     ) -> None:
         """Replace the partitions that ``rows`` has, and empty any other whose value ``also`` accepts."""
-        stored = self._stored(name, rows, column)
-        spark, base = self.warehouse.spark, self.warehouse.location(name)
-        added = stored.partitions(spark, base, self._write(name, rows, stored))
-        written = {partition_value(folder) for folder in added}
-        earlier = [part for folder in stored.folders for part in stored.partitions(spark, base, folder)]
-        kept = [part for part in earlier if not (partition_value(part) in written or also(partition_value(part)))]
-        self.tables[name] = replace(stored, folders=kept + added)
+        if name not in self.warehouse:
+            self.replace(name, rows, partitioning)
+            return
+        written = set(self._partitions(name, self._write(name, rows, self._fitting(name, rows))))
+        present = set(self._partitions(name, Folder(self.warehouse.spark, self.warehouse.location(name))))
+        replaced = written | {folder for folder in present if also(partition_value(folder))}
+        self._staying[name] = sorted(present - replaced)
+        self.paths.update({f"{_path(name)}/{folder}": folder in written for folder in sorted(replaced)})
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
-        """Put rows, unique in ``keys``, in place of the stored ones. Null keys are equal.
+    def replace_rows(self, name: str, outdated: DataFrame, rows: DataFrame, partitioning: Partitioning) -> None:
+        """Put ``rows`` in place of the stored rows that match one of the distinct ``outdated`` rows in its columns.
 
-        ``deleted`` names a boolean column that marks the rows whose key is to be removed instead.
+        Those must include the column that the table is divided by. Null equals null. A table that is
+        new, or not divided yet, gets the ``partitioning``.
         """
-        log = rows.withColumn(OPERATION, F.when(F.col(deleted), DROP).otherwise(PUT) if deleted else F.lit(PUT))
-        self._log(name, log.drop(deleted) if deleted else log, keys, keys_are_unique=True)
-
-    def replace_groups(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
-        """Put rows in place of all stored rows of the ``groups``, a table of distinct key values."""
-        added, dropped = rows.withColumn(OPERATION, F.lit(ADD)), groups.withColumn(OPERATION, F.lit(DROP))
-        self._log(name, added.unionByName(dropped, allowMissingColumns=True), groups.columns, keys_are_unique=False)
+        if name not in self.warehouse:
+            self.replace(name, rows, partitioning)
+        elif not self.layout(name).is_numbered:
+            self.replace(name, other_rows(self.read(name), outdated).unionByName(rows), partitioning)
+        else:
+            partitioning, rows = self._fitting(name, rows).partitioning, stored(rows)
+            touched = partitioning.numbers(outdated.select(partitioning.source).union(rows.select(partitioning.source)))
+            merged = other_rows(self.read(name, partitions=touched), outdated).unionByName(rows)
+            self.replace_partitions(name, merged, partitioning, also=lambda value: int(value) in touched)
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partitioning: Partitioning, deleted: str | None = None
+    ) -> None:
+        """Put rows in place of the stored ones with their ``keys``, in which they are unique.
 
-    def _log(self, name: str, log: DataFrame, keys: Sequence[str], keys_are_unique: bool) -> None:
-        if name not in self.started_from:
-            self.replace(name, log.where(F.col(OPERATION) != DROP).drop(OPERATION))
-            return
-        stored = self._stored(name, log.drop(OPERATION))
-        if stored.upserts and stored.upsert_keys != list(keys):
-            raise ValueError(f"{name} is upserted by {stored.upsert_keys}, not by {list(keys)}.")
-        load = self._write(name, log, stored)
-        self.tables[name] = replace(
-            stored,
-            folders=[*stored.folders, load],
-            upserts=[*stored.upserts, load],
-            upsert_keys=list(keys),
-            keys_are_unique=keys_are_unique,
-        )
-        if len(stored.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name), stored.partition_by)
-
-    def _stored(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
+        ``deleted`` names a boolean column that marks the rows whose key is to be removed instead.
+        """
+        rows = materialize(rows, self.warehouse.spark)
+        added = rows.where(~F.col(deleted)).drop(deleted) if deleted else rows
+        self.replace_rows(name, rows.select(*keys), added, partitioning)
+
+    def remove_rows(self, name: str, unwanted: DataFrame) -> bool:
+        """Rewrite the partitions that hold a match of the distinct ``unwanted`` rows without it. False if none does."""
+        layout, rows = self.layout(name), self.scan(name)
+        value = F.col(layout.partitioning.column).cast("string") if layout.partitioning else F.lit(None)
+        value = F.coalesce(value, F.lit(""))
+        touched = {found for (found,) in matching_rows(rows, unwanted).select(value).distinct().collect()}
+        if touched and layout.partitioning:
+            remaining = other_rows(rows.where(value.isin(touched)), unwanted)
+            self.replace_partitions(name, remaining, layout.partitioning, also=touched.__contains__)
+        elif touched:
+            self.replace(name, other_rows(rows, unwanted), file_format=layout.file_format)
+        return bool(touched)
+
+    def _fitting(self, name: str, rows: DataFrame) -> Layout:
+        layout = self.warehouse.layout(name)
+        if layout.union_of:
+            raise ValueError(f"{name} is a view. Write to one of {layout.union_of}.")
+        if Layout.of(rows, layout.partitioning).columns != layout.columns:
+            raise ValueError(f"The rows don't fit {name}: {layout.columns}.")
+        return layout
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> Folder:
         if name in self.tables:
             raise ValueError(f"{name} is written twice in one change.")
-        stored = self.started_from.get(name) or StoredTable(rows.schema.jsonValue(), [], partition_by)
-        if stored.union_of:
-            raise ValueError(f"{name} is a view. Write to one of {stored.union_of}.")
-        columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored.schema)}
-        if columns != dict(rows.dtypes) or partition_by not in (None, stored.partition_by):
-            raise ValueError(f"The rows don't fit {name}: {columns}, divided by {stored.partition_by}.")
-        return stored
-
-    def _write(self, name: str, rows: DataFrame, table: StoredTable) -> str:
-        load = f"{LOAD_ID}={self.warehouse.version + 1:010d}-{uuid4().hex[:12]}"
-        table.write(rows, f"{self.warehouse.location(name)}/{load}")
-        return load
+        layout.write(rows, self._draft(name))
+        self.tables[name] = layout
+        return Folder(self.warehouse.spark, self._draft(name))
+
+    def _draft(self, name: str) -> str:
+        return f"{self.warehouse.commits.draft_location(self.id)}/{_path(name)}"
+
+    def _partitions(self, name: str, folder: Folder) -> list[str]:
+        return folder.names(f"{self.tables[name].partitioning.column}=*")

@@ -1,41 +1,56 @@
-"""Choosing the rows of a growing table by when they arrived."""
+"""Telling which rows of a growing table have been taken in already.
+
+A time of arrival cannot say that: a row may become visible after others with the same or a later
+time, and a shard may be rewritten. So the rows that arrived on one UTC day count as a delivery, with
+a version that changes whenever a row or a file of it does.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.functions.times import instant
+from touchpath.functions.times import DAY, instant, micros, time_bucket
+
+# The version of each delivery by its day's number, both as text so that they can be kept as JSON.
+Versions = dict[str, str]
+
+
+def changed_days(applied: Versions, current: Versions) -> list[int]:
+    """The deliveries that are new, different or gone."""
+    return sorted(int(day) for day in applied | current if applied.get(day) != current.get(day))
 
 
 @dataclass(frozen=True, eq=False)
 class Arrivals:
-    """Rows with their time of arrival in a ``column``. All its filters reach the scan.
-
-    A mark is such a time in microseconds, so that it can be stored exactly. None lies before all rows.
-    """
+    """Rows read from files, with their time of arrival in a ``column``. Its filters on that time reach the scan."""
 
     rows: DataFrame
     column: str = "loaded_at"
 
-    def newest(self) -> int | None:
-        """The mark of the latest row."""
-        return self.rows.selectExpr(f"unix_micros(max({self.column}))").first()[0]
+    @property
+    def day(self) -> Column:
+        """The number of a row's delivery."""
+        return time_bucket(self.column, DAY)
+
+    def versions(self) -> Versions:
+        """The version of every delivery, from that one column and the files' names, sizes and times."""
+        file = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)"
+        stamps = self.rows.select(self.day.alias("day"), F.expr(f"cast({file} as decimal(38)) as file"))
+        return {str(day): str(version) for day, version in stamps.groupBy("day").sum("file").collect()}
 
     def before(self, cutoff: datetime | None) -> Arrivals:
         """The rows that arrived before a time, or all of them."""
         return self if cutoff is None else self._where(F.col(self.column) < instant(cutoff))
 
-    def through(self, mark: int | None) -> Arrivals:
-        """The rows up to and including a mark."""
-        return self._where("false" if mark is None else f"{self.column} <= timestamp_micros({mark}L)")
-
-    def after(self, mark: int | None) -> Arrivals:
-        """The rows beyond a mark."""
-        return self if mark is None else self._where(f"{self.column} > timestamp_micros({mark}L)")
+    def on(self, days: Collection[int]) -> Arrivals:
+        """The rows of some deliveries."""
+        first = F.timestamp_micros(F.lit(min(days, default=0) * micros(DAY)))
+        return self._where((F.col(self.column) >= first) & self.day.isin(list(days)))
 
-    def _where(self, condition: str | Column) -> Arrivals:
+    def _where(self, condition: Column) -> Arrivals:
         return replace(self, rows=self.rows.where(condition))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NewType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,9 @@ from touchpath.sources.tables import small_table, table_location
 SHARD_PREFIX = "events_"
 INTRADAY_PREFIX = "intraday_"
 
+# A day as shards spell it, yyyyMMdd.
+ShardDay = NewType("ShardDay", str)
+
 
 def shard_day() -> Column:
     """The ``yyyyMMdd`` day of an event's shard, whether daily or intraday."""

@@ -19,6 +19,11 @@ class Folder:
         """The Hadoop path of an entry, or of the folder itself."""
         return self._path_type(f"{self.location}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's location in full, which means the same from any working directory."""
+        return self.file_system.makeQualified(self.path()).toString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self.file_system.exists(self.path(name))
@@ -38,7 +43,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
-        draft = f"draft-{uuid4().hex}"
+        draft = f"{name}.{uuid4().hex}.draft"
         stream = self.file_system.create(self.path(draft), False)
         try:
             stream.write(text.encode())
@@ -46,10 +51,16 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is still free."""
-        if self.has(new_name) or not self.file_system.rename(self.path(name), self.path(new_name)):
-            raise FileExistsError(f"{self.location}/{new_name}")
+    def rename(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Give an entry a name that is still free, here or in another folder of the same file system."""
+        target = (into or self).path(new_name)
+        self.file_system.mkdirs(target.getParent())
+        if self.file_system.exists(target) or not self.file_system.rename(self.path(name), target):
+            raise FileExistsError(target.toString())
+
+    def remove(self, name: str = "") -> None:
+        """Delete an entry, or the folder itself. This is only for what the caller has created in this run."""
+        self.file_system.delete(self.path(name), True)
 
     def create(self, name: str = "") -> None:
         """Create a sub-folder, or the folder itself."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpath.functions.json_text import with_typed_object
+from touchpath.functions.json_text import TYPED_OBJECT_SETTINGS, with_typed_object
 from touchpath.functions.times import compact_date
+from touchpath.settings import lent_settings
 from touchpath.sources.schemas import EVENT
 from touchpath.sources.scratch import materialize
 
@@ -16,29 +17,41 @@ LINE_KEY = ["line_id", "file_name"]
 
 
 def read_line_files(spark: SparkSession, location: str) -> DataFrame:
-    """Each ``line`` of the text files under a folder, with its ``file_name`` and its number there as ``line_id``.
+    """Each ``line`` of the text files under a folder, with its ``file_name`` and its number there as ``line_id``."""
+    return numbered(located(spark.read.text(location, recursiveFileLookup=True)))
+
+
+def located(text_files: DataFrame) -> DataFrame:
+    """Each ``line`` of a table or stream of text files, with its ``file_name`` and the ``block`` it is read in."""
+    return text_files.selectExpr(
+        "_metadata.file_path as file_name", "_metadata.file_block_start as block", "value as line"
+    )
+
+
+def numbered(located_lines: DataFrame) -> DataFrame:
+    """Give each line its number in its file as ``line_id``.
 
     A large file is read in blocks by many tasks. A first pass counts each block's lines, so that the
     numbers are the same however the file is cut, and no task needs a whole file.
     """
-    lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path as file_name",
-        "_metadata.file_block_start as block",
-        "monotonically_increasing_id() as position",
-        "value as line",
-    )
+    lines = located_lines.withColumn("position", F.monotonically_increasing_id())
     blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("size"))
     shift = "sum(size) over (partition by file_name order by block) - last as shift"
     shifts = materialize(blocks.selectExpr("file_name", "block", shift))
     return lines.join(shifts, ["file_name", "block"]).selectExpr("position + shift as line_id", "file_name", "line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line's ``line_id``, ``file_name``, ``status`` and the event's typed, nested fields.
+def parse_lines(lines: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """A stored table of each line's ``line_id``, ``file_name``, ``status`` and the event's typed, nested fields.
 
     The status is ``loaded`` or the first reason why not. The text stays in ``line`` only where the
     line wasn't loaded. No line can make this fail.
     """
+    with lent_settings(lines.sparkSession, TYPED_OBJECT_SETTINGS):
+        return materialize(_judged(lines), reader)
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     parsed = with_typed_object(lines, "line", "event", EVENT)
     events = parsed.selectExpr("line_id", "file_name", "line", "event is not null as readable", "event.*")
     status = (

@@ -65,17 +65,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        folder.file_system.delete(folder.path(), True)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, and return them as a table of the same session or of ``reader``."""
     spark = reader or rows.sparkSession
-    location = scratch_location(spark)
+    return _written(rows, spark, scratch_location(spark))
+
+
+def _written(rows: DataFrame, spark: SparkSession, location: str) -> DataFrame:
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+class Iteration:
+    """Stores the state of a loop pass by pass, and keeps only the latest on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._passes = spark, Folder(spark, scratch_location(spark)), 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table that the last call returned can't be read afterwards."""
+        state = _written(rows, self._spark, f"{self._folder.location}/{self._passes + 1}")
+        self._folder.remove(str(self._passes))
+        self._passes += 1
+        return state
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, unless the rows are only a selection from tables already."""
     return rows if is_plain_scan(rows) else materialize(rows)

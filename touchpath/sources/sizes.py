@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from touchpath.settings import SMALL_INPUT_BYTES, setting
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table that the rows are computed from is little work for one task.
-
-    The sizes are those of the files. An input of unknown size counts as large.
-    """
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are computed from, by its files. An unknown size is huge."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = setting(rows.sparkSession, SMALL_INPUT_BYTES)
-    return all(tables.apply(index).stats().sizeInBytes() <= limit for index in range(tables.size()))
+    return max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table that the rows are computed from is little work for one task."""
+    return input_bytes(rows) <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

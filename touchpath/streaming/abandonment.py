@@ -16,10 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.staging import stage_events
-from touchpath.operators.timeline import Timeline, overall
+from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.sinks.layout import by_period
 from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.scratch import materialize, reusable
-from touchpath.streaming.sink import maintain
+from touchpath.streaming.sink import fold_into, maintain
 
 FLAGS = "live.abandoned_forms"
 SUBMITS = "live.form_submit_times"
@@ -52,18 +53,16 @@ def _entries(events: DataFrame, patience: timedelta) -> DataFrame:
 def _merge(change: Change, batch: DataFrame, patience: timedelta) -> None:
     warehouse = change.warehouse
     arrived = materialize(_entries(batch, patience), warehouse.spark)
-    change.append(SUBMITS, arrived.where("started_at is null").drop("started_at"))
-    rows = arrived.withColumn("flagged", F.lit(False))
+    by_time = by_period(warehouse.spark, "bucket", in_micros=f"{{}} * {micros(patience)}L")
+    nearest = {"last_submit": "max(last_submit)", "next_submit": "min(next_submit)"}
+    fold_into(change, SUBMITS, arrived.where("started_at is null"), _SLOT, nearest, by_time)
+
+    slots = reusable(arrived.select(*_SLOT).distinct())
+    starts = arrived.where("started_at is not null").selectExpr(*FLAG_KEY, "bucket", "false as flagged")
     if FLAGS in warehouse:
-        slots = reusable(arrived.select(*_SLOT).distinct())
-        flags = warehouse.read(FLAGS, matching=slots).withColumn("flagged", F.lit(True))
-        stored = flags.unionByName(warehouse.read(SUBMITS, matching=slots), allowMissingColumns=True)
-        # The constant filter lets the scan skip the files of older buckets.
-        rows = rows.unionByName(stored.where(F.col("bucket") >= arrived.agg(F.min("bucket")).first()[0]))
-    line = Timeline.of(rows, _SLOT, ["started_at", "flagged", "last_submit", "next_submit"])
-    nearest = {"last_submit": overall("max", "last_submit"), "next_submit": overall("min", "next_submit")}
+        starts = starts.union(warehouse.read(FLAGS, matching=slots).withColumn("flagged", F.lit(True)))
+    judged = salted_join(starts, change.read(SUBMITS, matching=slots), _SLOT, "left", join=null_safe_join)
     in_time = micros_between("started_at", "next_submit") <= micros(patience)
     answered = F.coalesce((F.col("last_submit") >= F.col("started_at")) | in_time, F.lit(False))
-    starts = line.running(**nearest).rows.where("started_at is not null").withColumn("answered", answered)
-    raised_or_withdrawn = starts.where("flagged = answered").select(*FLAG_KEY, "bucket", "answered")
-    change.upsert(FLAGS, raised_or_withdrawn, FLAG_KEY, deleted="answered")
+    raised_or_withdrawn = judged.where(F.col("flagged") == answered).select(*FLAG_KEY, "bucket", answered.alias("gone"))
+    change.upsert(FLAGS, raised_or_withdrawn, [*FLAG_KEY, "bucket"], by_time, deleted="gone")

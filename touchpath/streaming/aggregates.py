@@ -1,7 +1,7 @@
-"""Live tables that are streaming aggregates of the raw events.
+"""Live tables that are aggregates of the raw events.
 
-Each function takes a stream and returns a writer to start. A batch costs only its own rows, and
-writes only the groups it changed.
+Each function takes a stream and returns a writer to start. The stream's state removes repeats, and
+each batch is then merged into the partitions of the table that it bears on.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import HOUR, bucket_start
-from touchpath.models.activity import ACTIVITY_ID, DISTINCT_KEY, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
+from touchpath.models.activity import ACTIVITY_ID, FORM_SUBMITTED, SESSION_STARTED, distinct_activities
 from touchpath.models.journeys import CAMPAIGN, CHANNEL
 from touchpath.models.staging import stage_events
-from touchpath.sinks.warehouse import Warehouse
-from touchpath.streaming.sink import upsert_updates
-from touchpath.streaming.state import first_arrivals
+from touchpath.sinks.layout import by_key, by_period
+from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.streaming.sink import fold_into, maintain, store_winners
+from touchpath.streaming.state import first_arrivals, sightings
 
 ACTIVITIES = "live.activities"
 HOURLY_COUNTS = "live.channel_hourly"
@@ -24,6 +25,18 @@ PROFILES = "live.visitor_profiles"
 
 ACTIVITY_COLUMNS = ("activity", "activity_id", "ts", "customer", "link", "session_uid", *CAMPAIGN)
 
+# How the parts of a profile add up. The latest source is the smallest of those at the latest time that had any.
+_PROFILE_FOLDS = {
+    "first_seen_at": "min(first_seen_at)",
+    "last_seen_at": "max(last_seen_at)",
+    "num_sessions": "sum(num_sessions)",
+    "total_conversions": "sum(total_conversions)",
+    "latest_source": "min(struct(source_at is null, -unix_micros(source_at), latest_source)).latest_source",
+    "source_at": "max(source_at)",
+}
+_PROFILE_COUNTS = {"num_sessions": SESSION_STARTED, "total_conversions": FORM_SUBMITTED}
+PROFILE_COLUMNS = ("anon_id", *(name for name in _PROFILE_FOLDS if name != "source_at"))
+
 _IS_START = f"event_name = '{SESSION_STARTED.event_name}'"
 _IS_SUBMIT = f"event_name = '{FORM_SUBMITTED.event_name}'"
 
@@ -31,37 +44,46 @@ _IS_SUBMIT = f"event_name = '{FORM_SUBMITTED.event_name}'"
 def track_activities(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the winning event of each session and conversion. A better one replaces it, id and all."""
     winners = distinct_activities(stage_events(raw), through="link").withColumn("activity_id", F.expr(ACTIVITY_ID))
-    return upsert_updates(winners, warehouse, ACTIVITIES, DISTINCT_KEY)
+    return maintain(winners, warehouse, ACTIVITIES, lambda change, batch: store_winners(change, ACTIVITIES, batch))
 
 
 def count_hourly(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the distinct session starts and form submits per UTC hour and channel."""
     events = stage_events(raw).where(f"{_IS_START} or {_IS_SUBMIT}")
     distinct = first_arrivals(events.select("event_name", "session_uid", "event_timestamp", *CHANNEL))
-    counts = distinct.groupBy(bucket_start("event_timestamp", HOUR).alias("hour_start"), *CHANNEL).agg(
-        F.expr(f"count_if({_IS_START}) as session_starts"), F.expr(f"count_if({_IS_SUBMIT}) as form_submits")
-    )
-    return upsert_updates(counts, warehouse, HOURLY_COUNTS, ["hour_start", *CHANNEL])
+    counts = {"session_starts": _IS_START, "form_submits": _IS_SUBMIT}
+
+    def merge(change: Change, batch: DataFrame) -> None:
+        ones = (F.expr(f"int({condition}) as {name}") for name, condition in counts.items())
+        parts = batch.select(bucket_start("event_timestamp", HOUR).alias("hour_start"), *CHANNEL, *ones)
+        folds, by_time = {name: f"sum({name})" for name in counts}, by_period(warehouse.spark, "hour_start")
+        fold_into(change, HOURLY_COUNTS, parts, ["hour_start", *CHANNEL], folds, by_time)
+
+    return maintain(distinct, warehouse, HOURLY_COUNTS, merge)
 
 
 def track_profiles(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each visitor's time span, sessions, conversions and latest source.
 
-    Sessions and conversions are made distinct under their own keys first. A visitor's state is then
-    one fixed-size row, however many sessions the visitor has.
+    The state has a fixed-size row for each session and each conversion, so that they count once, and
+    a visitor with very many of them is spread over all tasks.
     """
-    events = stage_events(raw).where("user_pseudo_id is not null").withColumnRenamed("user_pseudo_id", "anon_id")
-    countable = events.where(f"{_IS_START} or {_IS_SUBMIT}").selectExpr(
-        "anon_id", "event_name", "session_uid", f"if({_IS_SUBMIT}, event_timestamp, null) as instant"
+    events = stage_events(raw).where("user_pseudo_id is not null")
+    parts = events.selectExpr(
+        "user_pseudo_id as anon_id",
+        f"if({_IS_START} or {_IS_SUBMIT}, session_uid, null) as session_uid",
+        "event_name",
+        f"if({_IS_SUBMIT}, event_timestamp, null) as instant",
+        "event_timestamp as first_seen_at",
+        "event_timestamp as last_seen_at",
+        "source as latest_source",
+        "if(source is null, null, event_timestamp) as source_at",
     )
-    sightings = events.select("anon_id", "event_timestamp", "source")
-    facts = sightings.unionByName(first_arrivals(countable), allowMissingColumns=True)
-    newest_first = "struct(-unix_micros(event_timestamp) as age, source)"
-    profiles = facts.groupBy("anon_id").agg(
-        F.min("event_timestamp").alias("first_seen_at"),
-        F.max("event_timestamp").alias("last_seen_at"),
-        F.expr(f"count_if({_IS_START}) as num_sessions"),
-        F.expr(f"count_if({_IS_SUBMIT}) as total_conversions"),
-        F.expr(f"min(if(source is null, null, {newest_first})).source as latest_source"),
-    )
-    return upsert_updates(profiles, warehouse, PROFILES, ["anon_id"])
+    extremes = [F.expr(f"{sql} as {name}") for name, sql in _PROFILE_FOLDS.items() if name not in _PROFILE_COUNTS]
+    counts = {name: F.expr(f"int(is_new and event_name = '{of.event_name}')") for name, of in _PROFILE_COUNTS.items()}
+    seen = sightings(parts, ["anon_id", "session_uid", "event_name", "instant"], *extremes).withColumns(counts)
+
+    def merge(change: Change, batch: DataFrame) -> None:
+        fold_into(change, PROFILES, batch, ["anon_id"], _PROFILE_FOLDS, by_key(warehouse.spark, "anon_id"))
+
+    return maintain(seen, warehouse, PROFILES, merge)

@@ -1,5 +1,6 @@
 """Jobs that replay a data folder's history through a stream and return the table it leaves.
 
+Run again with the same ``target``, each takes in the rows that the folder has gained since.
 To run the same stream on files as they land, use ``Stream.follow`` or the command ``follow``.
 """
 
@@ -15,6 +16,7 @@ from touchpath.functions.sql_text import is_in
 from touchpath.models.inputs import raw_events
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.schemas import EXPORT_LINES
+from touchpath.sources.sizes import input_bytes
 from touchpath.sources.tables import read_table
 from touchpath.streaming.abandonment import DEFAULT_PATIENCE
 from touchpath.streaming.replay import replay
@@ -24,6 +26,9 @@ from touchpath.streaming.visits import DEFAULT_GAP
 
 BATCHES = 3
 
+# Unless the session says otherwise, a replay gets a partition of state for so much history, or one per core.
+BYTES_PER_STATE_PARTITION = 4 * 2**30
+
 
 def _replayed(name: str, spark: SparkSession, data_dir: str, target: str | None, batches: int, **options) -> DataFrame:
     stream, warehouse = STREAMS[name], Warehouse(spark, target)
@@ -33,7 +38,8 @@ def _replayed(name: str, spark: SparkSession, data_dir: str, target: str | None,
         history, arrival = raw_events(spark, data_dir, stream.schema), F.unix_micros("loaded_at")
     if stream.event_names:
         history = history.where(is_in("event_name", stream.event_names))
-    follow = partial(stream.follow, warehouse=warehouse, every=timedelta(0), **options)
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(history) // BYTES_PER_STATE_PARTITION)
+    follow = partial(stream.follow, warehouse=warehouse, every=timedelta(0), state_partitions=partitions, **options)
     replay(history, arrival, stream_folder(warehouse, stream.table), follow, batches)
     return stream.read(warehouse)
 

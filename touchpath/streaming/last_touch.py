@@ -11,9 +11,10 @@ from touchpath.models.activity import DISTINCT_KEY, IS_SESSION, distinct_activit
 from touchpath.models.journeys import CAMPAIGN, Journeys
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
+from touchpath.sinks.layout import by_period
 from touchpath.sinks.warehouse import Change, Warehouse
-from touchpath.sources.scratch import materialize, reusable
-from touchpath.streaming.sink import maintain
+from touchpath.sources.scratch import reusable
+from touchpath.streaming.sink import maintain, store_winners
 
 CREDIT = "live.last_touch"
 HISTORY = "live.last_touch_history"
@@ -22,15 +23,15 @@ HISTORY = "live.last_touch_history"
 def track_last_touch(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each conversion's last touch. The stream's state picks the winning event of each activity."""
     events = stage_events(raw).where("user_pseudo_id is not null")
-    return maintain(distinct_activities(events, through="campaign"), warehouse, CREDIT, _merge, "update")
+    return maintain(distinct_activities(events, through="campaign"), warehouse, CREDIT, _merge)
 
 
 def _merge(change: Change, batch: DataFrame) -> None:
-    changed = materialize(batch, change.warehouse.spark)
-    change.upsert(HISTORY, changed, DISTINCT_KEY)
+    changed = store_winners(change, HISTORY, batch)
     unsettled = _unsettled(change, changed) if HISTORY in change.warehouse else changed
     # A session's start only ever moves earlier, so a conversion never loses its last touch for good.
-    change.upsert(CREDIT, attribution.last_touch(Journeys.from_activities(unsettled)), ["conversion_id"])
+    credit = attribution.last_touch(Journeys.from_activities(unsettled))
+    change.upsert(CREDIT, credit, ["conversion_id", "conversion_at"], by_period(credit.sparkSession, "conversion_at"))
 
 
 def _unsettled(change: Change, changed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchpath.sources.files import Folder
+from touchpath.sources.scratch import materialize, scratch_scope
 
 WAITING, LANDING = "waiting", "landing"
 
@@ -19,24 +20,31 @@ def replay(
 ) -> None:
     """Let the rows land in batches of ascending numeric ``arrival``, while a stream follows the landing folder.
 
-    The history is copied under ``location`` once. A replay that was stopped goes on with the batches
-    that are still waiting, and files that are put in the landing folder later are taken in as well.
+    The history is copied under ``location``. A later run adds the rows that this copy lacks, whenever
+    they claim to have arrived, and a replay that was stopped goes on with the batches still waiting.
     """
     folder = Folder(history.sparkSession, location)
-    if not folder.has(WAITING):
-        _prepare(history, arrival, folder, batches)
     folder.create(LANDING)
+    copies = folder.names(f"{WAITING}/*")
+    with scratch_scope(history.sparkSession):
+        if copies:
+            reader = history.sparkSession.read.schema(history.schema).option("recursiveFileLookup", "true")
+            copied = reader.parquet(*(f"{folder.location}/{part}" for part in (WAITING, LANDING)))
+            history = materialize(history.exceptAll(copied))
+        if not copies or not history.isEmpty():
+            _prepare(history, arrival, folder, f"{WAITING}/{len(copies):06d}", batches)
     query = follow(f"{folder.location}/{LANDING}")
     try:
-        for batch in folder.names(f"{WAITING}/batch=*"):
-            folder.rename(f"{WAITING}/{batch}", f"{LANDING}/{batch.removeprefix('batch=')}")
-            query.processAllAvailable()
+        for copy in folder.names(f"{WAITING}/*"):
+            for batch in folder.names(f"{WAITING}/{copy}/batch=*"):
+                folder.rename(f"{WAITING}/{copy}/{batch}", f"{LANDING}/{copy}-{batch.removeprefix('batch=')}")
+                query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
 
 
-def _prepare(history: DataFrame, arrival: Column, folder: Folder, batches: int) -> None:
+def _prepare(history: DataFrame, arrival: Column, folder: Folder, name: str, batches: int) -> None:
     shares = [n / batches for n in range(1, batches + 1)]
     ends = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
     draft = f"draft-{uuid4().hex}"
@@ -46,4 +54,4 @@ def _prepare(history: DataFrame, arrival: Column, folder: Folder, batches: int)
         number = sum((arrival > end).cast("int") for end in ends)
         numbered = history.withColumn("batch", F.format_string("%06d", number))
         numbered.write.parquet(f"{folder.location}/{draft}", partitionBy="batch")
-    folder.rename(draft, WAITING)
+    folder.rename(draft, name)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from touchpath.models.activity import DISTINCT_KEY
+from touchpath.sinks.layout import Partitioning, by_period
 from touchpath.sinks.warehouse import Change, Warehouse
+from touchpath.sources.scratch import materialize
 
 
 def stream_folder(warehouse: Warehouse, table: str) -> str:
@@ -16,13 +20,9 @@ def stream_folder(warehouse: Warehouse, table: str) -> str:
 
 
 def maintain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    merge: Callable[[Change, DataFrame], None],
-    mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, table: str, merge: Callable[[Change, DataFrame], object]
 ) -> DataStreamWriter:
-    """A writer that commits each merged batch together with its number.
+    """A writer in update mode that commits each merged batch together with its number.
 
     After a stop, Spark may run the last batch again. Its tables are then left alone, but the batch
     is still computed, because that is what brings the stream's own state up to date.
@@ -32,10 +32,33 @@ def maintain(
         if not warehouse.apply_once(table, number, lambda change: merge(change, batch)):
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
 
 
-def upsert_updates(stream: DataFrame, warehouse: Warehouse, table: str, keys: list[str]) -> DataStreamWriter:
-    """A writer that stores the groups of a streaming aggregate as each batch changes them."""
-    return maintain(stream, warehouse, table, lambda change, batch: change.upsert(table, batch, keys), "update")
+def fold_into(
+    change: Change, table: str, parts: DataFrame, keys: list[str], folds: dict[str, str], partitioning: Partitioning
+) -> None:
+    """Add a batch's ``parts`` to the stored row of their keys. Each of the ``folds`` is SQL that merges a column."""
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in folds.items()))
+
+    rows = arrived = materialize(folded(parts), change.warehouse.spark)
+    if table in change.warehouse:
+        rows = folded(arrived.unionByName(change.read(table, matching=arrived.select(*keys))))
+    change.replace_rows(table, arrived.select(*keys), rows, partitioning)
+
+
+def store_winners(change: Change, table: str, batch: DataFrame) -> DataFrame:
+    """Put the winning event of some activities in place of the stored one, and return those winners.
+
+    A winner is never later than the event it displaces, so earlier periods need not be searched.
+    """
+    winners = materialize(batch, change.warehouse.spark)
+    displaced = winners.select(*DISTINCT_KEY, "ts")
+    if table in change.warehouse:
+        stored = change.read(table, matching=winners.select(*DISTINCT_KEY), since=winners)
+        displaced = materialize(stored.select(*displaced.columns))
+    change.replace_rows(table, displaced, winners, by_period(change.warehouse.spark, "ts"))
+    return winners

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from touchpath.models.staging import stage_events
-from touchpath.sinks.stored_table import by_day
+from touchpath.sinks.layout import Partitioning
 from touchpath.sinks.warehouse import Change, Warehouse
-from touchpath.sources.json_lines import loaded_events, parse_lines, refused_lines
-from touchpath.sources.scratch import materialize
+from touchpath.sources.json_lines import LINE_KEY, loaded_events, located, numbered, parse_lines, refused_lines
+from touchpath.sources.schemas import EXPORT_LINES
 from touchpath.sources.sizes import on_all_cores
 from touchpath.streaming.sink import maintain
 
@@ -17,13 +17,26 @@ STAGED_LINES = "live.staged_events"
 REFUSED_LINES = "quarantine.streamed_lines"
 
 
+def arriving_lines(reader: DataStreamReader, landing: str) -> DataFrame:
+    """The lines of the text files under a folder, and the rows of its Parquet tables of lines."""
+    is_table = "endswith(_metadata.file_name, '.parquet')"
+    tables = reader.schema(EXPORT_LINES).parquet(landing).where(is_table)
+    texts = reader.schema("value string").text(landing).where(f"not {is_table}")
+    return tables.unionByName(located(texts), allowMissingColumns=True)
+
+
 def stage_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the marketing events to a table divided by date, and quarantine the lines that can't be loaded."""
+    """Append the marketing events to a table divided by date, and quarantine the lines that can't be loaded.
+
+    A line of a text file is known by that file and its number there, however the file is read.
+    """
     return maintain(lines, warehouse, STAGED_LINES, _append)
 
 
 def _append(change: Change, batch: DataFrame) -> None:
-    parsed = materialize(parse_lines(on_all_cores(batch, "line_id")), change.warehouse.spark)
-    staged = stage_events(loaded_events(parsed), keep=["line_id"])
-    change.append(STAGED_LINES, by_day(staged, "event_date"), "event_date")
+    lines, texts = batch.where("block is null").drop("block"), batch.where("block is not null").drop("line_id")
+    if not texts.isEmpty():
+        lines = lines.unionByName(numbered(texts))
+    parsed = parse_lines(on_all_cores(lines, "line_id"), change.warehouse.spark)
+    change.append(STAGED_LINES, stage_events(loaded_events(parsed), keep=LINE_KEY), Partitioning("event_date"))
     change.append(REFUSED_LINES, refused_lines(parsed))

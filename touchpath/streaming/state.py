@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from threading import Lock
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchpath.settings import lent_settings
+
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,34 +25,30 @@ STATE_STORE_SETTINGS = {
 _starting = Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with the ``STATE_STORE_SETTINGS`` and one partition of state per core.
+def start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream with the ``STATE_STORE_SETTINGS``, and if given with so many ``partitions`` of state.
 
     Whatever the session has set itself takes precedence. A stream copies its settings when it starts,
     so the session gets its own back right away.
     """
-    defaults = STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = STATE_STORE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
     with _starting:
-        lent = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in lent:
-                spark.conf.set(name, defaults[name])
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with lent_settings(spark, unset):
             return writer.start()
-        finally:
-            for name in lent:
-                spark.conf.unset(name)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def sightings(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
+    """For a stream in update mode: each key of a batch with its ``totals`` so far, and whether it ``is_new``.
 
-    Spark's streaming deduplication sends every copy to the one task that owns the row. So copies are
-    first merged where they are read, or a tag that fires in a loop would flood that task.
+    Spark's streaming deduplication would send every copy to the one task that owns the key, and a
+    tag that fires in a loop would flood it. An aggregate merges copies where they are read.
     """
+    # All rows of a batch have its time, also when it is run again.
+    stamped = rows.withColumn("_batch_at", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(F.expr("min(_batch_at) = max(_batch_at) as is_new"), *totals)
 
-    def merge_copies(batches):
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """For a stream in update mode: each distinct row once, in the batch that first brings it."""
+    return sightings(rows, rows.columns).where("is_new").drop("is_new")

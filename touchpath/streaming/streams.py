@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from touchpath.models.activity import CORE_EVENTS
@@ -16,12 +16,16 @@ from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.schemas import EXPORT_LINES, STAGING_INPUT
 from touchpath.streaming import abandonment, aggregates, last_touch, staging, state, visits
 
+# A batch takes at most this much of the waiting files for each core, so a backlog is worked off in steps.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class Stream:
-    """A job that keeps a live ``table``, of which ``columns`` are meant for readers.
+    """A job that keeps a live ``table``, of which ``columns``, less those ``left_out``, are meant for readers.
 
-    ``track`` turns arriving rows of the ``schema`` into a writer. It ignores all but the ``event_names``, if any.
+    ``source`` reads arriving rows of the ``schema``, and ``track`` turns them into a writer. It ignores
+    all but the ``event_names``, if any.
     """
 
     table: str
@@ -29,27 +33,43 @@ class Stream:
     schema: StructType
     event_names: Sequence[str] = ()
     columns: Sequence[str] = ("*",)
+    left_out: Sequence[str] = ()
+    source: Callable[[DataStreamReader, str], DataFrame] = DataStreamReader.parquet
 
-    def follow(self, landing: str, warehouse: Warehouse, every: timedelta | None = None, **options) -> StreamingQuery:
-        """Start on the Parquet files anywhere under a folder, going on from where the last run stopped.
+    def follow(
+        self,
+        landing: str,
+        warehouse: Warehouse,
+        every: timedelta | None = None,
+        state_partitions: int | None = None,
+        **options,
+    ) -> StreamingQuery:
+        """Start on the files anywhere under a folder, going on from where the last run stopped.
 
         The stream looks for new files ``every`` so often. Without that, it ends once it has caught up.
         """
-        arrivals = warehouse.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(landing)
+        spark = warehouse.spark
+        most_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=most_bytes)
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():f} seconds"}
-        return state.start(warehouse.spark, self.track(arrivals, warehouse, **options).trigger(**trigger))
+        writer = self.track(self.source(reader, landing), warehouse, **options)
+        return state.start(spark, writer.trigger(**trigger), state_partitions)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The live table as the last batch left it."""
-        return warehouse.read(self.table).select(*self.columns)
+        return warehouse.read(self.table).select(*self.columns).drop(*self.left_out)
 
 
 STREAMS = {
-    "export_staging": Stream(staging.STAGED_LINES, staging.stage_lines, EXPORT_LINES),
+    "export_staging": Stream(
+        staging.STAGED_LINES, staging.stage_lines, EXPORT_LINES, left_out=["file_name"], source=staging.arriving_lines
+    ),
     "activity_feeders": Stream(
         aggregates.ACTIVITIES, aggregates.track_activities, STAGING_INPUT, CORE_EVENTS, aggregates.ACTIVITY_COLUMNS
     ),
-    "visitor_profiles": Stream(aggregates.PROFILES, aggregates.track_profiles, STAGING_INPUT, MARKETING_EVENTS),
+    "visitor_profiles": Stream(
+        aggregates.PROFILES, aggregates.track_profiles, STAGING_INPUT, MARKETING_EVENTS, aggregates.PROFILE_COLUMNS
+    ),
     "channel_hourly": Stream(aggregates.HOURLY_COUNTS, aggregates.count_hourly, STAGING_INPUT, CORE_EVENTS),
     "last_touch": Stream(last_touch.CREDIT, last_touch.track_last_touch, STAGING_INPUT, CORE_EVENTS),
     "gap_sessions": Stream(visits.VISITS, visits.track_visits, visits.VISIT_INPUT, columns=visits.VISIT_COLUMNS),

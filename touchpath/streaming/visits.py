@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchpath.functions.times import micros, micros_between, time_bucket
 from touchpath.models.activity import FORM_SUBMITTED
+from touchpath.sinks.layout import by_period
 from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.schemas import LONG, TEXT, record
 from touchpath.sources.scratch import materialize, reusable
@@ -36,36 +37,32 @@ def track_visits(raw: DataFrame, warehouse: Warehouse, gap: timedelta = DEFAULT_
 def _merge(change: Change, batch: DataFrame, gap: timedelta) -> None:
     events = batch.withColumn("ts", F.timestamp_micros("event_timestamp"))
     # The events in one bucket as long as the gap belong to one visit, so they are merged right away.
-    bucketed = events.groupBy("user_pseudo_id", time_bucket("ts", gap).alias("last_bucket")).agg(
+    bucketed = events.groupBy("user_pseudo_id", time_bucket("ts", gap).alias("bucket")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count("*").alias("events"),
         F.max(F.col("event_name") == FORM_SUBMITTED.event_name).alias("converted"),
     )
-    arrived = materialize(bucketed, change.warehouse.spark)
-    pieces = arrived.withColumn("stored", F.lit(False))
+    arrived = materialize(bucketed.drop("bucket"), change.warehouse.spark)
+    reopened = arrived.limit(0)
     if VISITS in change.warehouse:
-        earliest = (F.min("last_bucket") - 1).alias("reach")
+        earliest = F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(gap)).alias("reach")
         reach = reusable(arrived.groupBy("user_pseudo_id").agg(earliest))
-        stored = change.warehouse.read(VISITS, matching=reach.select("user_pseudo_id"))
-        # The constant filter lets the scan skip the files of older visits.
-        recent = stored.where(F.col("last_bucket") >= arrived.agg(earliest).first().reach)
-        reopened = recent.join(reach, "user_pseudo_id").where("last_bucket >= reach").drop("reach")
-        pieces = pieces.unionByName(reopened.withColumn("stored", F.lit(True)))
-    change.upsert(VISITS, _joined_up(pieces, gap), ["user_pseudo_id", "started_at"], deleted="absorbed")
+        recent = change.read(VISITS, since=reach.selectExpr("reach as ended_at"))
+        reopened = materialize(recent.join(reach, "user_pseudo_id").where("ended_at >= reach").drop("reach"))
+    visits, outdated = _joined_up(arrived.unionByName(reopened), gap), reopened.select("user_pseudo_id", "ended_at")
+    change.replace_rows(VISITS, outdated, visits, by_period(change.warehouse.spark, "ended_at"))
 
 
 def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Whole visits, and the stored visits that they have ``absorbed``.
+    """Whole visits.
 
     A visitor has at most two pieces per bucket, so the windows are bounded by the calendar and not
     by the number of events.
     """
-    in_order = Window.partitionBy("user_pseudo_id").orderBy("started_at", F.desc("stored"))
+    in_order = Window.partitionBy("user_pseudo_id").orderBy("started_at")
     reached = pieces.withColumn("reached", F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    absorbed = F.coalesce(micros_between("reached", "started_at") <= micros(gap), F.lit(False))
-    numbered = reached.withColumn("absorbed", absorbed).withColumn("visit", F.count_if(~absorbed).over(in_order))
-    visit = Window.partitionBy("user_pseudo_id", "visit")
-    folds = {"ended_at": F.max, "events": F.sum, "converted": F.max, "last_bucket": F.max}
-    whole = numbered.withColumns({name: fold(name).over(visit) for name, fold in folds.items()})
-    return whole.where("stored or not absorbed").select("user_pseudo_id", "started_at", *folds, "absorbed")
+    pauses = F.count_if(micros_between("reached", "started_at") > micros(gap)).over(in_order)
+    folds = {"started_at": F.min, "ended_at": F.max, "events": F.sum, "converted": F.max}
+    visits = reached.withColumn("visit", pauses).groupBy("user_pseudo_id", "visit")
+    return visits.agg(*(fold(name).alias(name) for name, fold in folds.items())).drop("visit")
