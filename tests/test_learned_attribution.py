@@ -14,11 +14,11 @@ import pytest
 from tests import made_up
 from tests.comparison import assert_same, expected, rows, sql_rows
 from touchpath.learning import jobs, markov
-from touchpath.learning.hazard import BANDS, HazardModel
+from touchpath.learning.hazard import HazardModel
+from touchpath.learning.state_reduction import TILE_STATES
 from touchpath.models.inputs import read_journeys
 from touchpath.models.journeys import Journeys
 from touchpath.models.staging import stage_events
-from touchpath.operators.sparse_inverse import MAX_DENSE_ROWS
 
 START, CONVERTED, LOST = ("start",), ("converted",), ("lost",)
 
@@ -68,9 +68,9 @@ def test_markov_equals_solving_the_chain_once_per_removal(case):
         assert row.credit_share == pytest.approx(row.removal_effect / sum(other.removal_effect for other in found))
 
 
-def test_markov_gives_the_same_beyond_the_dense_limit(spark, hostile_dir):
+def test_markov_gives_the_same_with_small_tiles(spark, hostile_dir):
     journeys = read_journeys(spark, hostile_dir, "medium").stored()
-    assert_same(markov.removal_effects(journeys, max_dense_states=0), markov.removal_effects(journeys))
+    assert_same(markov.removal_effects(journeys, tile_states=4), markov.removal_effects(journeys))
 
 
 def test_markov_takes_a_long_tail_of_mediums(spark, tmp_path):
@@ -80,11 +80,32 @@ def test_markov_takes_a_long_tail_of_mediums(spark, tmp_path):
         random.shuffle(mediums)
         events += [made_up.start(visitor, step, step, medium=medium) for step, medium in enumerate(mediums)]
         events += [made_up.submit(visitor, 9)] * (random.random() < 0.3)
-    journeys = read_journeys(spark, made_up.write_tables(tmp_path, web_events=events), "medium").stored()
-    effects = markov.removal_effects(journeys).toArrow()
-    assert len(effects) > MAX_DENSE_ROWS
-    in_memory = markov.removal_effects(journeys, max_dense_states=5000)
-    assert_same(effects.select(["medium", "probability_without"]), in_memory.select("medium", "probability_without"))
+    assert_removals_match_walking(spark, made_up.write_tables(tmp_path, web_events=events))
+
+
+def test_markov_takes_thousands_of_mediums_that_lead_to_each_other(spark, tmp_path):
+    random, events = Random(8), []
+    for visitor in map(str, range(3000)):
+        events += [made_up.start(visitor, step, step, medium=f"m{random.randrange(3200)}") for step in range(9)]
+        events += [made_up.submit(visitor, 9)] * (random.random() < 0.3)
+    assert_removals_match_walking(spark, made_up.write_tables(tmp_path, web_events=events))
+
+
+def assert_removals_match_walking(spark, data_dir: str) -> None:
+    """Follow the chain step by step without a few of its very many mediums."""
+    effects = jobs.attribution_markov(spark, data_dir).orderBy("sessions", "medium").collect()
+    assert len(effects) > 3 * TILE_STATES
+    moves = counted_moves(data_dir)
+    number = {state: place for place, state in enumerate({state for move in moves for state in move})}
+    origin, target = (np.array([number[move[end]] for move in moves]) for end in (0, 1))
+    counts = np.array(list(moves.values()))
+    for row in (*effects[::500], effects[-1]):
+        shares = np.where(target == number[row.medium], 0, counts / np.bincount(origin, counts)[origin])
+        chance = np.zeros(len(number))
+        for _ in range(400):
+            chance[number[CONVERTED]] = 1
+            chance = np.bincount(origin, shares * chance[target], len(number))
+        assert row.probability_without == pytest.approx(chance[number[START]], abs=1e-9)
 
 
 def test_markov_without_conversions_credits_nothing(spark, tmp_path):
@@ -171,5 +192,15 @@ def test_data_driven_model_recovers_planted_strengths(spark):
         if random.random() > exp(-sum(planted[medium] for medium in mediums)):
             events.append(made_up.submit(visitor, 1))
     model = HazardModel.fit(Journeys.from_events(stage_events(made_up.table(spark, "web_events", events))).stored())
-    learned = dict(zip(model.mediums, model.strengths[::BANDS]))
-    assert learned == pytest.approx(planted, abs=0.06)
+    assert dict(rows(model.strengths.select("medium", "strength"))) == pytest.approx(planted, abs=0.06)
+
+
+def test_the_rarest_of_many_mediums_has_its_own_strength_and_an_unsettled_fit_fails(spark):
+    events = [made_up.start(f"{n}", 0, medium=f"m{n % 70}") for n in range(70 * 20)]
+    events += [made_up.start(f"w{n}", 0, medium="webinar") for n in range(15)]
+    events += [made_up.submit(f"w{n}", 1) for n in range(12)]
+    journeys = Journeys.from_events(stage_events(made_up.table(spark, "web_events", events))).stored()
+    strengths = dict(rows(HazardModel.fit(journeys).strengths.select("medium", "strength")))
+    assert len(strengths) == 71 and strengths.pop("webinar") > 50 * max(strengths.values())
+    with pytest.raises(RuntimeError, match="not converged"):
+        HazardModel.fit(journeys, max_passes=2)

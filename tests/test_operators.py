@@ -11,15 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, rows
-from touchpath.operators import lookup, skew
+from touchpath.learning.state_reduction import selected_inverse
+from touchpath.operators import skew
 from touchpath.operators.components import connected_components
 from touchpath.operators.dedupe import first_per_key
 from touchpath.operators.hierarchy import find_roots
 from touchpath.operators.ranges import range_join
 from touchpath.operators.ranking import with_rank
 from touchpath.operators.reach import sums_over_reach
-from touchpath.operators.skew import HotKeys, many_to_many_join, null_safe_join, salted_join
-from touchpath.operators.sparse_inverse import selected_inverse
+from touchpath.operators.skew import HotKeys, many_to_many_join, matching_rows, null_safe_join, other_rows, salted_join
 from touchpath.operators.timeline import SLICE, Timeline, count_so_far, earlier, following, later, overall
 from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from touchpath.sources.tables import small_table
@@ -60,7 +60,8 @@ def test_running_totals_equal_a_loop(any_spark, run_length):
 
 def test_a_hot_key_is_sliced_evenly_even_if_all_its_rows_tie_in_time(splitting_spark):
     table = uneven_table(splitting_spark, 3000).withColumn("ts", F.lit(0))
-    sliced = Timeline.of(table, ["key"], ["ts", "position"]).sliced
+    line = Timeline.of(table, ["key"], ["ts", "position"])
+    sliced = line.slices.unionByName(line.ordinary, allowMissingColumns=True)
     assert sliced.count() == 3000
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 60
 
@@ -100,17 +101,11 @@ def test_many_to_many_join_shares_one_keys_matches_among_tasks(splitting_spark):
     assert max(per_task) < sum(per_task) / 5
 
 
-@pytest.mark.parametrize("words", [1, lookup.FILTER_WORDS])
-def test_lookup_is_exact_however_full_its_filter_is(splitting_spark, monkeypatch, words):
-    monkeypatch.setattr(lookup, "FILTER_WORDS", words)
-    table, keys = uneven_table(splitting_spark), [None, "hot", "absent", *(f"k{n}" for n in range(0, 400, 3))]
-    wanted = small_table(splitting_spark, [(key,) for key in keys], "key string")
-    assert Counter(rows(lookup.matching_rows(table, wanted))) == Counter(r for r in uneven_rows() if r[0] in keys)
-
-
-def test_the_lookup_filter_drops_most_rows_at_ten_keys_per_word(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "FILTER_WORDS", 1024)
-    assert 10_000 <= lookup.possibly_matching(spark.range(1_000_000), spark.range(10_000)).count() < 90_000
+def test_keys_divide_a_table_into_matching_and_other_rows(any_spark):
+    table, keys = uneven_table(any_spark), [None, "hot", "absent", *(f"k{n}" for n in range(0, 400, 3))]
+    wanted = small_table(any_spark, [(key,) for key in keys], "key string")
+    assert Counter(rows(matching_rows(table, wanted))) == Counter(r for r in uneven_rows() if r[0] in keys)
+    assert Counter(rows(other_rows(table, wanted))) == Counter(r for r in uneven_rows() if r[0] not in keys)
 
 
 def test_a_group_counts_each_item_once_through_hubs_and_other_keys(any_spark):
@@ -179,7 +174,7 @@ def test_selected_entries_equal_those_of_the_dense_inverse(any_spark):
         matrix[random.randrange(4), row] -= random.random()
     matrix += np.diag(0.1 - matrix.sum(axis=1))
     entries = [(int(row), int(col), matrix[row, col]) for row, col in zip(*matrix.nonzero())] + [(77, 99, 0.0)]
-    found = rows(selected_inverse(small_table(any_spark, entries, "a int, b int, c double"), max_dense_rows=50))
+    found = rows(selected_inverse(small_table(any_spark, entries, "a int, b int, c double"), tile_states=50))
     assert {entry[:2] for entry in entries} <= {entry[:2] for entry in found}
     assert [value for _, _, value in found] == pytest.approx(np.linalg.pinv(matrix)[tuple(zip(*found))[:2]])
 

@@ -8,7 +8,8 @@ import pytest
 
 from touchpath.datasets import jobs as datasets
 from touchpath.models import activity, attribution, identity, marts
-from touchpath.models.inputs import raw_events, read_journeys, staged_events
+from touchpath.models.inputs import raw_events, read_journeys, read_spine, staged_events
+from touchpath.reports import channels
 from touchpath.sources.export import in_shard_days
 
 
@@ -79,3 +80,21 @@ def test_touches_of_hot_customers_are_joined_block_by_block(splitting_spark, hos
     plan = plan_of(attribution.linear(read_journeys(splitting_spark, hostile_dir)))
     assert [step for step in operators(plan) if re.search("Join|Product|Broadcast", step)] == ["SortMergeJoin"]
     assert re.search(r"Left keys \[3\]: \[customer#\d+, _block#\d+L, _salt", plan)
+
+
+@pytest.mark.parametrize(
+    "mart, scans, exchanges",
+    [
+        (lambda spine, journeys: marts.channel_totals(journeys), 3, 6),
+        (lambda spine, journeys: channels.channel_roles(journeys), 3, 6),
+        (marts.user_mart, 4, 6),
+    ],
+    ids=["channel mart", "channel roles", "user mart"],
+)
+def test_chained_totals_do_not_multiply_the_plan_for_hot_customers(
+    splitting_spark, hostile_dir, plan_of, mart, scans, exchanges
+):
+    journeys = read_journeys(splitting_spark, hostile_dir, "medium")
+    steps = operators(plan_of(mart(read_spine(splitting_spark, hostile_dir), journeys)))
+    assert journeys.timeline.hot and steps.count("BroadcastExchange") == 1
+    assert steps.count("Scan") <= scans and steps.count("Exchange") <= exchanges

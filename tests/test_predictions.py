@@ -8,6 +8,7 @@ from math import log
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -61,6 +62,22 @@ def test_lift_is_the_minimiser_of_the_penalised_loss(case):
             assert row[1:] == pytest.approx((exposed.sum(), exposed @ labels, coefficient, intercept), abs=0.003)
 
 
+def test_lift_takes_a_cookie_with_twenty_thousand_mediums(spark, tmp_path):
+    count = 20_000
+    events = [made_up.start(made_up.ROBOT, step, step, medium=f"tag {step:05d}") for step in range(count)]
+    events += [made_up.start(f"v{n}", 0, medium="cpc") for n in range(2000)]
+    events += [made_up.submit(f"v{n}", 1) for n in range(600)]
+    _, exposed, _, coefficients, intercepts = map(
+        np.array, zip(*rows(jobs.channel_lift_model(spark, made_up.write_tables(tmp_path, web_events=events))))
+    )
+    assert exposed.tolist() == [2000, *range(count, 0, -1)]
+    odds = intercepts[0] + np.append(coefficients[0], np.cumsum(coefficients[1:]))
+    people, *robot = (1 + np.tanh(odds / 2)) / 2
+    excess = np.append(2000 * people - 600, np.cumsum(robot[::-1])[::-1]) / (count + 2000)
+    # The penalty curves the loss by 0.01, so this slope puts every coefficient within 0.01 of the best.
+    assert np.linalg.norm(np.append(excess + 0.01 * coefficients, excess[:2].sum())) < 1e-4
+
+
 def test_lift_has_no_coefficients_if_all_labels_are_equal(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, web_events=[made_up.start("v", 0), made_up.submit("v", 1)])
     assert rows(jobs.channel_lift_model(spark, data_dir)) == [("(none)", 1, 1, None, None)]
@@ -108,6 +125,14 @@ def test_propensity_features_ignore_whatever_happens_from_the_start_on(spark):
     assert_same(features(history + afterwards), features(history))
 
 
+def test_no_number_of_pages_blurs_the_weight_of_a_medium(spark):
+    others = [f"string(null) as {name}" for name in propensity.FEATURES if name not in ("medium", "landing_page")]
+    sessions = spark.range(30_000).selectExpr("string(id % 5) as medium", "string(id) as landing_page", *others)
+    encoded = Pipeline(stages=propensity.encoders()).fit(sessions).transform(sessions)
+    mediums, pages = zip(*(row.features.indices for row in encoded.select("features").collect()), strict=True)
+    assert len(set(mediums)) == 5 and set(mediums).isdisjoint(pages)
+
+
 def test_segments_carry_each_visitors_figures(case):
     spark, data_dir = case
     sql = """
@@ -156,7 +181,7 @@ def test_the_likeliest_partner_is_the_best_of_all_earlier_cookies(case):
         for trait, kept in model.kept.items():
             rarity = model.showing[trait] / (holders[trait, cookie[trait]] - 1) if trait in shared else 0
             odds *= 1 - kept + kept * rarity
-        return odds / (1 + odds) if shared else -1
+        return odds / (1 + odds) if shared and cookie["anon_id"] != other["anon_id"] else -1
 
     best = {
         cookie["user_pseudo_id"]: max((probability(cookie, other) for other in cookies[:index]), default=-1)
@@ -178,6 +203,11 @@ def test_proposed_links_find_held_out_people_as_often_as_they_claim(spark, data_
     assert 0.5 <= right.sum() / links.probability.sum() <= 2
 
 
+def test_only_the_few_proposals_worth_a_look_are_returned(spark, sample_dir):
+    chances = [chance for (chance,) in rows(jobs.identity_probabilistic_match(spark, sample_dir).select("probability"))]
+    assert 0 < len(chances) < 10 and min(chances) >= 0.1
+
+
 def test_nothing_is_proposed_without_a_known_link(spark, tmp_path):
     twins = [made_up.start(cookie, 0, gclid="same") for cookie in "ab"]
     assert jobs.identity_probabilistic_match(spark, made_up.write_tables(tmp_path, web_events=twins), 0).isEmpty()

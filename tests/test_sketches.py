@@ -97,3 +97,11 @@ def test_heavy_hitters_stand_out_of_a_tail_far_longer_than_the_sketch(spark):
     views = spark.range(10**6).selectExpr("id % 1000 as n", page)
     ((_, item, events, total),) = rows(distributions.heavy_hitters(views, ["page"], 0.01))
     assert (item, total) == ("over", 10**6) and 11_000 <= events <= 11_500
+
+
+def test_the_last_merge_of_heavy_hitters_gets_one_sketch_per_group_however_many_splits_there_are(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "SKETCH_GROUPS", 2)
+    found = distributions.heavy_hitters(spark.range(0, 400, 1, 40).selectExpr("string(id % 2) page"), ["page"], 0.01)
+    assert rows(found) == [("page", "0", 200, 400), ("page", "1", 200, 400)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_group" in plan and "SPARK_PARTITION_ID() % 2" in plan

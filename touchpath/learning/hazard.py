@@ -8,91 +8,91 @@ by expectation maximisation. A touch's credit is its part of the total: the chan
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import DAY, micros, micros_between
-from touchpath.learning.mediums import leading_mediums, medium_index
+from touchpath.learning.mediums import named_medium
 from touchpath.models import attribution
 from touchpath.models.journeys import Journeys
+from touchpath.operators.skew import salted_join
 from touchpath.operators.timeline import overall
-from touchpath.sources.scratch import materialize
+from touchpath.sources.scratch import Iteration, materialize, reusable
 
 # A touch's age band is the number of these limits, in days, that its age exceeds.
 AGE_LIMITS = (0, 1, 7, 30)
-BANDS = len(AGE_LIMITS) + 1
 
 # Each strength is drawn towards the average as if this many more touches had shown it.
 PRIOR_TOUCHES = 10.0
 
-
-def _kind(mediums: list[str], touched_at: str) -> Column:
-    """The index of a touch's strength."""
-    age = micros_between(touched_at, "last_touch_at")
-    return medium_index(mediums) * BANDS + sum((age > days * micros(DAY)).cast("int") for days in AGE_LIMITS)
+KIND = ["medium", "band"]
 
 
-def _array(values: np.ndarray) -> str:
-    return "array(" + ", ".join(f"{value!r}d" for value in values.tolist()) + ")"
+def _band(touched_at: str) -> Column:
+    age = micros_between(touched_at, "last_touch_at")
+    return sum((age > days * micros(DAY)).cast("int") for days in AGE_LIMITS)
 
 
 @dataclass(frozen=True, eq=False)
 class HazardModel:
-    """One positive strength per medium and age band. The last ``BANDS`` serve all other mediums."""
+    """A table of one positive ``strength`` per ``medium`` and age ``band``. A kind never seen has the ``average``."""
 
-    mediums: list[str]
-    strengths: np.ndarray
+    strengths: DataFrame
+    average: float
 
     @classmethod
-    def fit(cls, journeys: Journeys, leaders: int = 64, tolerance: float = 1e-3, max_passes: int = 50) -> HazardModel:
-        """Learn the strengths, until a pass improves the log-likelihood by less than a share ``tolerance``."""
-        mediums = leading_mediums(journeys, leaders)
-        size = (len(mediums) + 1) * BANDS
-        patterns = materialize(_patterns(journeys, mediums))
-        touches, in_vain, conversions = _per_kind(
-            patterns,
-            size,
-            "journeys * touches",
-            "if(converted, 0, journeys * touches)",
-            "if(converted, journeys / size(kinds), 0)",
-        )
-        average = (conversions.sum() + 1) / (touches.sum() + 2)
-        strengths, likelihood = np.full(size, average), -np.inf
+    def fit(cls, journeys: Journeys, tolerance: float = 1e-3, max_passes: int = 200) -> HazardModel:
+        """Learn until a pass gains less than a share ``tolerance`` of the log likelihood, or fail."""
+        entries = materialize(_patterns(journeys))
+        totals = "sum(if(converted, journeys / pattern.kinds, 0))", "sum(journeys * touches)"
+        conversions, touches = (total or 0 for total in entries.selectExpr(*totals).first())
+        average = (conversions + 1) / (touches + 2)
+        exposure = F.expr(f"{totals[1]} as exposure"), F.expr("sum(if(converted, 0, journeys * touches)) as in_vain")
+        passes, likelihood = Iteration(entries.sparkSession), None
+        kinds = passes.advance(entries.groupBy(*KIND).agg(*exposure, F.lit(average).alias("strength")))
         for _ in range(max_passes):
-            push = f"aggregate(kinds, 0d, (sum, k) -> sum + k.touches * {_array(strengths)}[k.kind])"
-            converted = patterns.where("converted").selectExpr("*", f"-expm1(-{push}) as chance")
-            causes, fits = _per_kind(
-                converted, size, "journeys * touches / chance", "journeys * ln(chance) / size(kinds)"
-            )
-            previous, likelihood = likelihood, fits.sum() - strengths @ in_vain
-            strengths = (strengths * causes + PRIOR_TOUCHES * average) / (touches + PRIOR_TOUCHES)
-            if likelihood - previous <= tolerance * abs(likelihood):
-                break
-        return cls(mediums, strengths)
+            kinds = passes.advance(_improved(kinds, entries.where("converted"), average))
+            previous, likelihood = likelihood, kinds.agg(F.sum("likelihood")).first()[0] or 0.0
+            if previous is not None and likelihood - previous <= tolerance * abs(likelihood):
+                return cls(kinds.select(*KIND, "strength"), average)
+        raise RuntimeError(f"The hazard model has not converged in {max_passes} passes.")
 
     def credit(self, journeys: Journeys) -> DataFrame:
         """Share each conversion by strength among all its touches, also those before an earlier conversion."""
-        return attribution.proportional(journeys, F.expr(_array(self.strengths))[_kind(self.mediums, "activity_at")])
+        by_band = F.map_from_entries(F.collect_list(F.struct("band", "strength"))).alias("by_band")
+        mediums = materialize(self.strengths.groupBy(F.col("medium").alias("named")).agg(by_band))
+        paths = journeys.paths()
+        sessions = reusable(salted_join(paths.sessions.withColumn("named", named_medium()), mediums, ["named"]))
+        strength = F.coalesce(F.try_element_at("by_band", _band("activity_at")), F.lit(self.average))
+        return attribution.proportional(replace(paths, sessions=sessions), strength)
 
 
-def _patterns(journeys: Journeys, mediums: list[str]) -> DataFrame:
-    """The number of ``journeys`` per outcome and mix of touches. A conversion ends a journey."""
+def _patterns(journeys: Journeys) -> DataFrame:
+    """Each ``pattern``'s ``touches`` of each kind, and its number of ``journeys``. A conversion ends a journey."""
     sessions = journeys.identified().timeline.where("is_session").with_columns(converted="conversions_ahead > 0")
-    line = sessions.running(["leg"], last_touch_at=overall("max", "ts"))
-    journey = ["customer", "leg", "converted"]
-    counts = line.rows.groupBy(*journey, _kind(mediums, "ts").alias("kind")).count()
-    # A list has at most one entry per strength of the model.
-    kinds = F.expr("sort_array(collect_list(struct(kind, count as touches))) as kinds")
-    return counts.groupBy(*journey).agg(kinds).groupBy("converted", "kinds").agg(F.count("*").alias("journeys"))
-
-
-def _per_kind(patterns: DataFrame, size: int, *terms: str) -> np.ndarray:
-    """The sum of each SQL term for each of the ``size`` kinds of touch."""
-    totals = np.zeros((len(terms), size))
-    entries = patterns.selectExpr("*", "inline(kinds)")
-    for kind, *sums in entries.groupBy("kind").agg(*(F.expr(f"sum({term})") for term in terms)).collect():
-        totals[:, kind] = sums
-    return totals
+    touches = sessions.running(["leg"], last_touch_at=overall("max", "ts")).rows
+    journey, kind = ["customer", "leg", "converted"], [named_medium().alias("medium"), _band("ts").alias("band")]
+    counts = reusable(touches.groupBy(*journey, *kind).agg(F.count("*").alias("touches")))
+    digests = "bit_xor(xxhash64(medium, band, touches)), bit_xor(xxhash64(touches, band, medium))"
+    patterns = counts.groupBy(*journey).agg(F.expr(f"struct({digests}, count(*) as kinds) as pattern"))
+    alike = salted_join(counts, patterns, journey).groupBy("pattern", "converted", *KIND, "touches")
+    return alike.agg(F.count("*").alias("journeys"))
+
+
+def _improved(kinds: DataFrame, converted: DataFrame, average: float) -> DataFrame:
+    """The strengths after one pass, and each kind's part of the log ``likelihood`` before it."""
+    pushes = salted_join(converted, kinds.select(*KIND, "strength"), KIND).groupBy("pattern")
+    chances = pushes.agg(F.expr("-expm1(-sum(touches * strength)) as chance"))
+    blamed = salted_join(converted, chances, ["pattern"]).groupBy(*KIND).agg(
+        F.expr("sum(journeys * touches / chance) as causes"),
+        F.expr("sum(journeys * ln(chance) / pattern.kinds) as fit"),
+    )
+    return kinds.join(blamed, KIND, "left").selectExpr(
+        *KIND,
+        "exposure",
+        "in_vain",
+        "nvl(fit, 0) - strength * in_vain as likelihood",
+        f"(strength * nvl(causes, 0) + {PRIOR_TOUCHES * average}D) / (exposure + {PRIOR_TOUCHES}D) as strength",
+    )

@@ -7,15 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpath.functions.times import instant, utc
+from touchpath import example_dates
+from touchpath.functions.times import instant
 from touchpath.learning import bootstrap, lift, markov, matching, propensity, segments, shapley
 from touchpath.learning.hazard import HazardModel
 from touchpath.models.inputs import raw_events, read_journeys, staged_events, stitched_identities
 from touchpath.sinks.warehouse import Warehouse
 from touchpath.sources.scratch import materialize
 
-DEFAULT_TRAINING_END = utc(2024, 4, 1)
-
 
 def attribution_confidence_intervals(
     spark: SparkSession, data_dir: str, resamples: int = 400, confidence: float = 0.95
@@ -46,14 +45,17 @@ def attribution_shapley(spark: SparkSession, data_dir: str, leaders: int = 8) ->
     return shapley.shapley_values(read_journeys(spark, data_dir, "medium"), leaders)
 
 
-def attribution_data_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_data_driven(
+    spark: SparkSession, data_dir: str, tolerance: float = 1e-3, max_passes: int = 200
+) -> DataFrame:
     """Learn from converting and other journeys what each kind of touch is worth, and share credit by that.
 
     A touch's worth depends on its medium and its age. The result has the shape of the rule-based models: a
-    row per conversion and touch, with weights that add up to 1.
+    row per conversion and touch, with weights that add up to 1. The job fails if the fit is still improving
+    by more than ``tolerance`` after ``max_passes``.
     """
     journeys = read_journeys(spark, data_dir).identified().stored()
-    return HazardModel.fit(journeys).credit(journeys)
+    return HazardModel.fit(journeys, tolerance, max_passes).credit(journeys)
 
 
 def channel_lift_model(spark: SparkSession, data_dir: str, penalty: float = 0.005) -> DataFrame:
@@ -66,7 +68,7 @@ def channel_lift_model(spark: SparkSession, data_dir: str, penalty: float = 0.00
 
 
 def conversion_propensity(
-    spark: SparkSession, data_dir: str, target: str | None = None, training_end: datetime = DEFAULT_TRAINING_END
+    spark: SparkSession, data_dir: str, target: str | None = None, training_end: datetime = example_dates.CUTOFF
 ) -> DataFrame:
     """Learn from earlier sessions which ones convert, save the model, and score the later sessions.
 
@@ -88,11 +90,12 @@ def visitor_segments(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return segments.assign_segments(segments.engagement(staged_events(spark, data_dir)), count)
 
 
-def identity_probabilistic_match(spark: SparkSession, data_dir: str, min_probability: float = 0.01) -> DataFrame:
+def identity_probabilistic_match(spark: SparkSession, data_dir: str, min_probability: float = 0.1) -> DataFrame:
     """Learn what linked cookies have in common, and propose further pairs that look like one person.
 
     It finds people who never signed in. A cookie gets at most one proposal, its likeliest earlier partner,
-    with the shared traits and a probability. Common traits say little, so expect low probabilities.
+    with the shared traits and a probability. Common traits say little, so few pairs are worth a person's look:
+    by default, those that are right at least once in ten times.
     """
     profiles = matching.cookie_profiles(raw_events(spark, data_dir), stitched_identities(spark, data_dir))
     return matching.propose_links(profiles, min_probability)

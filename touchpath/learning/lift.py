@@ -1,71 +1,159 @@
-"""How having seen a medium changes the odds that a session converts."""
+"""How having seen a medium changes the odds that a session converts.
+
+Mediums are free text, so nothing here holds all of them, or all of one customer's. A session's log
+odds are a running sum of coefficients over the customer's first sightings, and a coefficient's slope
+is a sum over the sessions after its sighting. The coefficients stay in a table. As in Chen et al.,
+"Large-scale L-BFGS using MapReduce" (2014), the optimiser sees only inner products of its columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from math import log, sqrt
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.learning.mediums import named_medium
 from touchpath.models.activity import IS_SESSION, distinct_activities
-from touchpath.operators.timeline import Timeline, count_so_far
-from touchpath.sources.scratch import materialize
-from touchpath.sources.tables import small_table
-
-# Every task of the fit holds all coefficients, one per medium.
-MAX_MEDIUMS = 1_000_000
+from touchpath.operators.skew import salted_join
+from touchpath.operators.timeline import Timeline, count_so_far, earlier, later
+from touchpath.sources.scratch import Iteration, materialize, reusable
 
-_RESULT = "medium string, exposed_sessions long, exposed_converted long, coefficient double, intercept double"
+_EXPOSURE = {"exposed_sessions": "sessions", "exposed_converted": "converted"}
 
 
-def medium_lift(events: DataFrame, penalty: float) -> DataFrame:
+def medium_lift(events: DataFrame, penalty: float, tolerance: float = 0.005, max_passes: int = 500) -> DataFrame:
     """Each medium's exposure and its coefficient in a logistic regression of conversion on exposure.
 
-    The fit minimises the mean log loss plus ``penalty`` times the squared coefficients. It runs on
-    weighted patterns, so its passes don't grow with the number of sessions.
+    The fit minimises the mean log loss plus ``penalty`` times the squared coefficients, until they are
+    within ``tolerance`` of the best. It fails if that takes more than ``max_passes``.
     """
     activities = materialize(distinct_activities(events.where("user_pseudo_id is not null"), through="medium"))
-    sessions = activities.where(IS_SESSION).withColumn("medium", named_medium())
-    mediums = [row.medium for row in sessions.select("medium").distinct().limit(MAX_MEDIUMS + 1).collect()]
-    if len(mediums) > MAX_MEDIUMS:
-        raise ValueError(f"A lift model takes at most {MAX_MEDIUMS} mediums; group the rare ones first.")
-    patterns = materialize(_exposure_patterns(sessions, activities.where(f"not {IS_SESSION}")))
-    coefficients, intercept = _fit(patterns, sorted(mediums), penalty)
-    exposed = patterns.withColumn("medium", F.explode("mediums")).groupBy("medium").sum("sessions", "converted")
-    lines = [(*row, coefficients.get(row.medium), intercept) for row in exposed.collect()]
-    return small_table(events.sparkSession, lines, _RESULT)
-
-
-def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """``sessions`` and ``converted`` sessions per distinct list of the ``mediums`` seen up to a session.
-
-    A customer's list changes only when a medium is new. Sessions are first counted between those
-    moments, so the window that builds the lists has at most one row per medium.
+    stretches = materialize(_stretches(activities))
+    sessions, converted = stretches.agg(F.sum("sessions"), F.sum("converted")).first()
+    paths = Timeline.of(stretches, ["path"], ["seen"])
+    exposure = _summed_from_sighting(paths, **_EXPOSURE)
+    if converted in (0, sessions):
+        return exposure.selectExpr("*", "double(null) as coefficient", "double(null) as intercept")
+    loss = _Loss(paths, exposure, sessions, converted / sessions, penalty, max_passes)
+    return loss.model(_minimum(loss, tolerance)).select("medium", *_EXPOSURE, "coefficient", "intercept")
+
+
+def _stretches(activities: DataFrame) -> DataFrame:
+    """``sessions`` and ``converted`` sessions from a customer's ``seen``-th new ``medium`` up to the next.
+
+    Customers who met the same mediums in the same order are one ``path``, so the passes of the fit
+    don't grow with their number.
     """
-    sightings = sessions.groupBy("customer", "medium").agg(F.min("ts").alias("ts"))
-    converting = conversions.selectExpr("session_uid", "true as converted").distinct()
+    sessions = activities.where(IS_SESSION)
+    sightings = sessions.groupBy("customer", named_medium().alias("medium")).agg(F.min("ts").alias("ts"))
+    converting = activities.where(f"not {IS_SESSION}").selectExpr("session_uid", "true as converted").distinct()
     labelled = sessions.select("customer", "ts", "session_uid").join(converting, "session_uid", "left")
     rows = sightings.unionByName(labelled, allowMissingColumns=True)
     # A sighting has no session id, so it sorts before the sessions of its instant.
     line = Timeline.of(rows, ["customer"], ["ts", "session_uid", "medium"])
-    stretches = line.running(seen=count_so_far("medium is not null")).rows.groupBy("customer", "seen").agg(
-        F.max("medium").alias("medium"),
-        F.count("session_uid").alias("sessions"),
-        F.count("converted").alias("converted"),
-    )
-    so_far = F.sort_array(F.collect_list("medium").over(Window.partitionBy("customer").orderBy("seen")))
-    listed = stretches.withColumn("mediums", so_far).where("sessions > 0")
-    return listed.groupBy("mediums").agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
-
-
-def _fit(patterns: DataFrame, mediums: list[str], penalty: float) -> tuple[dict[str, float], float | None]:
-    """The coefficients by medium and the intercept. There are none unless both outcomes occur."""
-    sessions, converted = patterns.agg(F.sum("sessions"), F.sum("converted")).first()
-    if converted in (0, sessions):
-        return {}, None
-    encoded = CountVectorizerModel.from_vocabulary(mediums, "mediums", "features").transform(patterns)
-    examples = encoded.selectExpr("features", "stack(2, 1, converted, 0, sessions - converted) as (label, weight)")
-    learner = LogisticRegression(weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500)
-    model = learner.fit(examples.where("weight > 0"))
-    return dict(zip(mediums, model.coefficients.toArray().tolist())), model.intercept
+    numbered = line.running(seen=count_so_far("medium is not null")).rows.groupBy("customer", "seen")
+    counts = F.count("session_uid").alias("sessions"), F.count("converted").alias("converted")
+    stretches = reusable(numbered.agg(F.max("medium").alias("medium"), *counts))
+    path = F.expr("struct(bit_xor(xxhash64(seen, medium)), bit_xor(xxhash64(medium, seen))) as path")
+    paths = stretches.groupBy("customer").agg(path)
+    alike = salted_join(stretches, paths, ["customer"]).groupBy("path", "seen", "medium")
+    return alike.agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
+
+
+def _summed_from_sighting(paths: Timeline, *own: str, **amounts: str) -> DataFrame:
+    """Per medium, each amount over the stretches that are exposed to it, and ``own`` columns over those it opens."""
+    line = paths.running(**{name: later("sum", column) for name, column in amounts.items()})
+    sums = [f"sum({column} + nvl({name}, 0)) as {name}" for name, column in amounts.items()]
+    return line.rows.groupBy("medium").agg(*map(F.expr, sums), *(F.sum(column).alias(column) for column in own))
+
+
+class _Loss:
+    """The penalised loss, with centred and scaled features.
+
+    A point is the intercept and then a weight for each entry of the mediums' ``basis``: their share
+    of exposed sessions, followed by their slope in every pass so far.
+    """
+
+    def __init__(self, paths: Timeline, exposure: DataFrame, sessions: int, rate: float, penalty: float, passes: int):
+        self.paths, self.sessions, self.penalty, self.size, self.used = paths, sessions, penalty, passes + 2, 2
+        self.base, self.variance = log(rate / (1 - rate)), rate * (1 - rate)
+        self.products, self.iteration = np.eye(self.size), Iteration(exposure.sparkSession)
+        share = F.col("exposed_sessions") / sessions
+        scale = 1 / F.sqrt(self.variance * share * (1 - share) + 2 * penalty)
+        self.mediums = self.iteration.advance(exposure.withColumns({"scale": scale, "basis": F.array(share * scale)}))
+
+    def dot(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The inner product of the long vectors that two points stand for."""
+        return float(one @ self.products @ other)
+
+    def error_bound(self, slope: np.ndarray) -> float:
+        """How far from the best coefficients a point with this slope can be, as the penalty curves the loss."""
+        return sqrt(max(self.dot(slope, slope), 0) * (self.variance + 2 * self.penalty)) / (2 * self.penalty)
+
+    def model(self, point: np.ndarray) -> DataFrame:
+        """The mediums with their ``coefficient`` and the ``intercept`` at a point."""
+        terms = F.zip_with("basis", F.lit(point[1 : self.used].tolist()), lambda entry, weight: entry * weight)
+        coefficient = F.col("scale") * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        intercept = self.base + point[0] / sqrt(self.variance) - self.products[1] @ point
+        return self.mediums.withColumns({"coefficient": coefficient, "intercept": F.lit(float(intercept))})
+
+    def evaluate(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss and its slope, from one pass over the paths."""
+        if self.used == self.size:
+            raise RuntimeError(f"The lift model has not converged in {self.size - 2} passes.")
+        model = self.model(point)
+        weights = model.select("medium", "coefficient", "intercept")
+        line = self.paths.map(lambda rows: salted_join(rows, weights, ["medium"]))
+        line = line.running(odds=earlier("sum", "coefficient"))
+        line = line.with_columns(odds="nvl(odds, 0) + coefficient + intercept").with_columns(
+            excess="sessions / (1 + exp(-odds)) - converted",
+            loss="sessions * (greatest(odds, 0) + log1p(exp(-abs(odds)))) - converted * odds",
+        )
+        sums = _summed_from_sighting(line, "loss", "excess", slope="excess")
+        self.mediums = self.iteration.advance(
+            model.drop("loss", "excess").join(sums, "medium").selectExpr(
+                "medium",
+                *_EXPOSURE,
+                "scale",
+                f"array_append(basis, scale * (slope / {self.sessions} + {2 * self.penalty}D * coefficient)) as basis",
+                f"loss / {self.sessions} + {self.penalty}D * coefficient * coefficient as loss",
+                f"excess / {self.sessions} as excess",
+            )
+        )
+        new, self.used = self.used, self.used + 1
+        products = [f"sum(basis[{place}] * basis[{new - 1}])" for place in range(new)]
+        totals = self.mediums.selectExpr("sum(loss)", "sum(excess)", "sum(basis[0] * basis[0])", *products)
+        loss, excess, self.products[1, 1], *found = totals.first()
+        self.products[new, 1 : self.used] = self.products[1 : self.used, new] = found
+        slope = np.zeros(self.size)
+        slope[[0, 1, new]] = excess / sqrt(self.variance), -excess, 1
+        return loss, slope
+
+
+def _minimum(loss: _Loss, tolerance: float) -> np.ndarray:
+    """Quasi-Newton descent, which shortens a step until it lowers the loss."""
+    point, history = np.zeros(loss.size), []
+    value, slope = loss.evaluate(point)
+    while loss.error_bound(slope) > tolerance:
+        step = -_newton_guess(loss, slope, history)
+        while (tried := loss.evaluate(point + step))[0] > value:
+            step /= 5
+        if loss.dot(step, tried[1] - slope) > 0:
+            history.append((step, tried[1] - slope))
+        point, (value, slope) = point + step, tried
+    return point
+
+
+def _newton_guess(loss: _Loss, slope: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The slope divided by the curvature that earlier steps and their changes of slope have shown."""
+    guess, shares = slope.copy(), []
+    for step, change in reversed(history):
+        shares.append(loss.dot(step, guess) / loss.dot(step, change))
+        guess -= shares[-1] * change
+    if history:
+        guess *= loss.dot(*history[-1]) / loss.dot(history[-1][1], history[-1][1])
+    for (step, change), share in zip(history, reversed(shares)):
+        guess += (share - loss.dot(change, guess) / loss.dot(step, change)) * step
+    return guess

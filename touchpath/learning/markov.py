@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchpath.learning.state_reduction import TILE_STATES, selected_inverse
 from touchpath.models.journeys import Journeys
-from touchpath.operators.sparse_inverse import MAX_DENSE_ROWS, selected_inverse
 from touchpath.operators.timeline import earlier
 from touchpath.sources.scratch import materialize, reusable
 from touchpath.sources.tables import small_table
@@ -33,7 +33,7 @@ def count_moves(journeys: Journeys) -> DataFrame:
     return real.groupBy("origin", "target", "medium").agg(F.count("*").alias("moves"))
 
 
-def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_ROWS) -> DataFrame:
+def removal_effects(journeys: Journeys, tile_states: int = TILE_STATES) -> DataFrame:
     """For each medium, how much the chance of converting falls without it, and its share of all such losses."""
     moves = materialize(count_moves(journeys))
     totals = "sum(if(origin is null, moves, 0))", f"sum(if(target = {CONVERTED}, moves, 0))"
@@ -43,7 +43,7 @@ def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_ROWS)
 
     base = F.lit(converted / started if started else 0.0)
     lost = F.least(F.lit(1.0), F.abs("loss") / converted) if converted else F.lit(0.0)
-    effects = reusable(states.join(_lost_conversions(moves, states, max_dense_states), "state")).select(
+    effects = reusable(states.join(_lost_conversions(moves, states, tile_states), "state")).select(
         "medium",
         "sessions",
         base.alias("base_probability"),
@@ -54,12 +54,12 @@ def removal_effects(journeys: Journeys, max_dense_states: int = MAX_DENSE_ROWS)
     return effects.withColumn("credit_share", F.zeroifnull(F.try_divide("removal_effect", all_effects)))
 
 
-def _lost_conversions(moves: DataFrame, states: DataFrame, max_dense_states: int) -> DataFrame:
+def _lost_conversions(moves: DataFrame, states: DataFrame, tile_states: int) -> DataFrame:
     """The ``loss`` in conversions if a ``state`` is removed."""
     end = small_table(moves.sparkSession, [(CONVERTED, CONVERTED, 1)], "row long, col long, value long")
     # The zero asks for a state's chance of converting even if it never closed a conversion itself.
     own = states.selectExpr(f"stack(2, state, state, sessions, state, {CONVERTED}L, 0L)")
     between = moves.where("origin is not null").selectExpr("origin", "target", "-moves")
-    inverse = selected_inverse(end.union(own).union(between), max_dense_states)
+    inverse = selected_inverse(end.union(own).union(between), tile_states)
     loss = F.expr(f"sum(if(col = {CONVERTED}, value, 0)) / sum(if(col = row, value, 0)) as loss")
     return inverse.groupBy(F.col("row").alias("state")).agg(loss)

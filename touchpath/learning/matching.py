@@ -5,8 +5,8 @@ identities show how often a person's next cookie keeps a trait, and how soon it
 value then counts for more the rarer it is, and a pair counts for less the further apart it is in time.
 
 Sharing one more trait or being closer never lowers a pair's odds. So a cookie's likeliest earlier
-partner is, for some set of traits, simply the previous cookie that shares that set. One pass along
-each set's timeline finds it exactly, and the cookies of a trait are never paired with each other.
+partner is, for some set of traits, simply the last cookie of another identity that shares that set.
+One pass along each set's timeline finds it exactly, and the cookies of a trait are never paired with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from touchpath.functions.times import HOUR, micros, micros_between
 from touchpath.models.staging import stage_events
 from touchpath.operators.skew import salted_join
-from touchpath.operators.timeline import Timeline, count_so_far, earlier
+from touchpath.operators.timeline import Timeline, earlier, overall
 from touchpath.sources.scratch import materialize
 
 # The staged columns behind each trait. An event shows a trait if it has the first of them.
@@ -53,10 +53,10 @@ def cookie_profiles(raw: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def _with_previous(cookies: DataFrame, keys: list[str]) -> Timeline:
-    """Add each cookie's ``place`` among those of its keys, and the one before it as the struct ``other``."""
+    """Add the number of ``peers`` with a cookie's keys, itself included, and the one before it as ``other``."""
     order = ["first_seen_at", "user_pseudo_id"]
     previous = earlier("max", f"struct({', '.join([*order, 'anon_id', *TRAITS])})")
-    return Timeline.of(cookies, keys, order).running(place=count_so_far(), other=previous)
+    return Timeline.of(cookies, keys, order).running(peers=overall("sum", "1"), other=previous)
 
 
 def _agrees(trait: str) -> Column:
@@ -69,7 +69,7 @@ def _hours_apart() -> Column:
 
 @dataclass(frozen=True)
 class LinkModel:
-    """How a person's second cookie follows the first.
+    """How a person's next cookie follows the last.
 
     ``kept`` is the chance that it takes over a trait rather than drawing one at random, and ``showing``
     the number of cookies that have the trait at all. Second cookies appear at a rate of ``per_cookie``,
@@ -85,13 +85,19 @@ class LinkModel:
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> LinkModel:
-        """Learn from the first two cookies of each identity, so that one huge group has no more say than a pair."""
-        pairs = _with_previous(profiles, ["anon_id"]).rows.where("place = 2")
+        """Learn from all consecutive cookies of each identity. However many, they count as one pair."""
+        pairs = _with_previous(profiles, ["anon_id"]).rows.where("other is not null")
+        say = 1 / (F.col("peers") - 1)
+
+        def weight(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, say)), F.lit(0.0))
+
         known = pairs.agg(
-            F.count("*").alias("pairs"),
-            F.percentile_approx(_hours_apart(), 0.5).alias("median_hours"),
+            weight(F.lit(True)).alias("pairs"),
+            # In whole hours, the calendar bounds the values that the exact median keeps.
+            F.percentile(F.round(_hours_apart()), 0.5, F.ceil(say * 2**20)).alias("median_hours"),
             # One imagined disagreement keeps a trait from ever counting as proof against a pair.
-            *((F.count_if(_agrees(trait)) / (F.count(trait) + 1)).alias(trait) for trait in TRAITS),
+            *((weight(_agrees(trait)) / (weight(F.col(trait).isNotNull()) + 1)).alias(trait) for trait in TRAITS),
         ).first()
         crowd = profiles.agg(
             F.count("*").alias("cookies"),
@@ -121,7 +127,7 @@ class LinkModel:
         return sum(evidence, at_once - decay * _hours_apart())
 
     def likeliest_partners(self, profiles: DataFrame) -> DataFrame:
-        """For each cookie, the likeliest of the earlier cookies that share a trait, and whether it is ``known``."""
+        """For each cookie, the likeliest of the earlier cookies of other identities that share a trait."""
         sets = [traits for size in range(len(TRAITS)) for traits in combinations(TRAITS, size + 1)]
         blocks = [
             F.when(F.expr(" and ".join(f"{trait} is not null" for trait in traits)), F.xxhash64(F.lit(number), *traits))
@@ -133,9 +139,11 @@ class LinkModel:
             F.col("other.user_pseudo_id").alias("linked_pseudo_id"),
             F.concat_ws(", ", *(F.when(_agrees(trait), trait) for trait in TRAITS)).alias("shared_traits"),
             _hours_apart().alias("hours_apart"),
-            _agrees("anon_id").alias("known"),
         )
-        neighbours = _with_previous(placed, ["block"]).rows.where("other is not null")
+        # Within a run of one identity's cookies, all get the stranger that came before the run.
+        line = _with_previous(placed, ["block"]).with_columns(other=F.when(~_agrees("anon_id"), F.col("other")))
+        line = line.running(stranger=earlier("max", "other")).with_columns(other="nvl(other, stranger)")
+        neighbours = line.rows.where("other is not null")
         best = neighbours.groupBy("user_pseudo_id").agg(F.max(match).alias("match")).select("user_pseudo_id", "match.*")
         return best.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds")))).drop("log_odds")
 
@@ -146,4 +154,4 @@ def propose_links(profiles: DataFrame, min_probability: float) -> DataFrame:
     The ``probability`` assumes that unknown second cookies are as common as the known ones.
     """
     partners = LinkModel.fit(profiles).likeliest_partners(profiles)
-    return partners.where(~F.col("known") & (F.col("probability") >= min_probability)).drop("known")
+    return partners.where(F.col("probability") >= min_probability)

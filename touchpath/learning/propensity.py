@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,13 @@ from touchpath.sources.tables import small_table
 
 MODEL_NOTE = "models.conversion_propensity"
 
-FEATURES = (
-    "source",
-    "medium",
-    "campaign",
-    "has_ad_click",
-    "landing_page",
-    "device",
-    "sessions_band",
-    "conversions_band",
-    "pause_band",
-)
+# Each group of features is hashed into slots of its own, so that countless pages cannot blur the few channels.
+FEATURE_SPACES = {
+    ("medium", "has_ad_click", "device", "sessions_band", "conversions_band", "pause_band"): 2**12,
+    ("source", "campaign"): 2**12,
+    ("landing_page",): 2**12,
+}
+FEATURES = tuple(feature for space in FEATURE_SPACES for feature in space)
 
 
 def _band(amount: str) -> str:
@@ -65,15 +61,23 @@ def session_features(events: DataFrame) -> DataFrame:
     )
 
 
+def encoders() -> list[Transformer]:
+    """The steps that turn a session's categories into one vector of ``features``."""
+    hashers = [
+        FeatureHasher(inputCols=list(space), outputCol=f"{space[0]}_slots", numFeatures=slots)
+        for space, slots in FEATURE_SPACES.items()
+    ]
+    return [*hashers, VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="features")]
+
+
 def train(sessions: DataFrame, as_of: datetime, penalty: float = 1e-3) -> PipelineModel:
     """Fit a logistic regression on hashed categories, from what was known before ``as_of``."""
     label = F.coalesce(F.col("converted_at") < instant(as_of), F.lit(False)).cast("int").alias("label")
     examples = sessions.where(F.col("ts") < instant(as_of)).groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
     # Laplace's prior: one featureless example of each label keeps the fit defined on any history.
     prior = small_table(sessions.sparkSession, [(0, 1), (1, 1)], "label int, weight long")
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
     learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, learner]).fit(examples.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=[*encoders(), learner]).fit(examples.unionByName(prior, allowMissingColumns=True))
 
 
 def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.functions.times import micros, micros_between
-from touchpath.models.journeys import CAMPAIGN, CHANNEL, Journeys
+from touchpath.models.journeys import CAMPAIGN, CHANNEL, Journeys, Paths
 from touchpath.operators.timeline import Timeline, count_so_far, later, overall
 from touchpath.sources.scratch import reusable
 
@@ -90,13 +90,12 @@ def linear_within(journeys: Journeys, lookback: timedelta) -> DataFrame:
     return credit_rows(replace(paths, conversions=conversions).touches(last="recent"), "1d / recent")
 
 
-def proportional(journeys: Journeys, weight: Column) -> DataFrame:
+def proportional(paths: Paths, weight: Column) -> DataFrame:
     """Touches share the credit in proportion to a positive weight over the columns of ``Paths.touches``.
 
     The touches are generated twice, to sum the weights and to divide by the sum. That is cheaper
     than shuffling them, and a conversion with very many touches never lands in one task.
     """
-    paths = journeys.paths()
     weighed = paths.touches().groupBy(*paths.conversions.columns).agg(F.sum(weight).alias("total_weight"))
     touches = replace(paths, conversions=reusable(weighed)).touches()
     return credit_rows(touches.withColumn("weight", weight), "weight / total_weight")
@@ -109,7 +108,7 @@ def time_decay(journeys: Journeys, half_life: timedelta) -> DataFrame:
     weights of a journey that is all very old can't underflow to zero.
     """
     half_lives = micros_between("activity_at", "last_touch_at") / micros(half_life)
-    return proportional(journeys, F.pow(F.lit(0.5), half_lives))
+    return proportional(journeys.paths(), F.pow(F.lit(0.5), half_lives))
 
 
 def since_previous_conversion(journeys: Journeys) -> DataFrame:

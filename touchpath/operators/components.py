@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.operators.skew import MAX_PARTS, HotKeys, salted_join
+from touchpath.operators.skew import HotKeys, salted_join
 from touchpath.settings import ROWS_PER_TASK, setting
-from touchpath.sources.scratch import materialize
+from touchpath.sources.scratch import Iteration
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,11 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type. Order, repeats, self links and null ends don't matter.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) as node", "least(a, b) as root").distinct())
+    ends, passes = links.toDF("a", "b").where("a != b"), Iteration(links.sparkSession)
+    edges = passes.advance(ends.selectExpr("greatest(a, b) as node", "least(a, b) as root").distinct())
     count, tangled = edges.count(), True
     while count and tangled:
-        edges = materialize(_fold(edges, count))
+        edges = passes.advance(_fold(edges, count))
         count, tangled = _progress(edges)
     return edges
 
@@ -39,7 +39,7 @@ def _fold(edges: DataFrame, count: int) -> DataFrame:
     """Point every edge at the smallest neighbour of its root, then unite edges task by task."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lower")).withColumnRenamed("node", "root")
     lifted = salted_join(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lower, root) as root")
-    tasks = min(ceil(count / setting(edges.sparkSession, ROWS_PER_TASK)), MAX_PARTS)
+    tasks = ceil(count / setting(edges.sparkSession, ROWS_PER_TASK))
     salt = HotKeys.find(edges, ["node"]).salt(["root"])
     return _unite_within_partitions(lifted.repartition(tasks, "node", salt))
 

@@ -3,12 +3,12 @@
 A plain window sends all rows of a key to one task, which a robot or the null customer would
 overwhelm. Here the rows of hot keys are cut into consecutive slices of about equal size. Each slice
 runs the window by itself, and then takes in the totals of the slices before or after it. Ordinary
-keys form one slice and pay for a plain window only.
+keys stay apart and pay for a plain window only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,6 @@ from touchpath.operators.skew import HotKeys, null_safe_join
 from touchpath.sources.scratch import materialize, reusable, stored
 
 SLICE = "_slice"
-WHOLE = -1
 
 _MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -96,7 +95,8 @@ def following(column: str) -> Total:
 class Timeline:
     """Rows that are ordered within each key, and sliced where a key is hot. Null is a key like any other."""
 
-    sliced: DataFrame
+    ordinary: DataFrame
+    slices: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys
@@ -106,29 +106,33 @@ class Timeline:
         """Find and slice the hot keys. The ascending ``order`` must tell the rows of a key apart."""
         rows = reusable(rows)
         hot = HotKeys.find(rows, keys)
-        if hot:
-            ranges = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
-            # Range boundaries differ from run to run, so they are fixed by writing the slices down.
-            slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-            rows = rows.where(~hot.holds()).withColumn(SLICE, F.lit(WHOLE)).unionByName(slices)
-        return cls(rows, keys, order, hot)
+        if not hot:
+            return cls(rows, None, keys, order, hot)
+        ranges = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
+        # Range boundaries differ from run to run, so they are fixed by writing the slices down.
+        slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return cls(rows.where(~hot.holds()), slices, keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced.drop(SLICE) if self.hot else self.sliced
+        return self.ordinary.unionByName(self.slices.drop(SLICE)) if self.hot else self.ordinary
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Apply a step that treats each row on its own, drops no column, and leaves keys and order alone."""
+        return replace(self, ordinary=step(self.ordinary), slices=step(self.slices) if self.hot else None)
 
     def stored(self) -> Timeline:
         """Compute the totals added so far once, for all that reads them afterwards."""
-        return replace(self, sliced=stored(self.sliced))
+        return self.map(stored)
 
     def where(self, condition: str) -> Timeline:
         """Keep some of the rows."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self.map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: str | Column) -> Timeline:
         """Add or replace columns other than the keys and the order."""
-        return replace(self, sliced=with_columns(self.sliced, **columns))
+        return self.map(lambda rows: with_columns(rows, **columns))
 
     def running(self, per: Sequence[str] = (), **totals: Total) -> Timeline:
         """Add totals as columns. They restart with each key, and with each value of the ``per`` columns.
@@ -136,20 +140,26 @@ class Timeline:
         A value of ``per`` must mark one run of consecutive rows, as a date or a running count does.
         """
         group = [*self.keys, *per]
-        part = [*group, SLICE] if self.hot else group
-        own = {name: f"{t.function}({t.value}) {t.rows.over(part, self.order)}" for name, t in totals.items()}
-        rows = with_columns(self.sliced, **own)
-        if self.hot:
-            # Only the first and the last run of a slice can reach another slice. So this has at most
-            # two rows for each of at most MAX_PARTS + MAX_HOT_KEYS slices, whatever the input's size.
-            carried = F.broadcast(self._across_slices(group, totals))
-            whole = {name: total.completed(name, f"_carried.{name}") for name, total in totals.items()}
-            rows = with_columns(null_safe_join(rows, carried, part, "left"), **whole).drop("_carried")
-        return replace(self, sliced=rows)
-
-    def _across_slices(self, group: list[str], totals: dict[str, Total]) -> DataFrame:
+        ordinary = self._within(self.ordinary, group, totals)
+        if not self.hot:
+            return replace(self, ordinary=ordinary)
+        # The slices are read twice, so without storing them each call in a chain would double the plan.
+        slices, part = stored(self.slices), [*group, SLICE]
+        # Only the first and the last run of a slice can reach another slice. So this has at most
+        # two rows for each of at most MAX_PARTS + MAX_HOT_KEYS slices, whatever the input's size.
+        carried = F.broadcast(self._across(slices, group, totals))
+        whole = {name: total.completed(name, f"_carried.{name}") for name, total in totals.items()}
+        joined = null_safe_join(self._within(slices, part, totals), carried, part, "left")
+        return replace(self, ordinary=ordinary, slices=with_columns(joined, **whole).drop("_carried"))
+
+    def _within(self, rows: DataFrame, part: list[str], totals: dict[str, Total]) -> DataFrame:
+        windows = {name: f"{t.function}({t.value}) {t.rows.over(part, self.order)}" for name, t in totals.items()}
+        return with_columns(rows, **windows)
+
+    @staticmethod
+    def _across(slices: DataFrame, group: list[str], totals: dict[str, Total]) -> DataFrame:
         subtotals = [F.expr(f"{total.fold}({total.value}) as {name}") for name, total in totals.items()]
-        slices = self.sliced.where(f"{SLICE} != {WHOLE}").groupBy(*group, SLICE).agg(*subtotals)
+        slices = slices.groupBy(*group, SLICE).agg(*subtotals)
         carried = [f"{t.fold}({name}) {t.slices.over(group, [SLICE])} as {name}" for name, t in totals.items()]
         spans = slices.selectExpr(*group, SLICE, *carried, f"count(*) {_ALL.over(group, [SLICE])} as _slices")
         return spans.where("_slices > 1").selectExpr(*group, SLICE, f"struct({', '.join(totals)}) as _carried")

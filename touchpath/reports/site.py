@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.times import utc_date
 from touchpath.models.activity import SESSION_STARTED, distinct_activities
+from touchpath.models.attribution import session_credit
 from touchpath.models.journeys import Journeys
 from touchpath.operators.ranking import with_rank
 from touchpath.operators.timeline import Timeline, overall
 from touchpath.reports.breakdown import credited_sessions, per_customer, sums
+from touchpath.sources.scratch import reusable
 
 FUNNEL_EVENTS = ("form_start", "form_submit", "generated_lead")
 
@@ -32,13 +34,17 @@ def by_device_and_country(events: DataFrame) -> DataFrame:
 
 def landing_pages(journeys: Journeys) -> DataFrame:
     """Sessions, conversions and credit per landing page, which is a session's link without query or fragment."""
-    sessions = credited_sessions(journeys.identified().with_columns(page=F.regexp_extract("link", "^[^?#]*", 0)))
-    marked = sessions.join(journeys.converting_sessions, "session_uid", "left")
+    credited = session_credit(journeys.identified().with_columns(link=F.regexp_extract("link", "^[^?#]*", 0))).rows
+    rows = reusable(
+        credited.selectExpr("is_session", "session_uid", "customer", "link as page", "first_touch", "linear")
+    )
+    converting = rows.where("not is_session").selectExpr("session_uid", "true as converted").distinct()
+    marked = rows.where("is_session").join(converting, "session_uid", "left")
     pages = marked.groupBy("page").agg(
         F.count("*").alias("sessions"),
         F.countDistinct("customer").alias("visitors"),
-        F.count("converted_at").alias("converting_sessions"),
-        (F.count("converted_at") / F.count("*")).alias("conversion_rate"),
+        F.count("converted").alias("converting_sessions"),
+        (F.count("converted") / F.count("*")).alias("conversion_rate"),
         F.sum("first_touch").alias("first_touch_conversions"),
         F.sum("linear").alias("linear_conversions"),
     )

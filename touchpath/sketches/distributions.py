@@ -16,6 +16,9 @@ PERCENTILES = (50, 90, 99)
 # Percentile ranks are off by at most one part in this many.
 RANK_ACCURACY = 10_000
 
+# The tasks' sketches are merged in this many groups first, so the last merge never gets more.
+SKETCH_GROUPS = 512
+
 
 def conversion_lags(credit: DataFrame) -> DataFrame:
     """Percentiles and the maximum of the seconds from touch to conversion, per channel of a credit table."""
@@ -36,8 +39,13 @@ def heavy_hitters(rows: DataFrame, dimensions: Sequence[str], share: float) -> D
     is never too low, and too high by less than a twentieth of that share of the rows.
     """
     most = ceil(1 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {2 * most}, {100 * most})" for name in dimensions)
-    summary = rows.selectExpr("count(*) as total_events", f"map({sketches}) as sketches")
+    states = [F.expr(f"approx_top_k_accumulate({name}, {100 * most}) as {name}") for name in dimensions]
+    groups = rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group")
+    top = f"approx_top_k_estimate(approx_top_k_combine({{}}, {100 * most}), {2 * most})"
+    merged = [f"'{name}', {top.format(name)}" for name in dimensions]
+    summary = groups.agg(F.count("*").alias("_events"), *states).groupBy(F.lit("all")).agg(
+        F.sum("_events").alias("total_events"), F.expr(f"map({', '.join(merged)}) as sketches")
+    )
     tops = summary.selectExpr("explode(sketches) as (dimension, top)", "total_events")
     counts = tops.selectExpr("dimension", "inline(top) as (item, events)", "total_events")
     return counts.where(f"item is not null and events > {share} * total_events")
