@@ -160,7 +160,12 @@ def _walks(runs: DataFrame, arcs: DataFrame, placed: DataFrame) -> DataFrame:
         .agg(F.expr("min(offset) as skipped"), F.expr("max(offset + edges) as reached"))
     )
     stretches = salted_join(runs.select("run", "doc_id", "start"), stage(of_runs), ["run"]).selectExpr(
-        "doc_id", "source_doc", "unitig", "origin - start as shift", "start + skipped as start", "start + reached as end"
+        "doc_id",
+        "source_doc",
+        "unitig",
+        "origin - start as shift",
+        "start + skipped as start",
+        "start + reached as end",
     )
     line = ["doc_id", "source_doc", "unitig", "shift"]
     along = Window.partitionBy(*line).orderBy("start")

@@ -68,7 +68,8 @@ def contamination(
 
     A word is hit if it lies in any matching window. A document is contaminated if it has a hit word
     for every ``words_per_hit`` words or fewer, so one without words never is. Rows that share an id
-    share their hits.
+    share their hits, and rows without one are left out. A null text has no words, a long one is
+    searched whole, and an empty benchmark contaminates nothing.
     """
     return _judged(docs, _hits(benchmark_matches(docs, items, rule)), words_per_hit)
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.llm.steps import only, stage
+from touchpath.llm.steps import one_row_per_id, only, stage
 from touchpath.llm.text import BLANK, texts_of
 from touchpath.operators.skew import salted_join
 from touchpath.sources.scratch import materialize
@@ -44,6 +44,7 @@ def exact_copies(
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``. The row with the most
     code points before normalising stays, and among those the smallest id. Null and empty texts form
     one group. A repeated row counts in ``group_size`` each time, and each repeat gets the same answer.
+    Long texts are compared whole, rows without an id are left out, and other columns are ignored.
     """
     text = F.col("text")
     contents = texts_of(docs).select("doc_id", F.length(text).alias("chars"), normalise(text).alias("content"))
@@ -59,13 +60,6 @@ def drop_exact_copies(docs: DataFrame, normalise: TextFunction = without_blanks)
     return one_row_per_id(only(docs, exact_copies(docs, normalise).where("kept")))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, the one with the longest text, and among those the smallest text."""
-    whole = docs.select("doc_id", F.struct("*").alias("row"))
-    order = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), "row.text")
-    return whole.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
-
-
 def _combine(contents: DataFrame, members: DataFrame, salts: int) -> DataFrame:
     """``digest``, ``keep_id`` and ``group_size`` of each distinct content."""
     repeated = members.groupBy("digest").count().where("count > 1")

@@ -63,8 +63,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:

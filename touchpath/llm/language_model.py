@@ -94,7 +94,8 @@ class LanguageModel:
         """Per row ``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities of the whole text.
 
         ``score`` is the model's, and ``base_score`` that of add-one unigrams, to judge it by. A null
-        or empty text has one token, its end.
+        or empty text has one token, its end, and scaling keeps a text of any length from underflowing.
+        A repeated row is scored each time, and rows without an id are left out.
         """
         scanned = materialize(self._scan(texts_of(docs)).withColumn("row", F.monotonically_increasing_id()))
         rare = salted_join(scanned.select("row", F.explode("rare").alias("token")), self.vocabulary.rare, ["token"])

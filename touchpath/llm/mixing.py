@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchpath.llm.steps import one_row_per_id
 from touchpath.llm.text import texts_of, word_count
 from touchpath.operators.ranking import with_row_number
 from touchpath.sources.scratch import materialize
@@ -30,7 +31,7 @@ def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size``: the words of ``text``, or an expression over it.
 
     Null and empty texts have size 0, and null is a source like any other. Rows that repeat an id are
-    one document, with the largest of their sizes and that row's source.
+    one document, with the largest of their sizes and that row's source. Rows without an id are left out.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = texts_of(docs, "source").select("doc_id", F.struct(size.alias("size"), "source").alias("row"))
@@ -99,9 +100,12 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row as often as the plan says, numbered from 1 in ``copy``, which replaces any column of that name."""
+    """Each document as often as the plan says, numbered from 1 in ``copy``, which replaces any column of that name.
+
+    Of rows that repeat an id one is taken, and rows without an id are left out.
+    """
     taken = plan.where("copies > 0").select("doc_id", "copies")
-    whole = docs.drop("copy").select("doc_id", F.struct("*").alias("row"))
+    whole = one_row_per_id(docs).drop("copy").select("doc_id", F.struct("*").alias("row"))
     return whole.join(taken, "doc_id").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 

@@ -66,6 +66,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Texts shorter than a shingle are linked only if they have the same words, and so all null and
     empty texts form one class. Rows that repeat an id are one document, with its longest text.
+    Long texts are compared whole, rows without an id are left out, and other columns are ignored.
     """
     ids = texts_of(docs).select("doc_id").distinct()
     return _with_class(ids, _classes(texts_of(docs), similarity)).withColumn("kept", F.expr("doc_id = class_id"))

@@ -118,10 +118,10 @@ class QualityClassifier:
         """Per row ``doc_id``, ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
         A row is kept if that is at least ``min_probability``. A null or empty text has no features,
-        so the thresholds alone grade it.
+        so the thresholds alone grade it. A repeated row is graded each time, and one without an id never.
         """
-        graded = texts_of(docs).select("doc_id", self._verdict(min_grade).alias("verdict")).select("doc_id", "verdict.*")
-        return graded.withColumn("kept", F.col("tail_probability") >= min_probability)
+        graded = texts_of(docs).select("doc_id", self._verdict(min_grade).alias("verdict"))
+        return graded.select("doc_id", "verdict.*").withColumn("kept", F.col("tail_probability") >= min_probability)
 
     def select(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """The rows that ``grade`` keeps, with all their columns."""

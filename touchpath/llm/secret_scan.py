@@ -42,9 +42,9 @@ DICTIONARY = (
     "abstract access account admin api application array auth base buffer build cache change class client code config "
     "connection context controller create data default demo dummy element error event example exception factory fake "
     "field file format function get goes handler here index input insert item key list listener load manager message "
-    "model name none null number object output page parse password path placeholder provider public query read redacted "
-    "replace request response result sample secret server service session set some stream string system table test "
-    "this todo token type update user util value version view window with write your"
+    "model name none null number object output page parse password path placeholder provider public query read "
+    "redacted replace request response result sample secret server service session set some stream string system "
+    "table test this todo token type update user util value version view window with write your"
 ).split()
 
 CHARACTER_KINDS = {"lower": "a-z", "upper": "A-Z", "digit": "0-9"}
@@ -53,6 +53,8 @@ CHARACTER_KINDS = {"lower": "a-z", "upper": "A-Z", "digit": "0-9"}
 CONTEXT_CHARS = 80
 NEIGHBOURS = 3
 
+EVIDENCE = ("value", "before", "after", "path")
+
 
 @dataclass(frozen=True)
 class ScannerTraining:
@@ -82,7 +84,7 @@ def candidates(docs: DataFrame, path: str = "path") -> DataFrame:
         f"inline(transform(values, (v, i) -> struct(i as number, v as value, length(gaps[i]) as gap, {around})))",
     )
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("doc_id", "version").orderBy("number"))
-    return found.distinct().select("doc_id", (end - F.length("value")).alias("start"), "value", "before", "after", "path")
+    return found.distinct().select("doc_id", (end - F.length("value")).alias("start"), *EVIDENCE)
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class SecretScanner:
         Findings without a label or a value are ignored, and repeated ones count once. With no
         findings at all, nothing is weeded out.
         """
-        labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
+        labelled = findings.select(*EVIDENCE, "is_secret").dropna(subset=["value", "is_secret"])
         sample = materialize(bounded_sample(materialize(labelled.distinct()), training.max_findings, training.seed))
         base_rate = sample.agg(F.avg(F.col("is_secret").cast("int"))).first()[0]
         if base_rate in (None, 0, 1):
@@ -113,7 +115,7 @@ class SecretScanner:
 
     def judge(self, found: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Rows of ``candidates``, each with the forest's ``probability`` and whether that makes it ``is_secret``."""
-        columns = ["doc_id", "start", "value", "before", "after", "path"]
+        columns = ["doc_id", "start", *EVIDENCE]
         described = _described(found.select(*columns), self.cues, self.dictionary)
         judged = described.select(*columns, self.forest.probability().alias("probability"))
         return judged.withColumn("is_secret", F.col("probability") >= threshold)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpath.sources.scratch import materialize, stored
 
 # The setting for how many 8-byte keys may be sent to every executor. More are joined by a shuffle.
 BROADCAST_KEYS = "spark.touchpath.broadcastKeys"
-DEFAULT_BROADCAST_KEYS = 4_000_000
+DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def are_few(keys: DataFrame) -> bool:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Store and count a table of one 8-byte column, and mark it for broadcast if it is within the bound."""
+    """One 8-byte column as the set for a semi or anti join, marked for broadcast if its count is within the bound."""
     keys = stored(keys)
-    return F.broadcast(keys) if are_few(keys) else keys
+    return F.broadcast(keys) if are_few(keys) else keys.distinct()
 
 
 def only(rows: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -49,6 +49,15 @@ def _filter_by_id(rows: DataFrame, listed: DataFrame, key: str, how: str) -> Dat
     return rows.alias("given").join(ids, F.col(f"given.{key}") == F.col(f"listed.{key}"), how)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, the one with the longest text, and among those the smallest text."""
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    order = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), "row.text")
+    firsts = whole.withColumn("place", F.row_number().over(order)).where("place = 1")
+    # Keeping the outer id lets a following join on it reuse this shuffle.
+    return firsts.select(*(name if name == "doc_id" else F.col("row")[name].alias(name) for name in docs.columns))
+
+
 def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     """The ``limit`` rows with the lowest seeded hash, or all if there are no more. Partitioning has no say."""
     scale = 2**53

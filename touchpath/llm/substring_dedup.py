@@ -30,7 +30,7 @@ def remove_repeats(docs: DataFrame, window_words: int = 50) -> DataFrame:
     Returns per row ``doc_id``, the remaining ``text`` in its own layout, ``n_words``, ``n_removed``,
     and the removed ``spans`` with their sources, in words from 0. Spans may overlap. Windows are
     judged on the input, and a repeat within one id stays, be it in one row or in several. A text
-    shorter than a window is unchanged, and a null one becomes empty.
+    shorter than a window is unchanged, and a null one becomes empty. Rows without an id are left out.
     """
     if window_words < 2:
         raise ValueError("A window needs at least two words.")

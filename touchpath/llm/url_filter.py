@@ -49,9 +49,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     usable = parsed.where("pattern rlike '^[^/]' and listed_at is not null and entry.strength > 0")
     changes = usable.groupBy("list_name", "pattern", "listed_at").agg(F.max("entry").alias("entry"))
     history = Timeline.of(changes, ["list_name", "pattern"], ["listed_at"]).running(next_at=following("listed_at"))
-    intervals = history.rows.selectExpr(
-        "list_name", "pattern", "entry.action", "listed_at as valid_from", "least(next_at, entry.expires_at) as valid_to"
-    )
+    validity = "listed_at as valid_from", "least(next_at, entry.expires_at) as valid_to"
+    intervals = history.rows.selectExpr("list_name", "pattern", "entry.action", *validity)
     return intervals.where("action != 'remove' and (valid_to is null or valid_from < valid_to)")
 
 

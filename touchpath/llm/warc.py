@@ -115,7 +115,9 @@ def archive_index(records: DataFrame) -> DataFrame:
     responses = index.where("record_type = 'response'").selectExpr(
         "record_id as response", "payload_digest as stated_digest", "payload_digest", "payload", "page_id as original"
     )
-    wanted = index.selectExpr("page_id", "record_type", "coalesce(refers_to_record, record_id) as response", "stated_digest")
+    wanted = index.selectExpr(
+        "page_id", "record_type", "coalesce(refers_to_record, record_id) as response", "stated_digest"
+    )
     return salted_join(wanted, responses.distinct(), ["response", "stated_digest"], "left").selectExpr(
         "page_id",
         "payload as payload_bytes",
@@ -129,7 +131,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages, with the id and URL of the ``original`` that they revisit, if any. Only digests are grouped."""
     large = pages.where(F.octet_length("html") >= min_revisit_bytes)
     prints = materialize(large.select("page_id", "url", F.unhex(F.sha2("html", 256)).alias("digest")))
-    originals = prints.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = prints.groupBy("digest").agg(F.expr("max(struct(page_id, url)) as original"), F.expr("count(*) as n"))
     revisits = salted_join(prints.drop("url"), originals.where("n > 1"), ["digest"]).where("page_id < original.page_id")
     revisits = materialize(revisits.select("page_id", "digest", "original").distinct())
     repeats = only(pages, revisits, "page_id").withColumn("digest", F.unhex(F.sha2("html", 256)))
