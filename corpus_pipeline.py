@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written to the shared folder and
 read back, so a lost executor costs only its running tasks and no stage is computed twice.
+
+In every stage a null text is an empty one, a long text is read whole, a row without an id goes,
+extra columns pass through, and no rows give no rows. Ties go to the smallest id. Repeats of a row
+share one fate, and the exact and the mixing stage reduce them to one. Null is a source of its own.
 """
 
 from __future__ import annotations
