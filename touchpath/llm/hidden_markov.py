@@ -41,7 +41,9 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """Each sequence's probability, summed over all paths of states."""
-        scales = np.concatenate([scale for _, scale in self._forward(sequences)])
+        scales = np.empty((len(sequences.symbols), 1))
+        for step, (_, scale) in zip(sequences.steps, self._forward(sequences)):
+            scales[step] = scale
         return np.bincount(sequences.owner, np.log10(scales[:, 0]))
 
     def expected_counts(self, sequences: Sequences) -> np.ndarray:

@@ -130,12 +130,12 @@ class QualityClassifier:
 
     def _verdict(self, min_grade: float) -> Column:
         grades = self.grades if len(self.grades) else np.array([np.nan])
-        passing = ~(grades < min_grade)
+        model, bits, passing = self.model, self.hash_bits, ~(grades < min_grade)
 
         @F.arrow_udf("expected_grade double, tail_probability double")
         def verdict(texts: pa.Array) -> pa.Array:
             parts = pieces([pa.record_batch({"text": texts})])
-            tails = np.vstack([self.model.tails(hashed_features(part["text"], self.hash_bits)) for part in parts])
+            tails = np.vstack([model.tails(hashed_features(part["text"], bits)) for part in parts])
             chances = -np.diff(tails, append=0)
             columns = [pa.array(chances @ grades, from_pandas=True), pa.array(chances @ passing)]
             return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
