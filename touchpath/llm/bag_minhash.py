@@ -63,7 +63,7 @@ class Bags:
         width, reached = np.maximum(floor, 1), weight - floor
         clock, drawn = np.zeros(len(seed)), 0
         while len(seed):
-            # Small bags need many points from each process, so the number per round doubles.
+            # Small bags need many points from each process, so each pass draws twice as many.
             numbers = np.arange(drawn, max(2 * drawn, 1), dtype=np.uint64)[:, None]
             bits = mix(seed + numbers * GOLDEN)
             times = clock - np.cumsum(np.log(((bits >> 11).view(np.int64) + 1) / 2**53), axis=0) / width

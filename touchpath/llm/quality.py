@@ -39,7 +39,7 @@ _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 class Fitting:
     """How the classifier is fitted.
 
-    At most ``max_examples`` rated documents, chosen by a seeded hash, come to the driver, each as at
+    At most ``max_examples`` rated documents, chosen by a seeded hash, are collected, each as at
     most ``2 ** hash_bits`` numbers. ``penalty`` is the L1 penalty per square root of the examples,
     which is how chance correlations grow. ``slip_rate`` is the share of ratings taken to be random.
     """

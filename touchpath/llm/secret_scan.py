@@ -68,13 +68,15 @@ class ScannerTraining:
     seed: int = 0
 
 
-def candidates(docs: DataFrame, path: str = "path") -> DataFrame:
+def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Everything that might be a secret: ``doc_id``, ``start``, ``value``, ``before``, ``after`` and ``path``.
 
-    ``start`` counts characters from 0, and the text ``before`` and ``after`` ends at the next
-    candidate. A null or empty text has none, and a repeated row's are listed once.
+    ``path`` names the column that says where a document lies, if one does. ``start`` counts characters
+    from 0, and the text ``before`` and ``after`` ends at the next candidate. A null or empty text has
+    none, and neither has a row without an id. A repeated row's are listed once.
     """
-    texts = texts_of(docs, F.col(path).alias("path")).where(F.col("text").rlike(CANDIDATE))
+    paths = F.col(path) if path else F.lit(None).cast("string")
+    texts = texts_of(docs, paths.alias("path")).where(F.col("text").rlike(CANDIDATE))
     cut = texts.select("*", words("text", CANDIDATE).alias("values"), F.split("text", CANDIDATE).alias("gaps"))
     around = f"right(gaps[i], {CONTEXT_CHARS}) as before, left(gaps[i + 1], {CONTEXT_CHARS}) as after"
     found = cut.withColumn("version", F.xxhash64("text", "path")).selectExpr(
@@ -120,7 +122,7 @@ class SecretScanner:
         judged = described.select(*columns, self.forest.probability().alias("probability"))
         return judged.withColumn("is_secret", F.col("probability") >= threshold)
 
-    def scan(self, docs: DataFrame, path: str = "path", threshold: float = 0.5) -> DataFrame:
+    def scan(self, docs: DataFrame, path: str | None = None, threshold: float = 0.5) -> DataFrame:
         """All candidates of the documents, judged. A null path is a path without words."""
         return self.judge(candidates(docs, path), threshold)
 

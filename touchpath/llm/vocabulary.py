@@ -54,7 +54,7 @@ class Vocabulary:
 
     @classmethod
     def count(cls, texts: DataFrame, max_frequent: int) -> Vocabulary:
-        """Count every token of every text. At most ``max_frequent`` of them come to the driver."""
+        """Count every token of every text. At most ``max_frequent`` of them are collected."""
         table = stage(_token_counts(texts))
         tier = F.floor(16 * F.log2("count"))
         tiers = table.groupBy(tier.alias("tier")).agg(F.count("*").alias("types")).collect()

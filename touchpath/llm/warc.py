@@ -46,7 +46,7 @@ class Archiving:
     """How pages are archived.
 
     Equal payloads of ``min_revisit_bytes`` or more are stored once. A task starts a new file after
-    ``archive_bytes``. The dictionary is trained on the driver, from the records of at most
+    ``archive_bytes``. The dictionary is trained once, from the collected records of at most
     ``sample_pages`` pages, of each of which it sees at most ``sample_chars`` characters.
     """
 
@@ -179,13 +179,13 @@ def _record(date: str, page_id: int, url: str, html: str, original: dict | None
     if not original:
         return Record(fields, HTTP_HEADER % len(payload) + payload)
     original_id, original_target = _identity(date, **original)
-    reference = {
+    pointers = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original_id,
         "WARC-Refers-To-Target-URI": original_target,
         "WARC-Refers-To-Date": date,
     }
-    return Record(fields | reference, HTTP_HEADER % len(payload))
+    return Record(fields | pointers, HTTP_HEADER % len(payload))
 
 
 def _identity(date: str, page_id: int, url: str) -> tuple[str, str]:
