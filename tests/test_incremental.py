@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
 from tests import made_up
-from tests.comparison import assert_same, data_files, expected, rows
+from tests.comparison import assert_same, data_files, expected, plain_read, rows
 from touchpath.functions.times import DAY, utc
 from touchpath.incremental import history, jobs, merges, shards
 from touchpath.models.inputs import raw_events
@@ -56,6 +58,14 @@ def test_an_intraday_shard_never_displaces_a_daily_one(spark, hostile_dir):
     assert raw.where(~is_intraday()).exceptAll(stored).isEmpty()
 
 
+def test_any_reader_finds_one_version_of_each_day_after_a_rerun(spark, hostile_dir, tmp_path):
+    for _ in range(2):
+        report = jobs.supersede_intraday(spark, hostile_dir, str(tmp_path))
+    on_disk = plain_read(Warehouse(spark, str(tmp_path)).location(shards.EVENT_STORE), ["shard"])
+    days = Counter(shard.removeprefix("intraday_") for shard in on_disk["shard"].to_pylist())
+    assert days == dict(rows(report.select("shard_day", "rows_kept")))
+
+
 @pytest.fixture
 def run_as_tables_grow(spark, tmp_path):
     """Run a job into one target after each of several deliveries and once more, and return the results."""

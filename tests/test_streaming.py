@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.comparison import assert_same, expected, rows
+from tests.comparison import assert_same, data_files, expected, rows
 from tests.made_up import at, event, start, submit
 from touchpath import cli
 from touchpath.registry import jobs_of
@@ -93,6 +93,13 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, t
     assert all(spark.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
 
 
+def test_a_batch_leaves_the_files_of_earlier_periods_alone(deliver, tmp_path):
+    deliver("last_touch", start("v", 0), submit("v", 1))
+    before = data_files(tmp_path / "target/live")
+    assert deliver("last_touch", start("v", 99_000, 2), submit("v", 99_001, 2)).count() == 2
+    assert before < data_files(tmp_path / "target/live")
+
+
 def test_late_sessions_give_and_move_credit(deliver):
     def credited(*events):
         return rows(deliver("last_touch", *events).select("session_uid", "activity_at"))

@@ -23,7 +23,7 @@ def erase(warehouse: Warehouse, cookies: DataFrame) -> None:
 
     Null, repeated and unknown ids add nothing. All tables change as one, so a stopped erasure is
     simply run again. The export is not touched: unless its owner erases the visitors there too, a
-    new build brings them back.
+    new build or an update can bring them back.
     """
     if build.BuildRecord.of(warehouse).links_dir is not None:
         raise RuntimeError("A cookie's links shape other stitched visitors. Erase it from the sources and build anew.")

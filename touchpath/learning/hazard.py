@@ -64,7 +64,8 @@ class HazardModel:
         by_band = F.map_from_entries(F.collect_list(F.struct("band", "strength"))).alias("by_band")
         mediums = materialize(self.strengths.groupBy(F.col("medium").alias("named")).agg(by_band))
         paths = journeys.paths()
-        sessions = reusable(salted_join(paths.sessions.withColumn("named", named_medium()), mediums, ["named"]))
+        named = paths.sessions.withColumn("named", named_medium())
+        sessions = reusable(salted_join(named, mediums, ["named"], "left"))
         strength = F.coalesce(F.try_element_at("by_band", _band("activity_at")), F.lit(self.average))
         return attribution.proportional(replace(paths, sessions=sessions), strength)
 

@@ -36,3 +36,15 @@ def register(spark: SparkSession, name: str, layout: Layout, location: str) -> N
         spark.catalog.recoverPartitions(name)
     else:
         spark.sql(create)
+
+
+def refresh(spark: SparkSession, name: str, before: Layout, layout: Layout, location: str) -> None:
+    """Let a name follow a change of its table, if this session's catalog has it."""
+    if not spark.catalog.tableExists(name):
+        return
+    if layout != before:
+        register(spark, name, layout, location)
+    elif layout.partitioning and not layout.is_numbered:
+        spark.sql(f"repair table {name} sync partitions")
+    else:
+        spark.catalog.refreshTable(name)

@@ -7,6 +7,7 @@ one. A merge is a join that rewrites only the partitions it touches.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -33,16 +34,16 @@ def _path(name: str) -> str:
     return name.replace(".", "/")
 
 
-class Tables:
+class Tables(ABC):
     """Tables that can be read by their name, ``layer.table``."""
 
+    @abstractmethod
     def layout(self, name: str) -> Layout:
         """How a table is stored."""
-        raise NotImplementedError
 
+    @abstractmethod
     def scan(self, name: str) -> DataFrame:
         """A stored table with its partition column."""
-        raise NotImplementedError
 
     def read(
         self,
@@ -128,10 +129,9 @@ class Warehouse(Tables):
             tables, notes = self.tables | change.tables, self.notes | change.notes
             state = {"tables": {name: asdict(layout) for name, layout in tables.items()}, "notes": notes}
             self.commits.commit(state, change.id, change.paths)
-            self.tables, self.notes = tables, notes
-            registered = notes.get(REGISTERED, [])
-            for name in registered if REGISTERED in change.notes else filter(change.tables.get, registered):
-                sql_names.register(self.spark, name, tables[name], self.location(name))
+            before, self.tables, self.notes = self.tables, tables, notes
+            for name in filter(change.tables.get, notes.get(REGISTERED, [])):
+                sql_names.refresh(self.spark, name, before[name], tables[name], self.location(name))
 
     def apply_once(self, job: str, batch: int, merge: Callable[[Change], object]) -> bool:
         """Commit a job's numbered batch, unless the job has got that far already."""
@@ -149,6 +149,8 @@ class Warehouse(Tables):
     def register(self, names: Sequence[str]) -> None:
         """Offer tables to SQL as ``layer.table``, now and after every change. Name a view after its parts."""
         with self.change() as change:
+            for name in names:
+                sql_names.register(self.spark, name, self.layout(name), self.location(name))
             change.notes[REGISTERED] = list(dict.fromkeys([*self.notes.get(REGISTERED, []), *names]))
 
     def _catch_up(self) -> bool:
