@@ -72,7 +72,7 @@ def test_classes_are_those_of_all_pairs_even_in_crowded_buckets(cluster_spark):
 
 
 def test_dropping_keeps_the_first_whole_row_of_each_class(spark):
-    docs = documents(spark, [(2, text(prose(1, 99))), (1, edited(prose(1, 99), 0, 1)), *odd_rows()])
+    docs = documents(spark, [(2, text(prose(1, 99))), (1, edited(prose(1, 99), 0, 1)), (1, ""), *odd_rows()])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept) == rows(docs.where("doc_id not in (2, 9001, 9002)"))

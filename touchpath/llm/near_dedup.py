@@ -5,7 +5,7 @@ pairs are never listed. Instead:
 
 1. Each bucket's members are compared with one leader. That settles groups of copies in linear work.
 2. A class of documents is set aside if too few of its shingles occur in any other class for a link
-   to be possible. That settles buckets that are held together by boilerplate.
+   to be possible. That settles buckets of boilerplate, and of copies that were edited too much.
 3. What is left is compared exactly in tiles of bounded size, each of which reports a spanning forest.
    A group's largest class is never compared with itself.
 
@@ -16,21 +16,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpath.llm.arrays import as_lists, mix, offsets, pieces
 from touchpath.llm.bag_minhash import Bags, band_keys
-from touchpath.llm.steps import are_few, only, stage, without
+from touchpath.llm.steps import are_few, only, stage, with_unique_ids, without
 from touchpath.llm.text import texts_of
 from touchpath.operators.components import connected_components
 from touchpath.operators.skew import salted_join
 from touchpath.sources.scratch import materialize
 
+Amount = TypeVar("Amount", Column, np.ndarray)
+
 # A tile compares two blocks. A document of up to this many shingles takes one place in a block, a longer one more.
 SHINGLES_PER_PLACE = 1_000
 
@@ -55,10 +58,9 @@ class Similarity:
     slots_per_band: int = 5
     block_places: int = 256
 
-    @property
-    def least(self) -> float:
-        """The threshold, lowered just enough that rounding cannot lose a pair that lies exactly on it."""
-        return self.threshold * (1 - 1e-12)
+    def is_reached(self, overlap: Amount, both_sizes: Amount) -> Amount:
+        """Whether two bags with this overlap are linked. Rounding cannot lose a pair right on the threshold."""
+        return overlap >= both_sizes * (self.threshold / (1 + self.threshold) * (1 - 1e-12))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,13 +70,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     empty texts form one class. Rows that repeat an id are one document, with its longest text.
     Long texts are compared whole, rows without an id are left out, and other columns are ignored.
     """
-    ids = texts_of(docs).select("doc_id").distinct()
-    return _with_class(ids, _classes(texts_of(docs), similarity)).withColumn("kept", F.expr("doc_id = class_id"))
+    texts = with_unique_ids(texts_of(docs))
+    classes = _with_class(texts.select("doc_id"), _classes(texts, similarity))
+    return classes.withColumn("kept", F.expr("doc_id = class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the first document of each class, with all their columns."""
-    return without(docs, _classes(texts_of(docs), similarity))
+    return without(docs, _classes(with_unique_ids(texts_of(docs)), similarity))
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,7 +121,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per ``doc_id``, with the ``units`` of its bag and their number as ``size``."""
+    """``doc_id``, the ``units`` of its bag, and their number as ``size``."""
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -126,8 +129,7 @@ def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
             units = as_lists(bags.units(), bags.sizes)
             yield pa.record_batch({"doc_id": piece["doc_id"], "units": units, "size": bags.sizes})
 
-    longest = texts.groupBy("doc_id").agg(F.max(F.struct(F.length("text"), "text"))["text"].alias("text"))
-    return longest.mapInArrow(unfold, "doc_id long, units array<long>, size long")
+    return texts.mapInArrow(unfold, "doc_id long, units array<long>, size long")
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def _links_to_leaders(led: DataFrame, bags: DataFrame, similarity: Similarity) -
     leaders = only(bags, led.selectExpr("leader as doc_id")).toDF("leader", "leader_units", "leader_size")
     pairs = salted_join(followers, leaders, ["leader"], skewed_like=led, spread_by=["doc_id"])
     overlap = F.size(F.array_intersect("units", "leader_units"))
-    close = overlap * (1 + similarity.least) >= (F.col("size") + F.col("leader_size")) * similarity.least
+    close = similarity.is_reached(overlap, F.col("size") + F.col("leader_size"))
     return stage(pairs.where(close).select("class_id", "leader_class"))
 
 
@@ -170,15 +172,22 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose class has enough units in common with other classes, with that share as ``typical``."""
+    """The members that may still link, with their ``size`` and how ``typical`` they are.
+
+    A document's overlap with a partner is at most the units that its class has ``shared`` with any
+    other. The partner is at least as large as that overlap, and as the smallest that is left in the group.
+    """
     docs = materialize(members.select("doc_id", "class_id").distinct())
     held = only(bags, docs).join(docs, "doc_id").select("class_id", F.explode("units").alias("unit")).distinct()
     holders = held.groupBy("unit").agg(F.count("*").alias("classes"), F.min("class_id").alias("class_id"))
     private = holders.where("classes = 1").selectExpr("class_id", "-1 as units")
     shared = private.union(held.selectExpr("class_id", "1")).groupBy("class_id").agg(F.sum("units").alias("shared"))
     bounded = salted_join(docs, stage(shared), ["class_id"]).join(bags.select("doc_id", "size"), "doc_id")
-    able = bounded.selectExpr("doc_id", "size", "shared / size as typical").where(F.col("typical") >= similarity.least)
-    return members.join(able, "doc_id")
+    able = bounded.where(similarity.is_reached(F.col("shared"), F.expr("size + shared")))
+    able = materialize(members.join(able.drop("class_id"), "doc_id"))
+    sized = salted_join(able, materialize(able.groupBy("group").agg(F.min("size").alias("smallest"))), ["group"])
+    reaching = sized.where(similarity.is_reached(F.col("shared"), F.expr("size + smallest")))
+    return reaching.selectExpr("group", "doc_id", "class_id", "size", "shared / size as typical")
 
 
 def _led_by_most_typical(members: DataFrame) -> DataFrame:
@@ -217,7 +226,7 @@ def _links_in_tiles(members: DataFrame, blocks: DataFrame, bags: DataFrame, simi
     def compare(tile: pa.Table) -> pa.Table:
         one, other = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
         sizes = np.add.outer(one["size"].to_numpy(), other["size"].to_numpy())
-        close = _overlaps(one["units"], other["units"]) * (1 + similarity.least) >= sizes * similarity.least
+        close = similarity.is_reached(_overlaps(one["units"], other["units"]), sizes)
         rows, columns = np.nonzero(close)
         return _spanning_links(one["class_id"].to_numpy()[rows], other["class_id"].to_numpy()[columns])
 

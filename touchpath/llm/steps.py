@@ -58,6 +58,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return firsts.select(*(name if name == "doc_id" else F.col("row")[name].alias(name) for name in docs.columns))
 
 
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """Like ``one_row_per_id`` for rows that all have an id, but only the rows of repeated ids are shuffled."""
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return docs
+    return without(docs, repeated).union(materialize(one_row_per_id(only(docs, repeated))))
+
+
 def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     """The ``limit`` rows with the lowest seeded hash, or all if there are no more. Partitioning has no say."""
     scale = 2**53
