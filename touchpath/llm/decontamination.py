@@ -19,8 +19,8 @@ from touchpath.llm.text import ascii_lower, texts_of, word_count, words
 from touchpath.operators.skew import salted_join
 from touchpath.sources.scratch import materialize
 
-# A run of anything but ASCII controls, space and punctuation.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of anything but ASCII controls, space and punctuation. Java looks up listed characters much faster than ranges.
+TOKEN = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)

@@ -35,4 +35,5 @@ def single_spaced(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """A text with A to Z in lower case. Other letters stay, so no locale or Unicode version has a say."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
