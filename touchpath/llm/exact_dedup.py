@@ -20,8 +20,8 @@ from touchpath.llm.text import BLANK, texts_of
 from touchpath.operators.skew import salted_join
 from touchpath.sources.scratch import materialize
 
-# A digest outside the most frequent 1,000 holds at most 1/1,000 of the rows even before stage 1.
-SALTED_DIGESTS = 1_000
+# A digest is salted if it has more than one in so many rows. So no more digests than that are broadcast.
+SALTED_DIGESTS = 10_000
 
 TextFunction = Callable[[Column], Column]
 
@@ -62,8 +62,7 @@ def drop_exact_copies(docs: DataFrame, normalise: TextFunction = without_blanks)
 
 def _combine(contents: DataFrame, members: DataFrame, salts: int) -> DataFrame:
     """``digest``, ``keep_id`` and ``group_size`` of each distinct content."""
-    repeated = members.groupBy("digest").count().where("count > 1")
-    frequent = repeated.orderBy(F.desc("count"), "digest").limit(SALTED_DIGESTS)
+    frequent = members.groupBy("digest").count().where(F.col("count") > max(members.count() / SALTED_DIGESTS, 1))
     entrants = contents.join(F.broadcast(frequent), "digest", "left").select(
         "digest",
         # The task is the salt, so the partial step of the aggregate below is stage 1.
