@@ -94,8 +94,9 @@ class _Loss:
 
     def model(self, point: np.ndarray) -> DataFrame:
         """The mediums with their ``coefficient`` and the ``intercept`` at a point."""
-        terms = F.zip_with("basis", F.lit(point[1 : self.used].tolist()), lambda entry, weight: entry * weight)
-        coefficient = F.col("scale") * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        weights = ", ".join(f"{weight!r}D" for weight in point[1 : self.used].tolist())
+        terms = f"zip_with(basis, array({weights}), (entry, weight) -> entry * weight)"
+        coefficient = F.expr(f"scale * aggregate({terms}, 0D, (total, term) -> total + term)")
         intercept = self.base + point[0] / sqrt(self.variance) - self.products[1] @ point
         return self.mediums.withColumns({"coefficient": coefficient, "intercept": F.lit(float(intercept))})
 
@@ -123,9 +124,9 @@ class _Loss:
             )
         )
         new, self.used = self.used, self.used + 1
-        products = [f"sum(basis[{place}] * basis[{new - 1}])" for place in range(new)]
-        totals = self.mediums.selectExpr("sum(loss)", "sum(excess)", "sum(basis[0] * basis[0])", *products)
-        loss, excess, self.products[1, 1], *found = totals.first()
+        figures = f"array(loss, excess, basis[0] * basis[0]) || transform(basis, entry -> entry * basis[{new - 1}])"
+        totals = self.mediums.selectExpr(f"posexplode({figures})").groupBy("pos").sum("col").collect()
+        loss, excess, self.products[1, 1], *found = (total for _, total in sorted(totals))
         self.products[new, 1 : self.used] = self.products[1 : self.used, new] = found
         slope = np.zeros(self.size)
         slope[[0, 1, new]] = excess / sqrt(self.variance), -excess, 1
@@ -152,8 +153,7 @@ def _newton_guess(loss: _Loss, slope: np.ndarray, history: list[tuple[np.ndarray
     for step, change in reversed(history):
         shares.append(loss.dot(step, guess) / loss.dot(step, change))
         guess -= shares[-1] * change
-    if history:
-        guess *= loss.dot(*history[-1]) / loss.dot(history[-1][1], history[-1][1])
+    guess *= max((loss.dot(step, change) / loss.dot(change, change) for step, change in history), default=1)
     for (step, change), share in zip(history, reversed(shares)):
         guess += (share - loss.dot(change, guess) / loss.dot(step, change)) * step
     return guess
