@@ -117,7 +117,7 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
 
 def parser(jobs: Iterable[registry.Job] = ()) -> argparse.ArgumentParser:
     """The parser of a command for each of the ``jobs``, by default for all attribution jobs and their upkeep."""
-    root = argparse.ArgumentParser(prog="touchpath", description="Marketing attribution jobs on Spark.")
+    root = argparse.ArgumentParser(prog="touchpath", description="Run one of these jobs on Spark.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
     for job in jobs or (*registry.all_jobs().values(), *UPKEEP):
         _add_command(commands, job.__name__, job)
