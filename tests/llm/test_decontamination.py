@@ -72,6 +72,13 @@ def test_dropping_keeps_the_clean_rows_whole(spark):
     assert rows(kept.select("doc_id")) == [row[:1] for row in verbatim_report() if not row[4]]
 
 
+def test_a_passage_of_many_items_and_many_documents_is_credited_to_all(cluster_spark):
+    instruction = prose(7, 13)
+    items = benchmark(cluster_spark, [(n, text(instruction, prose(n, 5))) for n in range(120)])
+    docs = documents(cluster_spark, [(n, text(prose(500 + n, 7), instruction)) for n in range(120)])
+    assert rows(contamination(docs, items)) == [(n, 20, 13, list(range(120)), True) for n in range(120)]
+
+
 def test_nothing_is_contaminated_by_an_empty_benchmark(spark):
     assert rows(contamination(documents(spark, DOCS[:1]), benchmark(spark, []))) == [(1, 260, 0, [], False)]
 

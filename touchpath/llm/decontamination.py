@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchpath.llm.steps import broadcast_if_few, only, without
 from touchpath.llm.text import ascii_lower, texts_of, word_count, words
-from touchpath.operators.skew import salted_join
+from touchpath.operators.skew import many_to_many_join, salted_join
 from touchpath.sources.scratch import materialize
 
 # A run of anything but ASCII controls, space and punctuation. Java looks up listed characters much faster than ranges.
@@ -56,8 +56,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, rule: Containment = Con
     sightings = materialize(_sightings(texts, members, rule))
     candidates = materialize(_candidates(sightings, _prefixes(members, sightings), rule))
     verified = materialize(_verified(candidates, texts, passages, rule))
-    owners = uses.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids"))
-    matches = salted_join(verified, owners, ["passage"]).withColumn("item_id", F.explode("item_ids"))
+    # A passage such as a standard instruction may be in very many items as well as in very many documents.
+    matches = many_to_many_join(verified, uses.select("passage", "item_id").distinct(), ["passage"])
     return matches.groupBy("doc_id", "item_id", "start", "length").agg(F.max("containment").alias("containment"))
 
 
