@@ -16,6 +16,7 @@ from touchpath.functions.times import utc
 from touchpath.incremental.erasure import erase
 from touchpath.incremental.update import apply_new_loads
 from touchpath.models import attribution, identity
+from touchpath.operators.skew import HotKeys
 from touchpath.plans import build, catalog, jobs
 from touchpath.quality.assertions import accepted_values, count_failures, not_null, unique
 from touchpath.sinks.warehouse import Change, Warehouse
@@ -42,6 +43,19 @@ def test_a_second_build_replaces_every_table_of_the_first(spark, hostile_dir, tm
     assert {folder.name for folder in Path(target).glob("[a-z]*")} == set(catalog.LAYERS)
 
 
+def test_a_build_searches_for_hot_customers_once(splitting_spark, hostile_dir, tmp_path, monkeypatch):
+    searched, find = [], HotKeys.find
+
+    def noting(table, keys):
+        searched.append(list(keys))
+        return find(table, keys)
+
+    monkeypatch.setattr(HotKeys, "find", noting)
+    jobs.full_build(splitting_spark, hostile_dir, str(tmp_path))
+    assert [keys for keys in searched if set(keys) <= {"customer", "activity"}] == [["customer"]]
+    assert_models_match(Warehouse(splitting_spark, str(tmp_path)), hostile_dir)
+
+
 def test_a_failed_test_can_hold_back_what_rests_on_it(spark, tmp_path):
     one_id_twice = made_up.write_tables(tmp_path, web_events=[start("v", 0), submit("v", 0)])
     report = jobs.full_build(spark, one_id_twice, skip_downstream_of_failures=True).collect()

@@ -33,6 +33,17 @@ def weights(credit) -> dict[str, float]:
     return dict(rows(credit.select("session_uid", "credit_weight")))
 
 
+def test_setting_hot_cookies_apart_changes_no_activity_even_where_two_cookies_share_a_session(splitting_spark):
+    busy = [start(cookie, minute, minute) for cookie in ("robot", None) for minute in range(80)]
+    rivals = [start("robot", 5, -1), start("robot-", 6, 1), start("robot", 8, -2), start("robot-", 7, 2)]
+    events = stage_events(made_up.table(splitting_spark, "web_events", [*busy, *rivals, submit("v", 1, None)]))
+    wanted = activity.activity_stream(events).toArrow()
+    for searched, hot_keys in ((events, 2), (events.where("user_pseudo_id is not null"), 1), (events.limit(0), 0)):
+        hot = activity.hot_cookies(searched)
+        assert len(hot.parts) == hot_keys
+        assert_same(activity.cookie_stream(events, activity.CORE_FEEDERS, hot), wanted)
+
+
 def test_each_traffic_field_takes_its_own_first_usable_tier(staged):
     tiers = {
         "traffic_source": {"source": "first visit", "medium": "first visit", "name": "first visit"},

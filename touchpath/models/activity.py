@@ -7,7 +7,7 @@ changes the table. A web activity is added by declaring one more ``Feeder``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from touchpath.functions.sql_text import is_in, quoted, with_columns
 from touchpath.operators.dedupe import first_per_key
-from touchpath.operators.skew import salted_join
+from touchpath.operators.skew import HotKeys, salted_join
 from touchpath.operators.timeline import Timeline, count_so_far, following
 from touchpath.sources.schemas import ACTIVITY_FEED, ACTIVITY_STREAM
-from touchpath.sources.scratch import reusable
+from touchpath.sources.scratch import materialize, reusable
 
 TRAFFIC = ("source", "medium", "campaign", "gclid")
 
@@ -29,6 +29,11 @@ ACTIVITY_ID = "md5(nvl(session_uid, '') || '-' || string(unix_micros(ts)))"
 # column leads, because Spark sorts fastest when the first column settles the order.
 DISTINCT_KEY = ["session_uid", "instant", "activity"]
 
+# Two cookies share a session's name only if a dash may end the one as well as be the minus of the other's session id.
+_MAY_SPAN_COOKIES = "contains(session_uid, '--') is true"
+
+_NUMBERED_PER = ("customer", "activity")
+
 
 @dataclass(frozen=True)
 class Feeder:
@@ -111,7 +116,10 @@ def resolve_customers(activities: DataFrame, identities: DataFrame | None) -> Da
 
 def number_activities(activities: DataFrame, tie_break: str) -> DataFrame:
     """Add each row's place among the customer's activities of its kind, and the time of the next one."""
-    line = Timeline.of(activities, ["customer", "activity"], ["ts", tie_break])
+    return _numbered(Timeline.of(activities, _NUMBERED_PER, ["ts", tie_break]))
+
+
+def _numbered(line: Timeline) -> DataFrame:
     return line.running(activity_occurrence=count_so_far(), activity_repeated_at=following("ts")).rows
 
 
@@ -119,14 +127,42 @@ def activity_stream(
     events: DataFrame, feeders: Sequence[Feeder] = CORE_FEEDERS, identities: DataFrame | None = None
 ) -> DataFrame:
     """The ten-column stream of the given feeders, from one pass over the staged events."""
-    activities = resolve_customers(distinct_activities(events, feeders).drop("instant"), identities)
+    return _as_stream(number_activities(_resolved_activities(events, feeders, identities), "session_uid"), feeders)
+
+
+def hot_cookies(events: DataFrame, feeders: Sequence[Feeder] = CORE_FEEDERS) -> HotKeys:
+    """The cookies that have too many of the feeders' staged events for one task, as values of ``customer``."""
+    return HotKeys.find(events.where(_feeds(feeders)).selectExpr("user_pseudo_id as customer"), ["customer"])
+
+
+def cookie_stream(events: DataFrame, feeders: Sequence[Feeder], hot: HotKeys) -> DataFrame:
+    """``activity_stream`` without identities, for a stored table of events whose ``hot_cookies`` are known.
+
+    Only the activities that may be theirs are written down on the way, in place of all.
+    """
+    order = ["ts", "session_uid"]
+    if hot:
+        apart = replace(hot, keys=["user_pseudo_id"]).holds() | F.expr(_MAY_SPAN_COOKIES)
+        line = Timeline.of(materialize(_resolved_activities(events.where(apart), feeders)), _NUMBERED_PER, order, hot)
+        line = line.including(_resolved_activities(events.where(~apart), feeders))
+    else:
+        line = Timeline.of(_resolved_activities(events, feeders), _NUMBERED_PER, order, hot)
+    return _as_stream(_numbered(line), feeders)
+
+
+def _resolved_activities(
+    events: DataFrame, feeders: Sequence[Feeder], identities: DataFrame | None = None
+) -> DataFrame:
+    return resolve_customers(distinct_activities(events, feeders).drop("instant"), identities)
+
 
+def _as_stream(numbered: DataFrame, feeders: Sequence[Feeder]) -> DataFrame:
     def feature_json(feeder: Feeder) -> str:
         features = ", ".join(["session_uid", *TRAFFIC, *feeder.details])
         return f"to_json(struct({features}), map('ignoreNullFields', 'false'))"
 
     stream = with_columns(
-        number_activities(activities, "session_uid"),
+        numbered,
         activity_id=ACTIVITY_ID,
         revenue_impact="double(null)",
         feature_json=_choose("activity", {feeder.activity: feature_json(feeder) for feeder in feeders}),

@@ -15,6 +15,7 @@ from touchpath.functions.sql_text import is_in
 from touchpath.models import activity
 from touchpath.models.activity import ACTIVITY_ID, FORM_SUBMITTED, IS_SESSION, SESSION_STARTED
 from touchpath.operators.ranges import range_join
+from touchpath.operators.skew import HotKeys
 from touchpath.operators.timeline import Timeline, count_so_far, earlier, overall
 from touchpath.sources.scratch import reusable
 
@@ -45,9 +46,9 @@ class Journeys:
     timeline: Timeline
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Journeys:
+    def of(cls, rows: DataFrame, hot: HotKeys | None = None) -> Journeys:
         """Order and number the rows. At one instant conversions sort first, so "before" is strict."""
-        line = Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"]).running(
+        line = Timeline.of(rows, ["customer"], ["ts", "is_session", "session_uid"], hot).running(
             step=count_so_far("is_session"),
             leg=earlier("sum", "int(not is_session)"),
             conversions_ahead=overall("sum", "int(not is_session)"),
@@ -64,11 +65,11 @@ class Journeys:
         return cls(settled)
 
     @classmethod
-    def from_activities(cls, activities: DataFrame) -> Journeys:
+    def from_activities(cls, activities: DataFrame, hot: HotKeys | None = None) -> Journeys:
         """Journeys from flat web activities. All but the session starts are conversions, with a ``conversion_id``."""
         kept = [column for column in activities.columns if column not in ("activity", "instant")]
         roles = f"{IS_SESSION} as is_session", f"if({IS_SESSION}, null, {ACTIVITY_ID}) as conversion_id"
-        return cls.of(activities.selectExpr(*kept, *roles))
+        return cls.of(activities.selectExpr(*kept, *roles), hot)
 
     @classmethod
     def from_events(
@@ -79,12 +80,17 @@ class Journeys:
         return cls.from_activities(rows if identities is None else activity.resolve_customers(rows, identities))
 
     @classmethod
-    def from_stream(cls, stream: DataFrame, conversion: str = FORM_SUBMITTED.activity) -> Journeys:
-        """Journeys from an activity stream, towards any web activity as the conversion."""
+    def from_stream(
+        cls, stream: DataFrame, conversion: str = FORM_SUBMITTED.activity, hot: HotKeys | None = None
+    ) -> Journeys:
+        """Journeys from an activity stream, towards any web activity as the conversion.
+
+        A stored stream whose ``hot`` customers are known is read in place, without a copy.
+        """
         rows = stream.where(is_in("activity", [SESSION_STARTED.activity, conversion]))
         features = ["session_uid", *CAMPAIGN]
         flat = activity.with_features(rows, *features)
-        return cls.from_activities(flat.selectExpr("activity", "customer", "ts", *features))
+        return cls.from_activities(flat.selectExpr("activity", "customer", "ts", *features), hot)
 
     @property
     def sessions(self) -> DataFrame:

@@ -102,10 +102,15 @@ class Timeline:
     hot: HotKeys
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Find and slice the hot keys. The ascending ``order`` must tell the rows of a key apart."""
-        rows = reusable(rows)
-        hot = HotKeys.find(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Timeline:
+        """Find and slice the hot keys. The ascending ``order`` must tell the rows of a key apart.
+
+        If the ``hot`` values of some of the keys are known, the rows are neither searched nor stored,
+        so they should be cheap to read again.
+        """
+        if hot is None:
+            rows = reusable(rows)
+            hot = HotKeys.find(rows, keys)
         if not hot:
             return cls(rows, None, keys, order, hot)
         ranges = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
@@ -118,6 +123,10 @@ class Timeline:
         """The rows, with the columns added so far."""
         return self.ordinary.unionByName(self.slices.drop(SLICE)) if self.hot else self.ordinary
 
+    def including(self, rows: DataFrame) -> Timeline:
+        """Add rows of which none has a hot key, before any totals are taken."""
+        return replace(self, ordinary=self.ordinary.unionByName(rows))
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a step that treats each row on its own, drops no column, and leaves keys and order alone."""
         return replace(self, ordinary=step(self.ordinary), slices=step(self.slices) if self.hot else None)

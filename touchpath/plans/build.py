@@ -21,6 +21,7 @@ from touchpath.models import activity, attribution, identity, marts, staging, st
 from touchpath.models.inputs import read_crm
 from touchpath.models.journeys import Journeys
 from touchpath.operators.components import connected_components
+from touchpath.operators.skew import HotKeys
 from touchpath.plans import catalog
 from touchpath.plans.catalog import Model
 from touchpath.plans.parallel import side_by_side
@@ -89,6 +90,20 @@ class BuildRecord:
         return (catalog.ANON,) if model in CRM_MATCHES and self.crm_dir is not None else model.upstream
 
 
+@dataclass
+class _Shared:
+    """What several models of a build need, each worked out once before the first stage that does."""
+
+    hot_cookies: HotKeys | None = None
+    journeys: Journeys | None = None
+
+    def prepare(self, due: Sequence[Model], warehouse: Warehouse, record: BuildRecord) -> None:
+        if record.links_dir is None and any(model in FEEDERS for model in due):
+            self.hot_cookies = activity.hot_cookies(warehouse.read(catalog.STAGED_EVENTS.table))
+        if self.journeys is None and any(_follows_journeys(model, record) for model in due):
+            self.journeys = Journeys.from_stream(warehouse.read(catalog.STREAM.table), hot=self.hot_cookies).stored()
+
+
 def begin(warehouse: Warehouse, source: str, loaded_before: datetime | None = None, **options) -> None:
     """Record a new build with the options of a ``BuildRecord``. Until ``finish`` runs, readers see the old tables."""
     record = BuildRecord(uuid4().hex, source, loaded_before and loaded_before.isoformat(), **options)
@@ -105,13 +120,12 @@ def finish(warehouse: Warehouse, through_layer: str = catalog.LAYERS[-1]) -> lis
     record = BuildRecord.of(warehouse)
     layers = catalog.LAYERS[: catalog.LAYERS.index(through_layer) + 1]
     built: list[Model] = []
-    journeys = None
+    shared = _Shared()
     with scratch_scope(warehouse.spark):
         for stage in catalog.STAGES:
             due = [model for model in stage if model.layer in layers and _is_due(model, warehouse, record)]
-            if journeys is None and any(_follows_journeys(model, record) for model in due):
-                journeys = Journeys.from_stream(warehouse.read(catalog.STREAM.table)).stored()
-            side_by_side(warehouse.spark, [partial(_publish, model, warehouse, record, journeys) for model in due])
+            shared.prepare(due, warehouse, record)
+            side_by_side(warehouse.spark, [partial(_publish, model, warehouse, record, shared) for model in due])
             built += due
     return built
 
@@ -174,19 +188,19 @@ def _follows_journeys(model: Model, record: BuildRecord) -> bool:
     return catalog.STREAM in model.upstream and all(upstream.name in record.models for upstream in credit)
 
 
-def _publish(model: Model, warehouse: Warehouse, record: BuildRecord, journeys: Journeys | None) -> None:
+def _publish(model: Model, warehouse: Warehouse, record: BuildRecord, shared: _Shared) -> None:
     with warehouse.change() as change:
         if model == catalog.STREAM:
             change.unite(model.table, [feeder.table for feeder in model.upstream])
         else:
-            rows = _rows(model, change, record, journeys if _follows_journeys(model, record) else None)
+            rows = _rows(model, change, record, shared)
             divided = model.partitioning_for_updates(warehouse.spark) if record.incremental else model.partitioning
             change.replace(model.table, rows, divided)
         model.test(change, record.id)
 
 
-def _rows(model: Model, change: Change, record: BuildRecord, journeys: Journeys | None) -> DataFrame:
-    spark = change.warehouse.spark
+def _rows(model: Model, change: Change, record: BuildRecord, shared: _Shared) -> DataFrame:
+    spark, journeys = change.warehouse.spark, shared.journeys if _follows_journeys(model, record) else None
     if model == catalog.STAGED_EVENTS:
         export = record.export(spark)
         change.notes[DELIVERIES_NOTE] = export.versions() if record.incremental else None
@@ -197,8 +211,10 @@ def _rows(model: Model, change: Change, record: BuildRecord, journeys: Journeys
     if model in CRM_MATCHES:
         return crm_matches(model, change, record)
     if model in FEEDERS:
-        identities = None if record.links_dir is None else change.read(catalog.ANON.table)
-        return activity.activity_stream(change.read(catalog.STAGED_EVENTS.table), [FEEDERS[model]], identities)
+        events, feeders = change.read(catalog.STAGED_EVENTS.table), [FEEDERS[model]]
+        if record.links_dir is None:
+            return activity.cookie_stream(events, feeders, shared.hot_cookies)
+        return activity.activity_stream(events, feeders, change.read(catalog.ANON.table))
     if model in ATTRIBUTION_RULES:
         return ATTRIBUTION_RULES[model](journeys)
     if model == catalog.USER_MART:
