@@ -30,16 +30,55 @@ def test_the_fit_recovers_planted_weights_and_ordered_thresholds():
     assert (np.diff(model.tails(features)) < 0).all()
 
 
-def test_held_out_junk_and_most_toxic_text_go_and_clean_text_stays(spark, data_root):
+def test_a_middle_level_is_not_written_off_as_slips_among_many_large_features():
+    random = np.random.default_rng(0)
+    levels = random.choice(3, 3000, p=[0.15, 0.1, 0.75])
+    # Noise that rises and falls together, as the common words of one language do.
+    noise = 4.0 * (random.random((3000, 300)) < random.choice([0.1, 0.9], (3000, 1)))
+    dense = np.column_stack([levels == 0, levels == 1, noise])
+    features = SparseRows(3000, *np.nonzero(dense), dense[dense > 0])
+    model = OrdinalModel.fit(features, dense.shape[1], levels, penalty=3, slip_rate=0.05, steps=120)
+    likeliest = (-np.diff(model.tails(features), append=0)).argmax(axis=1)
+    assert (likeliest[levels == 1] == 1).mean() > 0.95
+
+
+def test_held_out_junk_and_toxic_text_go_and_clean_text_stays(spark, data_root):
     docs, labels = (read_corpus(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     classifier = recipes.quality_classifier(docs, labels.where("doc_id % 3 > 0"))
     held_out = classifier.grade(docs, recipes.CLEAN).join(recipes.ratings(labels.where("doc_id % 3 = 0")), "doc_id")
     by_grade = held_out.toPandas().groupby("grade")[["kept", "expected_grade"]].mean()
     assert by_grade.expected_grade.is_monotonic_increasing
-    assert by_grade.kept[recipes.JUNK] < 0.03 and by_grade.kept[recipes.TOXIC] < 0.5
+    assert by_grade.kept[recipes.JUNK] < 0.03 and by_grade.kept[recipes.TOXIC] < 0.05
     assert by_grade.kept[recipes.CLEAN] > 0.98
 
 
+def test_new_forms_of_a_bad_word_are_caught_but_a_stray_one_in_a_long_text_is_not(spark):
+    # A made-up insult, which takes another ending each time. Good texts have words of that shape too.
+    def using(stem: str, seed: int, length: int = 60, uses: int = 3) -> str:
+        return text(prose(seed, length), [f"{stem}{seed}x{number}" for number in range(uses)])
+
+    given = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(100, 400)]
+    texts = [(doc_id, using(f"P{doc_id}met" if grade else "Grobbel", doc_id)) for doc_id, grade in given]
+    classifier = QualityClassifier.fit(documents(spark, texts), ratings(spark, given))
+    new = [(1, using("Grobbel", 901)), (2, using("Grobbel", 902, length=20_000, uses=1))]
+    assert rows(classifier.grade(documents(spark, new), 1).select("doc_id", "kept")) == [(1, False), (2, True)]
+
+
+def test_one_bad_label_decides_a_grade_but_one_good_label_does_not(spark):
+    labels = [(1, 1, 0), (2, 0, 0), (3, 0, None), (4, 1, 1), (5, 0, 1), (6, None, 1), (7, 1, None), (8, None, 0)]
+    graded = recipes.ratings(small_table(spark, labels, "doc_id long, quality int, toxic int"))
+    wanted = [recipes.CLEAN, *[recipes.JUNK] * 2, *[recipes.TOXIC] * 3, None, None]
+    assert [grade for _, grade in rows(graded)] == wanted
+
+
+def test_copies_of_a_rated_text_do_not_sway_the_fit(spark):
+    texts = [(doc_id, text(prose(doc_id, 30, 20), ["poor"] * (doc_id % 2))) for doc_id in range(60)]
+    copies = [(doc_id, texts[0][1]) for doc_id in range(100, 200, 2)]
+    given = ratings(spark, [(doc_id, 1 - doc_id % 2) for doc_id, _ in texts + copies])
+    alone, crowded = (QualityClassifier.fit(documents(spark, docs), given) for docs in (texts, texts + copies))
+    assert alone.model.weights.any() and np.array_equal(alone.model.weights, crowded.model.weights)
+
+
 def test_odd_rows_are_graded_on_their_whole_text_and_selection_agrees(spark):
     # Made-up texts, which get worse with each of two marker words.
     grades = {doc_id: Random(doc_id).choice([1, 3, 5]) for doc_id in range(300)}

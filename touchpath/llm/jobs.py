@@ -68,7 +68,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
-    """Grade every document from 0, junk, over 1, toxic, to 2, clean, and keep those that are probably clean."""
+    """Grade every document from 0, toxic, over 1, junk, to 2, clean, and keep those that are probably clean."""
     docs = read_corpus(spark, data_dir, "documents")
     classifier = recipes.quality_classifier(docs, read_corpus(spark, data_dir, "labels"))
     return classifier.grade(docs, recipes.CLEAN, min_probability)

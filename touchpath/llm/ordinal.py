@@ -12,9 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 
 # Adam's step at the start, and how fast it forgets gradients and their squares.
-FIRST_STEP = 0.3
+FIRST_STEP = 0.2
 DECAYS = (0.8, 0.99)
 
+# Over this share of the steps, the fit goes from trusting every rating to allowing for slips.
+WARM_UP = 0.5
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -52,7 +55,8 @@ class OrdinalModel:
         """Maximise the likelihood of the ``levels``, which count from 0, less ``penalty`` times the weights' sizes.
 
         A share ``slip_rate`` of ratings is taken to be random, so that no weight is spent on explaining
-        a slip. The thresholds are fitted as the lowest one and the logarithms of the gaps, so they stay ordered.
+        a slip. That sets in gradually, or a poor early model could write off a whole level as slips.
+        The thresholds are fitted as the lowest one and the logarithms of the gaps, so they stay ordered.
         """
         below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
         first_thresholds = np.log(below / (1 - below))
@@ -66,7 +70,8 @@ class OrdinalModel:
             return cls(weights, np.cumsum(np.concatenate([lowest, np.exp(log_gaps)])) + means @ weights)
 
         for number in range(1, steps + 1):
-            by_score, by_threshold = model()._slopes(features, levels, slip_rate)
+            min_trust = max(1 - number / (WARM_UP * steps), 0)
+            by_score, by_threshold = model()._slopes(features, levels, slip_rate, min_trust)
             by_weight = features.transposed_times(by_score, columns) - means * by_score.sum()
             by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(values[columns + 1 :]))
             slope = np.concatenate([by_weight, by_gap])
@@ -77,13 +82,22 @@ class OrdinalModel:
             values[:columns] -= np.clip(values[:columns], -penalty * step[:columns], penalty * step[:columns])
         return model()
 
-    def _slopes(self, features: SparseRows, levels: np.ndarray, slip_rate: float) -> tuple[np.ndarray, np.ndarray]:
-        """The derivatives of the log likelihood by each row's score and by each threshold."""
+    def _slopes(
+        self, features: SparseRows, levels: np.ndarray, slip_rate: float, min_trust: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The derivatives of the log likelihood by each row's score and by each threshold.
+
+        A rating counts with the probability that it is no slip, or with ``min_trust`` if that is more.
+        """
         tails, rows = _tails(features.times(self.weights), self.thresholds), np.arange(features.count)
         count = len(self.thresholds) + 1
         from_level, above_level = tails[rows, levels], tails[rows, levels + 1]
-        likelihood = from_level - above_level + slip_rate / (1 - slip_rate) / count + 1e-12
-        lower, upper = (tail * (1 - tail) / likelihood for tail in (from_level, above_level))
+        genuine = (1 - slip_rate) * (from_level - above_level) + 1e-12
+        trust = np.maximum(genuine / (genuine + slip_rate / count), min_trust)
+        # In this form the slopes do not vanish for a row whose score is very far from its level.
+        gaps = np.diff(self.thresholds, prepend=-np.inf, append=np.inf)
+        narrowness = (np.exp(-gaps) / -np.expm1(-gaps))[levels]
+        lower, upper = trust * (1 - from_level + narrowness), trust * (above_level + narrowness)
         return lower - upper, np.bincount(levels, upper, count)[:-1] - np.bincount(levels, lower, count)[1:]
 
 

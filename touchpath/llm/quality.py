@@ -1,8 +1,9 @@
 """A quality classifier that learns graded ratings by ordinal regression on hashed text.
 
 It is fitted on a bounded sample of rated documents, and then grades every document in one scan
-without a shuffle. A text's features are which words it has, and what share of its words has each
-shape, has each length, or repeats a phrase. All are hashed into one vector of weights.
+without a shuffle. A text's features are which words it has, how often it uses each word stem, and what
+share of its words has each shape, length or number of signs, or repeats a word or a phrase. All are
+hashed into one vector of weights.
 """
 
 from __future__ import annotations
@@ -24,6 +25,16 @@ from touchpath.sources.scratch import materialize
 # Shares lie between 0 and 1 but speak for a whole text, so they weigh more than the presence of one word.
 SHARE_SCALE = 8.0
 
+# Beyond this share a trait says nothing new, and would only push the worst junk out of its own grade.
+MAX_SHARE = 0.4
+
+# A word's stems are its first few bytes. They carry what was learnt over to forms that no rated text has.
+STEM_BYTES = (4, 6)
+
+# Any long text has most stems by chance, so a stem counts by its uses in so many words, up to a ceiling.
+STEM_RATE_WORDS = 300
+MAX_STEM_RATE = 4.0
+
 
 def _byte_shapes() -> np.ndarray:
     """Each byte as ``A``, ``a`` or ``0``, or as itself if it is a sign. Letters beyond ASCII count as ``a``."""
@@ -32,6 +43,7 @@ def _byte_shapes() -> np.ndarray:
 
 
 _SHAPES = _byte_shapes()
+_SIGNS = ~np.isin(_SHAPES, list(b"Aa0"))
 _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
@@ -53,29 +65,72 @@ class Fitting:
 
 
 def hashed_features(texts: pa.Array, bits: int) -> SparseRows:
-    """The features of whole texts, sorted by text."""
+    """The features of whole texts, sorted by text. Stems have the odd columns to themselves."""
     words = Words.of(texts)
-    owner, lengths = owners(words.counts).view(np.uint64), words.ends - words.starts
+    owner, bare = owners(words.counts).view(np.uint64), _bare(words)
+    spellings = bare.fingerprints(lower=True)
+    present, _ = _counted(_cells(owner, spellings, bits))
+    stems, stem_uses = _counted(*_stem_cells(bare, owner, bits))
+    repeats = _repeating_texts(words, spellings, owner) << bits
+    traits, trait_uses = _counted(*_trait_cells(words, spellings, owner, bits), repeats)
+    # A few imagined words keep the rates of a very short text from being extreme.
+    rates = np.minimum(STEM_RATE_WORDS * stem_uses / (words.counts[stems >> bits] + 10), MAX_STEM_RATE)
+    shares = SHARE_SCALE * np.minimum(trait_uses / (words.counts[traits >> bits] + 2), MAX_SHARE)
+    values = np.concatenate([np.ones(len(present)), rates, shares])
+    filled = np.concatenate([present, stems, traits]).view(np.int64)
+    order = np.argsort(filled, kind="stable")
+    return SparseRows(len(texts), filled[order] >> bits, filled[order] & (2**bits - 1), values[order])
+
+
+def inflected_stems(texts: pa.Array, bits: int) -> np.ndarray:
+    """The columns of the stems that begin several different words of one text."""
+    words = _bare(Words.of(texts))
+    owner = owners(words.counts).view(np.uint64)
+    _, distinct = np.unique(mix(owner) + words.fingerprints(lower=True), return_index=True)
+    forms = replace(words, starts=words.starts[distinct], ends=words.ends[distinct])
+    stems, counts = _counted(*_stem_cells(forms, owner[distinct], bits))
+    return np.unique(stems[counts > 1].view(np.int64) & (2**bits - 1))
+
+
+def _bare(words: Words) -> Words:
+    return replace(words, ends=words.ends - _CLOSING_MARKS[words.data[words.ends - 1]])
+
+
+def _cells(owner: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+    """The number of each value's text, followed by the ``bits`` of an even column."""
+    return owner << bits | mix(values) >> (65 - bits) << 1
+
+
+def _counted(*cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate(cells), return_counts=True)
+
+
+def _stem_cells(words: Words, owner: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    for length in STEM_BYTES:
+        having = words.ends - words.starts >= length
+        stems = replace(words, starts=words.starts[having], ends=words.starts[having] + length)
+        yield _cells(owner[having], stems.fingerprints(lower=True), bits) | 1
+
+
+def _trait_cells(words: Words, spellings: np.ndarray, owner: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """Each word's length, whether it echoes the word before, and the shape and signs of its first and last bytes."""
     first, before_last, last = (
         words.data[place] for place in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)
     )
-    bare = replace(words, ends=words.ends - _CLOSING_MARKS[last]).fingerprints(lower=True)
-    place = np.arange(len(bare))
-    phrases = SpanHashes(bare).at(place, np.minimum(words.firsts[1:][owner] - place, 3))
+    shape = _SHAPES[first] << 16 | _SHAPES[before_last] << 8 | _SHAPES[last]
+    signs = sum(_SIGNS[byte] for byte in (first, before_last, last))
+    echoes = np.zeros(len(owner), bool)
+    echoes[1:] = (spellings[1:] == spellings[:-1]) & (owner[1:] == owner[:-1])
+    for kind, trait in enumerate([np.minimum(words.ends - words.starts, 20), echoes, shape, signs], start=1):
+        yield _cells(owner, kind << 32 | trait.astype(np.uint64), bits)
+
+
+def _repeating_texts(words: Words, spellings: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The number of a text, once for each time that it repeats a phrase of three words."""
+    place = np.arange(len(spellings))
+    phrases = SpanHashes(spellings).at(place, np.minimum(words.firsts[1:][owner] - place, 3))
     phrases = np.sort(owner << 40 | phrases >> 24)
-    repeating = phrases[1:][phrases[1:] == phrases[:-1]] >> 40
-
-    def cells(texts_of_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return texts_of_values << bits | mix(values) >> (64 - bits)
-
-    shapes = _SHAPES[first] << 16 | _SHAPES[before_last] << 8 | _SHAPES[last]
-    traits = [cells(owner, shapes), cells(owner, np.minimum(lengths, 20).view(np.uint64)), repeating << bits]
-    shared, counts = np.unique(np.concatenate(traits), return_counts=True)
-    present, _ = np.unique(cells(owner, bare), return_counts=True)
-    values = np.concatenate([np.ones(len(present)), SHARE_SCALE * counts / (words.counts[shared >> bits] + 2)])
-    filled = np.concatenate([present, shared]).view(np.int64)
-    order = np.argsort(filled, kind="stable")
-    return SparseRows(len(texts), filled[order] >> bits, filled[order] & (2**bits - 1), values[order])
+    return phrases[1:][phrases[1:] == phrases[:-1]] >> 40
 
 
 @dataclass(frozen=True)
@@ -90,14 +145,16 @@ class QualityClassifier:
     def fit(cls, docs: DataFrame, ratings: DataFrame, fitting: Fitting = Fitting()) -> QualityClassifier:
         """Learn from ``ratings``, which has ``doc_id`` and a numeric ``grade``; higher is better.
 
-        Ratings without a grade or a document are ignored. A repeated rating counts once, and different
-        ratings of one document all count. With one grade only, every document gets it. With none,
-        there is no expected grade and nothing is rejected.
+        Ratings without a grade or a document are ignored. Equal ratings of equal texts count once, so a
+        large group of copies cannot sway the fit, and different ratings of one text all count. With one
+        grade only, every document gets it. With none, there is no expected grade and nothing is rejected.
         """
         rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
         rated = materialize(rated.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
         sample = F.broadcast(bounded_sample(rated, fitting.max_examples, fitting.seed))
         examples = texts_of(docs).join(sample, "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+        examples = examples.groupBy("text", "grade").agg(F.min("doc_id").alias("doc_id"))
+        examples = materialize(examples.select("doc_id", "grade", "text"))
         features, given = _collect_features(examples, fitting.hash_bits)
         grades, levels = np.unique(given, return_inverse=True)
         weights = np.zeros(2**fitting.hash_bits)
@@ -107,6 +164,8 @@ class QualityClassifier:
         # An example pulls a weight with less than its value, so a rarer feature can never outweigh the penalty.
         penalty = fitting.penalty * np.sqrt(len(levels))
         usable = features.transposed_times(np.ones(len(levels)), len(weights)) > penalty
+        # A stem with one form says no more than that word does, which counts fully in a text of any length.
+        usable &= _words_and_inflected_stems(examples, fitting.hash_bits)
         kept = usable[features.column]
         renumbered = (np.cumsum(usable) - 1)[features.column[kept]]
         features = SparseRows(features.count, features.row[kept], renumbered, features.value[kept])
@@ -143,6 +202,18 @@ class QualityClassifier:
         return verdict(F.coalesce("text", F.lit("")))
 
 
+def _words_and_inflected_stems(examples: DataFrame, bits: int) -> np.ndarray:
+    """For each column, false if it is that of a stem which no example has in several forms."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.record_batch({"stem": inflected_stems(piece["text"], bits)})
+
+    wanted = np.arange(2**bits) % 2 == 0
+    wanted[examples.mapInArrow(find, "stem long").distinct().toArrow()["stem"].to_numpy()] = True
+    return wanted
+
+
 def _collect_features(examples: DataFrame, bits: int) -> tuple[SparseRows, np.ndarray]:
     """The features and grades of the sample, in an order that does not depend on partitioning."""
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from touchpath.llm import mixing
 from touchpath.llm.quality import QualityClassifier
 
-# The grades of a document: junk, well-formed but toxic, and clean.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades of a document, from the worst: toxic, harmless but junk, and clean.
+TOXIC, JUNK, CLEAN = range(3)
 
 # The sources take these weights in turn, and no document is repeated more often than this.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -16,8 +16,9 @@ MAX_EPOCHS = 3
 
 
 def ratings(labels: DataFrame) -> DataFrame:
-    """The raters' two labels as one ``grade``. It is null where a label that would decide it is."""
-    grade = f"case when quality = 0 then {JUNK} when quality = 1 then decode(toxic, 1, {TOXIC}, 0, {CLEAN}) end"
+    """The raters' two labels as one ``grade``. One bad label decides it, but only both good ones make it clean."""
+    is_clean = "quality = 1 and toxic = 0"
+    grade = f"case when toxic = 1 then {TOXIC} when quality = 0 then {JUNK} when {is_clean} then {CLEAN} end"
     return labels.selectExpr("doc_id", f"{grade} as grade")
 
 
