@@ -9,7 +9,7 @@ dictionary words, the document's path, and the words around it.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,10 +91,13 @@ def candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A forest, with the ``dictionary`` and the ``cues``, words of paths and neighbourhoods, that it was fitted on."""
+    """A forest, with the ``dictionary`` and the ``cues`` that it was fitted on.
+
+    A cue is a word of a path or a neighbourhood, with how far it leans towards secrets or away from them.
+    """
 
     forest: Forest
-    cues: tuple[str, ...]
+    cues: Mapping[str, float]
     dictionary: Sequence[str]
 
     @classmethod
@@ -108,7 +111,7 @@ class SecretScanner:
         sample = materialize(bounded_sample(materialize(labelled.distinct()), training.max_findings, training.seed))
         base_rate = sample.agg(F.avg(F.col("is_secret").cast("int"))).first()[0]
         if base_rate in (None, 0, 1):
-            return cls(Forest(("0D" if base_rate == 0 else "1D",)), (), training.dictionary)
+            return cls(Forest(("0D" if base_rate == 0 else "1D",)), {}, training.dictionary)
         cues = _telling_cues(sample, base_rate, training.cues)
         examples = materialize(_described(sample, cues, training.dictionary))
         features = examples.columns[len(sample.columns) :]
@@ -142,20 +145,22 @@ def _cues() -> Column:
     return F.array_distinct(F.concat(*marked))
 
 
-def _telling_cues(sample: DataFrame, base_rate: float, count: int) -> tuple[str, ...]:
-    """The cues whose share of secrets is furthest from the base rate, by chi-square."""
+def _telling_cues(sample: DataFrame, base_rate: float, count: int) -> dict[str, float]:
+    """The cues whose share of secrets is furthest from the base rate by chi-square, and by how much it is above."""
     seen = sample.select(F.explode(_cues()).alias("cue"), "is_secret").groupBy("cue")
-    surprise = (F.count_if("is_secret") - base_rate * F.count("*")) ** 2 / F.count("*")
-    ranked = seen.agg(surprise.alias("surprise")).orderBy(F.desc("surprise"), "cue")
-    return tuple(row.cue for row in ranked.take(count))
+    lean = F.count_if("is_secret") / F.count("*") - base_rate
+    ranked = seen.agg(lean.alias("lean"), (lean**2 * F.count("*")).alias("surprise")).orderBy(F.desc("surprise"), "cue")
+    return {row.cue: row.lean for row in ranked.take(count)}
 
 
-def _described(found: DataFrame, cues: Sequence[str], dictionary: Sequence[str]) -> DataFrame:
+def _described(found: DataFrame, cues: Mapping[str, float], dictionary: Sequence[str]) -> DataFrame:
     """The findings, with one more column for each feature."""
 
     def share(pattern: str) -> Column:
         return F.regexp_count("value", F.lit(pattern)) / F.greatest(F.length("value"), F.lit(1))
 
+    leans = F.map_from_arrays(F.lit(list(cues)).cast("array<string>"), F.lit(list(cues.values())).cast("array<double>"))
+    leans_present = F.array_append(F.transform("cues", lambda cue: F.try_element_at(leans, cue)), 0.0)
     any_word = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
     uncovered = F.length(F.regexp_replace(F.lower("value"), any_word, ""))
     features = {
@@ -164,6 +169,9 @@ def _described(found: DataFrame, cues: Sequence[str], dictionary: Sequence[str])
         **{f"leaving_{kind}": share(f"[{members}](?=[^{members}])") for kind, members in CHARACTER_KINDS.items()},
         "repeating": share(r"(.)(?=\1)"),
         "dictionary_coverage": 1 - uncovered / F.greatest(F.length("value"), F.lit(1)),
+        # With these, one split asks for any of many cues, which would otherwise take a level of the tree each.
+        "most_alarming_cue": F.array_max(leans_present),
+        "most_reassuring_cue": F.array_min(leans_present),
         **{f"cue_{number}": F.array_contains("cues", cue).cast("int") for number, cue in enumerate(cues)},
     }
     return found.withColumn("cues", _cues()).withColumns(features).drop("cues")
