@@ -18,6 +18,9 @@ DECAYS = (0.8, 0.99)
 # Over this share of the steps, the fit goes from trusting every rating to allowing for slips.
 WARM_UP = 0.5
 
+# Products are summed over this many entries at a time, so they need little memory beside the matrix.
+ENTRIES_AT_A_TIME = 2**19
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -30,11 +33,18 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
-        return np.bincount(self.row, self.value * weights[self.column], self.count)
+        return self._sums(self.row, self.count, weights, self.column)
 
     def transposed_times(self, factors: np.ndarray, columns: int) -> np.ndarray:
         """The sum of each column, with a factor for each row."""
-        return np.bincount(self.column, self.value * factors[self.row], columns)
+        return self._sums(self.column, columns, factors, self.row)
+
+    def _sums(self, group: np.ndarray, groups: int, factors: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        sums = np.zeros(groups)
+        for first in range(0, len(group), ENTRIES_AT_A_TIME):
+            part = slice(first, first + ENTRIES_AT_A_TIME)
+            sums += np.bincount(group[part], self.value[part] * factors[factor[part]], groups)
+        return sums
 
 
 @dataclass(frozen=True)

@@ -156,6 +156,8 @@ class QualityClassifier:
         examples = examples.groupBy("text", "grade").agg(F.min("doc_id").alias("doc_id"))
         examples = materialize(examples.select("doc_id", "grade", "text"))
         features, given = _collect_features(examples, fitting.hash_bits)
+        # Arrow would otherwise hold on to the memory of its unsorted copy throughout the fit.
+        pa.default_memory_pool().release_unused()
         grades, levels = np.unique(given, return_inverse=True)
         weights = np.zeros(2**fitting.hash_bits)
         if len(grades) < 2:
@@ -167,7 +169,7 @@ class QualityClassifier:
         # A stem with one form says no more than that word does, which counts fully in a text of any length.
         usable &= _words_and_inflected_stems(examples, fitting.hash_bits)
         kept = usable[features.column]
-        renumbered = (np.cumsum(usable) - 1)[features.column[kept]]
+        renumbered = (np.cumsum(usable, dtype=np.int32) - 1)[features.column[kept]]
         features = SparseRows(features.count, features.row[kept], renumbered, features.value[kept])
         model = OrdinalModel.fit(features, int(usable.sum()), levels, penalty, fitting.slip_rate, fitting.steps)
         weights[usable] = model.weights
@@ -228,6 +230,6 @@ def _collect_features(examples: DataFrame, bits: int) -> tuple[SparseRows, np.nd
     described = examples.mapInArrow(describe, "doc_id long, grade double, columns array<int>, values array<float>")
     table = described.toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    rows = columns.value_parent_indices().to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), columns.value_lengths().to_numpy())
     features = SparseRows(len(table), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
     return features, table["grade"].to_numpy()
