@@ -45,6 +45,21 @@ def test_exactly_the_words_in_windows_of_earlier_documents_go(request, window, s
         assert source < doc_id and dict(docs)[doc_id][start:][:length] == dict(docs)[source][source_start:][:length]
 
 
+@pytest.mark.parametrize("session", ["cluster_spark", "spark"])
+def test_an_edited_copy_of_templated_text_keeps_only_its_edits(request, session):
+    # Made-up listings, each with an exact and an edited copy. Alike lines let one minimizer reach across an edit.
+    texts, wanted = [], []
+    for seed in range(40):
+        edited = sorted(Random(seed).sample(range(2, 18, 3), 1 + seed % 3))
+        listing = text(*([*prose(seed, 25), str(line)] for line in range(20)))
+        copy = text(*([*prose(seed, 25), f"edit{line}" if line in edited else str(line)] for line in range(20)))
+        texts += [listing, listing, copy]
+        wanted += [words_of(listing), [], [f"edit{line}" for line in edited]]
+
+    cleaned = remove_repeats(documents(request.getfixturevalue(session), list(enumerate(texts)))).collect()
+    assert sorted((row.doc_id, words_of(row.text)) for row in cleaned) == list(enumerate(wanted))
+
+
 def test_unitigs_end_where_repeated_paths_branch(spark):
     docs = documents(spark, list(enumerate(["a b c d e f", "a b c d e f", "a b c d x y", "q b c d x y"])))
     assert rows(RepeatGraph.of(texts_of(docs), 3).unitigs) == [(0, 0, 2), (0, 2, 2), (2, 2, 2)]

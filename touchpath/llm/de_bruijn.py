@@ -154,27 +154,32 @@ def _walks(runs: DataFrame, arcs: DataFrame, placed: DataFrame) -> DataFrame:
     """Carry the unitigs from arcs to distinct runs to documents, and unite the pieces that follow on each other."""
     arc = F.xxhash64("tail", "head", "edges").alias("arc")
     sourced = placed.select(arc, "edges", "source_doc", "source_start", "unitig")
-    of_runs = (
-        salted_join(arcs.select(arc, "run", "offset"), sourced, ["arc"])
-        .groupBy("run", "source_doc", "unitig", F.expr("source_start - offset as origin"))
-        .agg(F.expr("min(offset) as skipped"), F.expr("max(offset + edges) as reached"))
+    matched = salted_join(arcs.select(arc, "run", "offset"), sourced, ["arc"]).selectExpr(
+        "run", "source_doc", "unitig", "source_start - offset as origin", "offset as start", "offset + edges as end"
     )
-    stretches = salted_join(runs.select("run", "doc_id", "start"), stage(of_runs), ["run"]).selectExpr(
+    # Where a minimizer recurs, a run can leave a unitig at an edited word and return to it further on.
+    of_runs = _united(matched, ["run", "source_doc", "unitig", "origin"])
+    stretches = salted_join(runs.selectExpr("run", "doc_id", "start as place"), stage(of_runs), ["run"]).selectExpr(
         "doc_id",
         "source_doc",
         "unitig",
-        "origin - start as shift",
-        "start + skipped as start",
-        "start + reached as end",
+        "origin - place as shift",
+        "place + start as start",
+        "place + end as end",
     )
-    line = ["doc_id", "source_doc", "unitig", "shift"]
+    return _united(stretches.where("source_doc < doc_id"), ["doc_id", "source_doc", "unitig", "shift"]).selectExpr(
+        "doc_id", "start", "end - start as edges", "source_doc", "unitig", "start + shift as source_start"
+    )
+
+
+def _united(stretches: DataFrame, line: list[str]) -> DataFrame:
+    """Per ``line``, the stretches from ``start`` to ``end`` as one where they touch or overlap, and apart at a gap."""
     along = Window.partitionBy(*line).orderBy("start")
     reached_before = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached_before < F.col("start"), F.lit(True)), F.col("start"))
     return (
-        stretches.where("source_doc < doc_id")
-        .withColumn("opening", F.when(F.coalesce(reached_before < F.col("start"), F.lit(True)), F.col("start")))
+        stretches.withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(along))
         .groupBy(*line, "start")
-        .agg(F.expr("max(end - start) as edges"))
-        .selectExpr("doc_id", "start", "edges", "source_doc", "unitig", "start + shift as source_start")
+        .agg(F.max("end").alias("end"))
     )
