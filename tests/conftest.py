@@ -49,6 +49,14 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_driver_spark(spark):
+    """A session that chooses broadcasts as usual, but fails on any that it then has to make."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    return session
+
+
 @pytest.fixture(params=["spark", "splitting_spark"])
 def any_spark(request):
     return request.getfixturevalue(request.param)

@@ -155,6 +155,19 @@ def test_stitching_keeps_up_with_links_that_lag_behind_the_events(run_as_tables_
     assert set(repeated["change"].to_pylist()) == {"unchanged"}
 
 
+def test_a_large_load_is_stitched_without_sending_a_table_through_the_driver(small_driver_spark, tmp_path):
+    cookies = [(f"v{n * 37 % 200}", utc(2024, 3 if n % 4 < 2 else 5, 1)) for n in range(200)]
+    events = [made_up.start(cookie, 0, loaded_at=arrival) for cookie, arrival in cookies]
+    links = [
+        {"user_pseudo_id": one, "linked_pseudo_id": other, "linked_at": arrival}
+        for (one, _), (other, arrival) in zip(cookies[:150], cookies[1:])
+    ]
+    data_dir = made_up.write_tables(tmp_path, web_events=events, cookie_links=links)
+    merged = jobs.identity_stitch_upsert(small_driver_spark, data_dir).toArrow()
+    assert_same(merged, expected(data_dir, "identity_stitch_upsert"))
+    assert set(merged["change"].to_pylist()) == {"new", "relabelled", "unchanged"}
+
+
 def test_a_stopped_load_is_applied_in_full_by_the_next_run(spark, hostile_dir, tmp_path, monkeypatch):
     merge_visitors = merges.merge_visitors
 

@@ -21,7 +21,7 @@ from touchpath.operators.ranking import with_rank
 from touchpath.operators.reach import sums_over_reach
 from touchpath.operators.skew import HotKeys, many_to_many_join, matching_rows, null_safe_join, other_rows, salted_join
 from touchpath.operators.timeline import SLICE, Timeline, count_so_far, earlier, following, later, overall
-from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from touchpath.settings import ROWS_PER_TASK, SMALL_INPUT_BYTES, lent_settings
 from touchpath.sources.tables import small_table
 
 
@@ -203,6 +203,12 @@ def test_components_equal_merging_sets(any_spark, graph):
     assert rows(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+def test_no_pass_of_the_component_search_sends_edges_through_the_driver(small_driver_spark):
+    links = small_table(small_driver_spark, shuffled_chain(300), "one long, other long")
+    with lent_settings(small_driver_spark, {ROWS_PER_TASK: "100"}):
+        assert rows(connected_components(links)) == [(node, 0) for node in range(1, 300)]
+
+
 def test_roots_are_found_at_any_depth_and_loops_have_none(any_spark):
     chain = [(n, n - 1) for n in range(40)]
     loops = [(100, 100), (101, 102), (102, 101), (103, 101), (104, 103)]

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from touchpath.datasets import jobs as datasets
-from touchpath.models import activity, attribution, identity, marts
+from touchpath.models import activity, attribution, identity, marts, stitching
 from touchpath.models.inputs import raw_events, read_journeys, read_spine, staged_events
+from touchpath.operators.skew import matching_rows, other_rows
 from touchpath.reports import channels
 from touchpath.sources.export import in_shard_days
+from touchpath.sources.tables import small_table
 
 
 @pytest.fixture
@@ -76,6 +78,19 @@ def test_temporal_joins_use_only_frames_that_spark_runs_in_linear_time(spark, sa
     assert set(re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)) == {"unboundedpreceding$()"}
 
 
+@pytest.mark.parametrize("lookup", [matching_rows, other_rows])
+@pytest.mark.parametrize("keys, join", [(10, "BroadcastHashJoin"), (3_000, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_they_are_few_beside_the_table(spark, plan_of, lookup, keys, join):
+    assert join in operators(plan_of(lookup(spark.range(10_000), spark.range(keys))))
+
+
+@pytest.mark.parametrize("label", [stitching.label_cookies, stitching.resolve_spine])
+def test_cookies_get_their_groups_by_a_shuffle(spark, plan_of, label):
+    spine = small_table(spark, [("b", "b")], "anon_id string, user_pseudo_id string")
+    groups = small_table(spark, [("cb", "ca")], "node string, root string")
+    assert "SortMergeJoin" in operators(plan_of(label(spine, groups)))
+
+
 def test_touches_of_hot_customers_are_joined_block_by_block(splitting_spark, hostile_dir, plan_of):
     plan = plan_of(attribution.linear(read_journeys(splitting_spark, hostile_dir)))
     assert [step for step in operators(plan) if re.search("Join|Product|Broadcast", step)] == ["SortMergeJoin"]

@@ -14,7 +14,7 @@ from touchpath.functions.sql_text import is_in
 from touchpath.models import activity, identity, stitching
 from touchpath.models.staging import stage_events
 from touchpath.operators.components import connected_components
-from touchpath.operators.skew import null_safe_join, salted_join
+from touchpath.operators.skew import null_safe_join, shuffled_join
 from touchpath.sinks.layout import by_key
 from touchpath.sinks.warehouse import Change, Warehouse
 from touchpath.sources.schemas import ACTIVITY_STREAM
@@ -102,7 +102,7 @@ def merge_links(change: Change, raw: DataFrame, cookie_links: DataFrame) -> None
         return
     absorbed = connected_components(_between_groups(links, warehouse))
     members = warehouse.read(LINK_GROUPS, matching=absorbed.selectExpr("node as root"))
-    followers = salted_join(members, absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
+    followers = shuffled_join(members, absorbed.toDF("root", "new_root"), ["root"]).select("node", "new_root")
     moved = materialize(absorbed.union(followers))
     change.upsert(LINK_GROUPS, moved, ["node"], by_node)
 
@@ -120,7 +120,7 @@ def _between_groups(links: DataFrame, warehouse: Warehouse) -> DataFrame:
     ends = reusable(distinct.selectExpr(f"explode(array({', '.join(links.columns)})) as node").distinct())
     groups = reusable(warehouse.read(LINK_GROUPS, matching=ends))
     for end in links.columns:
-        found = salted_join(lifted, groups.toDF(end, "root"), [end], "left", skewed_like=distinct)
+        found = shuffled_join(lifted, groups.toDF(end, "root"), [end], "left", skewed_like=distinct)
         lifted = found.withColumn(end, F.coalesce("root", end)).drop("root")
     return lifted
 
@@ -133,4 +133,4 @@ def compare_identities(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("previous_anon_id") != F.col("anon_id"), "relabelled")
         .otherwise("unchanged")
     )
-    return new.join(previous, "user_pseudo_id", "left").withColumn("change", change)
+    return new.join(previous.hint("merge"), "user_pseudo_id", "left").withColumn("change", change)

@@ -2,7 +2,8 @@
 
 Cookies and member ids are the vertices of one graph. A prefix keeps the two apart and sorts cookies
 first, so the smallest vertex of a group is always a cookie. A member id that many cookies share
-costs one edge per cookie, not one per pair.
+costs one edge per cookie, not one per pair. The groups grow with the cookies, so the two are joined
+by a shuffle and never through the driver.
 """
 
 from __future__ import annotations
@@ -47,13 +48,13 @@ def as_cookies(vertices: DataFrame) -> DataFrame:
 def label_cookies(cookies: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each distinct non-null ``user_pseudo_id`` the smallest cookie of its group as ``anon_id``."""
     others = [column for column in cookies.columns if column not in ("user_pseudo_id", "anon_id")]
-    grouped = as_vertices(cookies).join(groups, "node", "left")
+    grouped = as_vertices(cookies).join(groups.hint("merge"), "node", "left")
     return grouped.selectExpr("user_pseudo_id", "substr(nvl(root, node), 2) as anon_id", *others)
 
 
 def resolve_spine(spine: DataFrame, groups: DataFrame) -> DataFrame:
     """The spine, null cookie included, with the smallest cookie of each row's group as ``anon_id``."""
-    grouped = spine.join(groups, F.expr(f"'{COOKIE}' || user_pseudo_id = node"), "left")
+    grouped = spine.join(groups.hint("merge"), F.expr(f"'{COOKIE}' || user_pseudo_id = node"), "left")
     return grouped.withColumn("anon_id", F.expr("nvl(substr(root, 2), anon_id)")).select(*spine.columns)
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpath.operators.skew import HotKeys, salted_join
+from touchpath.operators.skew import HotKeys, shuffled_join
 from touchpath.settings import ROWS_PER_TASK, setting
 from touchpath.sources.scratch import Iteration
 
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _fold(edges: DataFrame, count: int) -> DataFrame:
     """Point every edge at the smallest neighbour of its root, then unite edges task by task."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lower")).withColumnRenamed("node", "root")
-    lifted = salted_join(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lower, root) as root")
+    lifted = shuffled_join(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lower, root) as root")
     tasks = ceil(count / setting(edges.sparkSession, ROWS_PER_TASK))
     salt = HotKeys.find(edges, ["node"]).salt(["root"])
     return _unite_within_partitions(lifted.repartition(tasks, "node", salt))
